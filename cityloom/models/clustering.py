@@ -1,0 +1,171 @@
+"""K-means with many starts, and Euclidean silhouettes, in a few scans of a table of any size.
+
+Both would otherwise be out of reach: ten starts take hundreds of scans, and a silhouette compares all pairs
+of rows. Spark first condenses all rows into a bounded number of weighted grid cells. A table with few
+distinct points is kept exactly, and so are the results.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cityloom.functions.numbers import varies
+from cityloom.operators.sampling import SEED
+
+MAX_CELLS = 10_000
+STARTS = 10
+
+# Cell widths to choose from, in standard deviations. Width 0 keeps the distinct points.
+_WIDTHS = [0.0, *(2.0**power for power in (-20, -16, -12, -10, -8, -6, -5, -4, -3, -2, -1, 0, 3, 24))]
+_MAX_STEPS = 300
+_SETTLED_SHARE = 0.002
+_CELLS_PER_BLOCK = 32
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Rows condensed by position. ``spreads`` is the mean squared distance of a cell's rows from its centre."""
+
+    centres: np.ndarray
+    weights: np.ndarray
+    spreads: np.ndarray
+    groups: list
+
+    @property
+    def is_exact(self) -> bool:
+        """Whether every cell holds copies of a single point."""
+        return not self.spreads.any()
+
+
+def condense(rows: DataFrame, point: Sequence[Column], group: Column | None = None) -> Cells:
+    """Condense standardised points on the finest grid that has about ``MAX_CELLS`` occupied cells at most.
+
+    Rows of different groups never share a cell.
+    """
+    axes = [f"x{no}" for no in range(len(point))]
+    points = rows.select(F.lit(0) if group is None else group, *point).toDF("group", *axes)
+
+    def cell(width: Column) -> list[Column]:
+        return [F.col("group"), *(F.coalesce(F.rint(F.try_divide(axis, width)), axis) for axis in axes)]
+
+    trials = points.withColumn("width", F.explode(F.lit(_WIDTHS))).groupBy("width")
+    sizes = trials.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*cell(F.col("width")))))).collect()
+    fitting = [width for width, cells in sizes if cells <= MAX_CELLS]
+    if sizes and not fitting:
+        raise ValueError(f"Too many groups to condense into {MAX_CELLS} cells")
+    centre = F.array(*(F.when(varies(axis), F.avg(axis)).otherwise(F.min(axis)) for axis in axes))
+    spread = sum(F.when(varies(axis), F.var_pop(axis)).otherwise(0.0) for axis in axes)
+    cells = points.groupBy(*cell(F.lit(min(fitting, default=0.0)))).agg(
+        centre.alias("centre"), F.count("*").alias("weight"), spread.alias("spread")
+    )
+    found = sorted(cells.select("centre", "weight", "spread", "group").collect())
+    centres, weights, spreads, groups = zip(*found) if found else ([], [], [], [])
+    return Cells(np.reshape(centres, (-1, len(axes))), np.array(weights), np.array(spreads), list(groups))
+
+
+def best_centres(cells: Cells, k: int, starts: int = STARTS, seed: int = SEED) -> np.ndarray:
+    """The centres of the best of several k-means++ starts on the cells; fewer than k if the cells are."""
+    random = np.random.default_rng(seed)
+    candidates = [_converge(cells, _seed_centres(cells, k, random)) for _ in range(starts)]
+    return min(candidates, key=lambda centres: cells.weights @ _squared(cells.centres, centres).min(axis=1))
+
+
+def label_cells(cells: Cells, centres: np.ndarray) -> np.ndarray:
+    """The number of the centre nearest to each cell."""
+    return _squared(cells.centres, centres).argmin(axis=1)
+
+
+def _squared(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return sum(np.subtract.outer(points[:, axis], others[:, axis]) ** 2 for axis in range(points.shape[1]))
+
+
+def _seed_centres(cells: Cells, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: of a few cells drawn by squared distance, add the one that helps most."""
+    chosen = [random.choice(len(cells.weights), p=cells.weights / cells.weights.sum())]
+    while len(chosen) < k:
+        costs = cells.weights * _squared(cells.centres, cells.centres[chosen]).min(axis=1)
+        if not costs.any():
+            break
+        drawn = random.choice(len(costs), size=2 + int(np.log(k)), p=costs / costs.sum())
+        remaining = np.minimum(costs, cells.weights * _squared(cells.centres[drawn], cells.centres)).sum(axis=1)
+        chosen.append(drawn[remaining.argmin()])
+    return cells.centres[chosen]
+
+
+def _converge(cells: Cells, centres: np.ndarray) -> np.ndarray:
+    for _ in range(_MAX_STEPS):
+        membership = (label_cells(cells, centres) == np.arange(len(centres))[:, None]) * cells.weights
+        sizes = membership.sum(axis=1, keepdims=True)
+        moved = np.divide(membership @ cells.centres, sizes, out=centres.copy(), where=sizes > 0)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return centres
+
+
+def nearest_centre(point: Sequence[Column], centres: np.ndarray) -> Column:
+    """A struct of the nearest centre's ``squared_distance`` and its number ``cluster``."""
+
+    def candidate(number: int, centre: list[float]) -> Column:
+        squared = sum(F.pow(axis - place, 2) for axis, place in zip(point, centre))
+        return F.struct(squared.alias("squared_distance"), F.lit(number).alias("cluster"))
+
+    return F.array_min(F.array(*(candidate(number, centre) for number, centre in enumerate(centres.tolist()))))
+
+
+def fit_kmeans(rows: DataFrame, point: Sequence[Column], cells: Cells, k: int, starts: int = STARTS) -> np.ndarray:
+    """Centres for ``nearest_centre``: the best start on the cells, then k-means steps over all rows.
+
+    The steps end once recomputing the means would move at most one row in 500 to another cluster.
+    """
+    centres, previous = best_centres(cells, k, starts), None
+    for _ in range(0 if cells.is_exact else _MAX_STEPS):
+        cluster = nearest_centre(point, centres)["cluster"]
+        moved = F.lit(True) if previous is None else cluster != nearest_centre(point, previous)["cluster"]
+        found = rows.groupBy(cluster).agg(F.array(*map(F.avg, point)), F.count_if(moved)).collect()
+        if sum(movers for _, _, movers in found) <= _SETTLED_SHARE * cells.weights.sum():
+            return previous
+        previous, centres = centres, centres.copy()
+        for number, mean, _ in found:
+            centres[number] = mean
+    return centres
+
+
+def silhouettes(spark: SparkSession, cells: Cells, labellings: Mapping[int, np.ndarray]) -> DataFrame:
+    """The ``row_count`` and mean ``silhouette`` of each ``label`` under each ``labelling`` of the cells.
+
+    Labels count from 0. A row that is alone in its group scores 0, and a single group scores null. The
+    cells are broadcast, which ``MAX_CELLS`` allows, and each task scores a share of them.
+    """
+    shared = spark.sparkContext.broadcast((cells.centres, cells.weights, cells.spreads, dict(labellings)))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres, weights, spreads, by_key = shared.value
+        for start in (start for batch in batches for start in batch["id"].to_pylist()):
+            block = slice(start, start + _CELLS_PER_BLOCK)
+            distances = np.sqrt(_squared(centres[block], centres) + np.add.outer(spreads[block], spreads))
+            for key, labels in by_key.items():
+                scores = pa.array(_silhouette(distances, weights, labels, labels[block]), from_pandas=True)
+                columns = [np.full(len(scores), key), labels[block], weights[block], scores]
+                yield pa.record_batch(columns, names=["labelling", "label", "weight", "score"])
+
+    blocks = spark.range(0, len(cells.weights), _CELLS_PER_BLOCK)
+    scored = blocks.mapInArrow(score, "labelling bigint, label bigint, weight bigint, score double")
+    mean = F.sum(F.col("weight") * F.col("score")) / F.sum("weight")
+    return scored.groupBy("labelling", "label").agg(F.sum("weight").alias("row_count"), mean.alias("silhouette"))
+
+
+def _silhouette(distances: np.ndarray, weights: np.ndarray, labels: np.ndarray, own: np.ndarray) -> np.ndarray:
+    sizes = np.bincount(labels, weights)
+    if np.count_nonzero(sizes) < 2:
+        return np.full(len(own), np.nan)
+    totals = np.array([np.bincount(labels, weights * row) for row in distances])
+    is_own = own[:, None] == np.arange(len(sizes))
+    within = totals[is_own] / np.maximum(sizes[own] - 1, 1)
+    between = np.where(is_own | (sizes == 0), np.inf, totals / np.maximum(sizes, 1)).min(axis=1)
+    larger = np.maximum(within, between)
+    return np.divide(between - within, larger, out=np.zeros(len(own)), where=(larger > 0) & (sizes[own] > 1))
