@@ -1,5 +1,6 @@
 """Naming columns and picking them by type."""
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 
@@ -15,6 +16,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col("`" + value.replace("`", "``") + "`") if isinstance(value, str) else value
 
 
+def constant(values: list | dict, data_type: str) -> Column:
+    """A list or map as one literal. ``lit`` would send every element to the JVM on its own."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and everywhere if there are none."""
     return reduce(lambda left, right: left & right, conditions, F.lit(True))

@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityloom.functions.columns import constant
 from cityloom.runtime import evaluate_once, small_frame
 
 SMOOTHING = 0.1
@@ -16,51 +16,54 @@ MAX_CLASSES = 1000
 MAX_ITERATIONS = 200
 
 
-class NothingToLearn(ValueError):
-    """There is no labelled row to train on."""
-
-
 @dataclass(frozen=True)
 class TopicModel:
-    """Multinomial naive Bayes whose priors are the plain shares of its classes, which are in name order."""
+    """Multinomial naive Bayes, with its classes in name order.
+
+    The priors are the plain shares of the classes. Spark's own ``NaiveBayes`` would smooth them too.
+    """
 
-    bayes: NaiveBayesModel
     classes: list[str]
-    priors: np.ndarray
+    log_priors: list[float]
+    log_likelihoods: list[list[float]]
 
     @classmethod
     def fit(cls, examples: DataFrame, label: str) -> "TopicModel":
-        """Fit on rows with ``features`` and a text label."""
-        sizes = sorted(examples.groupBy(label).count().limit(MAX_CLASSES + 1).collect())
-        if not sizes:
-            raise NothingToLearn(f"No row has a {label}")
-        if len(sizes) > MAX_CLASSES:
+        """Fit on rows with ``features`` and a text label, by summing the features of each class."""
+        totals = examples.groupBy(label).agg(F.count("*"), Summarizer.sum(F.col("features")))
+        found = sorted(totals.limit(MAX_CLASSES + 1).collect())
+        if len(found) > MAX_CLASSES:
             raise ValueError(f"{label} has more than {MAX_CLASSES} values, too many for class labels")
-        classes, counts = map(list, zip(*sizes))
-        numbered = examples.select("features", (F.array_position(F.lit(classes), F.col(label)) - 1).alias("label"))
-        estimator = NaiveBayes(smoothing=SMOOTHING, rawPredictionCol="_raw", probabilityCol="", predictionCol="")
-        return cls(estimator.fit(numbered), classes, np.array(counts) / sum(counts))
+        sizes = np.array([size for _, size, _ in found])
+        masses = [weights.toArray() + SMOOTHING for _, _, weights in found]
+        likelihoods = [np.log(mass / mass.sum()).tolist() for mass in masses]
+        return cls([name for name, _, _ in found], np.log(sizes / sizes.sum()).tolist(), likelihoods)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``probabilities``, a map by class, and the most probable class as ``predicted``."""
-        # Spark smooths the priors too, so its own are swapped for the plain ones.
-        evidence = F.zip_with(vector_to_array("_raw"), F.lit(self.bayes.pi.tolist()), lambda raw, pi: raw - pi)
-        scores = F.zip_with(evidence, F.lit(np.log(self.priors).tolist()), lambda found, prior: found + prior)
-        rows = evaluate_once(self.bayes.transform(rows), "_scores", scores)
-        rows = evaluate_once(rows, "_odds", F.transform("_scores", lambda score: F.exp(score - F.array_max("_scores"))))
-        rows = evaluate_once(rows, "_total", F.aggregate("_odds", F.lit(0.0), lambda total, odds: total + odds))
-        classes = F.lit(self.classes)
+        """Add ``probabilities``, a map by class, and the first most probable class as ``predicted``."""
+        likelihoods = constant(self.log_likelihoods, "array<array<double>>")
+        priors, classes = constant(self.log_priors, "array<double>"), constant(self.classes, "array<string>")
+        best = F.array_max("_scores")
+        steps = {
+            "_sparse": F.unwrap_udt("features"),
+            "_scores": F.zip_with(likelihoods, priors, lambda logs, prior: _dot("_sparse", logs) + prior),
+            "_odds": F.transform("_scores", lambda score: F.exp(score - best)),
+            "_total": _total(F.col("_odds")),
+        }
+        for name, expression in steps.items():
+            rows = evaluate_once(rows, name, expression)
+        probabilities = F.transform("_odds", lambda odds: odds / F.col("_total"))
         outputs = {
-            "probabilities": F.map_from_arrays(classes, F.transform("_odds", lambda odds: odds / F.col("_total"))),
-            "predicted": F.element_at(classes, F.array_position("_scores", F.array_max("_scores")).cast("int")),
+            "probabilities": F.map_from_arrays(classes, probabilities),
+            "predicted": F.get(classes, F.array_position("_scores", best).cast("int") - 1),
         }
-        return rows.withColumns(outputs).drop("_raw", "_scores", "_odds", "_total")
+        return rows.withColumns(outputs).drop(*steps)
 
     def top_terms(self, spark: SparkSession, terms: list[str], count: int) -> DataFrame:
         """Each class's most probable of the alphabetical ``terms`` that the features stand for."""
         ranked = [
             (label, rank, terms[index], float(np.exp(logs[index])))
-            for label, logs in zip(self.classes, self.bayes.theta.toArray())
+            for label, logs in zip(self.classes, np.array(self.log_likelihoods))
             for rank, index in enumerate(np.argsort(-logs[: len(terms)], stable=True)[:count], 1)
         ]
         return small_frame(spark, ranked, "label string, term_rank int, term string, probability double")
@@ -70,7 +73,7 @@ class TopicModel:
 class SentimentModel:
     """Logistic regression that minimises the summed log loss plus half the summed squared coefficients."""
 
-    coefficients: np.ndarray
+    coefficients: list[float]
     intercept: float
 
     @classmethod
@@ -78,15 +81,26 @@ class SentimentModel:
         """Fit on rows with ``features`` and the label ``positive`` or ``negative``."""
         count = examples.count()
         if not count:
-            raise NothingToLearn(f"No row has a {label}")
+            return cls([], 0.0)
         # Spark averages the loss, so the penalty shrinks with the number of rows.
-        estimator = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=1 / count, standardization=False, tol=1e-8)
-        fitted = estimator.fit(examples.select("features", (F.col(label) == "positive").cast("int").alias("label")))
-        return cls(fitted.coefficients.toArray(), fitted.intercept)
+        estimator = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=1 / count, standardization=False)
+        is_positive = (F.col(label) == "positive").cast("int")
+        fitted = estimator.setTol(1e-8).fit(examples.select("features", is_positive.alias("label")))
+        return cls(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``p_positive`` and the more probable class as ``predicted``."""
-        weigh = ElementwiseProduct(scalingVec=self.coefficients, inputCol="features", outputCol="_evidence")
-        margin = F.aggregate(F.unwrap_udt("_evidence")["values"], F.lit(self.intercept), lambda total, part: total + part)
-        scored = weigh.transform(rows).withColumn("p_positive", 1 / (1 + F.exp(-margin))).drop("_evidence")
-        return scored.withColumn("predicted", F.when(F.col("p_positive") > 0.5, "positive").otherwise("negative"))
+        margin = _dot("_sparse", constant(self.coefficients, "array<double>")) + self.intercept
+        rows = evaluate_once(rows, "_sparse", F.unwrap_udt("features"))
+        scored = rows.withColumn("p_positive", 1 / (1 + F.exp(-margin))).drop("_sparse")
+        predicted = F.when(F.col("p_positive") > 0.5, "positive").otherwise("negative")
+        return scored.withColumn("predicted", predicted)
+
+
+def _dot(sparse: str, dense: Column) -> Column:
+    indices, values = F.col(sparse)["indices"], F.col(sparse)["values"]
+    return _total(F.zip_with(indices, values, lambda index, value: value * F.get(dense, index)))
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: F.coalesce(total + value, total))

@@ -9,6 +9,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cityloom.functions.columns import constant
 from cityloom.functions.text import STOP_WORDS, word_pairs, words
 from cityloom.runtime import evaluate_once
 
@@ -67,7 +68,7 @@ class Tfidf:
     def _entries(self, texts: DataFrame) -> DataFrame:
         vectors = F.struct(*(F.unwrap_udt(name).alias(name) for name in ("counts", "features")))
         rows = evaluate_once(self.vectorize(texts), "_sparse", vectors)
-        vocabulary = F.split(F.lit(",".join(self.terms)), ",")
+        vocabulary = constant(self.terms, "array<string>")
         entries = F.arrays_zip(
             F.transform("_sparse.counts.indices", lambda index: vocabulary[index]).alias("term"),
             F.col("_sparse.counts.values").cast("array<bigint>").alias("term_count"),
