@@ -58,7 +58,7 @@ def timestamp_literal(moment: datetime | None) -> Column:
 
 def as_instant(utc_time: ColumnOrName) -> Column:
     """The instant that a zoneless UTC timestamp means, whatever the session's time zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", timestamp_literal(_EPOCH), column(utc_time)))
+    return F.timestamp_seconds((column(utc_time) - timestamp_literal(_EPOCH)).cast("decimal(18,6)"))
 
 
 def as_utc_time(instant: ColumnOrName) -> Column:

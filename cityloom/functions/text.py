@@ -38,16 +38,15 @@ def expand_abbreviations(text: ColumnOrName, abbreviations: Mapping[str, str]) -
     """Lower-case the text, spell out whole-word abbreviations in order, and drop punctuation but ``$%-``."""
     expanded = F.lower(column(text))
     for short, full in abbreviations.items():
-        whole_word = rf"(?<![{_WORD}])\Q{short}\E(?![{_WORD}])"
+        whole_word = rf"\Q{short}\E(?<![{_WORD}]\Q{short}\E)(?![{_WORD}])"
         expanded = F.regexp_replace(expanded, whole_word, re.sub(r"[\\$]", r"\\\g<0>", full))
-    return collapse_space(F.regexp_replace(expanded, f"[^{_WORD}{_SPACE}$%-]++", ""))
+    return collapse_space(_keep(expanded, f"{_WORD}{_SPACE}$%-"))
 
 
 def words(text: ColumnOrName, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """The words of ``letters_only`` in order, without one-letter words and stop words."""
-    stopped = "|".join(word for word in stop_words if re.fullmatch("[a-z]+", word))
-    pattern = f"(?<![a-z])(?!(?:{stopped})(?![a-z]))[a-z]{{2,}}+"
-    return F.regexp_extract_all(_keep_letters(text), F.lit(pattern), 0)
+    candidates = F.regexp_extract_all(_keep_letters(text), F.lit("[a-z]{2,}"), 0)
+    return F.filter(candidates, lambda word: ~word.isin(list(stop_words)))
 
 
 def word_pairs(word_list: ColumnOrName) -> Column:
@@ -62,4 +61,9 @@ def word_pairs(word_list: ColumnOrName) -> Column:
 
 
 def _keep_letters(text: ColumnOrName) -> Column:
-    return F.regexp_replace(F.lower(column(text)), f"[^a-z{_SPACE}]++", "")
+    return _keep(F.lower(column(text)), _SPACE)
+
+
+def _keep(text: Column, others: str) -> Column:
+    """Delete all but a-z, spaces and a class of other characters, which is slow to test and so comes last."""
+    return F.regexp_replace(text, f"[^a-z ](?<![{others}])", "")

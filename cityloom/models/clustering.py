@@ -19,8 +19,9 @@ from cityloom.operators.sampling import SEED
 MAX_CELLS = 10_000
 STARTS = 10
 
-# Cell widths to choose from, in standard deviations. Width 0 keeps the distinct points.
-_WIDTHS = [0.0, *(2.0**power for power in (-20, -16, -12, -10, -8, -6, -5, -4, -3, -2, -1, 0, 3, 24))]
+# The width of a cell, in standard deviations, starts at the first and never exceeds the second.
+_FIRST_WIDTH, _WIDEST = 0.15, 1e9
+_MAX_REFINEMENTS = 6
 _MAX_STEPS = 300
 _SETTLED_SHARE = 0.002
 _CELLS_PER_BLOCK = 32
@@ -42,27 +43,35 @@ class Cells:
 
 
 def condense(rows: DataFrame, point: Sequence[Column], group: Column | None = None) -> Cells:
-    """Condense standardised points on the finest grid that has about ``MAX_CELLS`` occupied cells at most.
+    """Condense standardised points on a grid with at most ``MAX_CELLS`` occupied cells, and not far fewer.
 
-    Rows of different groups never share a cell.
+    Rows of different groups never share a cell. The first width usually fits; each other costs a scan.
     """
     axes = [f"x{no}" for no in range(len(point))]
     points = rows.select(F.lit(0) if group is None else group, *point).toDF("group", *axes)
+    width = 0.0 if points.limit(MAX_CELLS + 1).count() <= MAX_CELLS else _FIRST_WIDTH
+    while (cells := _grid_cells(points, axes, width)) is None:
+        width *= max(1.5, width)
+        if width > _WIDEST:
+            raise ValueError(f"Too many groups to condense into {MAX_CELLS} cells")
+    for _ in range(_MAX_REFINEMENTS):
+        room = MAX_CELLS / max(len(cells.weights), 1)
+        width /= room ** (1 / len(axes))
+        if cells.is_exact or room < 2 ** len(axes) or (finer := _grid_cells(points, axes, width)) is None:
+            break
+        cells = finer
+    return cells
 
-    def cell(width: Column) -> list[Column]:
-        return [F.col("group"), *(F.coalesce(F.rint(F.try_divide(axis, width)), axis) for axis in axes)]
 
-    trials = points.withColumn("width", F.explode(F.lit(_WIDTHS))).groupBy("width")
-    sizes = trials.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*cell(F.col("width")))))).collect()
-    fitting = [width for width, cells in sizes if cells <= MAX_CELLS]
-    if sizes and not fitting:
-        raise ValueError(f"Too many groups to condense into {MAX_CELLS} cells")
+def _grid_cells(points: DataFrame, axes: list[str], width: float) -> Cells | None:
+    """The occupied cells, or None if there are too many. Width 0 keeps the distinct points."""
+    place = [F.rint(F.col(axis) / width) if width else F.col(axis) for axis in axes]
     centre = F.array(*(F.when(varies(axis), F.avg(axis)).otherwise(F.min(axis)) for axis in axes))
     spread = sum(F.when(varies(axis), F.var_pop(axis)).otherwise(0.0) for axis in axes)
-    cells = points.groupBy(*cell(F.lit(min(fitting, default=0.0)))).agg(
-        centre.alias("centre"), F.count("*").alias("weight"), spread.alias("spread")
-    )
-    found = sorted(cells.select("centre", "weight", "spread", "group").collect())
+    cells = points.groupBy("group", *place).agg(F.struct(centre, F.count("*"), spread, "group").alias("cell"))
+    found = sorted(cells.select("cell.*").take(MAX_CELLS + 1))
+    if len(found) > MAX_CELLS:
+        return None
     centres, weights, spreads, groups = zip(*found) if found else ([], [], [], [])
     return Cells(np.reshape(centres, (-1, len(axes))), np.array(weights), np.array(spreads), list(groups))
 
@@ -107,14 +116,15 @@ def _converge(cells: Cells, centres: np.ndarray) -> np.ndarray:
     return centres
 
 
-def nearest_centre(point: Sequence[Column], centres: np.ndarray) -> Column:
-    """A struct of the nearest centre's ``squared_distance`` and its number ``cluster``."""
+def squared_distances(point: Sequence[Column], centres: np.ndarray) -> Column:
+    """The list of a point's squared distances from the centres."""
+    return F.array(*(sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres.tolist()))
 
-    def candidate(number: int, centre: list[float]) -> Column:
-        squared = sum(F.pow(axis - place, 2) for axis, place in zip(point, centre))
-        return F.struct(squared.alias("squared_distance"), F.lit(number).alias("cluster"))
 
-    return F.array_min(F.array(*(candidate(number, centre) for number, centre in enumerate(centres.tolist()))))
+def nearest_centre(point: Sequence[Column], centres: np.ndarray) -> Column:
+    """The number of the centre nearest to a point."""
+    distances = squared_distances(point, centres)
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
 def fit_kmeans(rows: DataFrame, point: Sequence[Column], cells: Cells, k: int, starts: int = STARTS) -> np.ndarray:
@@ -122,14 +132,15 @@ def fit_kmeans(rows: DataFrame, point: Sequence[Column], cells: Cells, k: int, s
 
     The steps end once recomputing the means would move at most one row in 500 to another cluster.
     """
-    centres, previous = best_centres(cells, k, starts), None
+    centres = best_centres(cells, k, starts)
+    previous, previous_cluster = centres, F.lit(-1)
     for _ in range(0 if cells.is_exact else _MAX_STEPS):
-        cluster = nearest_centre(point, centres)["cluster"]
-        moved = F.lit(True) if previous is None else cluster != nearest_centre(point, previous)["cluster"]
-        found = rows.groupBy(cluster).agg(F.array(*map(F.avg, point)), F.count_if(moved)).collect()
+        cluster = nearest_centre(point, centres)
+        assigned = rows.withColumns({"_cluster": cluster, "_previous": previous_cluster}).groupBy("_cluster")
+        found = assigned.agg(F.array(*map(F.avg, point)), F.expr("count_if(_cluster != _previous)")).collect()
         if sum(movers for _, _, movers in found) <= _SETTLED_SHARE * cells.weights.sum():
             return previous
-        previous, centres = centres, centres.copy()
+        previous, previous_cluster, centres = centres, cluster, centres.copy()
         for number, mean, _ in found:
             centres[number] = mean
     return centres

@@ -11,6 +11,7 @@ from cityloom.functions.columns import all_of, column, measure_columns, text_col
 from cityloom.functions.numbers import is_finite
 from cityloom.operators.ordering import with_position
 from cityloom.operators.relational import rows_of
+from cityloom.runtime import materialize
 
 MISSING_LABEL = "None"
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -74,11 +75,15 @@ class Examples(NamedTuple):
     target: str
 
 
-def prepare_examples(table: DataFrame, row_id: str, target: str | None = None) -> Examples:
+def prepare_examples(table: DataFrame, row_id: str | None = None, target: str | None = None) -> Examples:
     """Predict one measure, by default the last, from the other measures and the coded text columns.
 
-    Rows with a missing measure are dropped, but their text still takes part in the coding.
+    Rows with a missing measure are dropped, but their text still takes part in the coding. A table
+    without a ``row_id`` is stored once with new ids, so that they stay the same in every later scan.
     """
+    if row_id is None:
+        row_id = "example_id"
+        table = materialize(table.withColumn(row_id, F.monotonically_increasing_id()))
     measures, texts = [name for name in measure_columns(table) if name != row_id], text_columns(table)
     target = target or measures[-1]
     rows = complete_rows(table, measures)

@@ -78,7 +78,8 @@ class ForestModel:
         tasks = max(rows.sparkSession.sparkContext.defaultParallelism, count // _ROWS_PER_FOREST_TASK)
         ordered = rows.repartition(tasks, row_id).sortWithinPartitions(row_id)
         training = ordered.select(_vector(features).alias("features"), column(target).alias("label"))
-        return cls(RandomForestRegressor(**FOREST).fit(training), features, lowest, highest)
+        # Remembering each row's node spares walking every tree from its root at each level.
+        return cls(RandomForestRegressor(**FOREST, cacheNodeIds=True).fit(training), features, lowest, highest)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, finding the features by name."""
@@ -118,4 +119,6 @@ def cross_validate_linear(examples: Examples, folds: int = 5) -> DataFrame:
     known = [score for score in scores if score is not None]
     summary = (float(np.mean(known)), float(np.std(known))) if known else (None, None)
     report = [(number, parts[number].count, score, *summary) for number, score in enumerate(scores)]
-    return small_frame(rows.sparkSession, report, "fold int, test_size bigint, r2 double, mean_r2 double, std_r2 double")
+    return small_frame(
+        rows.sparkSession, report, "fold int, test_size bigint, r2 double, mean_r2 double, std_r2 double"
+    )

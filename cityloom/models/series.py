@@ -34,7 +34,9 @@ def prepare_series(
     if value is None:
         value = [name for name in measure_columns(rows) if name not in dated][-1]
     usable = rows.where(all_present(*keys) & is_finite(value))
-    return usable.groupBy(*keys, period.alias("period")).agg(F.avg(column(value)).alias("actual")).dropna(subset="period")
+    return usable.groupBy(*keys, period.alias("period")).agg(
+        F.avg(column(value)).alias("actual")
+    ).dropna(subset="period")
 
 
 def _timeline(keys: Sequence[str]) -> WindowSpec:

@@ -60,7 +60,9 @@ class Tfidf:
 
     def top_terms(self, texts: DataFrame, key: str, count: int) -> DataFrame:
         """Each text's heaviest terms with their ``term_rank``, ties alphabetical."""
-        sortable = F.transform("entries", lambda entry: F.struct((-entry["weight"]).alias("falling"), entry.alias("entry")))
+        sortable = F.transform(
+            "entries", lambda entry: F.struct((-entry["weight"]).alias("falling"), entry.alias("entry"))
+        )
         top = F.posexplode(F.slice(F.sort_array(sortable), 1, count)["entry"]).alias("place", "entry")
         ranked = self._entries(texts).select(key, top)
         return ranked.select(key, (F.col("place") + 1).alias("term_rank"), "entry.term", "entry.weight")

@@ -101,7 +101,7 @@ def with_named_records(grids: DataFrame, name: str) -> DataFrame:
         return F.map_from_arrays("_names", F.zip_with("_names", record, lambda _, text: empty_as_null(text)))
 
     named = evaluate_once(grids, "_names", column_names(F.col("header")))
-    return named.withColumn(name, F.transform("records", as_map)).drop("_names")
+    return evaluate_once(named, name, F.transform("records", as_map)).drop("_names")
 
 
 def widen(rows: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:

@@ -100,7 +100,9 @@ def augment(images: DataFrame, key: str) -> DataFrame:
 
     result = "variants array<struct<variant: string, pixels: binary>>"
     altered = map_pictures(images, [key, "width", "height"], alter, result)
-    return altered.select(key, "width", "height", F.inline("variants")).select(key, "variant", "width", "height", "pixels")
+    return altered.select(
+        key, "width", "height", F.inline("variants")
+    ).select(key, "variant", "width", "height", "pixels")
 
 
 def channel_statistics(images: DataFrame, key: str, bins: int = 8) -> DataFrame:

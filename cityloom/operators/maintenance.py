@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityloom.functions.columns import first_match
-from cityloom.operators.ordering import with_position
 from cityloom.operators.relational import first_per_key, join_null_safe, last_per_key
 from cityloom.runtime import materialize
 from cityloom.sources.warehouse import Warehouse
@@ -48,8 +47,9 @@ class Dimension(NamedTuple):
     ) -> int:
         """Insert the keys that are not stored yet, each described by its candidate of lowest ``order``.
 
-        Stored rows are never touched. New keys are numbered in key order, above every stored id, and get
-        the ``derived`` columns.
+        Stored rows are never touched. New keys get the ``derived`` columns and ids above every stored id.
+        The ids are drawn by the tasks that write them, so they have gaps, but need no sort and are final
+        before any fact can see them.
         """
         unseen = first_per_key(candidates, self.key, order).drop(order)
         with warehouse.lock(self.table):
@@ -58,9 +58,8 @@ class Dimension(NamedTuple):
                 stored = warehouse.read(self.table)
                 highest_id = stored.agg(F.max(self.id_column)).first()[0] or 0
                 unseen = join_null_safe(unseen, stored.select(*self.key), self.key, "left_anti")
-            numbered = with_position(unseen, self.key, self.id_column, start=highest_id + 1)
-            added = numbered.select(self.id_column, *unseen.columns).withColumns(derived or {})
-            return warehouse.append(self.table, added)
+            new_id = (F.monotonically_increasing_id() + (highest_id + 1)).alias(self.id_column)
+            return warehouse.append(self.table, unseen.select(new_id, "*").withColumns(derived or {}))
 
     def look_up(self, warehouse: Warehouse, facts: DataFrame) -> DataFrame:
         """Add the surrogate id to facts that carry the natural key.

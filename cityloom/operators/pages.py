@@ -123,7 +123,8 @@ def _compound_test(compound: str) -> Callable[[Column], Column]:
     def test(element: Column) -> Column:
         conditions = [element["tag"] == tag.lower()] if tag and tag != "*" else []
         for mark, name in re.findall(r"([.#])([\w-]+)", qualifiers):
-            conditions.append(element["id"] == name if mark == "#" else F.array_contains(element["classes"], name))
+            has_class = element["classes"].rlike(rf"(?<!\S){name}(?!\S)")
+            conditions.append(element["id"] == name if mark == "#" else has_class)
         return all_of(conditions)
 
     return test

@@ -10,7 +10,8 @@ from cityloom.functions.columns import column, measure_columns, text_columns
 from cityloom.functions.numbers import exact_mean, finite, is_finite
 from cityloom.operators.ordering import with_running_total
 from cityloom.operators.quality import nan_as_null
-from cityloom.operators.relational import join_null_safe, rows_of, union_labelled
+from cityloom.operators.relational import join_null_safe, rows_of, union_all, union_labelled
+from cityloom.runtime import small_frame
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -29,32 +30,25 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Each column's position, role, missing values (null or NaN) and exact number of distinct values."""
-    # Each value goes into the slot of its own type, so that nothing is formatted as text to be counted.
-    slots = {kind: f"slot_{no}" for no, kind in enumerate(dict.fromkeys(f.dataType for f in rows.schema))}
-    cells = nan_as_null(rows).select(
-        rows_of(
-            {"column_no": number}
-            | {slot: column(field.name) if kind == field.dataType else None for kind, slot in slots.items()}
-            for number, field in enumerate(rows.schema, 1)
-        )
-    )
-    missing = F.least(F.lit(True), *(F.col(slot).isNull() for slot in slots.values()))
-    counts = (
-        cells.groupBy(*cells.columns)
+    numbers_by_type: dict[T.DataType, list[str]] = {}
+    for number, field in enumerate(rows.schema, 1):
+        numbers_by_type.setdefault(field.dataType, []).append(str(number))
+    numbered = nan_as_null(rows).toDF(*map(str, range(1, len(rows.columns) + 1)))
+    # Columns of one type are counted together, so each is read once and none is formatted as text.
+    frequencies = union_all(
+        numbered.unpivot([], numbers, "column_no", "value")
+        .groupBy("column_no", "value")
         .count()
-        .groupBy("column_no")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(missing, F.col("count"))).alias("null_count"),
-            F.count_if(~missing).alias("distinct_count"),
-        )
+        .select(F.col("column_no").cast("int"), F.col("value").isNull().alias("missing"), "count")
+        for numbers in numbers_by_type.values()
     )
-    described = rows.sparkSession.range(1, numPartitions=1).select(
-        rows_of(
-            {"column_name": field.name, "column_no": number, "role": _role(field.dataType)}
-            for number, field in enumerate(rows.schema, 1)
-        )
+    counts = frequencies.groupBy("column_no").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(F.col("missing"), F.col("count"))).alias("null_count"),
+        F.count_if(~F.col("missing")).alias("distinct_count"),
     )
+    roles = [(field.name, number, _role(field.dataType)) for number, field in enumerate(rows.schema, 1)]
+    described = small_frame(rows.sparkSession, roles, "column_name string, column_no int, role string")
     null_pct = F.try_divide(100.0 * F.col("null_count"), F.col("row_count")).alias("null_pct")
     profile = described.join(counts, "column_no", "left").fillna(0)
     return profile.select(*described.columns, "row_count", "null_count", null_pct, "distinct_count")
@@ -123,20 +117,21 @@ def summarize_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _name_measures(tables, summary.select(*columns)).fillna(0, subset="value_count")
 
 
-def sketch_numbers(tables: Mapping[str, DataFrame], accuracy: int = 5000) -> DataFrame:
-    """Approximate quartiles and distinct counts of every measure, from mergeable fixed-size sketches.
+def sketch_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Approximate quartiles and distinct counts of every measure, from small mergeable sketches.
 
-    A quartile's rank is off by at most ``1 / accuracy`` of the rows, and a distinct count by about 1%.
+    A quartile's rank is off by about 0.02% of the rows at most, and a distinct count by about 1%.
     """
 
     def sketch(name: str) -> dict[str, object]:
         value = finite(name)
-        quartiles = F.percentile_approx(value.cast("double"), list(QUARTILES.values()), accuracy)
+        ranks = F.kll_sketch_agg_double(value.cast("double"), 16384)
+        quartiles = F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(ranks, F.lit([*QUARTILES.values()])))
         hashed = F.when(is_finite(name), F.xxhash64(column(name)))
         return {
             "column_name": name,
             "value_count": F.count(value),
-            **{label: quartiles[index] for index, label in enumerate(QUARTILES)},
+            "quartiles": quartiles,
             "distinct_count": F.hll_sketch_estimate(F.hll_sketch_agg(hashed, 14)),
         }
 
@@ -145,7 +140,9 @@ def sketch_numbers(tables: Mapping[str, DataFrame], accuracy: int = 5000) -> Dat
         for name, rows in tables.items()
         if measure_columns(rows)
     }
-    return union_labelled("table_name", sketches)
+    quartiles = (F.col("quartiles")[index].alias(label) for index, label in enumerate(QUARTILES))
+    summary = union_labelled("table_name", sketches)
+    return summary.select("table_name", "column_name", "value_count", *quartiles, "distinct_count")
 
 
 def _measures(tables: Mapping[str, DataFrame]) -> list[tuple[str, str]]:
@@ -156,17 +153,12 @@ def _measure_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
     cells: dict[str, list] = {}
     for number, (table, name) in enumerate(_measures(tables)):
         cells.setdefault(table, []).append({"measure": number, "value": column(name).cast("double")})
-    stacked = {table: tables[table].select(rows_of(entries)) for table, entries in cells.items()}
-    return union_labelled("table_name", stacked).drop("table_name")
+    return union_all(tables[table].select(rows_of(entries)) for table, entries in cells.items())
 
 
 def _name_measures(tables: Mapping[str, DataFrame], summary: DataFrame) -> DataFrame:
-    names = summary.sparkSession.range(1, numPartitions=1).select(
-        rows_of(
-            {"measure": number, "table_name": table, "column_name": name}
-            for number, (table, name) in enumerate(_measures(tables))
-        )
-    )
+    numbered = [(number, *measure) for number, measure in enumerate(_measures(tables))]
+    names = small_frame(summary.sparkSession, numbered, "measure int, table_name string, column_name string")
     return names.join(summary, "measure", "left").drop("measure")
 
 

@@ -4,10 +4,11 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cityloom.functions.columns import text_columns
 from cityloom.operators.discovery import apply_types, discover_types
 from cityloom.operators.relational import union_labelled
 from cityloom.operators.sql import read_query
@@ -29,6 +30,15 @@ class Source(NamedTuple):
     source_type: str = "csv"
     declared: str | None = None
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The source as a table of text."""
+        return read_untyped(spark, self.path, self.source_type)
+
+    def declared_types(self) -> dict[str, str]:
+        """The declared type of each column that has one."""
+        fields = StructType.fromDDL(self.declared) if self.declared else []
+        return {field.name: field.dataType.simpleString() for field in fields}
+
 
 class SqlModel(NamedTuple):
     """A table defined by a read query over the warehouse, and the models that must be built before it."""
@@ -38,6 +48,21 @@ class SqlModel(NamedTuple):
     depends_on: Sequence[str] = ()
 
 
+def ingest(warehouse: Warehouse, source: Source, table: str, append: bool = False) -> JobRun:
+    """Load any source straight into a table. Rows that join an existing table take its types."""
+
+    def load() -> int:
+        text = source.read(warehouse.spark)
+        if append and warehouse.exists(table):
+            stored = {name: kind for name, kind in warehouse.read(table).dtypes if name in text_columns(text)}
+            return warehouse.append(table, apply_types(text, stored))
+        return warehouse.replace(table, apply_types(text, discover_types(text) | source.declared_types()))
+
+    run = JobRun(warehouse, "ingest")
+    run.step(table, load)
+    return run
+
+
 def extract_and_load(run: JobRun, source: Source, table: str) -> None:
     """Discover a source's types, extract it as messages and load these as ``table``, in three steps.
 
@@ -49,10 +74,9 @@ def extract_and_load(run: JobRun, source: Source, table: str) -> None:
 
     def discover() -> int:
         nonlocal typed
-        text = read_untyped(warehouse.spark, source.path, source.source_type)
+        text = source.read(warehouse.spark)
         found = discover_types(text)
-        declared = StructType.fromDDL(source.declared) if source.declared else []
-        chosen = found | {field.name: field.dataType.simpleString() for field in declared}
+        chosen = found | source.declared_types()
         typed = apply_types(text, chosen)
         catalog = [(name, found[name], chosen[name]) for name in found]
         columns = "column_name string, discovered_type string, loaded_type string"
@@ -62,7 +86,7 @@ def extract_and_load(run: JobRun, source: Source, table: str) -> None:
         return warehouse.replace(f"{table}_messages", to_messages(typed, table), file_format="text")
 
     def load() -> int:
-        return load_messages(warehouse, table, warehouse.read(f"{table}_messages"), typed.schema)
+        return load_messages(warehouse, table, warehouse.folders(f"{table}_messages"), typed.schema)
 
     run.step(_DISCOVER, discover)
     run.step(_EXTRACT, extract, after=[_DISCOVER])

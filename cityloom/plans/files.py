@@ -86,8 +86,8 @@ def read_downloads(downloads: DataFrame) -> DataFrame:
     rows = workbooks.with_sheet_grid(workbooks.with_sheet(rows, content_if("excel")))
     rows = grids.with_named_records(rows, "from_excel")
     rows = grids.with_named_records(csv_content.with_tolerant_grid(rows, content_if("csv")), "from_csv")
-    rows = json_content.with_file_records(rows, content_if("json"))
-    records = F.coalesce("from_excel", "from_csv", F.transform("records", json_content.as_named_record))
+    rows = json_content.with_named_objects(json_content.with_file_records(rows, content_if("json")), "from_json")
+    records = F.coalesce("from_excel", "from_csv", "from_json")
     outcomes = {
         "bad_url": ~is_web_address("url"),
         "not_fetched": F.col("content").isNull(),

@@ -5,12 +5,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cityloom.functions.numbers import exact_mean, finite
-from cityloom.models.clustering import condense, fit_kmeans, label_cells, nearest_centre, silhouettes
+from cityloom.models.clustering import (
+    condense,
+    fit_kmeans,
+    label_cells,
+    nearest_centre,
+    silhouettes,
+    squared_distances,
+)
 from cityloom.models.features import complete_rows
 from cityloom.models.moments import moments_of, principal_components
 from cityloom.models.tracking import ModelRun
 from cityloom.operators.relational import rows_of
-from cityloom.runtime import materialize, small_frame, spread
+from cityloom.runtime import materialize, small_frame
 from cityloom.sources.tables import read_table
 from cityloom.sources.warehouse import Warehouse
 
@@ -43,12 +50,12 @@ def resale_kmeans(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     resales, point = _standardized(_resales(spark, data_dir), _MEASURES)
-    cells = condense(spread(resales), point)
+    cells = condense(resales, point)
     count = int(cells.weights.sum())
     if count < MIN_RESALES:
         return small_frame(spark, [], f"{_ID} bigint, {_CLUSTER}")
     centres = fit_kmeans(resales, point, cells, min(k, count - 1))
-    assigned = resales.withColumn("nearest", nearest_centre(point, centres)["cluster"])
+    assigned = resales.withColumn("nearest", nearest_centre(point, centres))
     found = assigned.groupBy("nearest").agg(F.count("*"), *map(F.avg, _MEASURES)).collect()
     described = [(row[0], number, *row[1:]) for number, row in enumerate(sorted(found, key=lambda row: row[::-1]))]
     clusters = small_frame(spark, described, f"nearest int, {_CLUSTER}")
@@ -82,20 +89,23 @@ def town_clusters_choose_k(spark: SparkSession, data_dir: str, max_k: int = 9, m
     centres = {k: fit_kmeans(towns, point, cells, k) for k in range(1, max_k + 1) if k < cells.weights.sum()}
     if not centres:
         return small_frame(spark, [], "k int, town string, cluster int, inertia double, silhouette double")
-    trials = rows_of({"k": k, "nearest": nearest_centre(point, found)} for k, found in centres.items())
+    trials = rows_of(
+        {"k": k, "cluster": nearest_centre(point, found), "cost": F.array_min(squared_distances(point, found))}
+        for k, found in centres.items()
+    )
     assigned = materialize(towns.select("town", trials))
     labellings = {k: label_cells(cells, found) for k, found in centres.items() if 2 <= k <= max_scored_k}
     scores = silhouettes(spark, cells, labellings).groupBy(F.col("labelling").alias("k")).agg(_overall_silhouette())
-    inertia = assigned.groupBy("k").agg(F.sum("nearest.squared_distance").alias("inertia"))
+    inertia = assigned.groupBy("k").agg(F.sum("cost").alias("inertia"))
     # One row per k.
     quality = F.broadcast(inertia.join(scores, "k", "left"))
-    return assigned.join(quality, "k").select("k", "town", "nearest.cluster", "inertia", "silhouette")
+    return assigned.join(quality, "k").select("k", "town", "cluster", "inertia", "silhouette")
 
 
 def flat_type_silhouette(spark: SparkSession, data_dir: str, grouping: str = "flat_type") -> DataFrame:
     """How well a text column separates the resales by area, lease year and price, from -1 to 1 per group."""
     resales, point = _standardized(_resales(spark, data_dir).where(F.col(grouping).isNotNull()), _MEASURES)
-    cells = condense(spread(resales), point, F.col(grouping))
+    cells = condense(resales, point, F.col(grouping))
     numbers = {group: number for number, group in enumerate(sorted(set(cells.groups)))}
     scores = silhouettes(spark, cells, {0: np.array([numbers[group] for group in cells.groups])})
     names = small_frame(spark, numbers.items(), f"{grouping} string, label bigint")

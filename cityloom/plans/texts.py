@@ -108,12 +108,12 @@ def feedback_sentiment_by_module(spark: SparkSession, data_dir: str) -> DataFram
     accepted = screen_feedback(spread(read_table(spark, data_dir, "module_feedback"))).accepted
     comments = tfidf.vectorize(accepted.withColumnRenamed("comment", "text"))
     scored = SentimentModel.fit(examples, "actual").predict(comments)
-    judged = scored.select("module_name", "rating", F.when(F.col("text").rlike("[A-Za-z]"), F.col("predicted")).alias("tone"))
+    toned = scored.withColumn("tone", F.when(F.col("text").rlike("[A-Za-z]"), F.col("predicted")))
 
     def rating_if(tone: str) -> Column:
         return F.when(F.col("tone") == tone, F.col("rating"))
 
-    return judged.groupBy("module_name").agg(
+    return toned.groupBy("module_name").agg(
         F.count("*").alias("feedback_count"),
         F.avg("rating").alias("avg_rating"),
         F.count("tone").alias("comment_count"),

@@ -29,9 +29,9 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. The jobs also run on a session made elsewhere."""
+    """The active session, or a new one with the recommended settings. The jobs run on either."""
     builder = SparkSession.builder.appName("cityloom").config(map=SESSION_DEFAULTS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    return SparkSession.getActiveSession() or (builder.master(master) if master else builder).getOrCreate()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -71,13 +71,17 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan has so few splits that most cores would have nothing to do."""
+    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of costly work on each row.
+    """Give every core a share of a small scan, ahead of costly work on each row.
 
     A large input already has enough splits and is returned as it is, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(scan) else scan
 
 
 def task_count(spark: SparkSession) -> int:

@@ -1,15 +1,14 @@
-"""Tokenising a column of HTML pages into flat lists that Spark expressions can query.
+"""Cutting a column of HTML pages into flat lists that Spark expressions can query.
 
-The standard library does the tokenising. This module only adds the end tags that HTML5 lets authors omit.
+Only the nesting is worked out here, including the end tags that HTML5 lets authors omit. One pattern finds
+the tags, which is several times faster than the standard library's event parser.
 """
 
 import html
 import re
-from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
-from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 from pyspark.sql import Column
@@ -18,25 +17,56 @@ from cityloom.runtime import arrow_batched
 
 _OUTLINE = """
     struct<pieces: array<string>, elements: array<struct<
-        no: int, last: int, tag: string, id: string, classes: array<string>, first_piece: int, pieces: int>>>
+        no: int, last: int, tag: string, id: string, classes: string, first_piece: int, pieces: int>>>
 """
 _LINKS = "array<struct<link_url: string, pieces: array<string>>>"
 _TABLES = "array<struct<headed: boolean, cells: array<array<string>>>>"
 
+# A comment, a declaration, or a tag with its slash, name and attributes. Each may be cut off by the page end.
+_MARKUP = re.compile(
+    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
+    r"|[!?/][^>]*+>?)",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Inside an attribute only complete entities count, so that "?a=1&region=2" keeps its "&reg".
+_ENTITY = re.compile(r"&#?\w+;")
+
 # Element categories from the HTML5 parsing rules.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_HEAD = set("base link meta noscript script style template title".split())
+_RAW_TEXT = {"script", "style", "textarea", "title"}
+_INVISIBLE = {"script", "style", "template", "title"}
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | set(
     """address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure
     footer form header hgroup hr li main menu nav ol p pre section summary table ul""".split()
 )
-_ROW_GROUPS = {"thead", "tbody", "tfoot"}
 _CELLS = {"td", "th"}
-_TABLE_PARTS = _ROW_GROUPS | _CELLS | {"caption", "colgroup", "tr"}
+_ROW_GROUPS = {"thead", "tbody", "tfoot"}
 _SCOPE = _CELLS | {"body", "caption", "object", "table", "template"}
 _ITEM_SCOPE = (_SCOPE | _BLOCKS) - {"address", "div", "p"}
-_INVISIBLE = {"script", "style", "template"}
+_INLINE_SCOPE = _SCOPE | _BLOCKS
+
+# The elements that each part of a table may lie in.
+_TABLE_PARENTS = {
+    **dict.fromkeys(_ROW_GROUPS | {"caption", "colgroup"}, {"table"}),
+    "tr": _ROW_GROUPS | {"table"},
+    **dict.fromkeys(_CELLS, _ROW_GROUPS | {"table", "tr"}),
+}
+# The open elements that a start tag ends, and the elements beyond which it does not look for them.
+_ENDED_BY_START = {
+    "a": ({"a"}, _INLINE_SCOPE),
+    "li": ({"li"}, _ITEM_SCOPE),
+    "table": ({"table"}, _SCOPE),
+    **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _ITEM_SCOPE)),
+    **dict.fromkeys(_HEADINGS, (_HEADINGS, _INLINE_SCOPE)),
+}
+# The elements beyond which an end tag does not look for its start. For the rest these are `_INLINE_SCOPE`.
+_END_SCOPES = {
+    **dict.fromkeys(_BLOCKS | {"a", "button", "object", "template"}, _SCOPE),
+    **dict.fromkeys(("table", *_TABLE_PARENTS), {"table"}),
+    "li": _SCOPE | {"ol", "ul"},
+}
 
 
 def page_outline(body: Column, removed: Collection[str] = ()) -> Column:
@@ -60,9 +90,8 @@ def page_tables(body: Column) -> Column:
 
 @dataclass(eq=False)
 class _Element:
-    no: int
     tag: str
-    attributes: dict[str, str | None]
+    attributes: dict[str, str]
     hidden: bool
     children: list
     first_piece: int
@@ -70,150 +99,128 @@ class _Element:
     last: int = 0
 
 
-class _Page(HTMLParser):
+class _Page:
     def __init__(self, body: str | None, removed: Collection[str] = ()):
-        super().__init__()
-        self.elements: list[_Element] = []
+        self.elements = [_Element(tag, {}, False, [], 0) for tag in ("html", "body")]
         self.pieces: list[str] = []
         self._removed = _INVISIBLE | set(removed)
-        self._open: list[_Element] = []
-        self._open_tags: Counter = Counter()
+        self._open = list(self.elements)
         self._in_piece = False
-        self._push("html")
-        # HTML5 reads "<![" as the start of a comment, and drops a tag that is cut off by the end of the page.
-        self.feed((body or "").replace("\r\n", "\n").replace("\r", "\n").replace("<![", "<! ["))
-        if not re.match("<[A-Za-z/!?]", self.rawdata):
-            self.close()
+        self._read((body or "").replace("\r\n", "\n").replace("\r", "\n"))
         self._pop_to(0)
 
     def text_pieces(self, element: _Element) -> list[str]:
         return self.pieces[element.first_piece : element.end_piece]
 
-    def handle_starttag(self, tag, attrs):
-        attributes = dict(reversed(attrs))
-        if tag not in _HEAD and tag not in ("html", "head"):
-            self._enter_body()
+    def _read(self, body: str) -> None:
+        position = 0
+        while markup := _MARKUP.search(body, position):
+            if markup.start() > position:
+                self._add_text(body[position : markup.start()])
+            position = markup.end()
+            slash, name, attributes = markup.groups()
+            if not name:
+                self._in_piece = False
+            elif slash:
+                self._end(name.lower())
+            else:
+                tag = name.lower()
+                self._start(tag, _attributes(attributes) if attributes else {})
+                if tag in _RAW_TEXT:
+                    raw = re.compile(rf"(?is).*?(?=</{tag}[\s/>]|\Z)").match(body, position)
+                    self._add_text(raw.group())
+                    position = raw.end()
+        self._add_text(body[position:])
+
+    def _add_text(self, text: str) -> None:
+        if not self._open[-1].hidden:
+            self.pieces.append((self.pieces.pop() if self._in_piece else "") + html.unescape(text))
+            self._in_piece = True
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("html", "body"):
             self._open[tag == "body"].attributes |= attributes
-        elif tag != "head" and self._make_room_for(tag):
-            if "href" in attributes:
-                attributes["href"] = _literal_href(self.get_starttag_text(), attributes["href"] or "")
+        elif tag in _TABLE_PARENTS:
+            self._start_table_part(tag, attributes)
+        elif tag != "head":
+            if tag in _BLOCKS:
+                self._close(("p",), _INLINE_SCOPE)
+            if tag in _ENDED_BY_START:
+                self._close(*_ENDED_BY_START[tag])
             self._push(tag, attributes)
             if tag in _VOID:
-                self._pop_to(len(self._open) - 1)
-
-    handle_startendtag = handle_starttag
-
-    def handle_endtag(self, tag):
-        if tag in _TABLE_PARTS or tag == "table":
-            self._close({tag}, {"table"})
-        elif tag in _HEADINGS:
-            self._close(_HEADINGS, _SCOPE)
-        elif tag == "li":
-            self._close({tag}, _SCOPE | {"ol", "ul"})
-        elif tag in _BLOCKS or tag in ("a", "button", "object", "template"):
-            self._close({tag}, _SCOPE)
-        elif tag not in ("html", "body"):
-            self._close({tag}, _SCOPE | _BLOCKS)
-        self._in_piece &= tag not in ("p", "br")
-
-    def handle_data(self, data):
-        if len(self._open) == 1 and data.strip():
-            self._enter_body()
-        if self._open[-1].hidden:
-            return
-        if self._in_piece:
-            self.pieces[-1] += data
-        else:
-            self.pieces.append(data)
-        self._in_piece = True
-
-    def handle_comment(self, data):
-        self._in_piece = False
+                self._pop()
 
-    def _enter_body(self):
-        if not self._open_tags["body"] and not self._open_tags["template"]:
-            self._pop_to(1)
-            self._push("body")
-
-    def _make_room_for(self, tag: str) -> bool:
-        """Close the elements that the tag ends and open those it implies. False if it is out of place."""
-        if tag in _TABLE_PARTS:
-            parents = {"table"} | (_ROW_GROUPS if tag in _CELLS or tag == "tr" else set())
-            depth = self._find(parents | {"tr"} if tag in _CELLS else parents, ())
-            if depth is None:
-                return False
+    def _start_table_part(self, tag: str, attributes: dict[str, str]) -> None:
+        if self._open[-1].tag not in _TABLE_PARENTS[tag]:
+            depth = self._find(_TABLE_PARENTS[tag], ())
+            if not depth:
+                return
             self._pop_to(depth + 1)
-            if (tag in _CELLS or tag == "tr") and self._open[-1].tag == "table":
-                self._push("tbody")
-            if tag in _CELLS and self._open[-1].tag != "tr":
-                self._push("tr")
-        elif tag == "a":
-            self._close({"a"}, _SCOPE | _BLOCKS)
-        elif tag in _BLOCKS:
-            if tag in ("li", "dd", "dt"):
-                self._close({"li"} if tag == "li" else {"dd", "dt"}, _ITEM_SCOPE)
-            self._close({"p"}, _SCOPE)
-            if tag in _HEADINGS and self._open[-1].tag in _HEADINGS:
-                self._pop_to(len(self._open) - 1)
-            elif tag == "table":
-                self._close({"table"}, _SCOPE)
-        return True
-
-    def _find(self, tags: set[str], boundaries: Collection[str]) -> int | None:
-        if any(self._open_tags[tag] for tag in tags):
-            for depth in range(len(self._open) - 1, -1, -1):
-                if self._open[depth].tag in tags:
-                    return depth
-                if self._open[depth].tag in boundaries:
-                    break
+        if tag == "tr" and self._open[-1].tag == "table":
+            self._push("tbody", {})
+        elif tag in _CELLS and self._open[-1].tag != "tr":
+            self._start_table_part("tr", {})
+        self._push(tag, attributes)
+
+    def _end(self, tag: str) -> None:
+        if self._open[-1].tag == tag != "body":
+            self._pop()
+        elif tag not in ("html", "body"):
+            self._close(_HEADINGS if tag in _HEADINGS else (tag,), _END_SCOPES.get(tag, _INLINE_SCOPE))
+            self._in_piece &= tag not in ("p", "br")
+
+    def _find(self, tags: Collection[str], boundaries: Collection[str]) -> int | None:
+        for depth in range(len(self._open) - 1, 0, -1):
+            if self._open[depth].tag in tags:
+                return depth
+            if self._open[depth].tag in boundaries:
+                break
         return None
 
-    def _close(self, tags: set[str], boundaries: Collection[str]):
-        depth = self._find(tags, boundaries)
-        if depth is not None:
+    def _close(self, tags: Collection[str], boundaries: Collection[str]) -> None:
+        if depth := self._find(tags, boundaries):
             self._pop_to(depth)
 
-    def _push(self, tag: str, attributes: dict | None = None):
-        hidden = tag in self._removed or bool(self._open and self._open[-1].hidden)
-        element = _Element(len(self.elements), tag, attributes or {}, hidden, [], len(self.pieces))
-        if not hidden:
+    def _push(self, tag: str, attributes: dict[str, str]) -> None:
+        parent = self._open[-1]
+        element = _Element(tag, attributes, parent.hidden or tag in self._removed, [], len(self.pieces))
+        if not element.hidden:
             self.elements.append(element)
-            if self._open:
-                self._open[-1].children.append(element)
+            parent.children.append(element)
         self._open.append(element)
-        self._open_tags[tag] += 1
         self._in_piece = False
 
-    def _pop_to(self, depth: int):
+    def _pop(self) -> None:
+        element = self._open.pop()
+        element.end_piece, element.last = len(self.pieces), len(self.elements) - 1
+        self._in_piece = False
+
+    def _pop_to(self, depth: int) -> None:
         while len(self._open) > depth:
-            element = self._open.pop()
-            element.end_piece, element.last = len(self.pieces), len(self.elements) - 1
-            self._open_tags[element.tag] -= 1
-            self._in_piece = False
+            self._pop()
 
 
-def _literal_href(start_tag: str, decoded: str) -> str:
-    """The link target with only complete entities decoded, so that ``?a=1&region=2`` keeps its ``&reg``."""
-    raw = "&" in start_tag and re.search(r"""(?is)\shref\s*=\s*(?:"(.*?)"|'(.*?)'|([^\s>]*))""", start_tag)
-    if not raw:
-        return decoded
-    return re.sub(r"&#?\w+;", lambda entity: html.unescape(entity.group()), raw.group(raw.lastindex))
+def _attributes(text: str) -> dict[str, str]:
+    return {
+        name.lower(): _ENTITY.sub(lambda entity: html.unescape(entity.group()), "".join(value))
+        for name, *value in reversed(_ATTRIBUTE.findall(text))
+    }
 
 
 def _outline(body: str | None, removed: Collection[str]) -> tuple:
     page = _Page(body, removed)
     elements = [
         (
-            element.no,
+            number,
             element.last,
             element.tag,
             element.attributes.get("id"),
-            (element.attributes.get("class") or "").split(),
+            element.attributes.get("class"),
             element.first_piece + 1,
             element.end_piece - element.first_piece,
         )
-        for element in page.elements
+        for number, element in enumerate(page.elements)
     ]
     return page.pieces, elements
 
@@ -240,20 +247,20 @@ def _tables(body: str | None) -> list[tuple]:
             if row.tag == "tr"
         ]
         places: list[dict[int, str]] = [{} for _ in rows]
-        for row_no, cells in enumerate(rows):
+        for top, cells in enumerate(rows):
             left = 0
             for cell in cells:
-                while left in places[row_no]:
+                while left in places[top]:
                     left += 1
-                covered = range(left, left + (min(_span(cell, "colspan"), 1000) or 1))
-                for row in places[row_no : row_no + (_span(cell, "rowspan") or len(rows))]:
-                    row.update(dict.fromkeys(covered, "".join(page.text_pieces(cell))))
+                text = places[top][left] = "".join(page.text_pieces(cell))
+                if cell.attributes:
+                    for row in places[top : top + (_span(cell, "rowspan") or len(rows))]:
+                        row.update(dict.fromkeys(range(left, left + min(_span(cell, "colspan") or 1, 1000)), text))
         headed = bool(rows) and all(cell.tag == "th" for cell in rows[0])
-        tables.append((headed, [[row.get(no) for no in range(max(row, default=-1) + 1)] for row in places]))
+        tables.append((headed, [list(map(row.get, range(max(row, default=-1) + 1))) for row in places]))
     return tables
 
 
 def _span(cell: _Element, attribute: str) -> int:
-    stated = cell.attributes.get(attribute)
-    digits = stated and re.match(r"\s*\+?([0-9]{1,9})", stated)
+    digits = re.match(r"\s*\+?([0-9]{1,9})", cell.attributes.get(attribute, ""))
     return int(digits.group(1)) if digits else 1

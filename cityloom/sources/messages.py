@@ -1,11 +1,11 @@
 """Tables as JSON-lines messages: a RECORD for each row and one STATE bookmark, for any downstream loader."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from cityloom.operators.quality import non_finite_as_null
-from cityloom.runtime import evaluate_once
+from cityloom.sources.formats import read_files
 from cityloom.sources.run_log import utc_now
 from cityloom.sources.warehouse import Warehouse
 
@@ -19,16 +19,15 @@ def to_messages(rows: DataFrame, stream: str) -> DataFrame:
     return records.unionByName(rows.agg(_message(type="STATE", value=_object({"bookmarks": bookmarks}))))
 
 
-def from_messages(messages: DataFrame, schema: StructType) -> DataFrame:
-    """The rows inside the RECORD messages. A message that does not fit the schema fails the read."""
+def read_records(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
+    """The rows inside the RECORD messages of some files. A message that does not fit fails the read."""
     envelope = StructType().add("type", StringType()).add("record", schema)
-    parsed = evaluate_once(messages, "parsed", F.from_json("message", envelope, {"mode": "FAILFAST"}))
-    return parsed.where(F.col("parsed.type") == "RECORD").select("parsed.record.*")
+    return read_files(spark, paths, "json", envelope).where(F.col("type") == "RECORD").select("record.*")
 
 
-def load_messages(warehouse: Warehouse, table: str, messages: DataFrame, schema: StructType) -> int:
-    """Replace a table with the RECORD messages. With none, an existing table is left alone."""
-    rows = from_messages(messages, schema)
+def load_messages(warehouse: Warehouse, table: str, paths: str | list[str], schema: StructType) -> int:
+    """Replace a table with the RECORD messages of some files. With none, an existing table is left alone."""
+    rows = read_records(warehouse.spark, paths, schema)
     if warehouse.exists(table) and rows.isEmpty():
         return 0
     return warehouse.replace(table, rows)

@@ -5,6 +5,7 @@ import re
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from cityloom.runtime import leaves_cores_idle
 from cityloom.sources import filesystem
 
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
@@ -45,5 +46,7 @@ def stream_table(
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or 10_000)
     if not filesystem.is_file(spark, path):
         return reader.parquet(path)
-    # The file source takes folders and patterns only, and one file would keep few cores busy.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}").repartition(spark.sparkContext.defaultParallelism)
+    # The file source takes folders and patterns, but not the plain name of a file.
+    stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    is_small = leaves_cores_idle(spark.read.schema(schema).parquet(path))
+    return stream.repartition(spark.sparkContext.defaultParallelism) if is_small else stream

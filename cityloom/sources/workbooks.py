@@ -2,7 +2,7 @@
 
 import io
 import posixpath
-import re
+import string
 import zipfile
 import zlib
 from xml.etree import ElementTree
@@ -70,8 +70,8 @@ def _first_sheet(content: bytes | None) -> list | None:
             (link,) = (value for name, value in listed.items() if name.endswith("}id"))
             shared = []
             if "sharedStrings" in parts:
-                shared = [_rich_text(item) for item in _stream(archive, parts["sharedStrings"], "si")]
-            rows = (_row_cells(row, shared) for row in _stream(archive, parts[link], "row"))
+                shared = [_rich_text(*item) for item in _stream(archive, parts["sharedStrings"], "si")]
+            rows = (_row_cells(*row, shared) for row in _stream(archive, parts[link], "row"))
             return [row for row in rows if row]
     except _BAD_ARCHIVE + _BAD_PART:
         return None
@@ -88,26 +88,25 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 
 def _stream(archive: zipfile.ZipFile, part: str, tag: str):
+    """Each element of one kind with its namespace, freed after use so that a large sheet is never whole."""
     with archive.open(part) as source:
         for _, element in ElementTree.iterparse(source):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
+            if element.tag.endswith("}" + tag):
+                yield element, element.tag.removesuffix(tag)
                 element.clear()
 
 
-def _rich_text(item: ElementTree.Element) -> str:
-    return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+def _rich_text(item: ElementTree.Element, namespace: str) -> str:
+    return "".join([run.findtext(namespace + "t", "") for run in (item, *item.findall(namespace + "r"))])
 
 
-def _row_cells(row: ElementTree.Element, shared: list[str]) -> list[tuple]:
+def _row_cells(row: ElementTree.Element, namespace: str, shared: list[str]) -> list[tuple]:
     cells, column_no = {}, 0
-    for cell in row.findall("{*}c"):
-        letters = re.match("[A-Z]{0,3}", cell.get("r", "")).group()
-        stated = sum((ord(letter) - 64) * 26**place for place, letter in enumerate(reversed(letters)))
-        column_no = stated or column_no + 1
-        kind, text = cell.get("t", "n"), cell.findtext("{*}v")
+    for cell in row.findall(namespace + "c"):
+        column_no = _column_number(cell.get("r", "")) or column_no + 1
+        kind, text = cell.get("t", "n"), cell.findtext(namespace + "v")
         if kind == "inlineStr":
-            text = "".join(map(_rich_text, cell.findall("{*}is")))
+            text = "".join([_rich_text(item, namespace) for item in cell.findall(namespace + "is")])
         elif text and kind == "s":
             text = shared[int(text)]
         elif text and kind == "b":
@@ -115,3 +114,10 @@ def _row_cells(row: ElementTree.Element, shared: list[str]) -> list[tuple]:
         if text and kind != "e":
             cells[column_no] = (column_no, text, kind == "n")
     return list(cells.values())
+
+
+def _column_number(address: str) -> int:
+    number = 0
+    for letter in address.rstrip(string.digits)[:3]:
+        number = 26 * number + string.ascii_uppercase.index(letter) + 1
+    return number

@@ -1,7 +1,7 @@
 """Running a stream into warehouse tables exactly once.
 
-A stream's progress is kept in the warehouse, and every write names its micro-batch, so a batch that Spark
-replays after a stop is skipped. Each call takes in what has arrived and returns; call it again for more.
+A stream's progress is kept in the warehouse, and every write carries the number of its micro-batch, so a batch
+that Spark replays after a stop counts once. Each call takes in what has arrived and returns; call it again for more.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -59,7 +59,8 @@ def maintain_aggregate(aggregate: DataFrame, warehouse: Warehouse, table: str, k
     """
 
     def write_changes(changes: DataFrame, batch: int | None) -> None:
-        warehouse.append(table, changes.withColumn("batch_no", F.lit(batch).cast("bigint")), batch=batch)
+        # A replayed batch must run again for Spark to rebuild its state. Its rows then repeat, which is harmless.
+        warehouse.append(table, changes.withColumn("batch_no", F.lit(batch).cast("bigint")))
 
     drain(aggregate, warehouse, table, write_changes, output_mode="update")
     if len(warehouse.folders(table)) > MAX_UNMERGED_BATCHES:

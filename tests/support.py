@@ -22,7 +22,10 @@ TABLE_SCHEMAS = {
     "energy_usage": schemas.ENERGY,
     "module_feedback": schemas.FEEDBACK,
     "stream_events": schemas.EVENTS,
-    "data_files": schemas.FILES,
+    "data_files": """
+        file_id bigint, origin string, url string, file_name string, content_type string, target_table string,
+        content binary, arrived_at timestamp_ntz
+    """,
     "web_responses": """
         response_id bigint, url string, kind string, status_code int, content_type string, body string,
         fetched_at timestamp_ntz
@@ -30,6 +33,7 @@ TABLE_SCHEMAS = {
     "city_texts": "text_id bigint, text string, topic string, sentiment string",
     "scene_images": "image_id bigint, origin string, width int, height int, color_mode string, pixels binary",
 }
+RESALE_MEASURES = ("floor_area_sqm", "lease_commence_date", "resale_price")
 
 
 def sample_folder(scale: str) -> str:
@@ -52,6 +56,16 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def is_number(value: float | None) -> bool:
+    return value is not None and math.isfinite(value)
+
+
+def complete_resales(data_dir: str) -> list[dict]:
+    """The resales with a finite area, lease year and price, in id order."""
+    resales = sorted(read_rows(data_dir, "resale_flats"), key=lambda row: row["resale_id"])
+    return [row for row in resales if all(is_number(row[name]) for name in RESALE_MEASURES)]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
@@ -73,7 +87,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [(isinstance(value, float), f"{value + 0.0:.6g}" if isinstance(value, float) else "") for value in row]
+        return exact, [
+            (isinstance(value, float), f"{value + 0.0:.6g}" if isinstance(value, float) else "") for value in row
+        ]
 
     def same(left, right) -> bool:
         if isinstance(left, float) and isinstance(right, float):
@@ -92,3 +108,18 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected, tolerance=1e-7)
+
+
+def json_fields(records: list) -> list[tuple]:
+    """The position, name, JSON type, text and number of each top-level field of the objects in a list."""
+
+    def describe(value) -> tuple:
+        if isinstance(value, bool):
+            return "boolean", str(value).lower(), None
+        if isinstance(value, int | float):
+            return "number", None, float(value)
+        kind = {str: "string", dict: "object", list: "array"}.get(type(value), "null")
+        return kind, value if kind == "string" else None, None
+
+    objects = [(row_no, record) for row_no, record in enumerate(records, 1) if isinstance(record, dict)]
+    return [(row_no, name, *describe(value)) for row_no, record in objects for name, value in record.items()]
