@@ -169,7 +169,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if getattr(options, "save", None) and not options.warehouse:
+        parser.error("--save needs --warehouse")
     if options.command == "jobs":
         for name, job in find_jobs().items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")

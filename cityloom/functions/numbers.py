@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Sequence
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -12,7 +13,8 @@ from cityloom.functions.columns import ColumnOrName, column, first_match
 INTEGER_TEXT = r"\A[+-]?[0-9]++\z"
 DECIMAL_TEXT = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
-# Doubles are read to this many decimals; what lies beyond is binary noise.
+# A double that is this close, relatively, to a number of at most this many decimals stands for that number.
+_NOISE = 2 * sys.float_info.epsilon
 _DECIMALS = 8
 _UNITS = 10.0**_DECIMALS
 
@@ -60,9 +62,9 @@ def band(value: ColumnOrName, upper_edges: Sequence[float], labels: Sequence[str
 class DecimalTotal(NamedTuple):
     """A sum kept as whole units and hundred-millionths, with the number of values in it.
 
-    Both parts are integers held in doubles, so they add up exactly, in any order and at the speed of
-    doubles, up to 2^53. Beyond that they lose precision like any double instead of overflowing. Partial
-    totals merge by adding their parts.
+    For values of up to eight decimals both parts are integers held in doubles, so they add up exactly, in any
+    order and at the speed of doubles. Other values, and totals beyond 2^53, keep the precision of a plain sum
+    instead of being cut or overflowing. Partial totals merge by adding their parts.
     """
 
     whole: Column
@@ -72,16 +74,19 @@ class DecimalTotal(NamedTuple):
     @classmethod
     def of(cls, value: ColumnOrName) -> "DecimalTotal":
         """Aggregates over the finite values."""
-        number = finite(value)
+        number, counts = column(value), is_finite(value)
         whole = F.rint(number)
-        return cls(F.sum(whole), F.sum(F.rint((number - whole) * _UNITS)), F.count(number))
+        units = (number - whole) * _UNITS
+        is_decimal = F.abs(units - F.rint(units)) <= F.abs(number * (_UNITS * _NOISE))
+        fraction = F.when(is_decimal, F.rint(units)).otherwise(units)
+        return cls(F.sum(F.when(counts, whole)), F.sum(F.when(counts, fraction)), F.count_if(counts))
 
     def divided_by(self, divisor: Column) -> Column:
         """The double nearest to the exact quotient."""
-        fraction = self.fraction.cast("decimal(26,0)") * F.lit(1 / _UNITS).cast(f"decimal(9,{_DECIMALS})")
-        total = (self.whole.try_cast("decimal(20,0)") + fraction).try_cast("decimal(38,17)")
-        too_large = F.try_divide(self.whole, divisor)
-        return F.coalesce(F.try_divide(total, divisor).cast("double"), too_large)
+        units = F.when(self.fraction % 1 == 0, self.fraction).cast("decimal(26,0)")
+        total = self.whole.try_cast("decimal(20,0)") + units * F.lit(Decimal(1).scaleb(-_DECIMALS))
+        exact = F.try_divide(total.cast("decimal(38,17)"), divisor).cast("double")
+        return F.coalesce(exact, F.try_divide(self.whole + self.fraction / _UNITS, divisor))
 
     def mean(self) -> Column:
         """The double nearest to the exact mean."""

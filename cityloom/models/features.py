@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 from cityloom.functions.columns import all_of, column, measure_columns, text_columns
 from cityloom.functions.numbers import is_finite
 from cityloom.operators.ordering import with_position
-from cityloom.operators.relational import rows_of
+from cityloom.operators.relational import MAX_BROADCAST_BYTES, rows_of
 from cityloom.runtime import materialize
 
 MISSING_LABEL = "None"
-MAX_BROADCAST_BYTES = 32 * 2**20
 
 _BYTES_PER_ENTRY = 64
 
 
 class _Labels(NamedTuple):
     first_position: int = 0
-    count: int = 0
+    distinct: int = 0
     text_bytes: int = 0
 
 
@@ -50,10 +49,10 @@ class LabelCodes:
         for number, (name, labels) in enumerate(self.columns.items()):
             code = (F.col("position") - labels.first_position).alias("_code")
             codes = self.table.where(F.col("column_no") == number).select(F.col("label").alias("_label"), code)
-            if labels.text_bytes + labels.count * _BYTES_PER_ENTRY <= MAX_BROADCAST_BYTES:
-                codes = F.broadcast(codes)
-            encoded = F.coalesce("_code", F.lit(labels.count)).alias(f"{name}_encoded")
-            rows = rows.join(codes, _label(name) == F.col("_label"), "left").select(*map(column, rows.columns), encoded)
+            is_small = labels.text_bytes + labels.distinct * _BYTES_PER_ENTRY <= MAX_BROADCAST_BYTES
+            coded = rows.join(codes.hint("broadcast" if is_small else "merge"), _label(name) == F.col("_label"), "left")
+            encoded = F.coalesce("_code", F.lit(labels.distinct)).alias(f"{name}_encoded")
+            rows = coded.select(*map(column, rows.columns), encoded)
         return rows
 
 

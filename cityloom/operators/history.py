@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityloom.operators.relational import last_per_key
+from cityloom.operators.relational import last_per_key, lookup_side
 from cityloom.runtime import materialize
 
 
@@ -59,7 +59,7 @@ def with_versions_as_of(
         .groupBy(key, date)
         .agg(*(F.max(F.when(F.col("_moment") == name, F.col("_state"))).alias(name) for name in moments))
     )
-    return rows.join(materialize(answers), [key, date], "left")
+    return rows.join(lookup_side(materialize(answers)), [key, date], "left")
 
 
 def current_and_previous(

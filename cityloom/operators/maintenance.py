@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityloom.functions.columns import first_match
-from cityloom.operators.relational import first_per_key, join_null_safe, last_per_key
+from cityloom.operators.relational import first_per_key, join_null_safe, last_per_key, lookup_side
 from cityloom.runtime import materialize
 from cityloom.sources.warehouse import Warehouse
 
@@ -31,7 +31,7 @@ def append_new(
     """Append the rows whose key the table does not hold yet, so that a repeated load adds nothing."""
     with warehouse.lock(table):
         if warehouse.exists(table):
-            rows = join_null_safe(rows, warehouse.read(table).select(*keys), keys, "left_anti")
+            rows = join_null_safe(rows, lookup_side(warehouse.read(table).select(*keys)), keys, "left_anti")
         return warehouse.append(table, rows, add_columns=add_columns)
 
 
@@ -57,16 +57,18 @@ class Dimension(NamedTuple):
             if warehouse.exists(self.table):
                 stored = warehouse.read(self.table)
                 highest_id = stored.agg(F.max(self.id_column)).first()[0] or 0
-                unseen = join_null_safe(unseen, stored.select(*self.key), self.key, "left_anti")
+                unseen = join_null_safe(unseen, lookup_side(stored.select(*self.key)), self.key, "left_anti")
             new_id = (F.monotonically_increasing_id() + (highest_id + 1)).alias(self.id_column)
             return warehouse.append(self.table, unseen.select(new_id, "*").withColumns(derived or {}))
 
-    def look_up(self, warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-        """Add the surrogate id to facts that carry the natural key.
+    def look_up(self, warehouse: Warehouse, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Add the surrogate id to facts that carry the natural key."""
+        ids = lookup_side(warehouse.read(self.table).select(self.id_column, *self.key))
+        return join_null_safe(facts, ids, self.key, how)
 
-        Spark broadcasts the dimension while its stored size allows, and otherwise splits hot keys.
-        """
-        return join_null_safe(facts, warehouse.read(self.table).select(self.id_column, *self.key), self.key)
+    def describe(self, warehouse: Warehouse, facts: DataFrame, *attributes: str) -> DataFrame:
+        """Add some of the dimension's attributes to facts that carry the surrogate id."""
+        return facts.join(lookup_side(warehouse.read(self.table).select(self.id_column, *attributes)), self.id_column)
 
 
 def upsert(stored: DataFrame, delivery: DataFrame, key: str, order: str) -> DataFrame:
@@ -76,9 +78,10 @@ def upsert(stored: DataFrame, delivery: DataFrame, key: str, order: str) -> Data
     ``updated`` or ``kept``. While the delivery is small enough to broadcast, the table is not shuffled.
     """
     winners = materialize(last_per_key(delivery, [key], order).select(*stored.columns))
-    known = stored.select(key).join(winners, key, "left_semi").withColumn("action", F.lit("updated"))
+    winning_keys = lookup_side(winners.select(key))
+    known = stored.select(key).join(winning_keys, key, "left_semi").withColumn("action", F.lit("updated"))
     delivered = winners.join(known, key, "left").fillna("inserted", subset="action")
-    kept = stored.join(winners, key, "left_anti").withColumn("action", F.lit("kept"))
+    kept = stored.join(winning_keys, key, "left_anti").withColumn("action", F.lit("kept"))
     return kept.unionByName(delivered).select(*stored.columns, "action")
 
 

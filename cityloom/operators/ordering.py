@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityloom.functions.columns import ColumnOrName
-from cityloom.operators.relational import join_null_safe
+from cityloom.operators.relational import join_null_safe, lookup_side
 from cityloom.runtime import materialize, small_frame
 
 
@@ -63,4 +63,4 @@ def with_rank(rows: DataFrame, value: str, name: str, by: Sequence[str] = ()) ->
     frequencies = rows.groupBy(*by, value).agg(F.count("*").alias("frequency"))
     running = with_running_total(frequencies, by, [F.desc_nulls_last(value)], "frequency")
     ranks = materialize(running.select(*by, value, (F.col("before") + 1).alias(name)))
-    return join_null_safe(rows, ranks, [*by, value])
+    return join_null_safe(rows, lookup_side(ranks), [*by, value])

@@ -1,13 +1,39 @@
 """Joins, unions and de-duplication with the null and skew handling that dirty keys need."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from cityloom.functions.columns import ColumnOrName, all_of, column
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+_BYTES_PER_ROW, _BYTES_PER_FIELD = 32, 8
+
+
+def lookup_side(table: DataFrame) -> DataFrame:
+    """Mark a stored table for a join: broadcast if its measured size allows, and shuffled otherwise.
+
+    Left alone, Spark would go by the size of the files, which compression can make a hundred times smaller
+    than the rows. In the shuffled join, adaptive execution splits the hot keys of the other side.
+    """
+    fields = (_field_bytes(column(field.name), field.dataType) for field in table.schema)
+    size = table.agg(F.sum(sum(fields, F.lit(_BYTES_PER_ROW)))).first()[0] or 0
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table.hint("merge")
+
+
+def _field_bytes(value: Column, data_type: DataType) -> Column | int:
+    if isinstance(data_type, StructType):
+        return sum((_field_bytes(value[field.name], field.dataType) for field in data_type), _BYTES_PER_FIELD)
+    if isinstance(data_type, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(value)) + _BYTES_PER_FIELD
+    if isinstance(data_type, ArrayType | MapType | VariantType):
+        return _field_bytes(value.cast("string"), StringType())
+    return _BYTES_PER_FIELD
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null matches null. The keys appear once."""
@@ -48,7 +74,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> D
     return _pick_per_key(rows, keys, order, F.max_by, None)
 
 
-def _pick_per_key(rows, keys, order, pick, copies) -> DataFrame:
+def _pick_per_key(
+    rows: DataFrame, keys: Sequence[str], order: ColumnOrName, pick: Callable[..., Column], copies: str | None
+) -> DataFrame:
     picked = [pick(column(name), column(order)).alias(name) for name in rows.columns if name not in keys]
     groups = rows.groupBy(*map(column, keys)).agg(*picked, F.count("*").alias(copies or "_copies"))
     return groups.select(*map(column, rows.columns), *([copies] if copies else []))

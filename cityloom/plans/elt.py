@@ -20,6 +20,9 @@ from cityloom.sources.schemas import DELIVERIES
 from cityloom.sources.untyped import read_untyped
 from cityloom.sources.warehouse import Warehouse
 
+# The marts that each subject's messages feed, in the order in which they are built.
+ELT_MARTS = {"housing": ("monthly", "towns"), "transport": ("lines",), "energy": ("yearly",)}
+
 _DISCOVER, _EXTRACT = "discover source", "extract source"
 
 
@@ -100,7 +103,7 @@ def run_elt(warehouse: Warehouse, paths: Mapping[str, str], name: str | None = N
         refresh, run = REFRESHES[job], JobRun(warehouse, f"{job}_elt")
         previous = f"raw_{refresh.subject}"
         extract_and_load(run, Source(paths[refresh.subject], "csv", DELIVERIES[refresh.subject]), previous)
-        for mart in refresh.marts:
+        for mart in ELT_MARTS[job]:
             run.step(mart, partial(refresh.rebuild, warehouse, mart), after=[previous])
             previous = mart
         return run

@@ -138,6 +138,7 @@ def load_downloads(warehouse: Warehouse, downloads: DataFrame) -> JobRun:
     run.step("land", lambda: append_new(warehouse, LANDING, fetched, ["file_id"]))
     run.step("read", read, after=["land"])
     if run.completed("read"):
+        # Only the names of the tables to write are collected.
         targets = parsed.where(F.col("status") == "loaded").select("table").distinct()
         tables = [row.table for row in targets.collect()]
         concurrently(warehouse.spark, [partial(run.step, table, partial(load, table)) for table in tables])

@@ -11,7 +11,7 @@ from cityloom.plans import marts
 from cityloom.plans.loading import land
 from cityloom.plans.validation import validate_resales
 from cityloom.runtime import concurrently
-from cityloom.sources.run_log import JobRun, log_entries
+from cityloom.sources.run_log import JobRun, run_history
 from cityloom.sources.warehouse import Warehouse
 
 _QUALITY_STEP = "quality"
@@ -66,5 +66,5 @@ def _refresh(warehouse: Warehouse, paths: Mapping[str, str], name: str) -> JobRu
 
 def refresh_audit(warehouse: Warehouse, runs: Sequence[JobRun]) -> DataFrame:
     """From the run log: when each raw table and mart of the runs was rebuilt, and with how many rows."""
-    entries = log_entries(warehouse, runs).where(F.col("step_name") != _QUALITY_STEP)
+    entries = run_history(warehouse, runs=runs).where(F.col("step_name") != _QUALITY_STEP)
     return entries.select("job_name", "step_name", "status", "rows_processed", "started_at", "completed_at")

@@ -91,8 +91,7 @@ def load_ridership(warehouse: Warehouse, raw: DataFrame) -> int:
     """
     named = screen_delivery(raw, _missing("station_code", "station_name")).accepted
     STATION.extend(warehouse, named.select(*STATION.key, *_STATION_ATTRIBUTES, "usage_id"), "usage_id")
-    stations = warehouse.read(STATION.table).select("station_id", "station_code")
-    rows = raw.join(stations, "station_code", "left").withColumn("period", month_from_parts())
+    rows = STATION.look_up(warehouse, raw, "left").withColumn("period", month_from_parts())
     refusals = {"unknown_station": F.col("station_id").isNull(), "bad_month": F.col("period").isNull()}
     accepted, refused = screen_delivery(rows, refusals | _missing("tap_in_count", "tap_out_count"))
     concurrently(
@@ -160,44 +159,36 @@ def _load_plain_facts(
     return warehouse.replace(f"fact_{subject}", facts.withColumns({name: finite(name) for name in measures}))
 
 
+def _with_month(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    # The calendar bounds this dimension: there are fewer than 120,000 real months.
+    return facts.join(F.broadcast(warehouse.read(TIME)), "time_id")
+
+
 def resale_view(warehouse: Warehouse) -> DataFrame:
     """Each resale fact with its location, month and property type. The area is the location's."""
-    return (
-        warehouse.read("fact_resale")
-        .join(warehouse.read(LOCATION.table).drop("flat_type"), "location_id")
-        .join(warehouse.read(TIME), "time_id")
-        .join(warehouse.read(PROPERTY_TYPE.table), "property_type_id")
-        .select(
-            *("resale_id", "location_id", "time_id", "property_type_id", "town", "planning_area"),
-            *("year", "quarter", "month", "month_name", "flat_type", "flat_model", "remaining_lease"),
-            *("floor_area_sqm", "resale_price", "price_per_sqm"),
-        )
+    rows = LOCATION.describe(warehouse, warehouse.read("fact_resale"), "town", "planning_area", "floor_area_sqm")
+    rows = PROPERTY_TYPE.describe(warehouse, rows, "flat_type", "flat_model", "remaining_lease")
+    return _with_month(warehouse, rows).select(
+        *("resale_id", "location_id", "time_id", "property_type_id", "town", "planning_area"),
+        *("year", "quarter", "month", "month_name", "flat_type", "flat_model", "remaining_lease"),
+        *("floor_area_sqm", "resale_price", "price_per_sqm"),
     )
 
 
 def ridership_view(warehouse: Warehouse) -> DataFrame:
     """Each usage fact with its station and month."""
-    return (
-        warehouse.read("fact_ridership")
-        .join(warehouse.read(STATION.table), "station_id")
-        .join(warehouse.read(TIME), "time_id")
-        .select(
-            *("usage_id", "station_id", "time_id", "station_code", "station_name", "line_name"),
-            *("year", "month", "tap_in_count", "tap_out_count", "total_trips", "peak_hour_pct"),
-        )
+    rows = STATION.describe(warehouse, warehouse.read("fact_ridership"), "station_code", "station_name", "line_name")
+    return _with_month(warehouse, rows).select(
+        *("usage_id", "station_id", "time_id", "station_code", "station_name", "line_name"),
+        *("year", "month", "tap_in_count", "tap_out_count", "total_trips", "peak_hour_pct"),
     )
 
 
 def enrollment_view(warehouse: Warehouse) -> DataFrame:
     """Each enrolment fact with its school."""
-    return (
-        warehouse.read("fact_enrollment")
-        .join(warehouse.read(SCHOOL.table), "school_id")
-        .select(
-            *("enrollment_id", "school_id", "school_name", "school_type", "zone", "address", "postal_code"),
-            *("year", "level", "enrollment_count", "num_classes", "avg_class_size"),
-        )
-    )
+    facts = warehouse.read("fact_enrollment")
+    school = ("school_name", "school_type", "zone", "address", "postal_code")
+    return SCHOOL.describe(warehouse, facts, *school).select("enrollment_id", "school_id", *school, *facts.columns[2:])
 
 
 VIEWS = {"v_resale": resale_view, "v_ridership": ridership_view, "v_enrollment": enrollment_view}
@@ -206,8 +197,7 @@ VIEWS = {"v_resale": resale_view, "v_ridership": ridership_view, "v_enrollment":
 def rebuild_monthly_prices(warehouse: Warehouse) -> int:
     """Replace ``agg_monthly_prices``, the resale star pre-aggregated by town and month for dashboards."""
     by_month = (
-        warehouse.read("fact_resale")
-        .join(warehouse.read(LOCATION.table), "location_id")
+        LOCATION.describe(warehouse, warehouse.read("fact_resale"), "town")
         .groupBy("town", "time_id")
         .agg(
             F.count("*").alias("transaction_count"),
@@ -217,7 +207,7 @@ def rebuild_monthly_prices(warehouse: Warehouse) -> int:
             F.round(exact_mean("price_per_sqm"), 2).alias("avg_price_sqm"),
         )
     )
-    dated = by_month.join(warehouse.read(TIME), "time_id").select("town", "year", "month", *by_month.columns[2:])
+    dated = _with_month(warehouse, by_month).select("town", "year", "month", *by_month.columns[2:])
     return warehouse.replace("agg_monthly_prices", dated)
 
 

@@ -62,8 +62,7 @@ def counted_write(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once into the shared folder and continue from there.
 
-    Unlike a cache, the copy survives the loss of an executor, and its true size tells Spark whether a
-    later join may broadcast it.
+    Unlike a cache, the copy survives the loss of an executor, and later steps read only the columns they need.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"

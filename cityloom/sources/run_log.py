@@ -87,11 +87,9 @@ class JobRun:
         return self
 
 
-def log_entries(warehouse: Warehouse, runs: Sequence[JobRun]) -> DataFrame:
-    """The stored log entries of the given runs."""
-    return warehouse.read(RUN_LOG).where(F.col("run_id").isin([run.run_id for run in runs]))
-
-
-def run_history(warehouse: Warehouse, latest: int = 50) -> DataFrame:
-    """The latest log entries of all jobs, newest first."""
-    return warehouse.read(RUN_LOG).orderBy(F.desc("started_at"), "run_id", "step_name").limit(latest)
+def run_history(warehouse: Warehouse, latest: int = 50, runs: Sequence[JobRun] | None = None) -> DataFrame:
+    """The latest log entries of all jobs, or of the given runs, newest first."""
+    entries = warehouse.read(RUN_LOG)
+    if runs is not None:
+        entries = entries.where(F.col("run_id").isin([run.run_id for run in runs]))
+    return entries.orderBy(F.desc("started_at"), "run_id", "step_name").limit(latest)

@@ -37,7 +37,7 @@ def process_window(warehouse: Warehouse, events: DataFrame, now: datetime | None
 
     Events of every type are marked. Those with an unreadable payload are also quarantined.
     """
-    pass_no = len(warehouse.batches(SUMMARIES)) + 1
+    pass_no = warehouse.read(SUMMARIES).agg(F.max("pass_no")).first()[0] + 1 if warehouse.exists(SUMMARIES) else 1
     in_window = F.col("event_time").between(timestamp_literal(now) - F.lit(length), timestamp_literal(now))
     pending = events.where(in_window & (F.col("processed") == 0))
     if warehouse.exists(HANDLED):
