@@ -10,18 +10,16 @@ from pyspark.sql import functions as F
 from cityloom.functions.columns import all_of, column, measure_columns, text_columns
 from cityloom.functions.numbers import is_finite
 from cityloom.operators.ordering import with_position
-from cityloom.operators.relational import MAX_BROADCAST_BYTES, rows_of
+from cityloom.operators.relational import bytes_in_memory, lookup_side, rows_of
 from cityloom.runtime import materialize
 
 MISSING_LABEL = "None"
 
-_BYTES_PER_ENTRY = 64
-
 
 class _Labels(NamedTuple):
     first_position: int = 0
     distinct: int = 0
-    text_bytes: int = 0
+    size: int = 0
 
 
 @dataclass(frozen=True)
@@ -40,7 +38,7 @@ class LabelCodes:
         """Number the distinct values of all the columns in one scan."""
         labels = rows.select(rows_of({"column_no": no, "label": _label(name)} for no, name in enumerate(names)))
         table = with_position(labels.distinct(), ["column_no", "label"], "position")
-        sizes = table.groupBy("column_no").agg(F.min("position"), F.count("*"), F.sum(F.octet_length("label")))
+        sizes = table.groupBy("column_no").agg(F.min("position"), F.count("*"), bytes_in_memory(table.schema))
         found = {number: _Labels(*size) for number, *size in sizes.collect()}
         return cls(table, {name: found.get(number, _Labels()) for number, name in enumerate(names)})
 
@@ -49,8 +47,7 @@ class LabelCodes:
         for number, (name, labels) in enumerate(self.columns.items()):
             code = (F.col("position") - labels.first_position).alias("_code")
             codes = self.table.where(F.col("column_no") == number).select(F.col("label").alias("_label"), code)
-            is_small = labels.text_bytes + labels.distinct * _BYTES_PER_ENTRY <= MAX_BROADCAST_BYTES
-            coded = rows.join(codes.hint("broadcast" if is_small else "merge"), _label(name) == F.col("_label"), "left")
+            coded = rows.join(lookup_side(codes, labels.size), _label(name) == F.col("_label"), "left")
             encoded = F.coalesce("_code", F.lit(labels.distinct)).alias(f"{name}_encoded")
             rows = coded.select(*map(column, rows.columns), encoded)
         return rows

@@ -9,20 +9,30 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from cityloom.functions.columns import ColumnOrName, all_of, column
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+# The most that one hash table may hold, whether broadcast or built by a task.
+MAX_HASHED_BYTES = 128 * 2**20
 
 _BYTES_PER_ROW, _BYTES_PER_FIELD = 32, 8
 
 
-def lookup_side(table: DataFrame) -> DataFrame:
-    """Mark a stored table for a join: broadcast if its measured size allows, and shuffled otherwise.
+def lookup_side(table: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark a stored table for the cheapest join that its ``size`` allows, measuring it if need be.
 
-    Left alone, Spark would go by the size of the files, which compression can make a hundred times smaller
-    than the rows. In the shuffled join, adaptive execution splits the hot keys of the other side.
+    Left alone, Spark would broadcast by the size of the files, which compression can make a hundred times
+    smaller than the rows. In either shuffled join, adaptive execution splits the hot keys of the other side.
     """
-    fields = (_field_bytes(column(field.name), field.dataType) for field in table.schema)
-    size = table.agg(F.sum(sum(fields, F.lit(_BYTES_PER_ROW)))).first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table.hint("merge")
+    if size is None:
+        size = table.agg(bytes_in_memory(table.schema)).first()[0]
+    if size <= MAX_HASHED_BYTES:
+        return F.broadcast(table)
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.hint("shuffle_hash" if size <= MAX_HASHED_BYTES * partitions else "merge")
+
+
+def bytes_in_memory(schema: StructType) -> Column:
+    """Aggregate: about how large a hash table of the rows would be."""
+    fields = (_field_bytes(column(field.name), field.dataType) for field in schema)
+    return F.zeroifnull(F.sum(sum(fields, F.lit(_BYTES_PER_ROW))))
 
 
 def _field_bytes(value: Column, data_type: DataType) -> Column | int:

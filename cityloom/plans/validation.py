@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityloom.functions.json_values import string_field, with_document
+from cityloom.functions.json_values import with_object_fields
 from cityloom.operators.quality import (
     Expectations,
     enough_distinct,
@@ -93,9 +93,7 @@ def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     read = partial(read_table, spark, data_dir)
     resales = read("resale_flats")
     crowding = spread(read("stream_events")).where(F.col("event_type") == "mrt_crowding")
-    stations = with_document(crowding, "document", "payload").select(
-        string_field(F.col("document"), "station").alias("station")
-    )
+    stations = with_object_fields(crowding, "payload", strings=["station"])
     relations = {
         "resent_resale": orphan_keys(read("resale_resent"), "resale_id", resales, "resale_id"),
         "resale_area": orphan_keys(resales, "town", read("area_population"), "planning_area", F.upper),

@@ -71,8 +71,8 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a scan has so few splits that most cores would have nothing to do."""
-    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    """Whether a scan has fewer splits than there are cores."""
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -34,6 +34,11 @@ EVENTS = """
     event_id bigint, event_type string, source string, payload string, event_time timestamp_ntz, processed int
 """
 
+FILES = """
+    file_id bigint, origin string, url string, file_name string, content_type string, target_table string,
+    content binary, arrived_at timestamp_ntz
+"""
+
 UPLOADED_RESALES = """
     month string, town string, flat_type string, street_name string, floor_area_sqm double,
     resale_price double

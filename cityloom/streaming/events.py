@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityloom.functions.dates import parse_iso_time
-from cityloom.functions.json_values import number_field, string_field, with_document
+from cityloom.functions.json_values import with_object_fields
 from cityloom.functions.numbers import exact_mean, exact_sum
+from cityloom.runtime import evaluate_once
 
 CROWDING, LISTING, WEATHER = "mrt_crowding", "housing_listing", "weather_update"
 UNKNOWN = "Unknown"
@@ -35,16 +36,10 @@ ALERTS = (
 
 def with_payload_fields(events: DataFrame) -> DataFrame:
     """Add ``payload_ok`` (it is a JSON object) and the known top-level fields that have their right type."""
-    document = F.col("_document")
-    opens_object = F.btrim("payload", F.lit(" \t\r\n")).startswith("{")
-    fields = {
-        "payload_ok": document.isNotNull(),
-        "occurred_at": parse_iso_time(string_field(document, "timestamp")),
-        **{name: string_field(document, name) for name in ("station", "region")},
-        **{name: number_field(document, name) for name in ("passenger_count", "price", "temperature_c", "psi")},
-    }
-    parsed = with_document(events, "_document", F.when(opens_object, F.col("payload")))
-    return parsed.withColumns(fields).drop("_document")
+    numbers = ("passenger_count", "price", "temperature_c", "psi")
+    parsed = with_object_fields(events, "payload", ("timestamp", "station", "region"), numbers)
+    timed = evaluate_once(parsed, "timestamp", parse_iso_time("timestamp"))
+    return timed.withColumnRenamed("timestamp", "occurred_at")
 
 
 def readable_events(events: DataFrame, *event_types: str) -> DataFrame:

@@ -15,8 +15,16 @@ from cityloom.sources.warehouse import Warehouse
 
 MAX_UNMERGED_BATCHES = 32
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAM_DEFAULTS = {
+    # State that grows with the result belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Arrivals are often many small files. Spark would list them one per task and read them 32 per task.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 
 def drain(
@@ -28,27 +36,27 @@ def drain(
 ) -> None:
     """Hand every new micro-batch and its number to ``write_batch``, which maintains ``table``."""
     writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _stream_defaults(stream.sparkSession):
         query = writer.start(checkpointLocation=warehouse.checkpoint_folder(table))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     if not warehouse.exists(table):
         write_batch(warehouse.spark.createDataFrame([], stream.schema), None)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let a query that starts now keep its state in RocksDB instead of the heap, unless the user chose."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """While a query runs, apply those of the settings that the user has not chosen otherwise."""
+    unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STREAM_DEFAULTS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def maintain_aggregate(aggregate: DataFrame, warehouse: Warehouse, table: str, keys: Sequence[str]) -> DataFrame:

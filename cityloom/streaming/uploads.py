@@ -1,12 +1,13 @@
 """Watching the upload folder: each new resale file is loaded once and the town summary kept current."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityloom.functions.numbers import DecimalTotal
-from cityloom.plans.files import read_uploads
+from cityloom.plans.files import is_upload_for, read_uploads
 from cityloom.runtime import concurrently
-from cityloom.sources.schemas import UPLOADED_RESALES
+from cityloom.sources.schemas import FILES, UPLOADED_RESALES
+from cityloom.sources.tables import stream_table
 from cityloom.sources.warehouse import Warehouse
 from cityloom.streaming.sinks import drain
 
@@ -17,15 +18,30 @@ _SUMS = ("file_count", "total_txns", *DecimalTotal._fields)
 
 
 def load_upload_folder(warehouse: Warehouse, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """Load the ``.csv`` files that are new in the folder, and return the summary of all loaded so far.
+    """``load_upload_stream`` over the loose ``.csv`` files of a folder, each known by its path."""
+    reader = warehouse.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    files = reader.load(folder, pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch)
+    named = files.withColumns({"file_id": F.col("path"), "file_name": F.substring_index("path", "/", -1)})
+    return load_upload_stream(warehouse, named)
+
+
+def upload_bundle_stream(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep the town summary of uploaded resales current as bundles of files arrive in ``data_files``.
 
-    A file is known by its path. Its records go to the raw table, and its row count, or the reason for
-    refusing it, to the report.
+    A stream lists and remembers every file of its folder, so this is the way to take in millions of uploads.
+    """
+    files = stream_table(spark, data_dir, "data_files", FILES, files_per_batch)
+    uploads = files.where(is_upload_for("resale") & F.col("file_name").endswith(".csv"))
+    return load_upload_stream(warehouse or Warehouse.scratch(spark), uploads)
+
+
+def load_upload_stream(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Load the files that are new in a stream, and return the summary by town of all loaded so far.
+
+    A file's records go to the raw table, and its row count, or the reason for refusing it, to the report.
     """
-    reader = warehouse.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    files = reader.load(folder, pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch).select(
-        F.col("path").alias("file_id"), F.substring_index("path", "/", -1).alias("file_name"), "content"
-    )
 
     def load_batch(uploads: DataFrame, batch: int | None) -> None:
         records, report = read_uploads(uploads, UPLOADED_RESALES)
@@ -36,7 +52,7 @@ def load_upload_folder(warehouse: Warehouse, folder: str, files_per_batch: int =
         ]
         concurrently(warehouse.spark, writes)
 
-    drain(files, warehouse, SUMMARY, load_batch)
+    drain(files.select("file_id", "file_name", "content"), warehouse, SUMMARY, load_batch)
     return warehouse.read(SUMMARY).drop(*DecimalTotal._fields)
 
 

@@ -209,9 +209,8 @@ def test_workbook_cells(spark, warehouse, tmp_path):
 def test_downloads_are_routed_landed_and_loaded_once(spark, warehouse, folder):
     expected = []
     for file in chosen(folder, origin="url"):
-        address, declared, content = urlsplit(file["url"].lower()), (
-            file["content_type"] or ""
-        ).lower(), file["content"]
+        address, content = urlsplit((file["url"] or "").lower()), file["content"]
+        declared = (file["content_type"] or "").lower()
         if address.path.endswith(".json") or "json" in declared:
             kind, count = "json", None if json_objects(content) is None else len(json_objects(content))
         elif address.path.endswith((".xlsx", ".xls")) or "spreadsheet" in declared:

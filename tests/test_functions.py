@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cityloom.functions import dates, encodings, numbers, text, urls
-from cityloom.functions.json_values import json_type, number_field, string_field, with_document
+from cityloom.functions.json_values import json_type, with_document, with_object_fields
 from cityloom.runtime import small_frame
 from tests.support import as_tuples
 
@@ -125,8 +125,9 @@ def test_decoding_agrees_with_python(spark, contents):
     ],
 )
 def test_json_is_read_strictly(spark, document, expected):
-    parsed, value = with_document(small_frame(spark, [(document,)], "v string"), "d", "v"), F.col("d")
-    assert parsed.select(json_type(value), string_field(value, "a"), number_field(value, "b")).first() == expected
+    rows = with_object_fields(small_frame(spark, [(document,)], "v string"), "v", strings=["a"], numbers=["b"])
+    found = with_document(rows, "d", "v").select(json_type(F.col("d")), "a", "b", "v_ok").first()
+    assert found == (*expected, expected[0] == "object")
 
 
 def test_address_parts(spark):

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cityloom.catalog import find_jobs
-from cityloom.models import features
 from cityloom.operators import relational
 from cityloom.plans import prices
 from cityloom.runtime import materialize, spread
@@ -61,7 +60,7 @@ def test_jobs_need_neither_broadcasts_nor_nested_loops(
     spark, hostile_dir, many_partitions, settings, monkeypatch, plan_of, name
 ):
     settings({"autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(relational, "MAX_HASHED_BYTES", -1)
     written, start_write = [], DataFrameWriter.__init__
     monkeypatch.setattr(DataFrameWriter, "__init__", lambda self, rows: written.append(rows) or start_write(self, rows))
     result = JOBS[name](spark, hostile_dir)
@@ -73,7 +72,7 @@ def test_jobs_need_neither_broadcasts_nor_nested_loops(
 
 def test_labels_too_many_to_broadcast_get_the_same_codes(spark, hostile_dir, monkeypatch):
     broadcast = as_tuples(JOBS["price_feature_table"](spark, hostile_dir))
-    monkeypatch.setattr(features, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(relational, "MAX_HASHED_BYTES", -1)
     assert_same_rows(JOBS["price_feature_table"](spark, hostile_dir), broadcast)
 
 
@@ -81,11 +80,11 @@ def test_a_table_that_only_looks_small_is_shuffled_and_its_hot_key_split(spark,
     settings(
         {"adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "adaptive.advisoryPartitionSizeInBytes": "100k"}
     )
-    table = materialize(spark.range(20_000).withColumn("text", F.repeat(F.lit("x"), 4000)))
+    table = materialize(spark.range(20_000).withColumn("text", F.repeat(F.lit("x"), 8000)))
     facts = spark.range(300_000).selectExpr("if(id % 20 = 0, id % 20000, 7) AS id", "xxhash64(id) AS noise")
     joined = facts.join(relational.lookup_side(table), "id").agg(F.count("*"), F.max("noise"))
     assert joined.collect()[0][0] == 300_000
-    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+    assert "ShuffledHashJoin(skew=true)" in plan_of(joined)
 
 
 @pytest.mark.parametrize(
@@ -119,4 +118,4 @@ def test_only_small_scans_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     large = spark.range(100, numPartitions=cores)
     assert spread(large) is large
-    assert 2 * spread(large.coalesce(1)).rdd.getNumPartitions() >= cores
+    assert spread(large.coalesce(1)).rdd.getNumPartitions() == cores

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cityloom.plans.files import csv_upload_load
 from cityloom.sources.tables import read_table
 from cityloom.sources.warehouse import Warehouse
 from cityloom.streaming import anomalies, feeds, sinks, trailing, uploads
@@ -149,3 +150,13 @@ def test_each_upload_loads_once_across_a_stop(spark, warehouse, tmp_path):
     assert warehouse.read(uploads.RAW).count() == 8
     refused = warehouse.read(uploads.REPORT).select("file_name", "refusal").dropna()
     assert_same_rows(refused, [("refused.csv", "unknown_column")])
+
+
+def test_the_upload_summary_equals_that_of_the_batch_load(spark, data_dir):
+    expected = spark.sql(
+        """SELECT town, count(DISTINCT file_id), count(*), double(round(avg(resale_price::decimal(28, 8)), 2))
+        FROM {records} JOIN {files} USING (file_id) WHERE file_name LIKE '%.csv' GROUP BY town""",
+        records=csv_upload_load(spark, data_dir),
+        files=read_table(spark, data_dir, "data_files"),
+    )
+    assert_same_rows(uploads.upload_bundle_stream(spark, data_dir), expected)
