@@ -1,0 +1,87 @@
+"""Condensing a table of points into a bounded number of weighted grid cells.
+
+Every row contributes to its cell's weight, centre and spread, so nothing is sampled. Clustering uses the cells
+where visiting the rows themselves would take hundreds of scans, or all pairs of rows. A table with few distinct
+points is kept exactly.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cityloom.functions.numbers import varies
+
+MAX_CELLS = 10_000
+
+# The width of a cell, in standard deviations, starts at the first and never exceeds the second.
+_FIRST_WIDTH, _WIDEST = 0.15, 1e9
+_MAX_REFINEMENTS = 6
+
+
+class Cells(NamedTuple):
+    """One entry per cell. ``spreads`` is the mean squared distance of a cell's rows from its centre."""
+
+    centres: np.ndarray
+    weights: np.ndarray
+    spreads: np.ndarray
+    groups: list
+
+    @property
+    def row_count(self) -> int:
+        """The number of rows in all cells."""
+        return int(self.weights.sum())
+
+    @property
+    def is_exact(self) -> bool:
+        """Whether every cell holds copies of a single point."""
+        return not self.spreads.any()
+
+
+def condense(rows: DataFrame, point: Sequence[Column], group: Column | None = None) -> Cells:
+    """Condense standardised points on a grid with at most ``MAX_CELLS`` occupied cells, and not far fewer.
+
+    Rows of different groups never share a cell. The first width usually fits; each other costs a scan.
+    """
+    axes = [f"x{no}" for no in range(len(point))]
+    points = rows.select(F.lit(0) if group is None else group, *point).toDF("group", *axes)
+    width = 0.0 if points.limit(MAX_CELLS + 1).count() <= MAX_CELLS else _FIRST_WIDTH
+    while (cells := _grid_cells(points, axes, width)) is None:
+        width *= max(1.5, width)
+        if width > _WIDEST:
+            raise ValueError(f"Too many groups to condense into {MAX_CELLS} cells")
+    # Far outliers inflate the deviation and leave all other rows in a few cells, which calls for a finer grid.
+    for _ in range(_MAX_REFINEMENTS):
+        room = MAX_CELLS / max(len(cells.weights), 1)
+        if cells.is_exact or room < 2 ** len(axes):
+            break
+        width /= room ** (1 / len(axes))
+        finer = _grid_cells(points, axes, width)
+        if finer is None:
+            break
+        cells = finer
+    return cells
+
+
+def _grid_cells(points: DataFrame, axes: list[str], width: float) -> Cells | None:
+    """The occupied cells, or None if there are too many. Width 0 keeps the distinct points."""
+    place = [F.rint(F.col(axis) / width) if width else F.col(axis) for axis in axes]
+    centre = F.array(*(F.when(varies(axis), F.avg(axis)).otherwise(F.min(axis)) for axis in axes))
+    spread = sum(F.when(varies(axis), F.var_pop(axis)).otherwise(0.0) for axis in axes)
+    summaries = centre.alias("centre"), F.count("*").alias("weight"), spread.alias("spread")
+    found = sorted(points.groupBy("group", *place).agg(*summaries).take(MAX_CELLS + 1))
+    if len(found) > MAX_CELLS:
+        return None
+    return Cells(
+        centres=np.reshape([cell.centre for cell in found], (-1, len(axes))),
+        weights=np.array([cell.weight for cell in found]),
+        spreads=np.array([cell.spread for cell in found]),
+        groups=[cell.group for cell in found],
+    )
+
+
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The matrix of squared distances between two small sets of points."""
+    return sum(np.subtract.outer(points[:, axis], others[:, axis]) ** 2 for axis in range(points.shape[1]))

@@ -82,6 +82,12 @@ def moments_of(rows: DataFrame, names: Sequence[str]) -> Moments:
     return moments_by_part(rows, names, F.lit(0), 1)[0]
 
 
+def with_standardized(rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """The rows with a standardised copy ``NAME_scaled`` of each named column, and those copies as a point."""
+    scaled = dict(zip((f"{name}_scaled" for name in names), moments_of(rows, names).standardized()))
+    return rows.withColumns(scaled), [column(name) for name in scaled]
+
+
 def weighted_sum(columns: Sequence[Column], weights: Sequence[float], constant: float = 0.0) -> Column:
     """A linear combination of columns."""
     return sum((value * float(weight) for value, weight in zip(columns, weights)), F.lit(float(constant)))

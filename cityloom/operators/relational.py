@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
@@ -84,6 +84,12 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> D
     return _pick_per_key(rows, keys, order, F.max_by, None)
 
 
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """The first few rows of each key. Spark applies a limit of up to 1,000 in every task before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+
+
 def _pick_per_key(
     rows: DataFrame, keys: Sequence[str], order: ColumnOrName, pick: Callable[..., Column], copies: str | None
 ) -> DataFrame:

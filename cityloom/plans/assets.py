@@ -39,16 +39,16 @@ class Assets:
 
     def refresh(self, warehouse: Warehouse, name: str | None = None) -> JobRun:
         """Rebuild one asset with those it needs, or all. A failure stops only the assets that need it."""
-        wanted = set(self._assets) if name is None else {name, *self._get(name).needs}
-        for candidate in reversed(self._assets):
-            if candidate in wanted:
-                wanted.update(self._assets[candidate].needs)
+        wanted = set(self._assets) if name is None else self._with_ancestors(name)
         run = JobRun(warehouse, "assets")
         for layer in sorted({self._assets[asset].layer for asset in wanted}):
             ready = sorted(asset for asset in wanted if self._assets[asset].layer == layer)
             concurrently(warehouse.spark, [partial(self._rebuild, run, asset) for asset in ready])
         return run
 
+    def _with_ancestors(self, name: str) -> set[str]:
+        return {name}.union(*map(self._with_ancestors, self._get(name).needs))
+
     def _rebuild(self, run: JobRun, name: str) -> None:
         asset, warehouse = self._assets[name], run.warehouse
         run.step(name, lambda: warehouse.replace(name, asset.build(*map(warehouse.read, asset.inputs))), asset.needs)
@@ -61,13 +61,13 @@ class Assets:
 
 def city_assets(spark: SparkSession, data_dir: str) -> Assets:
     """The raw, staging and analytics assets over a data folder. Users may add their own to the result."""
-    source = partial(partial, read_table, spark, data_dir)
+    read = partial(read_table, spark, data_dir)
     return (
         Assets()
-        .add("raw_resale", source("resale_flats"))
-        .add("raw_ridership", source("station_usage"))
-        .add("raw_energy", source("energy_usage"))
-        .add("raw_population", source("area_population"))
+        .add("raw_resale", lambda: read("resale_flats"))
+        .add("raw_ridership", lambda: read("station_usage"))
+        .add("raw_energy", lambda: read("energy_usage"))
+        .add("raw_population", lambda: read("area_population"))
         .add("stg_town_type_stats", marts.town_type_stats, ["raw_resale"])
         .add("stg_line_stats", marts.line_stats, ["raw_ridership"])
         .add("stg_energy_trends", marts.energy_trends, ["raw_energy"])

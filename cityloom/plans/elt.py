@@ -1,7 +1,7 @@
 """Extract, load, transform: files become messages, messages a raw table, and the raw table models."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from cityloom.sources.warehouse import Warehouse
 ELT_MARTS = {"housing": ("monthly", "towns"), "transport": ("lines",), "energy": ("yearly",)}
 
 _DISCOVER, _EXTRACT = "discover source", "extract source"
+_CATALOG = "column_no int, column_name string, discovered_type string, loaded_type string"
 
 
 class Source(NamedTuple):
@@ -73,23 +74,24 @@ def extract_and_load(run: JobRun, source: Source, table: str) -> None:
     after the table, and each step needs the one before it.
     """
     warehouse = run.warehouse
-    typed: DataFrame
+    catalog, messages = f"{table}_catalog", f"{table}_messages"
 
     def discover() -> int:
-        nonlocal typed
-        text = source.read(warehouse.spark)
-        found = discover_types(text)
+        found = discover_types(source.read(warehouse.spark))
         chosen = found | source.declared_types()
-        typed = apply_types(text, chosen)
-        catalog = [(name, found[name], chosen[name]) for name in found]
-        columns = "column_name string, discovered_type string, loaded_type string"
-        return warehouse.replace(f"{table}_catalog", small_table(catalog, columns))
+        entries = [(number, name, found[name], chosen[name]) for number, name in enumerate(found, 1)]
+        return warehouse.replace(catalog, small_table(entries, _CATALOG))
+
+    @cache
+    def typed_rows() -> DataFrame:
+        types = dict(warehouse.read(catalog).select("column_name", "loaded_type").collect())
+        return apply_types(source.read(warehouse.spark), types)
 
     def extract() -> int:
-        return warehouse.replace(f"{table}_messages", to_messages(typed, table), file_format="text")
+        return warehouse.replace(messages, to_messages(typed_rows(), table), file_format="text")
 
     def load() -> int:
-        return load_messages(warehouse, table, warehouse.folders(f"{table}_messages"), typed.schema)
+        return load_messages(warehouse, table, warehouse.folders(messages), typed_rows().schema)
 
     run.step(_DISCOVER, discover)
     run.step(_EXTRACT, extract, after=[_DISCOVER])

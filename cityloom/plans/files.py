@@ -1,6 +1,6 @@
 """Jobs over uploaded and downloaded files, which arrive as rows of bytes in ``data_files``.
 
-A bad file never stops a job: each job stores a report that says what became of every file.
+A bad file never stops a job: the loads and readers store a report of the files that they could not use.
 """
 
 from functools import partial
@@ -21,7 +21,7 @@ from cityloom.sources.schemas import UPLOADED_RESALES
 from cityloom.sources.tables import read_table
 from cityloom.sources.warehouse import Warehouse
 
-LANDING = "landing_downloads"
+LANDING, STAGING, DOWNLOAD_REPORT = "landing_downloads", "stg_downloads", "download_report"
 
 
 def _files(spark: SparkSession, data_dir: str, condition: Column) -> DataFrame:
@@ -118,28 +118,22 @@ def load_downloads(warehouse: Warehouse, downloads: DataFrame) -> JobRun:
     The targets hold text and gain a column for each new field, since files disagree on both. The outcome
     of each file goes to ``download_report``. Loading a file again adds nothing.
     """
-    run = JobRun(warehouse, "url_load")
     fetched = downloads.where(is_web_address("url") & F.col("content").isNotNull())
-    parsed: DataFrame
-
-    def read() -> int:
-        nonlocal parsed
-        routed = read_downloads(downloads).withColumn("table", _download_table(F.col("target_table")))
-        parsed = materialize(routed, partition_by="table")
-        return parsed.count()
+    routed = read_downloads(downloads).withColumn("table", _download_table(F.col("target_table")))
 
     def load(table: str) -> int:
-        records = grids.explode_records(parsed.where(F.col("table") == table), ["file_id"])
+        records = grids.explode_records(warehouse.read(STAGING).where(F.col("table") == table), ["file_id"])
         return append_new(warehouse, table, grids.widen(records), ["_file_id", "_row_no"], add_columns=True)
 
     def report() -> int:
-        return append_new(warehouse, "download_report", parsed.drop("records", "table"), ["file_id"])
+        return append_new(warehouse, DOWNLOAD_REPORT, warehouse.read(STAGING).drop("records", "table"), ["file_id"])
 
+    run = JobRun(warehouse, "url_load")
     run.step("land", lambda: append_new(warehouse, LANDING, fetched, ["file_id"]))
-    run.step("read", read, after=["land"])
+    run.step("read", lambda: warehouse.replace(STAGING, routed, partition_by="table"), after=["land"])
     if run.completed("read"):
         # Only the names of the tables to write are collected.
-        targets = parsed.where(F.col("status") == "loaded").select("table").distinct()
+        targets = warehouse.read(STAGING).where(F.col("status") == "loaded").select("table").distinct()
         tables = [row.table for row in targets.collect()]
         concurrently(warehouse.spark, [partial(run.step, table, partial(load, table)) for table in tables])
         run.step("report", report, after=tables)
@@ -150,7 +144,7 @@ def url_dataset_load(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     """Load all downloaded CSV, JSON and workbook files and return the outcome of each."""
     warehouse = warehouse or Warehouse.scratch(spark)
     load_downloads(warehouse, _files(spark, data_dir, F.col("origin") == "url")).check()
-    return warehouse.read("download_report")
+    return warehouse.read(DOWNLOAD_REPORT)
 
 
 def _report_errors(warehouse: Warehouse, table: str, files: DataFrame, failed: Column, error: str) -> None:

@@ -1,22 +1,16 @@
 """Structure in the resale market: clusters of resales and of towns, silhouettes and principal components."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityloom.functions.numbers import exact_mean, finite
-from cityloom.models.clustering import (
-    condense,
-    fit_kmeans,
-    label_cells,
-    nearest_centre,
-    silhouettes,
-    squared_distances,
-)
+from cityloom.models.cells import condense
 from cityloom.models.features import complete_rows
-from cityloom.models.moments import moments_of, principal_components
+from cityloom.models.kmeans import fit_kmeans
+from cityloom.models.moments import principal_components, with_standardized
+from cityloom.models.silhouette import clustering_silhouettes, group_silhouettes
 from cityloom.models.tracking import ModelRun
-from cityloom.operators.relational import rows_of
+from cityloom.operators.relational import rows_of, top_per_key
 from cityloom.runtime import materialize, small_frame
 from cityloom.sources.tables import read_table
 from cityloom.sources.warehouse import Warehouse
@@ -33,42 +27,36 @@ def _resales(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_rows(read_table(spark, data_dir, "resale_flats"), _MEASURES)
 
 
-def _standardized(rows: DataFrame, names: list[str]) -> tuple[DataFrame, list[Column]]:
-    """The rows with a standardised copy of each named column, and those copies as a point."""
-    scaled = dict(zip((f"{name}_scaled" for name in names), moments_of(rows, names).standardized()))
-    return rows.withColumns(scaled), [F.col(name) for name in scaled]
-
-
-def _overall_silhouette() -> Column:
-    return (F.sum(F.col("row_count") * F.col("silhouette")) / F.sum("row_count")).alias("silhouette")
-
-
 def resale_kmeans(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, k: int = 4) -> DataFrame:
     """Segment the resales by area, lease year and price: each with its cluster's size and means.
 
     Clusters are numbered by rising mean price. ``resale_clusters`` keeps a description and examples of each.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    resales, point = _standardized(_resales(spark, data_dir), _MEASURES)
+    resales, point = with_standardized(_resales(spark, data_dir), _MEASURES)
     cells = condense(resales, point)
-    count = int(cells.weights.sum())
-    if count < MIN_RESALES:
+    if cells.row_count < MIN_RESALES:
         return small_frame(spark, [], f"{_ID} bigint, {_CLUSTER}")
-    centres = fit_kmeans(resales, point, cells, min(k, count - 1))
-    assigned = resales.withColumn("nearest", nearest_centre(point, centres))
-    found = assigned.groupBy("nearest").agg(F.count("*"), *map(F.avg, _MEASURES)).collect()
-    described = [(row[0], number, *row[1:]) for number, row in enumerate(sorted(found, key=lambda row: row[::-1]))]
-    clusters = small_frame(spark, described, f"nearest int, {_CLUSTER}")
-    members = assigned.join(F.broadcast(clusters), "nearest")
-
-    # Spark applies this limit in every task before the shuffle.
-    place = F.row_number().over(Window.partitionBy("nearest").orderBy(_ID))
-    examples = assigned.withColumn("place", place).where(F.col("place") <= EXAMPLES_PER_CLUSTER)
+    k = min(k, cells.row_count - 1)
+    clusterings = fit_kmeans(resales, point, cells, [k])
+    assigned = resales.withColumn("nearest", clusterings[k].cluster())
+    clusters = _clusters_by_price(assigned)
+
+    examples = top_per_key(assigned, ["nearest"], [_ID], EXAMPLES_PER_CLUSTER)
     listed = examples.groupBy("nearest").agg(F.collect_list(F.struct(_ID, "town", *_MEASURES)).alias("examples"))
     warehouse.replace("resale_clusters", clusters.join(listed, "nearest").drop("nearest"))
-    score = silhouettes(spark, cells, {k: label_cells(cells, centres)}).agg(_overall_silhouette()).first()[0]
-    ModelRun(warehouse, "kmeans", "unsupervised").log_scores({"silhouette_score": score}, {"k": len(found)}, count)
-    return members.select(_ID, *clusters.columns[1:])
+    scores = {"silhouette_score": clustering_silhouettes(spark, cells, clusterings).first().silhouette}
+    ModelRun(warehouse, "kmeans", "unsupervised").log_scores(scores, {"k": k}, cells.row_count)
+    return assigned.join(F.broadcast(clusters), "nearest").select(_ID, *clusters.drop("nearest").columns)
+
+
+def _clusters_by_price(assigned: DataFrame) -> DataFrame:
+    """One row for each of the k values of ``nearest``, with its final number, size and means."""
+    means = (F.avg(name).alias(name) for name in _MEASURES)
+    found = assigned.groupBy("nearest").agg(F.count("*"), *means).collect()
+    by_price = sorted(found, key=lambda cluster: (cluster.resale_price, cluster.nearest))
+    numbered = [(nearest, number, *description) for number, (nearest, *description) in enumerate(by_price)]
+    return small_frame(assigned.sparkSession, numbered, f"nearest int, {_CLUSTER}")
 
 
 def town_clusters_choose_k(spark: SparkSession, data_dir: str, max_k: int = 9, max_scored_k: int = 7) -> DataFrame:
@@ -84,32 +72,25 @@ def town_clusters_choose_k(spark: SparkSession, data_dir: str, max_k: int = 9, m
     }
     by_town = read_table(spark, data_dir, "resale_flats").groupBy("town")
     profiles = materialize(by_town.agg(*(value.alias(name) for name, value in profile.items())).dropna())
-    towns, point = _standardized(profiles, list(profile))
+    towns, point = with_standardized(profiles, list(profile))
     cells = condense(towns, point)
-    centres = {k: fit_kmeans(towns, point, cells, k) for k in range(1, max_k + 1) if k < cells.weights.sum()}
-    if not centres:
+    clusterings = fit_kmeans(towns, point, cells, range(1, min(max_k + 1, cells.row_count)))
+    if not clusterings:
         return small_frame(spark, [], "k int, town string, cluster int, inertia double, silhouette double")
-    trials = rows_of(
-        {"k": k, "cluster": nearest_centre(point, found), "cost": F.array_min(squared_distances(point, found))}
-        for k, found in centres.items()
-    )
+
+    trials = rows_of({"k": k, "cluster": found.cluster(), "cost": found.cost()} for k, found in clusterings.items())
     assigned = materialize(towns.select("town", trials))
-    labellings = {k: label_cells(cells, found) for k, found in centres.items() if 2 <= k <= max_scored_k}
-    scores = silhouettes(spark, cells, labellings).groupBy(F.col("labelling").alias("k")).agg(_overall_silhouette())
     inertia = assigned.groupBy("k").agg(F.sum("cost").alias("inertia"))
+    scored = {k: found for k, found in clusterings.items() if k <= max_scored_k}
     # One row per k.
-    quality = F.broadcast(inertia.join(scores, "k", "left"))
+    quality = F.broadcast(inertia.join(clustering_silhouettes(spark, cells, scored), "k", "left"))
     return assigned.join(quality, "k").select("k", "town", "cluster", "inertia", "silhouette")
 
 
 def flat_type_silhouette(spark: SparkSession, data_dir: str, grouping: str = "flat_type") -> DataFrame:
     """How well a text column separates the resales by area, lease year and price, from -1 to 1 per group."""
-    resales, point = _standardized(_resales(spark, data_dir).where(F.col(grouping).isNotNull()), _MEASURES)
-    cells = condense(resales, point, F.col(grouping))
-    numbers = {group: number for number, group in enumerate(sorted(set(cells.groups)))}
-    scores = silhouettes(spark, cells, {0: np.array([numbers[group] for group in cells.groups])})
-    names = small_frame(spark, numbers.items(), f"{grouping} string, label bigint")
-    return scores.join(names, "label").select(grouping, "row_count", "silhouette")
+    resales, point = with_standardized(_resales(spark, data_dir).where(F.col(grouping).isNotNull()), _MEASURES)
+    return group_silhouettes(spark, condense(resales, point, F.col(grouping))).withColumnRenamed("group", grouping)
 
 
 def resale_pca(spark: SparkSession, data_dir: str) -> DataFrame:

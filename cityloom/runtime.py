@@ -59,14 +59,14 @@ def counted_write(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     return observation.get["rows"]
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and continue from there.
 
     Unlike a cache, the copy survives the loss of an executor, and later steps read only the columns they need.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -98,7 +98,7 @@ def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
 
 
 def arrow_batched(function: Callable, result_type: str) -> Callable[..., Column]:
-    """Turn a decoder of one file, page or picture into a column function over Arrow batches."""
+    """Turn a function with much work per call, such as decoding a file, into one over Arrow batches of columns."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -72,9 +72,9 @@ class Warehouse:
         return [write.folder for write in self._live_writes(name)]
 
     def obsolete_folders(self, name: str) -> list[str]:
-        """The folders of the table that a later replacement has made redundant."""
-        live = self._live_writes(name)
-        return [write.folder for write in self._writes(name) if write.number < live[0].number]
+        """The folders of the table, finished or not, that are older than all of its current rows."""
+        oldest_needed = min(self.folders(name), default="")
+        return [folder for folder in filesystem.glob(self.spark, f"{self.root}/{name}/*") if folder < oldest_needed]
 
     def batches(self, name: str) -> list[str]:
         """The named batches that are part of the table, oldest first."""

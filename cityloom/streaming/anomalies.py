@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cityloom.functions.dates import timestamp_literal
 from cityloom.operators.ordering import with_position
-from cityloom.operators.relational import last_per_key
+from cityloom.operators.relational import last_per_key, lookup_side, top_per_key
 from cityloom.runtime import materialize
 from cityloom.sources.warehouse import Warehouse
 from cityloom.streaming.events import CROWDING, readable_events
@@ -72,11 +72,8 @@ class AnomalyDetector:
             rows = rows.unionByName(self._stored_neighbours(fresh))
         scored = with_frame_scores(rows, self.frame_size, self.min_readings).dropna(subset="is_revision")
         self.warehouse.append(SCORES, scored.withColumn("batch_no", F.lit(batch).cast("bigint")), batch=batch)
-
-        # Spark applies this limit in every task before the shuffle.
-        age = F.row_number().over(Window.partitionBy("station").orderBy(*map(F.desc, _ORDER)))
-        recent = known.withColumn("_age", age).where(F.col("_age") <= self.frame_size).drop("_age")
-        self.warehouse.replace(RECENT, recent, batch=batch)
+        newest_first = [F.desc(name) for name in _ORDER]
+        self.warehouse.replace(RECENT, top_per_key(known, ["station"], newest_first, self.frame_size), batch=batch)
 
     def anomalies(self) -> DataFrame:
         """The readings whose latest score is above the threshold."""
@@ -94,7 +91,7 @@ class AnomalyDetector:
         earliest = late.agg(F.min("since.event_time")).first()[0]
         if earliest is not None:
             # The frames of the overtaken readings tell how far back the stored scores must be read.
-            history, time = self.warehouse.read(SCORES).join(late, "station"), F.col("event_time")
+            history, time = self.warehouse.read(SCORES).join(lookup_side(late), "station"), F.col("event_time")
             horizon = history.where(time >= timestamp_literal(earliest)).agg(F.min("frame_start")).first()[0]
             reread = history.where(~F.col("is_revision") & (time >= timestamp_literal(horizon)))
             neighbours = neighbours.unionByName(reread.select(*neighbours.columns))

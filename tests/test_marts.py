@@ -26,10 +26,16 @@ def test_both_routes_build_the_same_marts(spark, warehouse, tmp_path, build):
         warehouse.read("mart_lines"), [("Red", "red", 2, 13, 5, 18, 0.417), ("Blue", "blue", 1, 2, 2, 4, None)]
     )
     assert_same_rows(
-        warehouse.read("mart_rankings").select("total_trips", "trip_rank"), [(9, 1), (9, 1), (4, 3), (0, 4)]
+        warehouse.read("mart_yearly"), [(2024, "", "Grid", -1.01, 2.0, None), (2024, "Homes", "Grid", 1.0, 2.0, 3.0)]
     )
+
+
+def test_stations_are_ranked_by_the_refresh_alone(spark, warehouse, tmp_path):
+    elt.run_elt(warehouse, write_deliveries(tmp_path), "transport")[0].check()
+    assert not warehouse.exists("mart_rankings")
+    refresh_marts(warehouse, write_deliveries(tmp_path), "transport")[0].check()
     assert_same_rows(
-        warehouse.read("mart_yearly"), [(2024, "", "Grid", -1.01, 2.0, None), (2024, "Homes", "Grid", 1.0, 2.0, 3.0)]
+        warehouse.read("mart_rankings").select("total_trips", "trip_rank"), [(9, 1), (9, 1), (4, 3), (0, 4)]
     )
 
 

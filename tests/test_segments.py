@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cityloom.models import clustering
+from cityloom.models.cells import MAX_CELLS, condense
 from cityloom.models.tracking import model_history
 from cityloom.plans import segments
 from tests.support import RESALE_MEASURES, assert_same_rows, complete_resales, read_rows, write_tables
@@ -111,8 +111,8 @@ def test_silhouettes_of_one_group_and_of_identical_rows(spark, sample_dir, tmp_p
 
 def test_condensing_keeps_every_row_within_the_bound(spark):
     point = [F.randn(seed) * 3 for seed in range(3)]
-    cells = clustering.condense(spark.range(200_000), point)
-    assert clustering.MAX_CELLS / 8 <= len(cells.weights) <= clustering.MAX_CELLS
+    cells = condense(spark.range(200_000), point)
+    assert MAX_CELLS / 8 <= len(cells.weights) <= MAX_CELLS
     assert cells.weights.sum() == 200_000
 
 
