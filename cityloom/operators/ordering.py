@@ -6,7 +6,7 @@ cuts a large group into slices. Each slice is handled alone, then shifted by the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityloom.functions.columns import ColumnOrName
@@ -33,26 +33,27 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str, sta
 
 
 def with_running_total(
-    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], weight: str
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], weight: str, **sums: Column
 ) -> DataFrame:
-    """Add ``before``, the summed weight of the group's earlier rows, and ``total``, that of all its rows."""
+    """Add ``before``, the summed weight of the group's earlier rows, and ``total``, that of all its rows.
+
+    Each of ``sums`` is summed over the whole group too, and added under its name.
+    """
+    sums = {"total": F.col(weight), **sums}
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    slices = sliced.groupBy(*by, "_slice").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+
+    # Each slice gets a leading row that weighs as much as the slices before it and carries the group's sums.
     group = Window.partitionBy(*by)
-    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(*by, "_slice")
-        .agg(F.sum(weight).alias("_weight"))
-        .select(
-            *by,
-            "_slice",
-            F.coalesce(F.sum("_weight").over(earlier_slices), F.lit(0)).alias("_offset"),
-            F.sum("_weight").over(group).alias("total"),
-        )
-    )
-    so_far = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within_slice = sliced.withColumn("before", F.sum(weight).over(so_far) - F.col(weight))
-    shifted = join_null_safe(within_slice, offsets, [*by, "_slice"])
-    return shifted.withColumn("before", F.col("before") + F.col("_offset")).drop("_slice", "_offset")
+    carried = F.sum("total").over(group.orderBy("_slice")) - F.col("total")
+    leaders = slices.withColumns({weight: carried, **{name: F.sum(name).over(group) for name in sums}})
+    led = sliced.unionByName(leaders.withColumn("_leads", F.lit(True)), allowMissingColumns=True)
+
+    so_far = Window.partitionBy(*by, "_slice").orderBy(F.desc("_leads"), *order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.sum(weight).over(so_far) - F.col(weight)
+    running = led.withColumns({"before": before, **{name: F.first(name).over(so_far) for name in sums}})
+    return running.where(F.col("_leads").isNull()).drop("_slice", "_leads")
 
 
 def with_rank(rows: DataFrame, value: str, name: str, by: Sequence[str] = ()) -> DataFrame:

@@ -67,6 +67,15 @@ def count_values(rows: DataFrame, names: Sequence[str] | None = None) -> DataFra
     return frequencies.join(F.broadcast(distinct), "column_name")
 
 
+def with_place_in_distribution(frequencies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """To each distinct ``value`` and its ``frequency``, add its group's ``total``, ``mean`` and rows ``before``."""
+    value, frequency = F.col("value"), F.col("frequency")
+    running = with_running_total(frequencies, by, ["value"], "frequency", _sum=value * frequency)
+    # Dividing could miss a group's only value by a rounding error, and so give it a spread.
+    mean = F.when(frequency == F.col("total"), value).otherwise(F.col("_sum") / F.col("total"))
+    return running.withColumn("mean", mean).drop("_sum")
+
+
 def describe_groups(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Exact statistics of each group's finite values. Groups without any are left out.
 
@@ -81,20 +90,14 @@ def describe_groups(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame
         .groupBy(*by, column(value).cast("double").alias("value"))
         .agg(F.count("*").alias("frequency"))
     )
-    ranked = with_running_total(frequencies, by, ["value"], "frequency")
-    number, weight = F.col("value"), F.col("frequency")
-    lowest, highest = F.min(number), F.max(number)
-    mean = F.when(lowest == highest, lowest).otherwise(F.sum(number * weight) / F.sum(weight))
-    if by:
-        centred = join_null_safe(ranked, ranked.groupBy(*by).agg(mean.alias("mean")), by)
-    else:
-        centred = ranked.withColumn("mean", ranked.select(mean).scalar())
-    deviation = number - F.col("mean")
-    return centred.groupBy(*by, "mean").agg(
+    weight, deviation = F.col("frequency"), F.col("value") - F.col("mean")
+    placed = with_place_in_distribution(frequencies, by)
+    return placed.groupBy(*by).agg(
         F.sum(weight).alias("value_count"),
-        lowest.alias("min_value"),
+        F.max("mean").alias("mean"),
+        F.min("value").alias("min_value"),
         *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
-        highest.alias("max_value"),
+        F.max("value").alias("max_value"),
         F.sum(weight * deviation * deviation).alias("m2"),
         F.sum(weight * deviation * deviation * deviation).alias("m3"),
     )
@@ -166,7 +169,7 @@ def iqr_outliers(rows: DataFrame, value: str, reach: float = 1.5) -> DataFrame:
     """The rows whose finite value lies strictly beyond ``reach`` interquartile ranges from the quartiles."""
     margin = reach * (F.col("q3") - F.col("q1"))
     fences = describe_groups(rows, [], value).select(F.col("q1") - margin, F.col("q3") + margin).first()
-    lower, upper = (F.lit(fence).cast("double") for fence in fences or (None, None))
+    lower, upper = (F.lit(fence).cast("double") for fence in fences)
     outside = rows.where(is_finite(value) & ((column(value) < lower) | (column(value) > upper)))
     side = F.when(column(value) < lower, "low").otherwise("high")
     return outside.withColumns({"side": side, "lower_fence": lower, "upper_fence": upper})

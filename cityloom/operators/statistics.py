@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from cityloom.functions.columns import all_present, column
 from cityloom.functions.distributions import chi_square_upper_p, student_two_sided_p
 from cityloom.functions.numbers import finite, is_finite, varies
-from cityloom.operators.ordering import with_position, with_running_total
-from cityloom.operators.relational import rows_of
+from cityloom.operators.ordering import with_position
+from cityloom.operators.profiling import with_place_in_distribution
+from cityloom.operators.relational import lookup_side, rows_of
 from cityloom.runtime import materialize, small_frame
 
 
@@ -27,7 +28,7 @@ def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         .groupBy("pair", "x", "y")
         .agg(F.count("*").alias("frequency"))
     )
-    margins = _centred_margins(points)
+    margins = lookup_side(_centred_margins(points))
     for axis in ("x", "y"):
         renamed = {"value": axis, "deviation": f"{axis}_deviation", "rank": f"{axis}_rank"}
         margin = margins.where(F.col("axis") == axis).drop("axis").withColumnsRenamed(renamed)
@@ -50,9 +51,7 @@ def _centred_margins(points: DataFrame) -> DataFrame:
         .groupBy(*axis, "value")
         .agg(F.sum(weight).alias("frequency"))
     )
-    means = margins.groupBy(*axis).agg((F.sum(F.col("value") * weight) / F.sum(weight)).alias("mean"))
-    # Two rows per pair of columns.
-    ranked = with_running_total(margins, axis, ["value"], "frequency").join(F.broadcast(means), axis)
+    ranked = with_place_in_distribution(margins, axis)
     deviation = (F.col("value") - F.col("mean")).alias("deviation")
     rank = (F.col("before") + (weight - F.col("total")) / 2).alias("rank")
     return materialize(ranked.select(*axis, "value", deviation, rank))

@@ -15,7 +15,7 @@ from cityloom.models.moments import moments_of
 from cityloom.models.regression import MODEL_TYPES, ForestModel, cross_validate_linear
 from cityloom.models.tracking import ModelRun, model_history
 from cityloom.operators.sampling import in_holdout
-from cityloom.runtime import concurrently, materialize, spread
+from cityloom.runtime import concurrently, materialize
 from cityloom.sources.tables import read_table
 from cityloom.sources.warehouse import Warehouse
 
@@ -38,7 +38,7 @@ class Training(NamedTuple):
 
 
 def _examples(spark: SparkSession, data_dir: str) -> Examples:
-    return prepare_examples(spread(read_table(spark, data_dir, "resale_flats")), _ID, _PRICE)
+    return prepare_examples(read_table(spark, data_dir, "resale_flats"), _ID, _PRICE)
 
 
 def with_holdout(examples: Examples) -> Examples:
@@ -137,5 +137,5 @@ def value_resales(history: DataFrame, offers: DataFrame) -> DataFrame:
 def price_batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value every newly delivered resale from its area, storey, age, town and flat type."""
     offers = read_table(spark, data_dir, "resale_resent").drop(_PRICE)
-    valued = value_resales(spread(read_table(spark, data_dir, "resale_flats")), offers)
+    valued = value_resales(read_table(spark, data_dir, "resale_flats"), offers)
     return valued.select("resend_id", *VALUATION_DEFAULTS, "predicted_price")

@@ -80,7 +80,13 @@ def spread(scan: DataFrame) -> DataFrame:
 
     A large input already has enough splits and is returned as it is, without a shuffle.
     """
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(scan) else scan
+    return deal_out(scan) if leaves_cores_idle(scan) else scan
+
+
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Share the rows evenly among the cores. Going by a leading id spares the sort that round-robin needs."""
+    row_id = [name for name in rows.columns[:1] if name.endswith("_id")]
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *row_id)
 
 
 def task_count(spark: SparkSession) -> int:

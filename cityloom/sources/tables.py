@@ -5,7 +5,7 @@ import re
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from cityloom.runtime import leaves_cores_idle
+from cityloom.runtime import deal_out, leaves_cores_idle
 from cityloom.sources import filesystem
 
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
@@ -48,5 +48,4 @@ def stream_table(
         return reader.parquet(path)
     # The file source takes folders and patterns, but not the plain name of a file.
     stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-    is_small = leaves_cores_idle(spark.read.schema(schema).parquet(path))
-    return stream.repartition(spark.sparkContext.defaultParallelism) if is_small else stream
+    return deal_out(stream) if leaves_cores_idle(spark.read.schema(schema).parquet(path)) else stream
