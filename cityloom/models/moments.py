@@ -67,10 +67,17 @@ def moments_by_part(rows: DataFrame, names: Sequence[str], part: Column, parts:
     width = len(names)
     upper = np.triu_indices(width)
     terms = [f"sum(x{no})" for no in range(width)] + [f"sum(x{a} * x{b})" for a, b in zip(*upper)]
-    totals = rows.select(part.alias("part"), *offsets).groupBy("part")
-    found = {row[0]: row[1:] for row in totals.agg(F.count("*"), F.expr(f"array({','.join(terms)})")).collect()}
+    totals = (
+        rows.select(part.alias("part"), *offsets)
+        .groupBy("part")
+        .agg(F.count("*").alias("rows"), F.expr(f"array({', '.join(terms)})").alias("sums"))
+    )
+    found = {row.part: (row.rows, row.sums) for row in totals.collect()}
     moments = []
-    for count, sums in (found.get(number, (0, [0.0] * len(terms))) for number in range(parts)):
+    for number in range(parts):
+        count, sums = found.get(number, (0, [0.0] * len(terms)))
+        if not np.isfinite(sums).all():
+            raise OverflowError(f"Some values of {', '.join(names)} are too large to be squared")
         products = np.zeros((width, width))
         products[upper] = products.T[upper] = sums[width:]
         moments.append(Moments(tuple(names), np.array(origin), count, np.array(sums[:width]), products))

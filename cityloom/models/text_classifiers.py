@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityloom.functions.columns import constant
-from cityloom.runtime import evaluate_once, small_frame
+from cityloom.runtime import evaluate_in_turn, evaluate_once, small_frame
 
 SMOOTHING = 0.1
 MAX_CLASSES = 1000
@@ -50,14 +50,12 @@ class TopicModel:
             "_odds": F.transform("_scores", lambda score: F.exp(score - best)),
             "_total": _total(F.col("_odds")),
         }
-        for name, expression in steps.items():
-            rows = evaluate_once(rows, name, expression)
         probabilities = F.transform("_odds", lambda odds: odds / F.col("_total"))
         outputs = {
             "probabilities": F.map_from_arrays(classes, probabilities),
             "predicted": F.get(classes, F.array_position("_scores", best).cast("int") - 1),
         }
-        return rows.withColumns(outputs).drop(*steps)
+        return evaluate_in_turn(rows, steps).withColumns(outputs).drop(*steps)
 
     def top_terms(self, spark: SparkSession, terms: list[str], count: int) -> DataFrame:
         """Each class's most probable of the alphabetical ``terms`` that the features stand for."""
@@ -98,9 +96,10 @@ class SentimentModel:
 
 
 def _dot(sparse: str, dense: Column) -> Column:
+    """The product of an unwrapped sparse vector and a list of weights, of which missing ones are 0."""
     indices, values = F.col(sparse)["indices"], F.col(sparse)["values"]
-    return _total(F.zip_with(indices, values, lambda index, value: value * F.get(dense, index)))
+    return _total(F.zip_with(indices, values, lambda index, value: value * F.zeroifnull(F.get(dense, index))))
 
 
 def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: F.coalesce(total + value, total))
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -28,17 +28,23 @@ class Tfidf:
         cls, texts: DataFrame, size: int, stop_words: Sequence[str] = STOP_WORDS, with_pairs: bool = False
     ) -> "Tfidf":
         """Keep the ``size`` terms with most occurrences, ties alphabetical. Terms are words and maybe pairs."""
-        # Listing each text's distinct terms ahead of all its terms yields both counts from one pass.
-        listed = (
+        # One pass yields all counts: each text lists an empty marker term, its distinct terms, then all its terms.
+        once = F.array_prepend(F.array_distinct("_terms"), "")
+        listed = F.posexplode(F.concat("once", "_terms")).alias("place", "term")
+        is_mention = F.col("place") < F.col("mentions")
+        counts = (
             _with_terms(texts, stop_words, with_pairs)
-            .select("_terms", F.array_distinct("_terms").alias("once"))
-            .select(F.size("once").alias("distinct"), F.posexplode(F.concat("once", "_terms")).alias("place", "term"))
+            .withColumn("once", once)
+            .withColumn("mentions", F.size("once"))
+            .select("mentions", listed)
+            .groupBy("term")
+            .agg(F.count_if(is_mention).alias("texts"), F.count_if(~is_mention).alias("uses"))
         )
-        is_first = F.col("place") < F.col("distinct")
-        counts = listed.groupBy("term").agg(F.count_if(is_first).alias("texts"), F.count_if(~is_first).alias("uses"))
-        kept = sorted(counts.orderBy(F.desc("uses"), "term").limit(size).collect())
-        idf = np.log((1 + texts.count()) / (1 + np.array([term.texts for term in kept]))) + 1
-        return cls([term.term for term in kept], idf, stop_words, with_pairs)
+        commonest = counts.orderBy(F.col("term") != "", F.desc("uses"), "term").limit(size + 1)
+        texts_with = dict(sorted(commonest.select("term", "texts").collect()))
+        text_count = texts_with.pop("", 0)
+        idf = np.log((1 + text_count) / (1 + np.array(list(texts_with.values())))) + 1
+        return cls(list(texts_with), idf, stop_words, with_pairs)
 
     def vectorize(self, texts: DataFrame) -> DataFrame:
         """Add the sparse vectors ``counts`` and ``features``, the latter weighted and of unit length."""

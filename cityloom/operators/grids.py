@@ -19,7 +19,7 @@ BOOLEAN_TEXT = r"(?i)\A(?:true|false)\z"
 MAX_COLUMNS = 200
 
 
-def explode_records(rows: DataFrame, keep: Sequence[str | Column], records: str = "records") -> DataFrame:
+def explode_records(rows: DataFrame, keep: Sequence[str], records: str = "records") -> DataFrame:
     """One row per element of a list, as ``record``, with its ``row_no`` from 1."""
     exploded = rows.select(*keep, F.posexplode(records).alias("row_no", "record"))
     return exploded.withColumn("row_no", F.col("row_no").cast("bigint") + 1)
@@ -37,7 +37,7 @@ def grid_rows(grids: DataFrame, key: str, schema: str) -> DataFrame:
     """The records under declared columns, matched by name. What is absent or does not fit is null."""
     fields = StructType.fromDDL(schema)
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in fields.names))
-    records = explode_records(grids, [key, places.alias("places")])
+    records = explode_records(grids.withColumn("places", places), [key, "places"])
     columns = []
     for number, field in enumerate(fields):
         text = empty_as_null(F.get("record", F.col("places")[number]))

@@ -9,9 +9,7 @@ from cityloom.operators.relational import last_per_key, lookup_side
 from cityloom.runtime import materialize
 
 
-def version_history(
-    observations: DataFrame, key: str, date: str, attributes: Sequence[str], order: str
-) -> DataFrame:
+def version_history(observations: DataFrame, key: str, date: str, attributes: Sequence[str], order: str) -> DataFrame:
     """Type 2 history: one row for each stretch in which a key's attributes stay the same.
 
     Of several observations on one date, the highest ``order`` wins, so a key's window holds at most one
@@ -62,9 +60,7 @@ def with_versions_as_of(
     return rows.join(lookup_side(materialize(answers)), [key, date], "left")
 
 
-def current_and_previous(
-    observations: DataFrame, key: str, tracked: str, period: str, order: str
-) -> DataFrame:
+def current_and_previous(observations: DataFrame, key: str, tracked: str, period: str, order: str) -> DataFrame:
     """Types 1 and 3: each key's last row, with the value it had before and when the change came.
 
     Rows are ordered by ``period``, then ``order``. ``previous`` is the last different value of ``tracked``

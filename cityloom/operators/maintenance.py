@@ -31,7 +31,11 @@ def append_new(
     """Append the rows whose key the table does not hold yet, so that a repeated load adds nothing."""
     with warehouse.lock(table):
         if warehouse.exists(table):
-            rows = join_null_safe(rows, lookup_side(warehouse.read(table).select(*keys)), keys, "left_anti")
+            # Ids mostly rise with time, so their range lets the scan skip nearly all of a large table.
+            leading = F.col(keys[0])
+            in_range = leading.between(*map(F.lit, rows.agg(F.min(leading), F.max(leading)).first()))
+            stored = warehouse.read(table).where(in_range | leading.isNull()).select(*keys)
+            rows = join_null_safe(rows, lookup_side(stored), keys, "left_anti")
         return warehouse.append(table, rows, add_columns=add_columns)
 
 

@@ -39,11 +39,14 @@ def with_running_total(
 
     Each of ``sums`` is summed over the whole group too, and added under its name.
     """
+    if not by:
+        return with_running_total(rows.withColumn("_all", F.lit(0)), ["_all"], order, weight, **sums).drop("_all")
     sums = {"total": F.col(weight), **sums}
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     slices = sliced.groupBy(*by, "_slice").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
 
     # Each slice gets a leading row that weighs as much as the slices before it and carries the group's sums.
+    # This window sees at most one row per partition of the group.
     group = Window.partitionBy(*by)
     carried = F.sum("total").over(group.orderBy("_slice")) - F.col("total")
     leaders = slices.withColumns({weight: carried, **{name: F.sum(name).over(group) for name in sums}})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cityloom.functions.columns import all_of
 from cityloom.functions.text import collapse_space, empty_as_null, trim_space
 from cityloom.operators.relational import first_per_key
-from cityloom.runtime import evaluate_once
+from cityloom.runtime import evaluate_in_turn, evaluate_once
 from cityloom.sources.markup import page_links, page_outline, page_tables
 
 # Elements that frame a page, and the elements that make up its text.
@@ -55,9 +55,7 @@ def extract_tables(pages: DataFrame, table_index: int | None = None) -> DataFram
         "header": F.transform("_kept", name),
         "records": F.transform("_data", lambda row: F.transform("_kept", lambda place: F.get(row, place))),
     }
-    for step, expression in steps.items():
-        rows = evaluate_once(rows, step, expression)
-    return rows.drop("body", "_table", "_cells", "_data", "_kept")
+    return evaluate_in_turn(rows, steps).drop("body", "_table", "_cells", "_data", "_kept")
 
 
 def extract_links(pages: DataFrame, key: str, pattern: str | None = None) -> DataFrame:
@@ -148,7 +146,6 @@ def _texts(rows: DataFrame, key: str, elements: Column, separator: str) -> DataF
         return F.struct(element["tag"].alias("tag"), _joined(pieces, separator).alias("text"))
 
     texts = F.filter(F.transform(elements, with_text), lambda found: found["text"] != "")
-    exploded = evaluate_once(rows, "_texts", texts).select(
-        key, F.size("_texts").alias("total"), F.posexplode("_texts").alias("index", "found")
-    )
+    counted = evaluate_once(rows, "_texts", texts).withColumn("total", F.size("_texts"))
+    exploded = counted.select(key, "total", F.posexplode("_texts").alias("index", "found"))
     return exploded.select(key, (F.col("index") + 1).alias("number"), "found.tag", "found.text", "total")

@@ -10,8 +10,8 @@ from cityloom.functions.columns import column, measure_columns, text_columns
 from cityloom.functions.numbers import exact_mean, finite, is_finite
 from cityloom.operators.ordering import with_running_total
 from cityloom.operators.quality import nan_as_null
-from cityloom.operators.relational import join_null_safe, rows_of, union_all, union_labelled
-from cityloom.runtime import small_frame
+from cityloom.operators.relational import rows_of, union_all, union_labelled
+from cityloom.runtime import materialize, small_frame
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -61,8 +61,8 @@ def _role(data_type: T.DataType) -> str:
 def count_values(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """How often each non-null value occurs in each text column, beside the column's distinct count."""
     cells = rows.unpivot([], [column(name) for name in names or text_columns(rows)], "column_name", "value")
-    frequencies = cells.dropna().groupBy("column_name", "value").agg(F.count("*").alias("frequency"))
-    distinct = frequencies.groupBy("column_name").agg(F.count("frequency").alias("distinct_count"))
+    frequencies = materialize(cells.dropna().groupBy("column_name", "value").agg(F.count("*").alias("frequency")))
+    distinct = frequencies.groupBy("column_name").agg(F.count("*").alias("distinct_count"))
     # One row per column.
     return frequencies.join(F.broadcast(distinct), "column_name")
 
@@ -199,9 +199,7 @@ def category_means(rows: DataFrame, category: str | None = None, value: str | No
     return usable.groupBy(column(category).alias("category")).agg(exact_mean(value).alias("mean_value"))
 
 
-def top_categories(
-    rows: DataFrame, category: str | None = None, value: str | None = None, bars: int = 20
-) -> DataFrame:
+def top_categories(rows: DataFrame, category: str | None = None, value: str | None = None, bars: int = 20) -> DataFrame:
     """The categories with the highest mean, numbered from 1 as ``bar_no``; ties go by name."""
     top = category_means(rows, category, value).orderBy(F.desc("mean_value"), "category").limit(bars)
     bar = F.struct((-F.col("mean_value")).alias("descending"), "category", "mean_value")

@@ -68,9 +68,7 @@ def rows_of(entries: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: ColumnOrName, copies: str | None = None
-) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName, copies: str | None = None) -> DataFrame:
     """The row with the lowest ``order`` for each key, optionally with the number of rows it stands for.
 
     ``order`` must be unique within a key and never null. This is an aggregation, not a window, so a hot

@@ -125,12 +125,10 @@ def chi_square_tests(rows: DataFrame, factors: Sequence[str], outcome: str) -> D
         .agg(F.count("*").alias("observed"))
     )
     observed = F.col("observed")
-    outcomes = cells.groupBy("factor", "outcome").agg(F.sum(observed).alias("outcome_total"))
-    totals = outcomes.groupBy("factor").agg(
-        F.sum("outcome_total").alias("row_count"), F.count("*").alias("outcomes")
-    )
+    outcomes = materialize(cells.groupBy("factor", "outcome").agg(F.sum(observed).alias("outcome_total")))
+    totals = outcomes.groupBy("factor").agg(F.sum("outcome_total").alias("row_count"), F.count("*").alias("outcomes"))
     by_level = (
-        cells.join(outcomes, ["factor", "outcome"])
+        cells.join(lookup_side(outcomes), ["factor", "outcome"])
         .groupBy("factor", "level")
         .agg(
             F.sum(observed).alias("level_total"),

@@ -75,25 +75,19 @@ def city_assets(spark: SparkSession, data_dir: str) -> Assets:
     )
 
 
-def asset_refresh_price_index(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def asset_refresh_price_index(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild every asset and return the price index by town."""
     warehouse = warehouse or Warehouse.scratch(spark)
     city_assets(spark, data_dir).refresh(warehouse).check()
     return warehouse.read("price_index")
 
 
-def asset_refresh_town_type_stats(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def asset_refresh_town_type_stats(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild only the raw resales and the price statistics by town and flat type, and return the latter."""
     return _refreshed(spark, data_dir, warehouse or Warehouse.scratch(spark), "stg_town_type_stats")
 
 
-def asset_refresh_energy_trends(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def asset_refresh_energy_trends(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild only the raw energy readings and the totals by year and sector, and return the latter."""
     return _refreshed(spark, data_dir, warehouse or Warehouse.scratch(spark), "stg_energy_trends")
 

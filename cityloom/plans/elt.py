@@ -137,7 +137,7 @@ def model_report(run: JobRun, control_column: str) -> DataFrame:
     The totals show at a glance where a model lost or multiplied data.
     """
     tables = [step for step in run.outcomes if step not in (_DISCOVER, _EXTRACT)]
-    outcomes = [(name, no, *run.outcomes[name][:2]) for no, name in enumerate(tables)]
+    outcomes = [(name, no, run.outcomes[name].status, run.outcomes[name].rows) for no, name in enumerate(tables)]
     columns = "model_name string, step_no int, status string, row_count bigint"
     report = small_frame(run.warehouse.spark, outcomes, columns)
     total = F.coalesce(F.sum(control_column), F.lit(0)).alias("control_total")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cityloom.functions.numbers import is_finite
 from cityloom.operators import profiling, sampling, statistics
 from cityloom.operators.relational import union_labelled
+from cityloom.sources.schemas import INPUT_TABLES
 from cityloom.sources.tables import read_table
 
 # The profiled tables, each with the category and the measure of its bar chart.
@@ -29,8 +30,9 @@ def _resales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows in each input table."""
-    return profiling.row_counts(_tables(spark, data_dir))
+    """The rows of each input table, and one row without a name that counts all tables and rows."""
+    counts = profiling.row_counts({name: read_table(spark, data_dir, name) for name in INPUT_TABLES})
+    return counts.rollup("table_name").agg(F.count("*").alias("table_count"), F.sum("row_count").alias("row_count"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

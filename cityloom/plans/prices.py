@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cityloom.functions.dates import month_from_text
 from cityloom.functions.numbers import band, exact_mean, finite, is_finite, ratio
 from cityloom.operators.ordering import with_position, with_rank
-from cityloom.operators.relational import join_null_safe
+from cityloom.operators.relational import join_null_safe, lookup_side
 from cityloom.plans import marts
 from cityloom.runtime import materialize
 from cityloom.sources.tables import read_table
@@ -82,7 +82,7 @@ def price_rank_in_town(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resale's rank by price within its town, beside the town's mean price."""
     resales = _resales(spark, data_dir).select("resale_id", "town", "flat_type", finite(_PRICE).alias(_PRICE))
     means = materialize(resales.groupBy("town").agg(F.round(exact_mean(_PRICE)).alias("town_avg")))
-    return join_null_safe(with_rank(resales, _PRICE, "price_rank", by=["town"]), means, ["town"])
+    return join_null_safe(with_rank(resales, _PRICE, "price_rank", by=["town"]), lookup_side(means), ["town"])
 
 
 def town_type_price_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,9 +30,7 @@ class Refresh(NamedTuple):
 
 
 REFRESHES = {
-    "housing": Refresh(
-        "resale", {"monthly": marts.monthly_price_stats, "towns": marts.town_summary}, validate_resales
-    ),
+    "housing": Refresh("resale", {"monthly": marts.monthly_price_stats, "towns": marts.town_summary}, validate_resales),
     "transport": Refresh("ridership", {"lines": marts.line_summary, "rankings": marts.station_rankings}),
     "energy": Refresh("energy", {"yearly": marts.energy_yearly}),
 }

@@ -15,12 +15,8 @@ from cityloom.sources.formats import MALFORMED
 from cityloom.sources.tables import read_table
 from cityloom.sources.warehouse import Warehouse
 
-LOCATION = Dimension(
-    "dim_location", "location_id", ("town", "block", "street_name", "flat_type", "storey_range")
-)
-PROPERTY_TYPE = Dimension(
-    "dim_property_type", "property_type_id", ("flat_type", "flat_model", "lease_commence_year")
-)
+LOCATION = Dimension("dim_location", "location_id", ("town", "block", "street_name", "flat_type", "storey_range"))
+PROPERTY_TYPE = Dimension("dim_property_type", "property_type_id", ("flat_type", "flat_model", "lease_commence_year"))
 STATION = Dimension("dim_station", "station_id", ("station_code",))
 SCHOOL = Dimension("dim_school", "school_id", ("school_name",))
 TIME = "dim_time"

@@ -23,20 +23,22 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "city_texts")).where(F.col("text").isNotNull())
 
 
+def _examples(labelled: DataFrame, label: str, vocabulary_size: int) -> tuple[Tfidf, DataFrame]:
+    tfidf = Tfidf.fit(labelled, vocabulary_size)
+    return tfidf, tfidf.vectorize(labelled).select(_ID, F.col(label).alias("actual"), "features")
+
+
 def _topic_examples(spark: SparkSession, data_dir: str) -> tuple[Tfidf, DataFrame]:
-    labelled = _texts(spark, data_dir).where(F.col("topic").isNotNull())
-    tfidf = Tfidf.fit(labelled, TOPIC_TERMS)
-    return tfidf, tfidf.vectorize(labelled.withColumnRenamed("topic", "actual"))
+    return _examples(_texts(spark, data_dir).where(F.col("topic").isNotNull()), "topic", TOPIC_TERMS)
 
 
 def _sentiment_examples(spark: SparkSession, data_dir: str) -> tuple[Tfidf, DataFrame]:
     labelled = _texts(spark, data_dir).where(F.col("sentiment").isin("positive", "negative"))
-    tfidf = Tfidf.fit(labelled, SENTIMENT_TERMS)
-    return tfidf, tfidf.vectorize(labelled.withColumnRenamed("sentiment", "actual"))
+    return _examples(labelled, "sentiment", SENTIMENT_TERMS)
 
 
 def _predict_with_holdout(model_type: type, examples: DataFrame, *outputs: str) -> DataFrame:
-    split = examples.withColumn("is_test", in_holdout(_ID, TEST_SHARE))
+    split = materialize(examples.withColumn("is_test", in_holdout(_ID, TEST_SHARE)))
     model = model_type.fit(split.where(~F.col("is_test")), "actual")
     return materialize(model.predict(split).select(_ID, "is_test", "actual", "predicted", *outputs))
 
@@ -73,7 +75,8 @@ def topic_classifier_train(spark: SparkSession, data_dir: str, warehouse: Wareho
     scores = by_class.select(
         F.col("label").alias("actual"), *(F.col(name).alias(f"class_{name}") for name in CLASS_SCORES)
     )
-    return predictions.join(scores, "actual", "left").fillna(0.0).select(*predictions.columns, *scores.columns[1:])
+    scored = predictions.join(F.broadcast(scores), "actual", "left").fillna(0.0)
+    return scored.select(*predictions.columns, *scores.columns[1:])
 
 
 def topic_classify_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +94,7 @@ def topic_top_terms(spark: SparkSession, data_dir: str, count: int = 5) -> DataF
     return TopicModel.fit(examples, "actual").top_terms(spark, tfidf.terms, count).withColumnRenamed("label", "topic")
 
 
-def sentiment_classifier_train(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def sentiment_classifier_train(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Train the sentiment model on 70% of the labelled texts and give each text's chance of being positive."""
     tfidf, examples = _sentiment_examples(spark, data_dir)
     predictions = _predict_with_holdout(SentimentModel, examples, "p_positive")
@@ -107,7 +108,7 @@ def feedback_sentiment_by_module(spark: SparkSession, data_dir: str) -> DataFram
     tfidf, examples = _sentiment_examples(spark, data_dir)
     accepted = screen_feedback(spread(read_table(spark, data_dir, "module_feedback"))).accepted
     comments = tfidf.vectorize(accepted.withColumnRenamed("comment", "text"))
-    scored = SentimentModel.fit(examples, "actual").predict(comments)
+    scored = SentimentModel.fit(materialize(examples), "actual").predict(comments)
     toned = scored.withColumn("tone", F.when(F.col("text").rlike("[A-Za-z]"), F.col("predicted")))
 
     def rating_if(tone: str) -> Column:

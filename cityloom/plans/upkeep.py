@@ -25,9 +25,7 @@ def _stored_resales(spark: SparkSession, data_dir: str, warehouse: Warehouse) ->
     return warehouse.read(RESALES)
 
 
-def location_dimension_increment(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def location_dimension_increment(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Add the unseen locations of the later delivery, and return the dimension beside its earlier ids."""
     warehouse = warehouse or Warehouse.scratch(spark)
     extend_locations(warehouse, read_table(spark, data_dir, "resale_flats"), "resale_id")

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -103,6 +103,13 @@ def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(expression)))
 
 
+def evaluate_in_turn(rows: DataFrame, steps: Mapping[str, Column]) -> DataFrame:
+    """``evaluate_once`` for several columns, each of which may use those before it."""
+    for name, expression in steps.items():
+        rows = evaluate_once(rows, name, expression)
+    return rows
+
+
 def arrow_batched(function: Callable, result_type: str) -> Callable[..., Column]:
     """Turn a function with much work per call, such as decoding a file, into one over Arrow batches of columns."""
     spark_type = DataType.fromDDL(result_type)

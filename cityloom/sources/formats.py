@@ -34,9 +34,7 @@ def write_files(rows: DataFrame, folder: str, file_format: str, partition_by: st
     (writer.partitionBy(partition_by) if partition_by else writer).save(folder)
 
 
-def read_files(
-    spark: SparkSession, paths: str | list[str], file_format: str, schema: StructType
-) -> DataFrame:
+def read_files(spark: SparkSession, paths: str | list[str], file_format: str, schema: StructType) -> DataFrame:
     """Read back what ``write_files`` wrote. CSV gives null for empty text; all else is unchanged."""
     return spark.read.load(paths, file_format, schema, **_options(_READ_OPTIONS, file_format))
 

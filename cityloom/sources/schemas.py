@@ -39,11 +39,36 @@ FILES = """
     content binary, arrived_at timestamp_ntz
 """
 
+RESPONSES = """
+    response_id bigint, url string, kind string, status_code int, content_type string, body string,
+    fetched_at timestamp_ntz
+"""
+
+TEXTS = "text_id bigint, text string, topic string, sentiment string"
+
+IMAGES = "image_id bigint, origin string, width int, height int, color_mode string, pixels binary"
+
 UPLOADED_RESALES = """
     month string, town string, flat_type string, street_name string, floor_area_sqm double,
     resale_price double
 """
 
+# The tables of a data folder.
+INPUT_TABLES = {
+    "resale_flats": RESALES,
+    "resale_resent": f"resend_id bigint, {RESALES}",
+    "station_usage": RIDERSHIP,
+    "area_population": POPULATION,
+    "school_enrollment": SCHOOLS,
+    "energy_usage": ENERGY,
+    "module_feedback": FEEDBACK,
+    "stream_events": EVENTS,
+    "data_files": FILES,
+    "web_responses": RESPONSES,
+    "city_texts": TEXTS,
+    "scene_images": IMAGES,
+}
+
 # The six subjects that suppliers deliver as CSV files.
 DELIVERIES = {
     "resale": RESALES,

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cityloom.runtime import deal_out, leaves_cores_idle
 from cityloom.sources import filesystem
+from cityloom.sources.schemas import INPUT_TABLES
+
+FILES_PER_BATCH = 10_000
 
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
@@ -38,12 +41,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise UnknownTable(f"{data_dir} has no table {name!r}") from error
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow an input table as a stream: each file that appears in it is read once."""
-    path = f"{data_dir}/{checked_name(name)}.parquet"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or 10_000)
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow an input table as a stream with its declared schema: each file that appears in it is read once."""
+    path, schema = f"{data_dir}/{name}.parquet", INPUT_TABLES[name]
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
     if not filesystem.is_file(spark, path):
         return reader.parquet(path)
     # The file source takes folders and patterns, but not the plain name of a file.

@@ -118,9 +118,7 @@ class Warehouse:
         layout = {"schema": _schema_of(rows).jsonValue(), "format": file_format, "partition_by": partition_by}
         return self._write(name, rows, _REPLACE, batch, layout)
 
-    def append(
-        self, name: str, rows: Rows, *, batch: int | str | None = None, add_columns: bool = False
-    ) -> int:
+    def append(self, name: str, rows: Rows, *, batch: int | str | None = None, add_columns: bool = False) -> int:
         """Add rows, matching columns by name. Missing columns are null; unknown ones need ``add_columns``."""
         rows, layout = self._conform(name, rows, add_columns)
         return self._write(name, rows, _APPEND, batch, layout)

@@ -9,7 +9,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityloom.sources.schemas import EVENTS
 from cityloom.sources.tables import stream_table
 from cityloom.sources.warehouse import Warehouse
 from cityloom.streaming import anomalies, windows
@@ -18,7 +17,7 @@ from cityloom.streaming.sinks import drain, maintain_aggregate
 
 
 def _events(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    return stream_table(spark, data_dir, "stream_events", EVENTS, files_per_batch)
+    return stream_table(spark, data_dir, "stream_events", files_per_batch)
 
 
 def event_ingest_stream(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cityloom.functions.numbers import DecimalTotal
 from cityloom.plans.files import is_upload_for, read_uploads
 from cityloom.runtime import concurrently
-from cityloom.sources.schemas import FILES, UPLOADED_RESALES
+from cityloom.sources.schemas import UPLOADED_RESALES
 from cityloom.sources.tables import stream_table
 from cityloom.sources.warehouse import Warehouse
 from cityloom.streaming.sinks import drain
@@ -32,7 +32,7 @@ def upload_bundle_stream(
 
     A stream lists and remembers every file of its folder, so this is the way to take in millions of uploads.
     """
-    files = stream_table(spark, data_dir, "data_files", FILES, files_per_batch)
+    files = stream_table(spark, data_dir, "data_files", files_per_batch)
     uploads = files.where(is_upload_for("resale") & F.col("file_name").endswith(".csv"))
     return load_upload_stream(warehouse or Warehouse.scratch(spark), uploads)
 

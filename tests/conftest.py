@@ -1,9 +1,10 @@
 import pytest
 
 from cityloom.runtime import build_session
+from cityloom.sources.schemas import INPUT_TABLES
 from cityloom.sources.warehouse import Warehouse
 from tests.hostile import write_hostile_copy
-from tests.support import TABLE_SCHEMAS, sample_folder, write_tables
+from tests.support import sample_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +32,7 @@ def hostile_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, []))
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, []))
 
 
 @pytest.fixture(params=["sample", "hostile"])

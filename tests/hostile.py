@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.support import TABLE_SCHEMAS, read_rows, write_tables
+from cityloom.sources.schemas import INPUT_TABLES
+from tests.support import read_rows, write_tables
 
 ODD_VALUES = {
     "string": [None, "", " ", "None", "NULL", 'say "hi", twice', "two\r\nlines", "back\\slash\\", "北区 🙂", "\uffee"],
@@ -36,7 +37,7 @@ _NEVER_ALTERED = {"processed", "origin", "target_table", "url", "kind"}
 
 def write_hostile_copy(source: str, folder: Path) -> str:
     chance, tables = random.Random(7), {}
-    for name in TABLE_SCHEMAS:
+    for name in INPUT_TABLES:
         rows = read_rows(source, name)
         for field in pq.read_schema(f"{source}/{name}.parquet"):
             odd = ODD_PAYLOADS if field.name == "payload" else ODD_VALUES.get(str(field.type))

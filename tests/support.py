@@ -11,25 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cityloom.sources import schemas
-
-TABLE_SCHEMAS = {
-    "resale_flats": schemas.RESALES,
-    "resale_resent": f"resend_id bigint, {schemas.RESALES}",
-    "station_usage": schemas.RIDERSHIP,
-    "area_population": schemas.POPULATION,
-    "school_enrollment": schemas.SCHOOLS,
-    "energy_usage": schemas.ENERGY,
-    "module_feedback": schemas.FEEDBACK,
-    "stream_events": schemas.EVENTS,
-    "data_files": schemas.FILES,
-    "web_responses": """
-        response_id bigint, url string, kind string, status_code int, content_type string, body string,
-        fetched_at timestamp_ntz
-    """,
-    "city_texts": "text_id bigint, text string, topic string, sentiment string",
-    "scene_images": "image_id bigint, origin string, width int, height int, color_mode string, pixels binary",
-}
+from cityloom.sources.schemas import INPUT_TABLES
+
 RESALE_MEASURES = ("floor_area_sqm", "lease_commence_date", "resale_price")
 
 
@@ -39,7 +22,7 @@ def sample_folder(scale: str) -> str:
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """The rows as an input table; columns that a row leaves out are null."""
-    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name])))
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(INPUT_TABLES[name])))
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

@@ -1,6 +1,7 @@
 """Every job that has a SQL statement beside it must return what DuckDB computes from that statement."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,15 +14,31 @@ STATEMENTS = {name: Path(inspect.getfile(job)).parent / "sql" / f"{name}.sql" fo
 STATED = [name for name, path in STATEMENTS.items() if path.exists()]
 
 
+def check(spark, name: str, data_dir: str) -> None:
+    result = JOBS[name](spark, data_dir)
+    if name in STATED:
+        assert_matches_sql(result, data_dir, STATEMENTS[name].read_text())
+    else:
+        result.collect()
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, hostile_dir, empty_dir):
+    """The selected checks of this module, run side by side because each keeps few cores busy."""
+    folders = {"sample": sample_dir, "hostile": hostile_dir, "empty": empty_dir}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(given["name"], given.get("tables", "empty")) for given in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(name, tables): pool.submit(check, spark, name, folders[tables]) for name, tables in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name].read_text())
+@pytest.mark.parametrize("tables", ["sample", "hostile"])
+def test_job_matches_its_statement(checks, tables, name):
+    checks[name, tables].result()
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_accepts_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, empty_dir, STATEMENTS[name].read_text())
-    else:
-        result.collect()
+def test_job_accepts_empty_tables(checks, name):
+    checks[name, "empty"].result()
