@@ -4,18 +4,24 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 from pathlib import Path
+from typing import get_type_hints
 
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from cityloom.catalog import find_jobs
 from cityloom.models.features import prepare_examples
 from cityloom.models.regression import MODEL_TYPES
 from cityloom.models.tracking import model_history
+from cityloom.operators.sql import RefusedQuery
 from cityloom.plans import assets, console, elt, exports, loading, price_models, refresh, scraping
 from cityloom.runtime import build_session, small_frame
 from cityloom.sources.run_log import COMPLETED, JobRun, run_history
 from cityloom.sources.schemas import DELIVERIES
+from cityloom.sources.tables import UnknownTable
 from cityloom.sources.untyped import SOURCE_TYPES
 from cityloom.sources.warehouse import Warehouse
 from cityloom.streaming.uploads import load_upload_folder
@@ -28,8 +34,9 @@ _SCRAPERS = {"files": scraping.scrape_files, "tables": scraping.scrape_tables, "
 def _run(warehouse: Warehouse, options: Options) -> DataFrame:
     """Run one of the jobs that `jobs` lists."""
     job = find_jobs()[options.job]
-    settings = {name: _value(text) for name, text in options.set}
-    if "warehouse" in inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    settings = {name: _value(text, get_type_hints(job).get(name)) for name, text in options.set}
+    if "warehouse" in parameters:
         settings["warehouse"] = warehouse
     result = job(warehouse.spark, options.data, **settings)
     if not options.save:
@@ -102,7 +109,11 @@ def _history(warehouse: Warehouse, options: Options) -> DataFrame:
     return run_history(warehouse) if options.of == "runs" else model_history(warehouse)
 
 
-def _value(text: str) -> object:
+def _value(text: str, wanted: object = None) -> object:
+    """The text as the wanted type if that is text, a time or a span such as ``2h``; otherwise as JSON or text."""
+    for kind, parse in {str: str, datetime: datetime.fromisoformat, timedelta: pd.Timedelta}.items():
+        if wanted in (kind, kind | None):
+            return parse(text)
     try:
         return json.loads(text)
     except ValueError:
@@ -179,9 +190,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     spark = build_session()
     warehouse = Warehouse(spark, options.warehouse) if options.warehouse else Warehouse.scratch(spark)
-    match options.action(warehouse, options):
+    try:
+        return _report(options.action(warehouse, options), options.show)
+    except (RefusedQuery, UnknownTable, AnalysisException, ConnectionError) as error:
+        parser.exit(2, f"{error}\n")
+
+
+def _report(result: DataFrame | str | list[JobRun], rows_shown: int) -> int:
+    match result:
         case DataFrame() as rows:
-            rows.show(options.show, truncate=60)
+            rows.show(rows_shown, truncate=60)
         case str() as text:
             print(text)
         case runs:

@@ -55,5 +55,8 @@ def scrape_api(
 
 
 def _as_responses(answers: DataFrame) -> DataFrame:
+    # An outage must not replace a table with nothing.
+    if answers.where(F.col("error").isNull()).isEmpty():
+        raise ConnectionError(f"No address was answered: {[row.error for row in answers.select('error').take(3)]}")
     body = F.when(F.col("error").isNull(), decode_any("body")).alias("body")
     return answers.select(F.xxhash64("url").alias("response_id"), "url", "status_code", body)

@@ -27,6 +27,9 @@ _READ_OPTIONS = {
 # null only while the marker is empty. A Unicode non-character keeps the two apart.
 _UNUSED_NULL_MARKER = "\uffff"
 
+# How Python and most databases spell these numbers. Java's spellings are understood as well.
+_NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+
 
 def write_files(rows: DataFrame, folder: str, file_format: str, partition_by: str | None = None) -> None:
     """Write the rows to a folder that does not exist yet, one file per task."""
@@ -50,7 +53,7 @@ def read_delivery(
     A file that may hold quoted line breaks cannot be split, so the work spreads by file. Pass
     ``quoted_line_breaks=False`` for suppliers who send few, very large files without them.
     """
-    options = _RFC_4180 | {"multiLine": quoted_line_breaks, "nullValue": _UNUSED_NULL_MARKER}
+    options = _RFC_4180 | _NON_FINITE | {"multiLine": quoted_line_breaks, "nullValue": _UNUSED_NULL_MARKER}
     reader = spark.read.options(**options, enforceSchema=False)
     if schema is None:
         return reader.csv(path, mode="FAILFAST")

@@ -21,7 +21,7 @@ RECORDS = {
         "3,Renamed,A1,Blue,blue,0,0,2000,0,2025,2,2,2,NaN",
         "4,,B1,Red,red,0,0,2000,0,2024,1,8,1,0.5",
     ],
-    "population": ["North,2024,0-17,F,10,Infinity", "North,2024,0-17,F,10,Infinity", "North,,0-17,M,10,1.5"],
+    "population": ["North,2024,0-17,F,10,Infinity", "North,2024,0-17,F,10,nan", "North,,0-17,M,10,1.5"],
     "schools": ["1,Hill,Lower,East,,1 Lane,012345,0,0,,S1,10,1,10", "2,Hill,Upper,West,,2 Lane,9,0,0,2024,S1,30,2,15"],
     "energy": ['2024,13,"",Grid,-1.005,2,', "2024,,Homes,Grid,1,2,3"],
     "feedback": ["1,Charts,,,2024-01-01T00:00:00", '2,"",4,fine,2024-01-01T00:00:00'],

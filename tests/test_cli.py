@@ -45,3 +45,16 @@ def test_any_file_can_be_ingested_with_models(cityloom, tmp_path):
     assert "large: completed: 1 rows" in cityloom(
         "ingest", tmp_path / "things.csv", "things", "--models", tmp_path / "models.json"
     )
+
+
+def test_times_and_spans_are_read_by_the_type_of_their_parameter(cityloom, sample_dir):
+    assert "station_count" not in cityloom(
+        "run", "event_window_process", "--data", sample_dir, "--set", "now=2001-01-01"
+    )
+    assert "price_spike" in cityloom("run", "event_alerts_stream", "--data", sample_dir, "--set", "lateness=2h")
+
+
+def test_a_refused_query_ends_with_a_message(cityloom, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        cityloom("sql", "DROP TABLE things")
+    assert "Only a single read query" in capsys.readouterr().err

@@ -5,6 +5,8 @@ import urllib.error
 import urllib.request
 from email.message import Message
 
+import pytest
+
 from cityloom.plans import scraping
 from cityloom.runtime import small_frame
 from cityloom.sources.downloads import Answer, fetch, http_get
@@ -53,6 +55,8 @@ def test_addresses_become_tables(spark, warehouse):
     scraping.scrape_files(warehouse, addresses(spark, csv, api, "http://a.example/gone"), "things", transport).check()
     assert_same_rows(warehouse.read("downloaded_things").select("x", "y"), [("1", "2"), (None, "3")])
     scraping.scrape_tables(warehouse, addresses(spark, page), "cells", transport=transport).check()
+    with pytest.raises(ConnectionError, match="HTTP 404"):
+        scraping.scrape_tables(warehouse, addresses(spark, page), "cells", transport=serve({}))
     assert warehouse.read("cells").first().value == "é"
     scraping.scrape_api(warehouse, addresses(spark, api), "fields", transport=transport).check()
     assert warehouse.read("fields").first().number_value == 3
