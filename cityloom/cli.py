@@ -49,18 +49,18 @@ def _load(warehouse: Warehouse, options: Options) -> list[JobRun]:
     """Load CSV deliveries into the star schema, and validate it if all subjects are given."""
     paths = dict(options.deliveries)
     load = loading.load_warehouse if paths.keys() == DELIVERIES.keys() else loading.load_deliveries
-    return [load(warehouse, paths)]
+    return [load(warehouse, paths, options.quoted_line_breaks)]
 
 
 def _refresh(warehouse: Warehouse, options: Options) -> list[JobRun]:
     """Rebuild the housing, transport and energy marts from CSV deliveries."""
     rebuild = elt.run_elt if options.via_messages else refresh.refresh_marts
-    return rebuild(warehouse, dict(options.deliveries), options.only)
+    return rebuild(warehouse, dict(options.deliveries), options.only, options.quoted_line_breaks)
 
 
 def _ingest(warehouse: Warehouse, options: Options) -> list[JobRun]:
     """Load files of any schema as a table, and optionally build SQL models on it."""
-    source = elt.Source(options.path, options.type)
+    source = elt.Source(options.path, options.type, quoted_line_breaks=options.quoted_line_breaks)
     if not options.models:
         return [elt.ingest(warehouse, source, options.table, options.append)]
     models = [elt.SqlModel(**model) for model in json.loads(options.models.read_text())]
@@ -138,42 +138,58 @@ def _parser() -> argparse.ArgumentParser:
         return sub.add_argument
 
     deliveries = {"nargs": "+", "type": _pair, "metavar": "SUBJECT=PATH", "help": f"subjects: {', '.join(DELIVERIES)}"}
+    splittable = {"dest": "quoted_line_breaks", "action": "store_false", "help": "no CSV field holds a line break"}
+
     argument = command(_run, needs_warehouse=False)
     argument("job", choices=find_jobs(), metavar="JOB")
     argument("--data", required=True, help="the folder of the input tables")
     argument("--set", action="append", default=[], type=_pair, metavar="NAME=VALUE", help="a parameter of the job")
     argument("--save", metavar="TABLE", help="store the whole result in the warehouse")
-    command(_load)("deliveries", **deliveries)
+
+    argument = command(_load)
+    argument("deliveries", **deliveries)
+    argument("--splittable", **splittable)
+
     argument = command(_refresh)
     argument("deliveries", **deliveries)
+    argument("--splittable", **splittable)
     argument("--only", choices=refresh.REFRESHES)
     argument("--via-messages", action="store_true", help="extract the rows as messages and load those")
+
     argument = command(_ingest)
     argument("path")
     argument("table")
     argument("--type", choices=SOURCE_TYPES, default="csv")
     argument("--append", action="store_true")
+    argument("--splittable", **splittable)
     argument("--models", type=Path, help="a JSON list of objects with name, query and depends_on")
+
     argument = command(_assets)
     argument("name", nargs="?")
     argument("--data", required=True)
+
     argument = command(_scrape)
     argument("kind", choices=_SCRAPERS)
     argument("table")
     argument("urls", nargs="+")
+
     command(_watch)("folder")
+
     argument = command(_sql, needs_warehouse=False)
     argument("query")
     argument("parameters", nargs="*")
     argument("--data")
+
     argument = command(_export)
     argument("table")
     argument("--format", choices=[*exports.FORMATS, "messages"], default="csv")
+
     argument = command(_train)
     argument("type", choices=MODEL_TYPES)
     argument("table")
     argument("--id", help="a unique column; by default one is made")
     argument("--target", help="the measure to predict; by default the last")
+
     command(_history)("of", choices=["runs", "models"])
     return parser
 

@@ -33,10 +33,11 @@ class Source(NamedTuple):
     path: str
     source_type: str = "csv"
     declared: str | None = None
+    quoted_line_breaks: bool = True
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The source as a table of text."""
-        return read_untyped(spark, self.path, self.source_type)
+        return read_untyped(spark, self.path, self.source_type, self.quoted_line_breaks)
 
     def declared_types(self) -> dict[str, str]:
         """The declared type of each column that has one."""
@@ -98,13 +99,16 @@ def extract_and_load(run: JobRun, source: Source, table: str) -> None:
     run.step(table, load, after=[_EXTRACT])
 
 
-def run_elt(warehouse: Warehouse, paths: Mapping[str, str], name: str | None = None) -> list[JobRun]:
+def run_elt(
+    warehouse: Warehouse, paths: Mapping[str, str], name: str | None = None, quoted_line_breaks: bool = True
+) -> list[JobRun]:
     """Build the housing, transport or energy marts, or all, by way of messages from the CSV deliveries."""
 
     def run_one(job: str) -> JobRun:
         refresh, run = REFRESHES[job], JobRun(warehouse, f"{job}_elt")
         previous = f"raw_{refresh.subject}"
-        extract_and_load(run, Source(paths[refresh.subject], "csv", DELIVERIES[refresh.subject]), previous)
+        source = Source(paths[refresh.subject], "csv", DELIVERIES[refresh.subject], quoted_line_breaks)
+        extract_and_load(run, source, previous)
         for mart in ELT_MARTS[job]:
             run.step(mart, partial(refresh.rebuild, warehouse, mart), after=[previous])
             previous = mart

@@ -9,6 +9,7 @@ from cityloom.operators.ordering import with_position
 from cityloom.operators.relational import union_all
 from cityloom.plans.star import screen_delivery
 from cityloom.runtime import concurrently, spread
+from cityloom.sources.formats import MALFORMED
 from cityloom.sources.tables import read_table
 from cityloom.sources.warehouse import Warehouse
 
@@ -44,7 +45,7 @@ def load_feedback(warehouse: Warehouse, submissions: DataFrame) -> int:
         warehouse.spark,
         [
             lambda: append_new(warehouse, FEEDBACK, accepted, ["feedback_id"]),
-            lambda: append_new(warehouse, QUARANTINE, refused, ["feedback_id"], add_columns=True),
+            lambda: append_new(warehouse, QUARANTINE, refused, ["feedback_id", MALFORMED]),
         ],
     )
     return stored

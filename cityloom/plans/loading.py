@@ -30,22 +30,24 @@ _LOADERS = {
 }
 
 
-def land(warehouse: Warehouse, subject: str, path: str) -> int:
+def land(warehouse: Warehouse, subject: str, path: str, quoted_line_breaks: bool = True) -> int:
     """Replace ``raw_SUBJECT`` with a delivery, so that its CSV is parsed once however often it is used."""
-    return warehouse.replace(f"raw_{subject}", read_delivery(warehouse.spark, path, DELIVERIES[subject]))
+    delivery = read_delivery(warehouse.spark, path, DELIVERIES[subject], quoted_line_breaks)
+    return warehouse.replace(f"raw_{subject}", delivery)
 
 
-def load_deliveries(warehouse: Warehouse, paths: Mapping[str, str]) -> JobRun:
+def load_deliveries(warehouse: Warehouse, paths: Mapping[str, str], quoted_line_breaks: bool = True) -> JobRun:
     """Load the delivered subjects side by side into their dimensions and facts.
 
-    ``paths`` maps each subject to a CSV file, folder or glob. A failed load does not stop the others.
+    ``paths`` maps each subject to a CSV file, folder or glob. A failed load does not stop the others. Where no
+    field holds ``quoted_line_breaks``, say so, and a large file is split over many tasks.
     """
     unknown = sorted(paths.keys() - _LOADERS.keys())
     if unknown:
         raise ValueError(f"Unknown subjects {unknown}; choose from {list(_LOADERS)}")
 
     def load(subject: str) -> int:
-        land(warehouse, subject, paths[subject])
+        land(warehouse, subject, paths[subject], quoted_line_breaks)
         return _LOADERS[subject](warehouse, warehouse.read(f"raw_{subject}"))
 
     run = JobRun(warehouse, "warehouse_load")
@@ -53,9 +55,9 @@ def load_deliveries(warehouse: Warehouse, paths: Mapping[str, str]) -> JobRun:
     return run
 
 
-def load_warehouse(warehouse: Warehouse, paths: Mapping[str, str]) -> JobRun:
+def load_warehouse(warehouse: Warehouse, paths: Mapping[str, str], quoted_line_breaks: bool = True) -> JobRun:
     """Load all subjects, then validate the warehouse provided that all but the feedback have loaded."""
-    run = load_deliveries(warehouse, paths)
+    run = load_deliveries(warehouse, paths, quoted_line_breaks)
     essential = [subject for subject in _LOADERS if subject != "feedback"]
     run.step("validate", partial(validate_warehouse, warehouse), after=essential)
     return run

@@ -43,18 +43,20 @@ def chosen_refreshes(name: str | None) -> list[str]:
     return list(REFRESHES) if name is None else [name]
 
 
-def refresh_marts(warehouse: Warehouse, paths: Mapping[str, str], name: str | None = None) -> list[JobRun]:
+def refresh_marts(
+    warehouse: Warehouse, paths: Mapping[str, str], name: str | None = None, quoted_line_breaks: bool = True
+) -> list[JobRun]:
     """Run one refresh, or all side by side, from the CSV deliveries that ``paths`` gives by subject.
 
     A step whose dependency failed is skipped, and its run reports a partial failure.
     """
-    jobs = [partial(_refresh, warehouse, paths, job) for job in chosen_refreshes(name)]
+    jobs = [partial(_refresh, warehouse, paths, job, quoted_line_breaks) for job in chosen_refreshes(name)]
     return concurrently(warehouse.spark, jobs)
 
 
-def _refresh(warehouse: Warehouse, paths: Mapping[str, str], name: str) -> JobRun:
+def _refresh(warehouse: Warehouse, paths: Mapping[str, str], name: str, quoted_line_breaks: bool) -> JobRun:
     refresh, run = REFRESHES[name], JobRun(warehouse, name)
-    run.step("raw", lambda: land(warehouse, refresh.subject, paths[refresh.subject]))
+    run.step("raw", lambda: land(warehouse, refresh.subject, paths[refresh.subject], quoted_line_breaks))
     steps = [partial(run.step, mart, partial(refresh.rebuild, warehouse, mart), ["raw"]) for mart in refresh.marts]
     concurrently(warehouse.spark, steps)
     if refresh.check:

@@ -27,8 +27,9 @@ _SCHOOL_ATTRIBUTES = "school_type zone cluster address postal_code latitude long
 
 def screen_delivery(rows: DataFrame, refusals: dict[str, Column]) -> Screened:
     """``screen``, first refusing the records that the CSV reader could not fit to their schema."""
-    malformed = {MALFORMED: F.col(MALFORMED).isNotNull()} if MALFORMED in rows.columns else {}
-    accepted, refused = screen(rows, malformed | refusals)
+    if MALFORMED not in rows.columns:
+        rows = rows.withColumn(MALFORMED, F.lit(None).cast("string"))
+    accepted, refused = screen(rows, {MALFORMED: F.col(MALFORMED).isNotNull()} | refusals)
     return Screened(accepted.drop(MALFORMED), refused)
 
 

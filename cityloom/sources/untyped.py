@@ -11,12 +11,14 @@ from cityloom.sources.workbooks import with_sheet, with_sheet_grid
 SOURCE_TYPES = ("csv", "json", "json_lines", "excel")
 
 
-def read_untyped(spark: SparkSession, path: str, source_type: str = "csv") -> DataFrame:
+def read_untyped(
+    spark: SparkSession, path: str, source_type: str = "csv", quoted_line_breaks: bool = True
+) -> DataFrame:
     """Read a file, folder or glob of one of ``SOURCE_TYPES``. An unreadable file fails the read."""
     if source_type not in SOURCE_TYPES:
         raise ValueError(f"Unknown source type {source_type!r}; choose from {SOURCE_TYPES}")
     if source_type == "csv":
-        return read_delivery(spark, path)
+        return read_delivery(spark, path, quoted_line_breaks=quoted_line_breaks)
     if source_type != "excel":
         return spark.read.json(path, primitivesAsString=True, multiLine=source_type == "json", mode="FAILFAST")
     sheets = with_sheet(spark.read.format("binaryFile").load(path))

@@ -18,7 +18,10 @@ _SUMS = ("file_count", "total_txns", *DecimalTotal._fields)
 
 
 def load_upload_folder(warehouse: Warehouse, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """``load_upload_stream`` over the loose ``.csv`` files of a folder, each known by its path."""
+    """``load_upload_stream`` over the loose ``.csv`` files of a folder, each known by its path.
+
+    Spark passes over empty files and names that start with ``_`` or ``.``, which suits uploads in progress.
+    """
     reader = warehouse.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     files = reader.load(folder, pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch)
     named = files.withColumns({"file_id": F.col("path"), "file_name": F.substring_index("path", "/", -1)})

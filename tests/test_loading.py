@@ -102,3 +102,11 @@ def test_a_failed_load_stops_no_other_and_keeps_its_old_table(spark, warehouse,
     statuses = {step: outcome.status for step, outcome in run.outcomes.items()}
     assert statuses == dict.fromkeys(paths, "completed") | {broken: "error", "validate": validation}
     assert warehouse.read("fact_energy").count() == warehouse.read("user_feedback").count() == 1
+
+
+def test_unreadable_feedback_of_each_delivery_is_quarantined_once(warehouse, tmp_path):
+    for record in ("first,,,,", "second,,,,", "second,,,,"):
+        load_deliveries(warehouse, {"feedback": write_delivery(tmp_path, "feedback", [record])}).check()
+    assert_same_rows(
+        warehouse.read("quarantine_feedback").select("malformed_record"), [("first,,,,",), ("second,,,,",)]
+    )

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from cityloom.catalog import find_jobs
 from cityloom.operators import relational
 from cityloom.plans import prices
+from cityloom.plans.loading import land
 from cityloom.runtime import materialize, spread
+from tests.deliveries import RECORDS, write_delivery
 from tests.support import as_tuples, assert_matches_sql, assert_same_rows
 
 JOBS = find_jobs()
@@ -119,3 +121,12 @@ def test_only_small_scans_are_spread(spark):
     large = spark.range(100, numPartitions=cores)
     assert spread(large) is large
     assert spread(large.coalesce(1)).rdd.getNumPartitions() == cores
+
+
+def test_a_delivery_without_quoted_line_breaks_is_split_over_tasks(warehouse, settings, tmp_path):
+    settings({"files.maxPartitionBytes": "10k"})
+    assert land(warehouse, "energy", write_delivery(tmp_path, "energy", RECORDS["energy"] * 1000), False) == 2000
+    assert len(warehouse.read("raw_energy").inputFiles()) > 1
+    assert_same_rows(
+        warehouse.read("raw_energy").groupBy("sector", "month").count(), [("", 13, 1000), ("Homes", None, 1000)]
+    )
