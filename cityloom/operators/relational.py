@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from cityloom.functions.columns import ColumnOrName, all_of, column
+from cityloom.runtime import materialize_measured
 
-# The most that one hash table may hold, whether broadcast or built by a task.
+# The most that one hash table may hold. A stage may use several broadcast tables, so their bound is the lower.
+MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_HASHED_BYTES = 128 * 2**20
 
 _BYTES_PER_ROW, _BYTES_PER_FIELD = 32, 8
@@ -23,12 +25,18 @@ def lookup_side(table: DataFrame, size: int | None = None) -> DataFrame:
     """
     if size is None:
         size = table.agg(bytes_in_memory(table.schema)).first()[0]
-    if size <= MAX_HASHED_BYTES:
+    if size <= MAX_BROADCAST_BYTES:
         return F.broadcast(table)
     partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return table.hint("shuffle_hash" if size <= MAX_HASHED_BYTES * partitions else "merge")
 
 
+def stored_lookup(rows: DataFrame) -> DataFrame:
+    """Materialize the rows as a ``lookup_side``, measuring them while they are written."""
+    table, measured = materialize_measured(rows, size=bytes_in_memory(rows.schema))
+    return lookup_side(table, measured["size"])
+
+
 def bytes_in_memory(schema: StructType) -> Column:
     """Aggregate: about how large a hash table of the rows would be."""
     fields = (_field_bytes(column(field.name), field.dataType) for field in schema)

@@ -1,9 +1,12 @@
 """Session set-up and the execution helpers that all jobs share."""
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -27,6 +30,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """The active session, or a new one with the recommended settings. The jobs run on either."""
@@ -35,12 +40,22 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder that every executor can reach. It is removed when the application ends."""
+    """Make a new folder that every executor can reach. It ends with its ``scratch_scope``, or the application."""
     folder = f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
+    remove = filesystem.make_temporary_folder(spark, folder)
+    if scope := _SCRATCH_SCOPE.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving the block, remove the scratch folders made in it. Frames that read them must not outlive it."""
+    with ExitStack() as scope:
+        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
+        yield
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -70,6 +85,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and the value of each aggregate over the rows, taken during the write."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
+
+
+def stores_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function of a frame so that its result is materialized and its own scratch copies are removed."""
+
+    @functools.wraps(job)
+    def run(rows: DataFrame, *args, **options) -> DataFrame:
+        path = f"{scratch_folder(rows.sparkSession, 'result')}/rows"
+        with scratch_scope():
+            result = job(rows, *args, **options)
+            result.write.parquet(path)
+        return rows.sparkSession.read.schema(result.schema).parquet(path)
+
+    return run
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a scan has fewer splits than there are cores."""
     return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
@@ -135,5 +171,5 @@ def small_frame(spark: SparkSession, records: Iterable[Sequence], schema: str) -
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Submit independent Spark actions side by side, so that the tail of one leaves no cores idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -1,5 +1,7 @@
 """Small-file operations on whichever Hadoop file system a path names."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -20,14 +22,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder that does not exist yet and have it removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Make a folder that does not exist yet. The returned function removes it, or else the application's end does."""
     system, location = _resolve(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
 
+    def remove() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return remove
+
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
