@@ -43,7 +43,8 @@ class _Vectors(NamedTuple):
         return np.array([values[start:end].sum() for start, end in pairwise(self.bounds.tolist())])
 
     def unit_tfidf(self, idf: np.ndarray) -> "_Vectors":
-        weights = (1 + np.log(self.values.astype(np.float32))) * idf[self.features]
+        # Unlike a logarithm, the square root damps counts without turning a vector as its text grows longer.
+        weights = np.sqrt(self.values.astype(np.float32)) * idf[self.features]
         return self._replace(values=weights / np.repeat(np.sqrt(self.row_sums(weights**2)), np.diff(self.bounds)))
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
