@@ -53,7 +53,8 @@ def test_losses_equal_those_of_plain_counters_over_many_blocks(spark, order, mos
 def test_odd_ids_no_target_and_an_empty_table(spark):
     docs = documents(spark, ["a b", "a b", None], [1, 1, None]).selectExpr("*", "'x' AS score", "0 AS id")
     rows = by_id(cross_entropy_differences(docs, F.lit(None).cast("boolean")))
-    assert [(row["doc_id"], row["n_tokens"], row["target_loss"]) for row in rows] == [(1, 3, 1), (1, 3, 1), (None, 1, 1)]
+    found = [(row["doc_id"], row["n_tokens"], row["target_loss"]) for row in rows]
+    assert found == [(1, 3, 1), (1, 3, 1), (None, 1, 1)]
     assert cross_entropy_differences(documents(spark, []), F.lit(True)).collect() == []
 
 

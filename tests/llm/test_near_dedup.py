@@ -58,7 +58,8 @@ def test_crowds_around_the_threshold_chains_and_multisets_match_all_pairs(spark)
 
 
 def test_repeated_rows_odd_ids_and_clashing_columns(spark):
-    docs = documents(spark, [prose(1, 50), prose(1, 50), prose(1, 49), prose(2, 50), prose(3, 9)], [4, 4, None, 4, None])
+    texts = [prose(1, 50), prose(1, 50), prose(1, 49), prose(2, 50), prose(3, 9)]
+    docs = documents(spark, texts, [4, 4, None, 4, None])
     result = with_near_duplicate_groups(docs.selectExpr("*", "'x' AS kept", "0 AS key", "1 AS node"))
     expected = [(4, 4, 3, True), (4, 4, 3, True), (None, 4, 3, False), (4, 4, 1, True), (None, None, 1, True)]
     assert_same_rows(result.select("doc_id", "group_id", "group_size", "kept"), expected)

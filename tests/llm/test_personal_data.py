@@ -32,7 +32,7 @@ def by_patterns(text: str) -> list[tuple]:
         "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     }
-    return [(kind, *hit.span()) for kind, (shape, ok) in rules.items() for hit in re.finditer(shape, text) if ok(hit[0])]
+    return [(kind, *hit.span()) for kind, (form, ok) in rules.items() for hit in re.finditer(form, text) if ok(hit[0])]
 
 
 @settings(deadline=None, max_examples=2000)

@@ -76,9 +76,9 @@ def test_an_empty_table(spark):
 def test_the_sample_documents_match_brute_force(spark):
     folder = sample_folder("sf0.001")
     rows = read_rows(folder, "documents")
-    expected = [
-        (row["doc_id"], size := len(row["text"].encode()), size - len(kept), len(gone), hashlib.sha256(kept).hexdigest())
-        for row, (gone, kept) in zip(rows, counting_every_window([row["text"] for row in rows], 400))
-    ]
+    expected = []
+    for row, (gone, kept) in zip(rows, counting_every_window([row["text"] for row in rows], 400)):
+        size = len(row["text"].encode())
+        expected.append((row["doc_id"], size, size - len(kept), len(gone), hashlib.sha256(kept).hexdigest()))
     assert any(row[2] for row in expected)
     assert_same_rows(repeated_substring_removal(spark, folder), expected)
