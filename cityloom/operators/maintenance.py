@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityloom.functions.columns import first_match
-from cityloom.operators.relational import first_per_key, join_null_safe, last_per_key, lookup_side
+from cityloom.operators.relational import bytes_in_memory, first_per_key, join_null_safe, last_per_key, lookup_side
 from cityloom.runtime import materialize
 from cityloom.sources.warehouse import Warehouse
 
@@ -30,11 +30,11 @@ def append_new(
 ) -> int:
     """Append the rows whose key the table does not hold yet, so that a repeated load adds nothing."""
     with warehouse.lock(table):
-        if warehouse.exists(table):
+        if warehouse.exists(table) and set(keys) <= set((stored := warehouse.read(table)).columns):
             # Ids mostly rise with time, so their range lets the scan skip nearly all of a large table.
             leading = F.col(keys[0])
             in_range = leading.between(*map(F.lit, rows.agg(F.min(leading), F.max(leading)).first()))
-            stored = warehouse.read(table).where(in_range | leading.isNull()).select(*keys)
+            stored = stored.where(in_range | leading.isNull()).select(*keys)
             rows = join_null_safe(rows, lookup_side(stored), keys, "left_anti")
         return warehouse.append(table, rows, add_columns=add_columns)
 
@@ -61,18 +61,21 @@ class Dimension(NamedTuple):
             if warehouse.exists(self.table):
                 stored = warehouse.read(self.table)
                 highest_id = stored.agg(F.max(self.id_column)).first()[0] or 0
-                unseen = join_null_safe(unseen, lookup_side(stored.select(*self.key)), self.key, "left_anti")
+                unseen = join_null_safe(unseen, self._side(warehouse, *self.key), self.key, "left_anti")
             new_id = (F.monotonically_increasing_id() + (highest_id + 1)).alias(self.id_column)
-            return warehouse.append(self.table, unseen.select(new_id, "*").withColumns(derived or {}))
+            added = unseen.select(new_id, "*").withColumns(derived or {})
+            return warehouse.append(self.table, added, size=bytes_in_memory(added.schema))
 
     def look_up(self, warehouse: Warehouse, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Add the surrogate id to facts that carry the natural key."""
-        ids = lookup_side(warehouse.read(self.table).select(self.id_column, *self.key))
-        return join_null_safe(facts, ids, self.key, how)
+        return join_null_safe(facts, self._side(warehouse, self.id_column, *self.key), self.key, how)
 
     def describe(self, warehouse: Warehouse, facts: DataFrame, *attributes: str) -> DataFrame:
         """Add some of the dimension's attributes to facts that carry the surrogate id."""
-        return facts.join(lookup_side(warehouse.read(self.table).select(self.id_column, *attributes)), self.id_column)
+        return facts.join(self._side(warehouse, self.id_column, *attributes), self.id_column)
+
+    def _side(self, warehouse: Warehouse, *columns: str) -> DataFrame:
+        return lookup_side(warehouse.read(self.table).select(*columns), warehouse.size_in_memory(self.table))
 
 
 def upsert(stored: DataFrame, delivery: DataFrame, key: str, order: str) -> DataFrame:

@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # JSON lets a key repeat. The JSON readers need this setting, and turn it on in a session that lacks it.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -39,6 +41,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return SparkSession.getActiveSession() or (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A session of its own for one job, with the caller's settings and ``defaults`` for those left open."""
+    session = spark.newSession()
+    for name, value in {**defaults, **spark.conf.getAll}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach. It ends with its ``scratch_scope``, or the application."""
     folder = f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -67,11 +77,11 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def counted_write(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
-    """Run ``write`` on the rows and return how many there were, counted during the write itself."""
+def measured_write(rows: DataFrame, write: Callable[[DataFrame], object], /, **aggregates: Column) -> dict:
+    """Run ``write`` on the rows and return the value of each aggregate over them, taken during the write itself."""
     observation = Observation()
-    write(rows.observe(observation, F.count("*").alias("rows")))
-    return observation.get["rows"]
+    write(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return observation.get
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -87,9 +97,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``materialize``, and the value of each aggregate over the rows, taken during the write."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return stored, observation.get
+    stored = []
+    measures = measured_write(rows, lambda observed: stored.append(materialize(observed)), **aggregates)
+    return stored[0], measures
 
 
 def stores_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -147,7 +157,10 @@ def evaluate_in_turn(rows: DataFrame, steps: Mapping[str, Column]) -> DataFrame:
 
 
 def arrow_batched(function: Callable, result_type: str) -> Callable[..., Column]:
-    """Turn a function with much work per call, such as decoding a file, into one over Arrow batches of columns."""
+    """A column function that calls ``function`` once per row; only the transfer is batched.
+
+    It is meant for whole files, pages and pictures, where the work per call dwarfs the call.
+    """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

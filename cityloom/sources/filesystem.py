@@ -1,6 +1,6 @@
 """Small-file operations on whichever Hadoop file system a path names."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +16,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def glob_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """``glob`` from the last name to the first. A path is fetched from the JVM only when it is asked for."""
+    system, location = _resolve(spark, pattern)
+    matches = system.globStatus(location) or []
+    return (matches[index].getPath().toString() for index in reversed(range(len(matches))))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names an existing file, as opposed to a folder."""
     system, location = _resolve(spark, path)

@@ -88,8 +88,6 @@ class JobRun:
 
 
 def run_history(warehouse: Warehouse, latest: int = 50, runs: Sequence[JobRun] | None = None) -> DataFrame:
-    """The latest log entries of all jobs, or of the given runs, newest first."""
-    entries = warehouse.read(RUN_LOG)
-    if runs is not None:
-        entries = entries.where(F.col("run_id").isin([run.run_id for run in runs]))
-    return entries.orderBy(F.desc("started_at"), "run_id", "step_name").limit(latest)
+    """The ``latest`` log entries of all jobs, or every entry of the given runs, newest first."""
+    entries = warehouse.read(RUN_LOG).orderBy(F.desc("started_at"), "run_id", "step_name")
+    return entries.limit(latest) if runs is None else entries.where(F.col("run_id").isin([run.run_id for run in runs]))

@@ -4,12 +4,15 @@ Plain Parquet cannot be overwritten safely: a stop part-way loses the old rows,
 rebuilt from itself. So every write goes to a fresh sub-folder of its table and counts only once a marker
 file is put there. A table is its latest finished replacement plus the finished writes after it.
 
+Every 16th write squashes the last 16 into one folder, every 256th the last 256, and so on. So a table that grows
+for ever is read from a few dozen folders, and each row is copied only a few times.
+
 Nothing is overwritten or deleted; ``obsolete_folders`` tells a retention job what it may remove. Each table
 has one writing application at a time.
 """
 
 import json
-import re
+import math
 import threading
 import uuid
 from collections.abc import Sequence
@@ -17,18 +20,22 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from cityloom.runtime import counted_write, scratch_folder
+from cityloom.runtime import measured_write, scratch_folder
 from cityloom.sources import filesystem
 from cityloom.sources.formats import read_files, write_files
 from cityloom.sources.tables import UnknownTable, checked_name
 
 _MARKER = "_FINISHED"
-_REPLACE, _APPEND, _PARTITIONS = "replace", "append", "partitions"
+# A write that sums up earlier ones shares the number of the last of them, and follows it in name order.
+_APPEND, _PARTITIONS, _REPLACE, _SQUASH = "append", "partitions", "replace", "squash"
+_SQUASHED_AT_ONCE = 16
+
+_TABLE_LOCKS: dict[str, threading.RLock] = {}
 
 Rows = DataFrame | pa.Table
 
@@ -44,14 +51,13 @@ class Warehouse:
     """The stored tables under one root folder.
 
     Writes take a DataFrame, or an Arrow table for the few records that the application makes itself, and
-    return the number of rows written. A write that names a ``batch`` is skipped if that batch is already
-    part of the table, which makes it safe to repeat after a stop.
+    return the number of rows written. Batches are numbered upwards: a write that names a ``batch`` is skipped
+    if the table has reached it already, which makes it safe to repeat after a stop.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._locks: dict[str, threading.Lock] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -65,52 +71,46 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether any write to the table has finished."""
-        return bool(self._writes(name))
+        return bool(self._live_writes(name))
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold the table's current rows, oldest first."""
         return [write.folder for write in self._live_writes(name)]
 
     def obsolete_folders(self, name: str) -> list[str]:
-        """The folders of the table, finished or not, that are older than all of its current rows."""
-        oldest_needed = min(self.folders(name), default="")
-        return [folder for folder in filesystem.glob(self.spark, f"{self.root}/{name}/*") if folder < oldest_needed]
+        """The folders of the table, finished or not, that hold none of its rows and precede its last write."""
+        needed, present = self.folders(name), filesystem.glob(self.spark, f"{self.root}/{name}/*")
+        return [folder for folder in present if folder not in needed and folder < max(needed, default="")]
+
+    def size_in_memory(self, name: str) -> int | None:
+        """The sum of the ``size`` of the table's appends, if every write had one."""
+        return self._layout(self._live_writes(name)[-1]).get("size")
 
     def batches(self, name: str) -> list[str]:
-        """The named batches that are part of the table, oldest first."""
+        """The last batch in each folder of the table that has any, oldest first."""
         return [write.batch for write in self._live_writes(name) if write.batch]
 
     def checkpoint_folder(self, name: str) -> str:
         """Where the stream that feeds a table keeps its progress."""
         return f"{self.root}/_streams/{checked_name(name)}"
 
-    def lock(self, name: str) -> threading.Lock:
-        """Held by a thread that reads a table in order to decide what to add to it."""
-        return self._locks.setdefault(name, threading.Lock())
+    def lock(self, name: str) -> threading.RLock:
+        """Held by a thread that writes a table, or reads it in order to decide what to add to it."""
+        return _TABLE_LOCKS.setdefault(f"{self.root}/{name}", threading.RLock())
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
         writes = self._live_writes(name)
         if not writes:
             raise UnknownTable(f"{self.root} has no table {name!r}")
-        layout = self._layout(writes[-1])
-        schema = StructType.fromJson(layout["schema"])
-        if not layout["partition_by"]:
-            return read_files(self.spark, [write.folder for write in writes], layout["format"], schema)
-        table = read_files(self.spark, writes[0].folder, layout["format"], schema)
-        for write in writes[1:]:
-            if write.mode == _PARTITIONS:
-                replaced = F.col(layout["partition_by"]).isin(self._layout(write)["partitions"])
-                table = table.where(~replaced.eqNullSafe(True))
-            table = table.unionByName(read_files(self.spark, write.folder, layout["format"], schema))
-        return table.select(*schema.names)
+        return self._read(writes)
 
     def replace(
         self,
         name: str,
         rows: Rows,
         *,
-        batch: int | str | None = None,
+        batch: int | None = None,
         partition_by: str | None = None,
         file_format: str = "parquet",
     ) -> int:
@@ -118,10 +118,23 @@ class Warehouse:
         layout = {"schema": _schema_of(rows).jsonValue(), "format": file_format, "partition_by": partition_by}
         return self._write(name, rows, _REPLACE, batch, layout)
 
-    def append(self, name: str, rows: Rows, *, batch: int | str | None = None, add_columns: bool = False) -> int:
-        """Add rows, matching columns by name. Missing columns are null; unknown ones need ``add_columns``."""
-        rows, layout = self._conform(name, rows, add_columns)
-        return self._write(name, rows, _APPEND, batch, layout)
+    def append(
+        self,
+        name: str,
+        rows: Rows,
+        *,
+        batch: int | None = None,
+        add_columns: bool = False,
+        partition_by: str | None = None,
+        size: Column | None = None,
+    ) -> int:
+        """Add rows, matching columns by name. Missing columns are null; unknown ones need ``add_columns``.
+
+        ``partition_by`` lays out a table that this call creates. ``size`` is an aggregate to take during the write.
+        """
+        with self.lock(name):
+            rows, layout = self._conform(name, rows, add_columns, partition_by)
+            return self._write(name, rows, _APPEND, batch, layout, size)
 
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Sequence[str | int]) -> int:
         """Swap the given partitions for the rows that belong to them, all at once; leave the others alone."""
@@ -131,11 +144,23 @@ class Warehouse:
         rows = rows.where(F.col(layout["partition_by"]).isin(list(partitions)))
         return self._write(name, rows, _PARTITIONS, None, layout | {"partitions": list(partitions)})
 
-    def _conform(self, name: str, rows: Rows, add_columns: bool) -> tuple[Rows, dict]:
+    def _read(self, writes: list[_Write]) -> DataFrame:
+        layout = self._layout(writes[-1])
+        schema = StructType.fromJson(layout["schema"])
+        if not layout["partition_by"]:
+            return read_files(self.spark, [write.folder for write in writes], layout["format"], schema)
+        table = read_files(self.spark, writes[0].folder, layout["format"], schema)
+        for write in writes[1:]:
+            if replaced := self._replaced_partitions(write):
+                table = table.where(~F.col(layout["partition_by"]).isin(replaced).eqNullSafe(True))
+            table = table.unionByName(read_files(self.spark, write.folder, layout["format"], schema))
+        return table.select(*schema.names)
+
+    def _conform(self, name: str, rows: Rows, add_columns: bool, partition_by: str | None = None) -> tuple[Rows, dict]:
         incoming = _schema_of(rows)
-        writes = self._writes(name)
+        writes = self._live_writes(name)
         if not writes:
-            return rows, {"schema": incoming.jsonValue(), "format": "parquet", "partition_by": None}
+            return rows, {"schema": incoming.jsonValue(), "format": "parquet", "partition_by": partition_by, "size": 0}
         layout = self._layout(writes[-1])
         stored = StructType.fromJson(layout["schema"])
         added = [field for field in incoming if field.name not in stored.names]
@@ -145,42 +170,70 @@ class Warehouse:
         conformed = rows.to(schema) if isinstance(rows, DataFrame) else rows
         return conformed, layout | {"schema": schema.jsonValue()}
 
-    def _write(self, name: str, rows: Rows, mode: str, batch: int | str | None, layout: dict) -> int:
-        label = "" if batch is None else str(batch)
-        if not re.fullmatch(r"\w*", label):
-            raise ValueError(f"A batch name holds letters, digits and underscores only, not {label!r}")
+    def _write(
+        self, name: str, rows: Rows, mode: str, batch: int | None, layout: dict, size: Column | None = None
+    ) -> int:
+        with self.lock(name):
+            live = self._live_writes(name)
+            if batch is not None and any(int(write.batch) >= batch for write in live if write.batch):
+                return 0
+            number = live[-1].number + 1 if live else 1
+            row_count = self._commit(name, rows, number, mode, "" if batch is None else f"{batch:d}", layout, size)
+            if mode != _REPLACE and _squashed_from(number) < number:
+                self._squash(name, number)
+            return row_count
+
+    def _squash(self, name: str, number: int) -> None:
         live = self._live_writes(name)
-        if label and any(write.batch == label for write in live):
-            return 0
-        number = live[-1].number + 1 if live else 1
-        folder = f"{self.root}/{name}/{number:010d}-{mode}-{label}-{uuid.uuid4().hex[:12]}"
+        recent = [write for write in live if write.number >= _squashed_from(number)]
+        replaced = sorted({partition for write in recent for partition in self._replaced_partitions(write)})
+        batch = next((write.batch for write in reversed(recent) if write.batch), "")
+        layout = self._layout(recent[-1]) | {"partitions": replaced}
+        self._commit(name, self._read(recent), number, _REPLACE if recent == live else _SQUASH, batch, layout)
+
+    def _commit(
+        self, name: str, rows: Rows, number: int, mode: str, batch: str, layout: dict, size: Column | None = None
+    ) -> int:
+        folder = f"{self.root}/{name}/{number:010d}-{mode}-{batch}-{uuid.uuid4().hex[:12]}"
         if isinstance(rows, DataFrame):
-            row_count = counted_write(
-                rows, lambda counted: write_files(counted, folder, layout["format"], layout["partition_by"])
-            )
+            sized = {} if size is None or layout.get("size") is None else {"size": size + layout["size"]}
+            files = folder, layout["format"], layout["partition_by"]
+            written = measured_write(rows, lambda observed: write_files(observed, *files), rows=F.count("*"), **sized)
         else:
-            row_count = rows.num_rows
+            written = {"rows": rows.num_rows}
             filesystem.write_bytes(self.spark, f"{folder}/records.parquet", _parquet_bytes(rows))
-        filesystem.write_bytes(self.spark, f"{folder}/{_MARKER}", json.dumps(layout).encode())
-        return row_count
+        marker = json.dumps(layout | {"size": written.get("size")})
+        filesystem.write_bytes(self.spark, f"{folder}/{_MARKER}", marker.encode())
+        return written["rows"]
 
-    def _writes(self, name: str) -> list[_Write]:
-        writes = []
-        for marker in filesystem.glob(self.spark, f"{self.root}/{checked_name(name)}/*/{_MARKER}"):
+    def _live_writes(self, name: str) -> list[_Write]:
+        live, superseded_from = [], math.inf
+        for marker in filesystem.glob_backwards(self.spark, f"{self.root}/{checked_name(name)}/*/{_MARKER}"):
             folder = marker.removesuffix(f"/{_MARKER}")
             number, mode, batch, _ = folder.rpartition("/")[2].split("-")
-            writes.append(_Write(folder, int(number), mode, batch))
-        return writes
+            if int(number) < superseded_from:
+                live.append(_Write(folder, int(number), mode, batch))
+                if mode == _REPLACE:
+                    break
+                if mode == _SQUASH:
+                    superseded_from = _squashed_from(int(number))
+        return live[::-1]
 
-    def _live_writes(self, name: str) -> list[_Write]:
-        writes = self._writes(name)
-        start = max((index for index, write in enumerate(writes) if write.mode == _REPLACE), default=0)
-        return writes[start:]
+    def _replaced_partitions(self, write: _Write) -> list:
+        return self._layout(write)["partitions"] if write.mode in (_PARTITIONS, _SQUASH) else []
 
     def _layout(self, write: _Write) -> dict:
         return json.loads(filesystem.read_bytes(self.spark, f"{write.folder}/{_MARKER}"))
 
 
+def _squashed_from(number: int) -> int:
+    """The first of the writes that are squashed after this one."""
+    span = 1
+    while number % (span * _SQUASHED_AT_ONCE) == 0:
+        span *= _SQUASHED_AT_ONCE
+    return number - span + 1
+
+
 def _schema_of(rows: Rows) -> StructType:
     if isinstance(rows, DataFrame):
         return rows.schema.toNullable()

@@ -1,8 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cityloom.runtime import scratch_folder, small_frame
-from cityloom.sources.formats import read_delivery, write_files
+from cityloom.runtime import concurrently, materialize, scratch_folder, scratch_scope, small_frame, small_table
+from cityloom.sources import filesystem
+from cityloom.sources.csv_files import read_delivery
+from cityloom.sources.formats import write_files
 from cityloom.sources.run_log import JobFailed, JobRun, run_history
 from cityloom.sources.tables import UnknownTable, read_table
 from tests.support import as_tuples, assert_same_rows
@@ -92,3 +94,43 @@ def test_a_run_logs_every_step_and_skips_the_dependants_of_a_failure(warehouse):
     assert run.status == "partial_failure"
     with pytest.raises(JobFailed, match="ZeroDivisionError"):
         run.check()
+
+
+def test_the_audit_of_a_long_run_is_whole(warehouse):
+    run = JobRun(warehouse, "job")
+    for step in range(60):
+        run.step(f"step_{step}", lambda: 1)
+    assert (run_history(warehouse, runs=[run]).count(), run_history(warehouse).count()) == (60, 50)
+
+
+def test_two_hundred_batches_stay_in_few_folders_and_count_once(warehouse):
+    for batch in [*range(200), 199, 191, 3]:
+        warehouse.append("numbers", small_table([(batch,)], "n bigint"), batch=batch)
+    assert len(warehouse.folders("numbers")) == 12 + 8
+    assert len(warehouse.obsolete_folders("numbers")) == 192
+    assert_same_rows(warehouse.read("numbers"), [(batch,) for batch in range(200)])
+
+
+def test_squashing_keeps_replacements_of_the_table_and_of_partitions(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("cityloom.sources.warehouse._SQUASHED_AT_ONCE", 2)
+
+    def rows(*entries):
+        return small_frame(spark, entries, "part string, value int")
+
+    for _ in range(4):
+        warehouse.append("parts", small_table([("old", 0)], "part string, value int"))
+    warehouse.replace("parts", rows(("a", 1), ("b", 1), ("c", 1)), partition_by="part")
+    for value in range(2, 6):
+        warehouse.replace_partitions("parts", rows(("a", value)), ["a"])
+    warehouse.replace_partitions("parts", rows(), ["b"])
+    warehouse.append("parts", rows(("a", 6)))
+    assert len(warehouse.folders("parts")) == 3
+    assert_same_rows(warehouse.read("parts"), [("a", 5), ("a", 6), ("c", 1)])
+
+
+def test_a_scope_removes_its_own_scratch_copies_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        (inside,) = concurrently(spark, [lambda: materialize(outside)])
+        file = inside.inputFiles()[0]
+    assert not filesystem.is_file(spark, file) and outside.count() == 3
