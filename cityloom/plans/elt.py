@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cityloom.functions.columns import text_columns
-from cityloom.operators.discovery import apply_types, discover_types
+from cityloom.operators.discovery import apply_types, discover_types, survey
 from cityloom.operators.relational import union_labelled
 from cityloom.operators.sql import read_query
 from cityloom.plans.refresh import REFRESHES, chosen_refreshes
@@ -33,11 +33,10 @@ class Source(NamedTuple):
     path: str
     source_type: str = "csv"
     declared: str | None = None
-    quoted_line_breaks: bool = True
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The source as a table of text."""
-        return read_untyped(spark, self.path, self.source_type, self.quoted_line_breaks)
+        return read_untyped(spark, self.path, self.source_type)
 
     def declared_types(self) -> dict[str, str]:
         """The declared type of each column that has one."""
@@ -77,37 +76,38 @@ def extract_and_load(run: JobRun, source: Source, table: str) -> None:
     warehouse = run.warehouse
     catalog, messages = f"{table}_catalog", f"{table}_messages"
 
+    @cache
+    def surveyed() -> tuple[DataFrame, dict[str, str], int]:
+        text = source.read(warehouse.spark)
+        found, row_count = survey(text)
+        declared = {name: kind for name, kind in source.declared_types().items() if name in found}
+        return apply_types(text, found | declared), found, row_count
+
     def discover() -> int:
-        found = discover_types(source.read(warehouse.spark))
-        chosen = found | source.declared_types()
+        typed, found, _ = surveyed()
+        chosen = dict(typed.dtypes)
         entries = [(number, name, found[name], chosen[name]) for number, name in enumerate(found, 1)]
         return warehouse.replace(catalog, small_table(entries, _CATALOG))
 
-    @cache
-    def typed_rows() -> DataFrame:
-        types = dict(warehouse.read(catalog).select("column_name", "loaded_type").collect())
-        return apply_types(source.read(warehouse.spark), types)
-
     def extract() -> int:
-        return warehouse.replace(messages, to_messages(typed_rows(), table), file_format="text")
+        typed, _, row_count = surveyed()
+        return warehouse.replace(messages, to_messages(typed, table, row_count), file_format="text")
 
     def load() -> int:
-        return load_messages(warehouse, table, warehouse.folders(messages), typed_rows().schema)
+        return load_messages(warehouse, table, warehouse.folders(messages), surveyed()[0].schema)
 
     run.step(_DISCOVER, discover)
     run.step(_EXTRACT, extract, after=[_DISCOVER])
     run.step(table, load, after=[_EXTRACT])
 
 
-def run_elt(
-    warehouse: Warehouse, paths: Mapping[str, str], name: str | None = None, quoted_line_breaks: bool = True
-) -> list[JobRun]:
+def run_elt(warehouse: Warehouse, paths: Mapping[str, str], name: str | None = None) -> list[JobRun]:
     """Build the housing, transport or energy marts, or all, by way of messages from the CSV deliveries."""
 
     def run_one(job: str) -> JobRun:
         refresh, run = REFRESHES[job], JobRun(warehouse, f"{job}_elt")
         previous = f"raw_{refresh.subject}"
-        source = Source(paths[refresh.subject], "csv", DELIVERIES[refresh.subject], quoted_line_breaks)
+        source = Source(paths[refresh.subject], "csv", DELIVERIES[refresh.subject])
         extract_and_load(run, source, previous)
         for mart in ELT_MARTS[job]:
             run.step(mart, partial(refresh.rebuild, warehouse, mart), after=[previous])

@@ -9,7 +9,7 @@ from cityloom.operators.ordering import with_position
 from cityloom.operators.relational import union_all
 from cityloom.plans.star import screen_delivery
 from cityloom.runtime import concurrently, spread
-from cityloom.sources.formats import MALFORMED
+from cityloom.sources.csv_files import MALFORMED
 from cityloom.sources.tables import read_table
 from cityloom.sources.warehouse import Warehouse
 

@@ -10,7 +10,7 @@ from cityloom.plans import star
 from cityloom.plans.feedback import load_feedback
 from cityloom.plans.validation import validate_warehouse
 from cityloom.runtime import concurrently
-from cityloom.sources.formats import read_delivery
+from cityloom.sources.csv_files import read_delivery
 from cityloom.sources.run_log import JobRun
 from cityloom.sources.schemas import DELIVERIES
 from cityloom.sources.warehouse import Warehouse
@@ -30,24 +30,23 @@ _LOADERS = {
 }
 
 
-def land(warehouse: Warehouse, subject: str, path: str, quoted_line_breaks: bool = True) -> int:
+def land(warehouse: Warehouse, subject: str, path: str) -> int:
     """Replace ``raw_SUBJECT`` with a delivery, so that its CSV is parsed once however often it is used."""
-    delivery = read_delivery(warehouse.spark, path, DELIVERIES[subject], quoted_line_breaks)
+    delivery = read_delivery(warehouse.spark, path, DELIVERIES[subject])
     return warehouse.replace(f"raw_{subject}", delivery)
 
 
-def load_deliveries(warehouse: Warehouse, paths: Mapping[str, str], quoted_line_breaks: bool = True) -> JobRun:
+def load_deliveries(warehouse: Warehouse, paths: Mapping[str, str]) -> JobRun:
     """Load the delivered subjects side by side into their dimensions and facts.
 
-    ``paths`` maps each subject to a CSV file, folder or glob. A failed load does not stop the others. Where no
-    field holds ``quoted_line_breaks``, say so, and a large file is split over many tasks.
+    ``paths`` maps each subject to a CSV file, folder or glob. A failed load does not stop the others.
     """
     unknown = sorted(paths.keys() - _LOADERS.keys())
     if unknown:
         raise ValueError(f"Unknown subjects {unknown}; choose from {list(_LOADERS)}")
 
     def load(subject: str) -> int:
-        land(warehouse, subject, paths[subject], quoted_line_breaks)
+        land(warehouse, subject, paths[subject])
         return _LOADERS[subject](warehouse, warehouse.read(f"raw_{subject}"))
 
     run = JobRun(warehouse, "warehouse_load")
@@ -55,9 +54,9 @@ def load_deliveries(warehouse: Warehouse, paths: Mapping[str, str], quoted_line_
     return run
 
 
-def load_warehouse(warehouse: Warehouse, paths: Mapping[str, str], quoted_line_breaks: bool = True) -> JobRun:
+def load_warehouse(warehouse: Warehouse, paths: Mapping[str, str]) -> JobRun:
     """Load all subjects, then validate the warehouse provided that all but the feedback have loaded."""
-    run = load_deliveries(warehouse, paths, quoted_line_breaks)
+    run = load_deliveries(warehouse, paths)
     essential = [subject for subject in _LOADERS if subject != "feedback"]
     run.step("validate", partial(validate_warehouse, warehouse), after=essential)
     return run

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cityloom.functions.dates import calendar_parts, month_from_parts, month_from_text, month_key
 from cityloom.functions.numbers import exact_mean, finite, round_half_even
 from cityloom.operators.maintenance import Dimension, Screened, append_new, screen
-from cityloom.runtime import concurrently
-from cityloom.sources.formats import MALFORMED
+from cityloom.operators.relational import first_per_key
+from cityloom.runtime import concurrently, materialize
+from cityloom.sources.csv_files import MALFORMED
 from cityloom.sources.tables import read_table
 from cityloom.sources.warehouse import Warehouse
 
@@ -59,13 +60,18 @@ def load_resales(warehouse: Warehouse, raw: DataFrame) -> int:
     refusals = {"bad_month": F.col("period").isNull(), **_missing("town", "flat_type")}
     accepted, refused = screen_delivery(rows, refusals | {"missing_price": finite("resale_price").isNull()})
     accepted = accepted.withColumnRenamed("lease_commence_date", "lease_commence_year")
-    property_types = accepted.select(*PROPERTY_TYPE.key, "remaining_lease", "resale_id")
+
+    def extend_types_and_months() -> None:
+        described = accepted.select(*PROPERTY_TYPE.key, "period", "remaining_lease", "resale_id")
+        firsts = materialize(first_per_key(described, [*PROPERTY_TYPE.key, "period"], "resale_id"))
+        PROPERTY_TYPE.extend(warehouse, firsts.drop("period"), "resale_id")
+        extend_time(warehouse, firsts)
+
     concurrently(
         warehouse.spark,
         [
             lambda: extend_locations(warehouse, accepted, "resale_id"),
-            lambda: PROPERTY_TYPE.extend(warehouse, property_types, "resale_id"),
-            lambda: extend_time(warehouse, accepted),
+            extend_types_and_months,
             lambda: warehouse.replace("quarantine_resale", refused.drop("period")),
         ],
     )

@@ -1,35 +1,26 @@
 """Reading and writing folders of CSV, JSON-lines, text and Parquet files without losing values."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
-
-MALFORMED = "malformed_record"
+from pyspark.sql.types import StructType
 
 _MICROSECONDS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-_RFC_4180 = {
+RFC_4180 = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITE_OPTIONS = {"csv": _RFC_4180 | _MICROSECONDS, "json": _MICROSECONDS, "parquet": {}, "text": {}}
+_WRITE_OPTIONS = {"csv": RFC_4180 | _MICROSECONDS, "json": _MICROSECONDS, "parquet": {}, "text": {}}
 _READ_OPTIONS = {
-    "csv": _RFC_4180 | {"multiLine": True, "mode": "FAILFAST"},
+    "csv": RFC_4180 | {"multiLine": True, "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
     "parquet": {},
     "text": {},
 }
 
-# Spark reads a bare empty field as null whatever the null marker is, but reads a quoted empty field as
-# null only while the marker is empty. A Unicode non-character keeps the two apart.
-_UNUSED_NULL_MARKER = "\uffff"
-
-# How Python and most databases spell these numbers. Java's spellings are understood as well.
-_NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
-
 
 def write_files(rows: DataFrame, folder: str, file_format: str, partition_by: str | None = None) -> None:
     """Write the rows to a folder that does not exist yet, one file per task."""
@@ -42,25 +33,6 @@ def read_files(spark: SparkSession, paths: str | list[str], file_format: str, sc
     return spark.read.load(paths, file_format, schema, **_options(_READ_OPTIONS, file_format))
 
 
-def read_delivery(
-    spark: SparkSession, path: str, schema: str | None = None, quoted_line_breaks: bool = True
-) -> DataFrame:
-    """Read a file, folder or glob of headed CSV in which a bare empty field is null and ``""`` is empty.
-
-    With a declared ``schema`` the header must match it, and a record that does not fit is kept with its
-    raw text in the extra column ``malformed_record``. Without one, every column is text.
-
-    A file that may hold quoted line breaks cannot be split, so the work spreads by file. Pass
-    ``quoted_line_breaks=False`` for suppliers who send few, very large files without them.
-    """
-    options = _RFC_4180 | _NON_FINITE | {"multiLine": quoted_line_breaks, "nullValue": _UNUSED_NULL_MARKER}
-    reader = spark.read.options(**options, enforceSchema=False)
-    if schema is None:
-        return reader.csv(path, mode="FAILFAST")
-    fields = [*StructType.fromDDL(schema), StructField(MALFORMED, StringType())]
-    return reader.csv(path, StructType(fields), columnNameOfCorruptRecord=MALFORMED)
-
-
 def _options(options: dict[str, dict], file_format: str) -> dict:
     if file_format not in options:
         raise ValueError(f"Unknown format {file_format!r}; choose from {sorted(options)}")

@@ -5,18 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from cityloom.operators.quality import non_finite_as_null
+from cityloom.runtime import small_frame
 from cityloom.sources.formats import read_files
 from cityloom.sources.run_log import utc_now
 from cityloom.sources.warehouse import Warehouse
 
 
-def to_messages(rows: DataFrame, stream: str) -> DataFrame:
-    """One ``message`` per row, with nulls and non-finite numbers as JSON null, and one with the row count."""
+def to_messages(rows: DataFrame, stream: str, row_count: int | None = None) -> DataFrame:
+    """One ``message`` per row, with nulls and non-finite numbers as JSON null, and one with the row count.
+
+    Passing a ``row_count`` that is known already saves a scan.
+    """
     now = F.lit(utc_now().isoformat() + "Z")
     record = _message(type="RECORD", stream=stream, record=F.struct("*"), time_extracted=now)
     records = non_finite_as_null(rows).select(record)
-    bookmarks = _object({stream: _object({"last_extracted": now, "row_count": F.count("*")})})
-    return records.unionByName(rows.agg(_message(type="STATE", value=_object({"bookmarks": bookmarks}))))
+    known = small_frame(rows.sparkSession, [(row_count,)], "count bigint")
+    counted = rows.groupBy().count() if row_count is None else known
+    bookmarks = _object({stream: _object({"last_extracted": now, "row_count": F.col("count")})})
+    return records.unionByName(counted.select(_message(type="STATE", value=_object({"bookmarks": bookmarks}))))
 
 
 def read_records(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:

@@ -127,7 +127,7 @@ def test_only_small_scans_are_spread(spark):
 
 def test_a_delivery_without_quoted_line_breaks_is_split_over_tasks(warehouse, settings, tmp_path):
     settings({"files.maxPartitionBytes": "10k"})
-    assert land(warehouse, "energy", write_delivery(tmp_path, "energy", RECORDS["energy"] * 1000), False) == 2000
+    assert land(warehouse, "energy", write_delivery(tmp_path, "energy", RECORDS["energy"] * 1000)) == 2000
     assert len(warehouse.read("raw_energy").inputFiles()) > 1
     assert_same_rows(
         warehouse.read("raw_energy").groupBy("sector", "month").count(), [("", 13, 1000), ("Homes", None, 1000)]
