@@ -11,11 +11,18 @@ from cityloom.functions.columns import all_of, column, measure_columns, text_col
 from cityloom.functions.numbers import is_finite
 from cityloom.operators.ordering import with_position
 from cityloom.operators.relational import bytes_in_memory, lookup_side, rows_of
-from cityloom.runtime import materialize
 
 MISSING_LABEL = "None"
 
 
+class TooLittleData(ValueError):
+    """A table lacks the columns or the rows for a model. ``size`` is the number of rows or points that were usable."""
+
+    def __init__(self, message: str, size: int):
+        super().__init__(message)
+        self.size = size
+
+
 class _Labels(NamedTuple):
     first_position: int = 0
     distinct: int = 0
@@ -63,24 +70,27 @@ def complete_rows(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 class Examples(NamedTuple):
-    """Rows to learn from, with the names of their id, numeric features and target."""
+    """Rows to learn from, with the names of their id, numeric features and target, and their ``means`` if known."""
 
     rows: DataFrame
     row_id: str
     features: list[str]
     target: str
+    means: list[float] | None = None
 
 
 def prepare_examples(table: DataFrame, row_id: str | None = None, target: str | None = None) -> Examples:
     """Predict one measure, by default the last, from the other measures and the coded text columns.
 
     Rows with a missing measure are dropped, but their text still takes part in the coding. A table
-    without a ``row_id`` is stored once with new ids, so that they stay the same in every later scan.
+    without a ``row_id`` is numbered in the order of its values, so that every run draws the same hold-out.
     """
-    if row_id is None:
-        row_id = "example_id"
-        table = materialize(table.withColumn(row_id, F.monotonically_increasing_id()))
     measures, texts = [name for name in measure_columns(table) if name != row_id], text_columns(table)
+    if not measures:
+        raise TooLittleData("A regression needs a numeric column", 0)
+    if row_id is None:
+        row_id, used = "example_id", list(map(column, [*measures, *texts]))
+        table = with_position(table.select(used), used, row_id)
     target = target or measures[-1]
     rows = complete_rows(table, measures)
     if texts:

@@ -1,24 +1,28 @@
-"""K-means with many starts in a few scans.
+"""K-means over all rows, at every size, with every start of every k advancing in the same scan.
 
-MLlib scans the table in every step of every start. Here the starts run side by side as tasks over the table's
-``cells``, and only the best one is carried on over the rows.
+MLlib would scan the table once per step of each start. Here a step is one aggregation whose result has a few numbers
+per centre, and only the centres are held outside the table.
 """
 
-from collections.abc import Sequence
+import zlib
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityloom.models.cells import Cells, squared_distances
 from cityloom.operators.sampling import SEED
-from cityloom.runtime import arrow_batched
+from cityloom.runtime import materialize, scratch_scope, spread
 
 STARTS = 10
 
-_MAX_STEPS = 300
-_SETTLED_SHARE = 0.002
+_MAX_STEPS = 1000
+_CANDIDATES_PER_SEED = 3
+# A start is given up if it would trail the best one even after this many more steps like its last.
+_PATIENCE = 30
 
 
 @dataclass(frozen=True)
@@ -37,74 +41,137 @@ class Clustering:
         """A row's squared distance from its cluster's centre."""
         return F.array_min(self._squared_distances())
 
-    def label(self, cells: Cells) -> np.ndarray:
-        """The cluster of each cell."""
-        return squared_distances(cells.centres, self.centres).argmin(axis=1)
-
     def _squared_distances(self) -> Column:
         offsets = ([axis - at for axis, at in zip(self.point, centre)] for centre in self.centres.tolist())
-        return F.array(*(sum(step**2 for step in offset) for offset in offsets))
+        return F.array(*(sum(step * step for step in offset) for offset in offsets))
+
+
+@dataclass
+class _Start:
+    k: int
+    centres: np.ndarray
+    previous: np.ndarray | None = None
+    inertia: float = np.inf
+    gain: float = np.inf
+    settled: bool = False
+
+    def totals(self, points: np.ndarray) -> np.ndarray:
+        """The inertia of some points, how many have changed cluster, and each cluster's count and sums."""
+        nearest, costs = _nearest(self.centres, points)
+        moved = len(nearest) if self.previous is None else np.sum(nearest != _nearest(self.previous, points)[0])
+        sums = (np.bincount(nearest, axis, len(self.centres)) for axis in (None, *points.T))
+        return np.concatenate(([costs.sum(), moved], *sums))
+
+    def advance(self, totals: np.ndarray, tolerance: float) -> None:
+        (inertia, moved), (sizes, *sums) = totals[:2], totals[2:].reshape(-1, len(self.centres))
+        self.gain, self.inertia = self.inertia - inertia, inertia
+        self.settled = moved <= tolerance * sizes.sum()
+        if self.settled:
+            # The count of moves vouches for the clusters of the previous centres, whose means the current ones are.
+            self.centres = self.previous if moved else self.centres
+        else:
+            means = np.divide(sums, sizes, out=self.centres.T.copy(), where=sizes > 0).T
+            self.previous, self.centres = self.centres, means
 
 
 def fit_kmeans(
-    rows: DataFrame, point: Sequence[Column], cells: Cells, ks: Sequence[int], starts: int = STARTS
+    rows: DataFrame, point: Sequence[Column], ks: Sequence[int], starts: int = STARTS, tolerance: float = 0.0
 ) -> dict[int, Clustering]:
-    """The best of several k-means++ starts for each k. Fewer distinct points than k give fewer clusters."""
-
-    def attempt(k: int, start: int) -> tuple[float, list]:
-        centres = _converge(cells, _seed_centres(cells, k, np.random.default_rng([SEED, k, start])))
-        return cells.weights @ squared_distances(cells.centres, centres).min(axis=1), centres.tolist()
-
-    attempts = rows.sparkSession.range(starts).withColumn("k", F.explode(F.lit(list(ks)).cast("array<int>")))
-    outcome = arrow_batched(attempt, "struct<inertia: double, centres: array<array<double>>>")("k", "id")
-    best = attempts.select("k", outcome.alias("outcome")).groupBy("k").agg(F.min("outcome")["centres"])
-    clusterings = {k: Clustering(point, np.array(centres)) for k, centres in sorted(best.collect())}
-    return clusterings if cells.is_exact else {k: _settle(rows, found) for k, found in clusterings.items()}
-
-
-def _settle(rows: DataFrame, clustering: Clustering) -> Clustering:
-    """Take k-means steps over all rows until one more would move at most one row in 500 to another cluster."""
-    previous, previous_cluster = clustering, F.lit(-1)
-    for _ in range(_MAX_STEPS):
-        cluster = clustering.cluster()
-        found = (
-            rows.withColumns({"cluster": cluster, "_previous": previous_cluster})
-            .groupBy("cluster")
-            .agg(
-                F.array(*map(F.avg, clustering.point)).alias("mean"),
-                F.count("*").alias("size"),
-                F.count_if(F.col("cluster") != F.col("_previous")).alias("moved"),
-            )
-            .collect()
-        )
-        if sum(row.moved for row in found) <= _SETTLED_SHARE * sum(row.size for row in found):
-            return previous
-        centres = clustering.centres.copy()
-        centres[[row.cluster for row in found]] = [row.mean for row in found]
-        previous, previous_cluster, clustering = clustering, cluster, Clustering(clustering.point, centres)
-    return clustering
-
-
-def _seed_centres(cells: Cells, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: of a few cells drawn by squared distance, add the one that helps most."""
-    chosen = [random.choice(len(cells.weights), p=cells.weights / cells.row_count)]
-    while len(chosen) < k:
-        costs = cells.weights * squared_distances(cells.centres, cells.centres[chosen]).min(axis=1)
-        if not costs.any():
-            break
-        drawn = random.choice(len(costs), size=2 + int(np.log(k)), p=costs / costs.sum())
-        costs_if_added = np.minimum(costs, cells.weights * squared_distances(cells.centres[drawn], cells.centres))
-        chosen.append(drawn[costs_if_added.sum(axis=1).argmin()])
-    return cells.centres[chosen]
-
-
-def _converge(cells: Cells, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_STEPS):
-        nearest = squared_distances(centres, cells.centres).argmin(axis=0)
-        membership = (nearest == np.arange(len(centres))[:, None]) * cells.weights
-        sizes = membership.sum(axis=1, keepdims=True)
-        moved = np.divide(membership @ cells.centres, sizes, out=centres.copy(), where=sizes > 0)
-        if np.array_equal(moved, centres):
+    """The best of several k-means++ starts for each k, over one row or more.
+
+    At most the share ``tolerance`` of the rows is nearer to another cluster's mean than to its own; by default
+    none is. Fewer distinct points than k give fewer clusters.
+    """
+    with scratch_scope():
+        points = materialize(spread(rows.select(*(axis.alias(f"x{no}") for no, axis in enumerate(point)))))
+        running = [_Start(k, seeds[:k]) for seeds in _seed_centres(points, max(ks), starts) for k in ks]
+        best: dict[int, _Start] = {}
+        for _ in range(_MAX_STEPS):
+            for start, totals in zip(running, _summed_totals(points, running)):
+                start.advance(totals, tolerance)
+                if start.settled and (start.k not in best or start.inertia < best[start.k].inertia * (1 - 1e-9)):
+                    best[start.k] = start
+            lowest = {k: min(start.inertia for start in [*running, *best.values()] if start.k == k) for k in ks}
+            running = [s for s in running if not s.settled and s.inertia - _PATIENCE * abs(s.gain) <= lowest[s.k]]
+            if not running:
+                return {k: Clustering(point, best[k].centres) for k in ks}
+    raise ArithmeticError(f"K-means did not settle within {_MAX_STEPS} steps")
+
+
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The matrix of squared distances between two sets of points."""
+    return sum(np.subtract.outer(points[:, axis], others[:, axis]) ** 2 for axis in range(points.shape[1]))
+
+
+def _nearest(centres: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    costs, *others = squared_distances(centres, points)
+    nearest = np.zeros(len(costs), np.int64)
+    for number, distances in enumerate(others, 1):
+        np.putmask(nearest, distances < costs, number)
+        costs = np.minimum(costs, distances)
+    return nearest, costs
+
+
+def _scan(points: DataFrame, summarize: Callable[[Iterator[np.ndarray]], dict], schema: str) -> DataFrame:
+    """The rows that ``summarize`` makes of each task's points."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if summary := summarize(np.stack([axis.to_numpy() for axis in batch]).T for batch in batches):
+            yield pa.record_batch(summary)
+
+    return points.mapInArrow(apply, schema)
+
+
+def _summed_totals(points: DataFrame, starts: list[_Start]) -> list[np.ndarray]:
+    def summarize(chunks: Iterator[np.ndarray]) -> dict:
+        totals = sum(np.concatenate([start.totals(chunk) for start in starts]) for chunk in chunks)
+        return {"slot": np.arange(len(totals)), "total": totals} if np.ndim(totals) else {}
+
+    sums = _scan(points, summarize, "slot bigint, total double").groupBy("slot").sum("total")
+    totals = np.array([total for _, total in sorted(sums.collect())])
+    return np.split(totals, np.cumsum([2 + start.centres.size + len(start.centres) for start in starts]))
+
+
+def _seed_centres(points: DataFrame, count: int, starts: int) -> list[np.ndarray]:
+    """Greedy k-means++: of a few rows drawn by squared distance, add the one that lowers the inertia most.
+
+    The scan that compares the candidates also draws the next ones for each of them, so a centre costs one scan.
+    """
+    chosen = [np.empty((0, len(points.columns)))] * starts
+    options = list(enumerate(chosen))
+    for round_no in range(count + 1):
+        outcomes = defaultdict(list)
+        for (start, seeds), (inertia, drawn) in zip(options, _draws(points, [seeds for _, seeds in options], round_no)):
+            outcomes[start].append((float(f"{inertia:.9g}"), seeds.tolist(), drawn))
+        options = []
+        for start, (inertia, seeds, drawn) in ((start, min(found)) for start, found in outcomes.items()):
+            chosen[start] = np.array(seeds)
+            options += [(start, np.array([*seeds, row])) for row in drawn[: None if seeds else 1] if inertia > 0]
+        if not options:
             break
-        centres = moved
-    return centres
+    return chosen
+
+
+def _draws(points: DataFrame, seedings: list[np.ndarray], round_no: int) -> list[tuple[float, list]]:
+    """For each set of seeds, its inertia and some rows drawn in proportion to their share of it, by a race."""
+
+    def summarize(chunks: Iterator[np.ndarray]) -> dict:
+        inertia, times = np.zeros(len(seedings)), np.full((len(seedings), _CANDIDATES_PER_SEED), np.inf)
+        winners = np.zeros((*times.shape, seedings[0].shape[1]))
+        for chunk in chunks:
+            random = np.random.default_rng([SEED, round_no, zlib.crc32(chunk[:8].tobytes())])
+            for no, seeds in enumerate(seedings):
+                reach = np.cumsum(squared_distances(seeds, chunk).min(axis=0) if len(seeds) else np.ones(len(chunk)))
+                inertia[no] += reach[-1]
+                if reach[-1] > 0:
+                    arrivals = random.exponential(1 / reach[-1], _CANDIDATES_PER_SEED)
+                    rows = chunk[np.searchsorted(reach, (1 - random.random(_CANDIDATES_PER_SEED)) * reach[-1])]
+                    earlier = arrivals < times[no]
+                    times[no, earlier], winners[no, earlier] = arrivals[earlier], rows[earlier]
+        race = {"time": times.ravel(), "row": winners.reshape(times.size, -1).tolist()}
+        return {"slot": np.arange(times.size), "inertia": np.repeat(inertia, _CANDIDATES_PER_SEED), **race}
+
+    partial = _scan(points, summarize, "slot bigint, inertia double, time double, row array<double>")
+    slots = sorted(partial.groupBy("slot").agg(F.sum("inertia"), F.min(F.struct("time", "row"))["row"]).collect())
+    by_seeding = (slots[first : first + _CANDIDATES_PER_SEED] for first in range(0, len(slots), _CANDIDATES_PER_SEED))
+    return [(own[0][1], [row for _, _, row in own]) for own in by_seeding]

@@ -57,12 +57,14 @@ class Moments:
         return [(column(name) - mean) * scale + 0.0 for name, mean, scale in parameters]
 
 
-def moments_by_part(rows: DataFrame, names: Sequence[str], part: Column, parts: int) -> list[Moments]:
-    """The moments of the rows whose ``part`` is 0, 1, ... in two scans. The columns must be finite.
+def moments_by_part(
+    rows: DataFrame, names: Sequence[str], part: Column, parts: int, origin: Sequence[float] | None = None
+) -> list[Moments]:
+    """The moments of the rows whose ``part`` is 0, 1, ... The columns must be finite.
 
-    The first scan finds the overall means. Measuring from them keeps the sums of the second one accurate.
+    Measuring from an ``origin`` near the means keeps the sums accurate. Without one, a first scan finds the means.
     """
-    origin = [mean or 0.0 for mean in rows.agg(*(F.avg(column(name)) for name in names)).first()]
+    origin = [mean or 0.0 for mean in origin or rows.agg(*(F.avg(column(name)) for name in names)).first()]
     offsets = [(column(name) - mean).alias(f"x{no}") for no, (name, mean) in enumerate(zip(names, origin))]
     width = len(names)
     upper = np.triu_indices(width)
@@ -84,9 +86,9 @@ def moments_by_part(rows: DataFrame, names: Sequence[str], part: Column, parts:
     return moments
 
 
-def moments_of(rows: DataFrame, names: Sequence[str]) -> Moments:
+def moments_of(rows: DataFrame, names: Sequence[str], origin: Sequence[float] | None = None) -> Moments:
     """The moments of all rows."""
-    return moments_by_part(rows, names, F.lit(0), 1)[0]
+    return moments_by_part(rows, names, F.lit(0), 1, origin)[0]
 
 
 def with_standardized(rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, list[Column]]:

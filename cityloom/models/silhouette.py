@@ -1,60 +1,118 @@
-"""Euclidean silhouettes of all rows of a table, by way of its ``cells`` instead of all pairs of rows.
+"""Euclidean silhouettes of all rows of a table, computed tile by tile.
 
 A row scores from -1 to 1 by how much nearer it is, on average, to its own group than to the next best. A row
 that is alone in its group scores 0, and a single group has no score.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityloom.models.cells import Cells, squared_distances
-from cityloom.models.kmeans import Clustering
-from cityloom.runtime import arrow_batched, small_frame
+from cityloom.functions.numbers import varies
+from cityloom.models.kmeans import squared_distances
+from cityloom.operators.ordering import with_running_total
+from cityloom.operators.relational import stored_lookup
+from cityloom.runtime import materialize, task_count
 
-_CELLS_PER_BLOCK = 32
-_SCORES = "array<struct<labelling: int, label: int, weight: bigint, score: double>>"
+_CELLS_PER_BLOCK = 1000
+# The bulk of a group spans about this many mean radii, and is cut into about this many cells.
+_BULK_SPAN, _BULK_CELLS = 2.6, 2000
 
 
-def group_silhouettes(spark: SparkSession, cells: Cells) -> DataFrame:
-    """The ``row_count`` and mean ``silhouette`` of each ``group`` that the cells were condensed by."""
-    numbers = {group: number for number, group in enumerate(dict.fromkeys(cells.groups))}
-    scores = _mean_scores(spark, cells, {0: np.array([numbers[group] for group in cells.groups])}, "label")
-    return small_frame(spark, numbers.items(), "group string, label int").join(scores, "label").drop("label")
+def exact_silhouettes(rows: DataFrame, point: Sequence[Column], group: Column, labelling: Column) -> DataFrame:
+    """The ``row_count`` and mean ``silhouette`` of each ``group`` of each ``labelling``, from all pairs of rows.
 
+    The work is quadratic, as exactness demands, but no task sees more than two blocks of rows.
+    """
+    cell = F.array(*point).alias("centre"), F.lit(1).alias("weight"), F.lit(0.0).alias("spread")
+    return _score_cells(rows.select(labelling.alias("labelling"), group.alias("group"), *cell))
 
-def clustering_silhouettes(spark: SparkSession, cells: Cells, clusterings: Mapping[int, Clustering]) -> DataFrame:
-    """The mean ``silhouette`` of all rows under the clustering of each ``k``."""
-    labellings = {k: clustering.label(cells) for k, clustering in clusterings.items()}
-    return _mean_scores(spark, cells, labellings, "labelling").select(F.col("labelling").alias("k"), "silhouette")
 
+def estimated_silhouettes(rows: DataFrame, point: Sequence[Column], group: Column) -> DataFrame:
+    """The ``row_count`` and mean ``silhouette`` of each ``group``, with nearby rows of a group merged into cells.
 
-def _mean_scores(spark: SparkSession, cells: Cells, labellings: Mapping[int, np.ndarray], by: str) -> DataFrame:
-    """Every task gets all cells, which ``MAX_CELLS`` allows, and scores a share of them."""
+    Every group has a grid of its own around its mean, whose cells widen with the distance from it. A cell is thus a
+    fixed fraction of the distances that it enters, so the error, about 0.01, does not depend on the number of rows
+    or of groups, and outliers do not raise it.
+    """
+    axes = [f"x{no}" for no in range(len(point))]
+    points = rows.select(group, *point).toDF("group", *axes)
+    means = points.groupBy("group").agg(*(F.avg(axis).alias(f"{axis}_mean") for axis in axes))
+    points = points.join(stored_lookup(means), "group")
+    offsets = [F.col(axis) - F.col(f"{axis}_mean") for axis in axes]
+    radii = points.groupBy("group").agg(F.avg(F.sqrt(sum(offset * offset for offset in offsets))).alias("radius"))
 
-    def score_block(start: int) -> list[tuple]:
-        block, scores = slice(start, start + _CELLS_PER_BLOCK), []
-        between_centres = squared_distances(cells.centres[block], cells.centres)
-        distances = np.sqrt(between_centres + np.add.outer(cells.spreads[block], cells.spreads))
-        for key, labels in labellings.items():
-            sizes = np.bincount(labels, cells.weights)
-            for own, weight, row in zip(labels[block], cells.weights[block], distances):
-                scores.append((key, own, weight, _score(np.bincount(labels, cells.weights * row), sizes, own)))
-        return scores
+    width = _BULK_SPAN / _BULK_CELLS ** (1 / len(axes))
+    place = (F.floor(F.asinh(F.try_divide(offset, F.col("radius"))) / width) for offset in offsets)
+    cells = points.join(stored_lookup(radii), "group").groupBy(F.lit(0).alias("labelling"), "group", *place).agg(
+        F.array(*(F.when(varies(axis), F.avg(axis)).otherwise(F.min(axis)) for axis in axes)).alias("centre"),
+        F.count("*").alias("weight"),
+        sum(F.when(varies(axis), F.var_pop(axis)).otherwise(0.0) for axis in axes).alias("spread"),
+    )
+    return _score_cells(cells.select("labelling", "group", "centre", "weight", "spread")).drop("labelling")
 
-    blocks = spark.range(0, len(cells.weights), _CELLS_PER_BLOCK)
-    scored = blocks.select(F.inline(arrow_batched(score_block, _SCORES)("id")))
-    mean = F.sum(F.col("weight") * F.col("score")) / F.sum("weight")
-    return scored.groupBy(by).agg(F.sum("weight").alias("row_count"), mean.alias("silhouette"))
 
+def overall_silhouette() -> Column:
+    """Aggregate over groups: the mean score of all their rows."""
+    return F.sum(F.col("row_count") * F.col("silhouette")) / F.sum("row_count")
 
-def _score(summed_distances: np.ndarray, sizes: np.ndarray, own: int) -> float | None:
-    others = (sizes > 0) & (np.arange(len(sizes)) != own)
-    if not others.any():
-        return None
-    if sizes[own] == 1:
-        return 0.0
-    within, between = summed_distances[own] / (sizes[own] - 1), (summed_distances[others] / sizes[others]).min()
-    return (between - within) / (max(within, between) or 1)
+
+def _score_cells(cells: DataFrame) -> DataFrame:
+    cells = materialize(cells)
+    sizes = cells.groupBy("labelling", "group").agg(F.sum("weight").alias("row_count"))
+    groups = stored_lookup(sizes.withColumn("label", F.monotonically_increasing_id()))
+    labelled = cells.join(groups, ["labelling", "group"]).drop("group").withColumn("one", F.lit(1))
+    numbered = with_running_total(labelled, ["labelling"], ["label", "centre"], "one")
+    numbered = numbered.withColumnRenamed("before", "cell")
+
+    block, last_block = (F.floor(place / _CELLS_PER_BLOCK) for place in (F.col("cell"), F.col("total") - 1))
+    tiled = numbered.withColumn("block", block).withColumn("opposite", F.explode(F.sequence(F.lit(0), last_block)))
+    tiled = tiled.withColumns({"low": F.least("block", "opposite"), "high": F.greatest("block", "opposite")})
+    tile = "labelling", "low", "high"
+    schema = "label bigint, cell bigint, weight bigint, row_count bigint, other bigint, distance double"
+    tiles = tiled.repartition(task_count(cells.sparkSession), *tile).groupBy(*tile)
+    parts = tiles.applyInArrow(_tile_distances, schema)
+
+    cell, size = ("label", "cell", "weight", "row_count"), F.col("row_count")
+    is_own, distance = F.col("other") == F.col("label"), F.col("distance")
+    within = F.try_divide(F.max(F.when(is_own, distance)) * size, size - 1)
+    between = F.min(F.when(~is_own, distance))
+    score = F.when(between.isNotNull(), F.zeroifnull(F.try_divide(between - within, F.greatest(within, between))))
+    to_groups = parts.groupBy(*cell, "other").agg(F.sum(distance).alias("distance"))
+    scores = to_groups.groupBy(*cell).agg(score.alias("score"))
+    means = scores.groupBy("label").agg((F.sum(F.col("weight") * F.col("score")) / F.sum("weight")).alias("silhouette"))
+    return means.join(groups, "label").select("labelling", "group", "row_count", "silhouette")
+
+
+def _tile_distances(tile: pa.Table) -> pa.Table:
+    """What each block of a tile adds to the mean distances from the other's cells to its groups.
+
+    Blocks are cut from the cells in group order, so only a block's first and last group continue elsewhere. Of those
+    in between, just the cell's own and the nearest other matter.
+    """
+    tile = tile.sort_by("cell")
+    blocks = tile["block"].to_numpy()
+    low, high = tile.filter(blocks == blocks[0]), tile.filter(blocks == blocks[-1])
+    centres = (np.array(side["centre"].to_pylist()) for side in (low, high))
+    distances = np.sqrt(squared_distances(*centres) + np.add.outer(low["spread"].to_numpy(), high["spread"].to_numpy()))
+
+    def towards(cells: pa.Table, others: pa.Table, matrix: np.ndarray) -> pa.Table:
+        labels, firsts = np.unique(others["label"].to_numpy(), return_index=True)
+        means = np.add.reduceat(matrix * (others["weight"].to_numpy() / others["row_count"].to_numpy()), firsts, axis=1)
+        wanted = cells["label"].to_numpy()[:, None] == labels
+        contenders = np.where(wanted, np.inf, means)
+        contenders[:, [0, -1]] = np.inf
+        wanted[:, [0, -1]] = wanted[np.arange(len(cells)), contenders.argmin(axis=1)] = True
+        rows, columns = np.nonzero(wanted)
+        described = cells.select(["label", "cell", "weight", "row_count"]).take(rows)
+        described = described.cast(pa.schema(dict.fromkeys(described.column_names, pa.int64())))
+        return described.append_column("other", [labels[columns]]).append_column("distance", [means[wanted]])
+
+    if blocks[0] != blocks[-1]:
+        return pa.concat_tables([towards(low, high, distances), towards(high, low, distances.T)])
+    # Within a cell, a row is at no distance from itself.
+    np.fill_diagonal(distances, distances.diagonal() * np.sqrt(1 - 1 / low["weight"].to_numpy()))
+    return towards(low, low, distances)

@@ -1,4 +1,7 @@
-"""The history of training runs: scores in ``model_metrics`` and fuller reports in ``model_reports``."""
+"""The history of training runs: scores in ``model_metrics`` and fuller reports in ``model_reports``.
+
+A classifier's scores by class are in ``model_class_scores``.
+"""
 
 import json
 import uuid
@@ -13,7 +16,7 @@ from cityloom.runtime import small_table
 from cityloom.sources.run_log import utc_now
 from cityloom.sources.warehouse import Warehouse
 
-METRICS, REPORTS = "model_metrics", "model_reports"
+METRICS, REPORTS, CLASS_REPORTS = "model_metrics", "model_reports", "model_class_scores"
 
 _RUN = "run_id string, model_name string, model_type string, trained_at timestamp_ntz"
 _METRIC = f"{_RUN}, metric_name string, metric_value double, parameters string, dataset_size bigint, notes string"
@@ -25,10 +28,13 @@ class ModelRun:
     def __init__(self, warehouse: Warehouse, model_name: str, model_type: str):
         self.warehouse = warehouse
         self.run_id = uuid.uuid4().hex
+        self.scores: dict[str, float | None] = {}
+        self.dataset_size: int | None = None
         self._identity = (self.run_id, model_name, model_type, utc_now())
 
     def log_scores(self, scores: Mapping[str, float | None], parameters: Mapping, dataset_size: int) -> None:
         """Log the scores of one fitted model."""
+        self.scores, self.dataset_size = dict(scores), dataset_size
         details = (json.dumps(parameters), dataset_size, None)
         entries = [(*self._identity, name, value, *details) for name, value in scores.items()]
         self.warehouse.append(METRICS, small_table(entries, _METRIC))
@@ -46,6 +52,10 @@ class ModelRun:
         }
         self.warehouse.append(METRICS, scores.withColumns(shared).to(StructType.fromDDL(_METRIC)))
 
+    def log_classes(self, by_class: DataFrame) -> None:
+        """Keep the scores of each class, of which there may be any number."""
+        self.warehouse.append(CLASS_REPORTS, by_class.select(F.lit(self.run_id).alias("run_id"), "*"))
+
     def log_report(self, report: Mapping) -> None:
         """Keep a description of the fitted model as JSON."""
         entry = (*self._identity, json.dumps(report))

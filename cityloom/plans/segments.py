@@ -4,23 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityloom.functions.numbers import exact_mean, finite
-from cityloom.models.cells import condense
-from cityloom.models.features import complete_rows
+from cityloom.models.clusters import cluster_rows
+from cityloom.models.features import TooLittleData, complete_rows
 from cityloom.models.kmeans import fit_kmeans
 from cityloom.models.moments import principal_components, with_standardized
-from cityloom.models.silhouette import clustering_silhouettes, group_silhouettes
+from cityloom.models.silhouette import estimated_silhouettes, exact_silhouettes, overall_silhouette
 from cityloom.models.tracking import ModelRun
-from cityloom.operators.relational import rows_of, top_per_key
-from cityloom.runtime import materialize, small_frame
+from cityloom.operators.relational import rows_of
+from cityloom.runtime import materialize, materialize_measured, small_frame
 from cityloom.sources.tables import read_table
 from cityloom.sources.warehouse import Warehouse
 
-EXAMPLES_PER_CLUSTER = 5
-MIN_RESALES = 4
-
 _ID = "resale_id"
 _MEASURES = ["floor_area_sqm", "lease_commence_date", "resale_price"]
-_CLUSTER = "cluster int, cluster_size bigint, mean_area double, mean_lease_year double, mean_price double"
+_CLUSTERED = """
+    resale_id bigint, cluster int, cluster_size bigint, mean_area double, mean_lease_year double, mean_price double
+"""
 
 
 def _resales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,31 +31,13 @@ def resale_kmeans(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
 
     Clusters are numbered by rising mean price. ``resale_clusters`` keeps a description and examples of each.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    resales, point = with_standardized(_resales(spark, data_dir), _MEASURES)
-    cells = condense(resales, point)
-    if cells.row_count < MIN_RESALES:
-        return small_frame(spark, [], f"{_ID} bigint, {_CLUSTER}")
-    k = min(k, cells.row_count - 1)
-    clusterings = fit_kmeans(resales, point, cells, [k])
-    assigned = resales.withColumn("nearest", clusterings[k].cluster())
-    clusters = _clusters_by_price(assigned)
-
-    examples = top_per_key(assigned, ["nearest"], [_ID], EXAMPLES_PER_CLUSTER)
-    listed = examples.groupBy("nearest").agg(F.collect_list(F.struct(_ID, "town", *_MEASURES)).alias("examples"))
-    warehouse.replace("resale_clusters", clusters.join(listed, "nearest").drop("nearest"))
-    scores = {"silhouette_score": clustering_silhouettes(spark, cells, clusterings).first().silhouette}
-    ModelRun(warehouse, "kmeans", "unsupervised").log_scores(scores, {"k": k}, cells.row_count)
-    return assigned.join(F.broadcast(clusters), "nearest").select(_ID, *clusters.drop("nearest").columns)
-
-
-def _clusters_by_price(assigned: DataFrame) -> DataFrame:
-    """One row for each of the k values of ``nearest``, with its final number, size and means."""
-    means = (F.avg(name).alias(name) for name in _MEASURES)
-    found = assigned.groupBy("nearest").agg(F.count("*"), *means).collect()
-    by_price = sorted(found, key=lambda cluster: (cluster.resale_price, cluster.nearest))
-    numbered = [(nearest, number, *description) for number, (nearest, *description) in enumerate(by_price)]
-    return small_frame(assigned.sparkSession, numbered, f"nearest int, {_CLUSTER}")
+    run = ModelRun(warehouse or Warehouse.scratch(spark), "kmeans", "unsupervised")
+    none = small_frame(spark, [], _CLUSTERED)
+    try:
+        clustered = cluster_rows(run, read_table(spark, data_dir, "resale_flats"), "resale_clusters", _MEASURES, k)
+    except TooLittleData:
+        return none
+    return clustered.select(_ID, "cluster", "cluster_size", "cluster_means.*").toDF(*none.columns)
 
 
 def town_clusters_choose_k(spark: SparkSession, data_dir: str, max_k: int = 9, max_scored_k: int = 7) -> DataFrame:
@@ -71,26 +52,28 @@ def town_clusters_choose_k(spark: SparkSession, data_dir: str, max_k: int = 9, m
         "sales": F.count(finite("resale_price")),
     }
     by_town = read_table(spark, data_dir, "resale_flats").groupBy("town")
-    profiles = materialize(by_town.agg(*(value.alias(name) for name, value in profile.items())).dropna())
-    towns, point = with_standardized(profiles, list(profile))
-    cells = condense(towns, point)
-    clusterings = fit_kmeans(towns, point, cells, range(1, min(max_k + 1, cells.row_count)))
-    if not clusterings:
+    profiles = by_town.agg(*(value.alias(name) for name, value in profile.items())).dropna()
+    profiles, found = materialize_measured(profiles, towns=F.count("*"))
+    ks = range(1, min(max_k + 1, found["towns"]))
+    if not ks:
         return small_frame(spark, [], "k int, town string, cluster int, inertia double, silhouette double")
 
-    trials = rows_of({"k": k, "cluster": found.cluster(), "cost": found.cost()} for k, found in clusterings.items())
-    assigned = materialize(towns.select("town", trials))
+    towns, point = with_standardized(profiles, list(profile))
+    clusterings = fit_kmeans(towns, point, ks)
+    trials = rows_of({"k": k, "cluster": best.cluster(), "cost": best.cost()} for k, best in clusterings.items())
+    assigned = materialize(towns.select("town", *point, trials))
     inertia = assigned.groupBy("k").agg(F.sum("cost").alias("inertia"))
-    scored = {k: found for k, found in clusterings.items() if k <= max_scored_k}
+    scored = exact_silhouettes(assigned.where(F.col("k").between(2, max_scored_k)), point, F.col("cluster"), F.col("k"))
+    silhouettes = scored.groupBy(F.col("labelling").alias("k")).agg(overall_silhouette().alias("silhouette"))
     # One row per k.
-    quality = F.broadcast(inertia.join(clustering_silhouettes(spark, cells, scored), "k", "left"))
+    quality = F.broadcast(materialize(inertia.join(silhouettes, "k", "left")))
     return assigned.join(quality, "k").select("k", "town", "cluster", "inertia", "silhouette")
 
 
 def flat_type_silhouette(spark: SparkSession, data_dir: str, grouping: str = "flat_type") -> DataFrame:
     """How well a text column separates the resales by area, lease year and price, from -1 to 1 per group."""
     resales, point = with_standardized(_resales(spark, data_dir).where(F.col(grouping).isNotNull()), _MEASURES)
-    return group_silhouettes(spark, condense(resales, point, F.col(grouping))).withColumnRenamed("group", grouping)
+    return estimated_silhouettes(resales, point, F.col(grouping)).withColumnRenamed("group", grouping)
 
 
 def resale_pca(spark: SparkSession, data_dir: str) -> DataFrame:

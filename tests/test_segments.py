@@ -3,9 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
-from cityloom.models.cells import MAX_CELLS, condense
 from cityloom.models.tracking import model_history
 from cityloom.plans import segments
 from tests.support import RESALE_MEASURES, assert_same_rows, complete_resales, read_rows, write_tables
@@ -47,6 +45,23 @@ def exact_silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.where(sizes[labels] > 1, (between - within) / np.maximum(within, between), 0)
 
 
+def exact_silhouette_of(group: int, points: np.ndarray, labels: np.ndarray) -> float:
+    sizes, scores = np.bincount(labels), []
+    for point in points[labels == group]:
+        totals = np.bincount(labels, np.linalg.norm(points - point, axis=1))
+        within, between = totals[group] / (sizes[group] - 1), np.delete(totals / sizes, group).min()
+        scores.append((between - within) / max(within, between))
+    return np.mean(scores)
+
+
+def random_resales(count: int, grouping: str, groups: int) -> list[dict]:
+    values = np.random.default_rng(1).gamma(4, (20, 500, 1e5), (count, 3))
+    return [
+        dict(zip(RESALE_MEASURES, (area, int(year), price)), resale_id=no) | {grouping: str(no % groups)}
+        for no, (area, year, price) in enumerate(values.tolist())
+    ]
+
+
 def test_resale_clusters_are_converged_and_near_the_best(spark, warehouse, data_dir):
     values = measures(complete_resales(data_dir))
     found = segments.resale_kmeans(spark, data_dir, warehouse).toPandas().sort_values("resale_id")
@@ -109,11 +124,25 @@ def test_silhouettes_of_one_group_and_of_identical_rows(spark, sample_dir, tmp_p
     assert_same_rows(scores("a", "a", "b"), [("a", 2, 0.0), ("b", 1, 0.0)])
 
 
-def test_condensing_keeps_every_row_within_the_bound(spark):
-    point = [F.randn(seed) * 3 for seed in range(3)]
-    cells = condense(spark.range(200_000), point)
-    assert MAX_CELLS / 8 <= len(cells.weights) <= MAX_CELLS
-    assert cells.weights.sum() == 200_000
+def test_thousands_of_groups_do_not_blur_the_silhouettes(spark, tmp_path):
+    resales = random_resales(24_000, "flat_type", 3000)
+    labels = np.arange(len(resales)) % 3000
+    points = standardized(measures(resales))
+    scores = [exact_silhouette_of(group, points, labels) for group in range(100)]
+    folder = write_tables(tmp_path, resale_flats=resales)
+    found = dict(segments.flat_type_silhouette(spark, folder).drop("row_count").collect())
+    assert len(found) == 3000
+    np.testing.assert_allclose([found[str(group)] for group in range(100)], scores, atol=0.005)
+
+
+def test_among_ten_thousand_towns_none_is_misplaced_and_the_silhouette_is_exact(spark, tmp_path):
+    resales = random_resales(10_500, "town", 10_500)
+    points = standardized(measures(resales)[:, ::2])
+    found = segments.town_clusters_choose_k(spark, write_tables(tmp_path, resale_flats=resales), max_k=3).toPandas()
+    rows = found[found.k == 3].sort_values("town", key=lambda towns: towns.astype(int))
+    labels = rows.cluster.to_numpy()
+    assert np.array_equal(squared_to_means(points, labels).argmin(axis=1), labels)
+    np.testing.assert_allclose(rows.silhouette, exact_silhouettes(points, labels).mean(), atol=1e-7)
 
 
 def test_principal_components(spark, data_dir):
