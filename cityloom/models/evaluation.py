@@ -1,4 +1,4 @@
-"""Scoring predictions. Both functions take rows with the columns ``actual`` and ``predicted``."""
+"""Scoring predictions. The rows have the columns ``actual`` and ``predicted``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,22 +9,18 @@ from cityloom.operators.relational import rows_of
 CLASS_SCORES = ("precision", "recall", "f1")
 
 
-def split_sizes(predictions: DataFrame) -> dict[str, int]:
-    """How many rows were trained on and held out, by ``is_test``."""
-    sizes = F.count_if(~F.col("is_test")).alias("train_size"), F.count_if("is_test").alias("test_size")
-    return predictions.agg(*sizes).first().asDict()
+def split_sizes() -> dict[str, Column]:
+    """Aggregates: how many rows are trained on and held out, by ``is_test``."""
+    return {"train_size": F.count_if(~F.col("is_test")), "test_size": F.count_if("is_test")}
 
 
-def regression_scores(predictions: DataFrame) -> dict[str, float | None]:
-    """``r2_score``, ``rmse`` and ``mae``. The first is None if the actual values are all equal."""
-    error = F.col("actual") - F.col("predicted")
+def regression_scores(scored: Column) -> dict[str, Column]:
+    """Aggregates over the ``scored`` rows: ``r2_score``, null if their actual values are equal, ``rmse``, ``mae``."""
+    actual = F.when(scored, F.col("actual"))
+    error = actual - F.col("predicted")
     squared = F.avg(error * error)
-    scores = predictions.agg(
-        F.when(varies("actual"), 1 - F.try_divide(squared, F.var_pop("actual"))).alias("r2_score"),
-        F.sqrt(squared).alias("rmse"),
-        F.avg(F.abs(error)).alias("mae"),
-    )
-    return scores.first().asDict()
+    r2_score = F.when(varies(actual), 1 - F.try_divide(squared, F.var_pop(actual)))
+    return {"r2_score": r2_score, "rmse": F.sqrt(squared), "mae": F.avg(F.abs(error))}
 
 
 def class_scores(predictions: DataFrame) -> DataFrame:

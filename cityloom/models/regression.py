@@ -33,7 +33,7 @@ class LinearModel:
     @classmethod
     def fit(cls, examples: Examples) -> "LinearModel":
         """Fit from the table's moments."""
-        return cls.from_moments(moments_of(examples.rows, [*examples.features, examples.target]))
+        return cls.from_moments(moments_of(examples.rows, [*examples.features, examples.target], examples.means))
 
     @classmethod
     def from_moments(cls, moments: Moments) -> "LinearModel":
@@ -73,7 +73,7 @@ class ForestModel:
     @classmethod
     def fit(cls, examples: Examples) -> "ForestModel":
         """Fit on all rows. They are laid out by id first, so the bagging does not depend on their order."""
-        rows, row_id, features, target = examples
+        rows, row_id, features, target, _ = examples
         count, lowest, highest = rows.agg(F.count("*"), F.min(column(target)), F.max(column(target))).first()
         tasks = max(rows.sparkSession.sparkContext.defaultParallelism, count // _ROWS_PER_FOREST_TASK)
         ordered = rows.repartition(tasks, row_id).sortWithinPartitions(row_id)
@@ -105,7 +105,7 @@ def cross_validate_linear(examples: Examples, folds: int = 5) -> DataFrame:
 
     The moments of the folds add up to those of each training set, so all fits share the same two scans.
     """
-    rows, row_id, features, target = examples
+    rows, row_id, features, target, _ = examples
     count = rows.count()
     starts = [fold * (count // folds) + min(fold, count % folds) for fold in range(1, folds)]
     ids = with_position(rows.select(row_id), [row_id], "position", start=0)

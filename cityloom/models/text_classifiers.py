@@ -2,69 +2,84 @@
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityloom.functions.columns import constant
-from cityloom.runtime import evaluate_in_turn, evaluate_once, small_frame
+from cityloom.operators.relational import stored_lookup
+from cityloom.runtime import evaluate_in_turn, evaluate_once, materialize
 
 SMOOTHING = 0.1
-MAX_CLASSES = 1000
 MAX_ITERATIONS = 200
+# A model of up to this many weights travels with the tasks. A larger one is joined, with the same result.
+MAX_INLINED_WEIGHTS = 100_000
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """Multinomial naive Bayes, with its classes in name order.
+    """Multinomial naive Bayes: a table with each ``label``, its ``examples`` and its terms' ``log_likelihoods``.
 
     The priors are the plain shares of the classes. Spark's own ``NaiveBayes`` would smooth them too.
     """
 
-    classes: list[str]
-    log_priors: list[float]
-    log_likelihoods: list[list[float]]
+    classes: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame, label: str) -> "TopicModel":
         """Fit on rows with ``features`` and a text label, by summing the features of each class."""
-        totals = examples.groupBy(label).agg(F.count("*"), Summarizer.sum(F.col("features")))
-        found = sorted(totals.limit(MAX_CLASSES + 1).collect())
-        if len(found) > MAX_CLASSES:
-            raise ValueError(f"{label} has more than {MAX_CLASSES} values, too many for class labels")
-        sizes = np.array([size for _, size, _ in found])
-        masses = [weights.toArray() + SMOOTHING for _, _, weights in found]
-        likelihoods = [np.log(mass / mass.sum()).tolist() for mass in masses]
-        return cls([name for name, _, _ in found], np.log(sizes / sizes.sum()).tolist(), likelihoods)
+        masses = F.transform(vector_to_array(Summarizer.sum(F.col("features"))), lambda mass: mass + SMOOTHING)
+        sums = examples.groupBy(F.col(label).alias("label")).agg(F.count("*").alias("examples"), masses.alias("masses"))
+        logs = F.transform("masses", lambda mass: F.log(mass / F.col("total"))).alias("log_likelihoods")
+        return cls(materialize(evaluate_once(sums, "total", _total(F.col("masses"))).select("label", "examples", logs)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``probabilities``, a map by class, and the first most probable class as ``predicted``."""
-        likelihoods = constant(self.log_likelihoods, "array<array<double>>")
-        priors, classes = constant(self.log_priors, "array<double>"), constant(self.classes, "array<string>")
-        best = F.array_max("_scores")
+        """Add ``probabilities``, a map by class, and the first most probable class by name as ``predicted``."""
+        weights = self.classes.agg(F.zeroifnull(F.sum(F.size("log_likelihoods")))).first()[0]
+        with_scores = self._inlined_scores if weights <= MAX_INLINED_WEIGHTS else self._joined_scores
         steps = {
-            "_sparse": F.unwrap_udt("features"),
-            "_scores": F.zip_with(likelihoods, priors, lambda logs, prior: _dot("_sparse", logs) + prior),
-            "_odds": F.transform("_scores", lambda score: F.exp(score - best)),
+            "_best": F.array_max("_scores"),
+            "_odds": F.transform("_scores", lambda score: F.exp(score - F.col("_best"))),
             "_total": _total(F.col("_odds")),
         }
-        probabilities = F.transform("_odds", lambda odds: odds / F.col("_total"))
         outputs = {
-            "probabilities": F.map_from_arrays(classes, probabilities),
-            "predicted": F.get(classes, F.array_position("_scores", best).cast("int") - 1),
+            "probabilities": F.map_from_arrays("_labels", F.transform("_odds", lambda odds: odds / F.col("_total"))),
+            "predicted": F.get("_labels", F.array_position("_scores", F.col("_best")).cast("int") - 1),
         }
-        return evaluate_in_turn(rows, steps).withColumns(outputs).drop(*steps)
-
-    def top_terms(self, spark: SparkSession, terms: list[str], count: int) -> DataFrame:
-        """Each class's most probable of the alphabetical ``terms`` that the features stand for."""
-        ranked = [
-            (label, rank, terms[index], float(np.exp(logs[index])))
-            for label, logs in zip(self.classes, np.array(self.log_likelihoods))
-            for rank, index in enumerate(np.argsort(-logs[: len(terms)], stable=True)[:count], 1)
-        ]
-        return small_frame(spark, ranked, "label string, term_rank int, term string, probability double")
+        scored = evaluate_in_turn(with_scores(evaluate_once(rows, "_sparse", F.unwrap_udt("features"))), steps)
+        return scored.withColumns(outputs).drop("_sparse", "_labels", "_scores", *steps)
+
+    def top_terms(self, terms: list[str], count: int) -> DataFrame:
+        """Each class's most probable of the ``terms`` that the features stand for, ties alphabetical."""
+        falling = F.transform(F.slice("log_likelihoods", 1, len(terms)), lambda log: -log).alias("falling")
+        ranked = F.sort_array(F.arrays_zip(falling, constant(terms, "array<string>").alias("term")))
+        top = self.classes.select("label", F.posexplode(F.slice(ranked, 1, count)).alias("place", "entry"))
+        probability = F.exp(-F.col("entry.falling")).alias("probability")
+        return top.select("label", (F.col("place") + 1).alias("term_rank"), "entry.term", probability)
+
+    def _inlined_scores(self, rows: DataFrame) -> DataFrame:
+        classes = sorted(self.classes.collect())
+        likelihoods = constant([row.log_likelihoods for row in classes], "array<array<double>>")
+        sizes = constant([row.examples for row in classes], "array<bigint>")
+        scores = F.zip_with(likelihoods, sizes, lambda logs, size: _dot("_sparse", logs) + F.log(size))
+        labels = constant([row.label for row in classes], "array<string>")
+        return evaluate_once(rows, "_scores", scores).withColumn("_labels", labels)
+
+    def _joined_scores(self, rows: DataFrame) -> DataFrame:
+        """Join texts to classes by term. The prior is the weight of a term, numbered -1, that every text has once."""
+        rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        logs = F.posexplode(F.array_prepend("log_likelihoods", F.log("examples"))).alias("place", "log")
+        weights = self.classes.select("label", logs).withColumn("term", F.col("place") - 1).drop("place")
+        entries = F.arrays_zip(F.array_prepend("_sparse.indices", -1), F.array_prepend("_sparse.values", 1.0))
+        terms = rows.select("_row", F.inline(entries)).toDF("_row", "term", "value")
+        # Decimals add up alike in any order, so classes with equal weights stay tied.
+        score = F.sum((F.col("value") * F.col("log")).cast("decimal(28, 20)")).cast("double")
+        scores = terms.join(stored_lookup(weights), "term").groupBy("_row", "label").agg(score.alias("score"))
+        listed = F.sort_array(F.collect_list(F.struct("label", "score")))
+        by_row = scores.groupBy("_row").agg(listed["label"].alias("_labels"), listed["score"].alias("_scores"))
+        return rows.join(by_row, "_row").drop("_row")
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityloom.functions.columns import all_present
+from cityloom.functions.columns import all_present, column
 from cityloom.functions.dates import month_from_text
 from cityloom.functions.numbers import finite
 from cityloom.models.evaluation import regression_scores, split_sizes
@@ -15,7 +15,7 @@ from cityloom.models.moments import moments_of
 from cityloom.models.regression import MODEL_TYPES, ForestModel, cross_validate_linear
 from cityloom.models.tracking import ModelRun, model_history
 from cityloom.operators.sampling import in_holdout
-from cityloom.runtime import concurrently, materialize
+from cityloom.runtime import concurrently, materialize, materialize_measured
 from cityloom.sources.tables import read_table
 from cityloom.sources.warehouse import Warehouse
 
@@ -30,45 +30,45 @@ _ID, _PRICE = "resale_id", "resale_price"
 _STOREY_RANGE = r"\A([0-9]+) TO ([0-9]+)\z"
 
 
-class Training(NamedTuple):
-    """A finished training run and its ``predictions`` for all rows, held out or not."""
+class Split(NamedTuple):
+    """Stored examples whose held-out rows are marked ``is_test``, and the size of either side."""
 
-    run_id: str
-    predictions: DataFrame
+    examples: Examples
+    sizes: dict[str, int]
 
 
 def _examples(spark: SparkSession, data_dir: str) -> Examples:
     return prepare_examples(read_table(spark, data_dir, "resale_flats"), _ID, _PRICE)
 
 
-def with_holdout(examples: Examples) -> Examples:
-    """Mark the held-out rows in ``is_test``, and store the examples for the several scans that follow."""
+def with_holdout(examples: Examples) -> Split:
+    """Draw the hold-out and store the examples for the scans that follow, measuring them on the way."""
     marked = examples.rows.withColumn("is_test", in_holdout(examples.row_id, TEST_SHARE))
-    return examples._replace(rows=materialize(marked))
+    means = F.array(*(F.avg(column(name)).cast("double") for name in [*examples.features, examples.target]))
+    rows, measured = materialize_measured(marked, means=means, **split_sizes())
+    return Split(examples._replace(rows=rows, means=measured.pop("means")), measured)
 
 
-def train_model(warehouse: Warehouse, examples: Examples, model_type: str) -> Training:
-    """Fit a ``linear`` or ``forest`` model on the examples that are not held out, then score and log it.
+def train_model(run: ModelRun, split: Split, model_type: str) -> DataFrame:
+    """Fit a ``linear`` or ``forest`` model on the examples that are not held out, log it, and predict them all.
 
     With too few examples there are no predictions, and the scores are logged as null.
     """
     if model_type not in MODEL_TYPES:
         raise ValueError(f"Unknown model type {model_type!r}; choose from {list(MODEL_TYPES)}")
-    rows, sizes = examples.rows, split_sizes(examples.rows)
+    (examples, sizes), rows = split, split.examples.rows
     if sum(sizes.values()) < MIN_EXAMPLES or not sizes["train_size"]:
         scored, parameters = rows.limit(0).withColumn("predicted", F.lit(None).cast("double")), {}
     else:
         model = MODEL_TYPES[model_type].fit(examples._replace(rows=rows.where(~F.col("is_test"))))
         scored, parameters = model.predict(rows), model.describe()
-    actual = F.col(examples.target).alias("actual")
-    predictions = materialize(scored.select(examples.row_id, "is_test", actual, "predicted"))
+    compared = scored.select(examples.row_id, "is_test", column(examples.target).alias("actual"), "predicted")
+    predictions, scores = materialize_measured(compared, **regression_scores(F.col("is_test")))
     held_out = predictions.where("is_test").drop("is_test")
-    scores = regression_scores(held_out)
     samples = [row.asDict() for row in held_out.orderBy(examples.row_id).take(SAMPLE_PREDICTIONS)]
-    run = ModelRun(warehouse, model_type, "supervised")
     run.log_scores(scores, parameters, sum(sizes.values()))
     run.log_report(parameters | sizes | scores | {"samples": samples})
-    return Training(run.run_id, predictions)
+    return predictions
 
 
 def price_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,22 +83,23 @@ def price_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_linear_regression(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every complete resale's price beside that of a least-squares fit to four fifths of them."""
-    examples = with_holdout(_examples(spark, data_dir))
-    return train_model(warehouse or Warehouse.scratch(spark), examples, "linear").predictions
+    run = ModelRun(warehouse or Warehouse.scratch(spark), "linear", "supervised")
+    return train_model(run, with_holdout(_examples(spark, data_dir)), "linear")
 
 
 def price_random_forest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every complete resale's price beside that of a random forest fitted to four fifths of them."""
-    examples = with_holdout(_examples(spark, data_dir))
-    return train_model(warehouse or Warehouse.scratch(spark), examples, "forest").predictions
+    run = ModelRun(warehouse or Warehouse.scratch(spark), "forest", "supervised")
+    return train_model(run, with_holdout(_examples(spark, data_dir)), "forest")
 
 
 def price_model_scoreboard(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Train both price models on the same split, and return the hold-out scores that they logged."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    examples = with_holdout(_examples(spark, data_dir))
-    trainings = concurrently(spark, [partial(train_model, warehouse, examples, kind) for kind in MODEL_TYPES])
-    logged = model_history(warehouse).where(F.col("run_id").isin([training.run_id for training in trainings]))
+    split = with_holdout(_examples(spark, data_dir))
+    runs = {kind: ModelRun(warehouse, kind, "supervised") for kind in MODEL_TYPES}
+    concurrently(spark, [partial(train_model, run, split, kind) for kind, run in runs.items()])
+    logged = model_history(warehouse).where(F.col("run_id").isin([run.run_id for run in runs.values()]))
     return logged.select("model_name", "metric_name", "metric_value", "dataset_size")
 
 

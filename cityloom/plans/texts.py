@@ -1,20 +1,25 @@
 """Terms, topics and sentiment of the remarks in ``city_texts``."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityloom.functions.columns import all_present, column
+from cityloom.functions.text import STOP_WORDS
 from cityloom.models.evaluation import CLASS_SCORES, class_scores, overall_scores, split_sizes
 from cityloom.models.text_classifiers import MAX_ITERATIONS, SMOOTHING, SentimentModel, TopicModel
 from cityloom.models.tfidf import Tfidf
 from cityloom.models.tracking import ModelRun
+from cityloom.operators.relational import stored_lookup, union_all, union_labelled
 from cityloom.operators.sampling import in_holdout
 from cityloom.plans.feedback import screen_feedback
-from cityloom.runtime import materialize, small_frame, spread
+from cityloom.runtime import materialize, materialize_measured, small_frame, spread
 from cityloom.sources.tables import read_table
 from cityloom.sources.warehouse import Warehouse
 
 TOPIC_TERMS, SENTIMENT_TERMS, PHRASE_TERMS = 500, 300, 1000
 TEST_SHARE = 0.3
+TOPIC_MODEL = "model_topics"
 
 _ID = "text_id"
 
@@ -25,33 +30,69 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _examples(labelled: DataFrame, label: str, vocabulary_size: int) -> tuple[Tfidf, DataFrame]:
     tfidf = Tfidf.fit(labelled, vocabulary_size)
-    return tfidf, tfidf.vectorize(labelled).select(_ID, F.col(label).alias("actual"), "features")
+    ids = [name for name in labelled.columns if name == _ID]
+    return tfidf, tfidf.vectorize(labelled).select(*ids, F.col(label).alias("actual"), "features")
 
 
-def _topic_examples(spark: SparkSession, data_dir: str) -> tuple[Tfidf, DataFrame]:
-    return _examples(_texts(spark, data_dir).where(F.col("topic").isNotNull()), "topic", TOPIC_TERMS)
+def _topic_examples(texts: DataFrame) -> tuple[Tfidf, DataFrame]:
+    return _examples(texts.where(all_present("text", "topic")), "topic", TOPIC_TERMS)
 
 
-def _sentiment_examples(spark: SparkSession, data_dir: str) -> tuple[Tfidf, DataFrame]:
-    labelled = _texts(spark, data_dir).where(F.col("sentiment").isin("positive", "negative"))
+def _sentiment_examples(texts: DataFrame) -> tuple[Tfidf, DataFrame]:
+    labelled = texts.where(all_present("text") & F.col("sentiment").isin("positive", "negative"))
     return _examples(labelled, "sentiment", SENTIMENT_TERMS)
 
 
-def _predict_with_holdout(model_type: type, examples: DataFrame, *outputs: str) -> DataFrame:
-    split = materialize(examples.withColumn("is_test", in_holdout(_ID, TEST_SHARE)))
+def _train_with_holdout(
+    run: ModelRun, model_type: type, examples: DataFrame, parameters: dict, *outputs: str
+) -> tuple[DataFrame, DataFrame]:
+    """Fit on most examples and log the quality on the rest. Returns all predictions and the scores by class."""
+    split, sizes = materialize_measured(examples.withColumn("is_test", in_holdout(_ID, TEST_SHARE)), **split_sizes())
     model = model_type.fit(split.where(~F.col("is_test")), "actual")
-    return materialize(model.predict(split).select(_ID, "is_test", "actual", "predicted", *outputs))
-
-
-def _evaluate(run: ModelRun, predictions: DataFrame, parameters: dict) -> DataFrame:
-    """Log the hold-out quality and return it by class. The models bound the number of classes."""
-    scored = class_scores(predictions.where("is_test"))
-    classes = scored.collect()
-    by_class = small_frame(predictions.sparkSession, classes, scored.schema.simpleString())
-    overall, sizes = overall_scores(by_class), split_sizes(predictions)
-    run.log_scores({"accuracy": overall["accuracy"]}, parameters, sum(sizes.values()))
-    run.log_report(parameters | sizes | overall | {"classes": [row.asDict() for row in classes]})
-    return by_class
+    predictions = materialize(model.predict(split).select(_ID, "is_test", "actual", "predicted", *outputs))
+    by_class = stored_lookup(class_scores(predictions.where("is_test")))
+    overall = overall_scores(by_class)
+    accuracy = overall["accuracy"] if sizes["train_size"] else None
+    run.log_scores({"accuracy": accuracy}, parameters, sum(sizes.values()))
+    run.log_report(parameters | sizes | overall)
+    run.log_classes(by_class)
+    return predictions, by_class
+
+
+def train_topic_model(run: ModelRun, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Train naive Bayes on rows of ``text_id``, ``text`` and ``topic``; give the predictions and class scores."""
+    tfidf, examples = _topic_examples(texts)
+    return _train_with_holdout(run, TopicModel, examples, {"smoothing": SMOOTHING, "vocabulary_size": len(tfidf.terms)})
+
+
+def train_sentiment_model(run: ModelRun, texts: DataFrame) -> DataFrame:
+    """Train a logistic model on rows of ``text_id``, ``text`` and ``sentiment``, and give its predictions."""
+    tfidf, examples = _sentiment_examples(texts)
+    parameters = {"max_iterations": MAX_ITERATIONS, "vocabulary_size": len(tfidf.terms)}
+    return _train_with_holdout(run, SentimentModel, examples, parameters, "p_positive")[0]
+
+
+def store_topic_model(warehouse: Warehouse, texts: DataFrame, name: str = TOPIC_MODEL) -> None:
+    """Fit on all labelled rows and replace the table ``name``: a row per term and a row per topic, in one write."""
+    tfidf, examples = _topic_examples(texts)
+    terms = small_frame(warehouse.spark, zip(tfidf.terms, tfidf.idf.tolist()), "term string, idf double")
+    warehouse.replace(name, union_all([terms, TopicModel.fit(examples, "actual").classes]))
+
+
+def classify_with_stored_model(
+    warehouse: Warehouse, rows: DataFrame, text_column: str, name: str = TOPIC_MODEL
+) -> DataFrame:
+    """Add the ``topic`` of any table's texts, its ``confidence`` and all ``probabilities``; null without a text."""
+    stored = warehouse.read(name)
+    idf = dict(sorted(stored.select("term", "idf").dropna().collect()))
+    tfidf = Tfidf(list(idf), np.array(list(idf.values())), STOP_WORDS, with_pairs=False)
+    model = TopicModel(stored.drop("term", "idf").dropna(subset="label"))
+    scored = model.predict(tfidf.vectorize(rows.select(F.struct("*").alias("row"), column(text_column).alias("text"))))
+    probabilities = F.col("probabilities")
+    verdict = F.struct("predicted", F.array_max(F.map_values(probabilities)).alias("confidence"), probabilities)
+    judged = scored.select("row.*", F.when(F.col("text") != "", verdict).alias("_verdict"))
+    outputs = {"topic": "predicted", "confidence": "confidence", "probabilities": "probabilities"}
+    return judged.withColumns({name: F.col("_verdict")[field] for name, field in outputs.items()}).drop("_verdict")
 
 
 def text_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,44 +109,56 @@ def text_top_terms(spark: SparkSession, data_dir: str, count: int = 10) -> DataF
 
 def topic_classifier_train(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Train the topic model on 70% of the labelled texts; predict all, beside their topic's hold-out scores."""
-    tfidf, examples = _topic_examples(spark, data_dir)
-    predictions = _predict_with_holdout(TopicModel, examples)
     run = ModelRun(warehouse or Warehouse.scratch(spark), "topic_bayes", "text")
-    by_class = _evaluate(run, predictions, {"smoothing": SMOOTHING, "vocabulary_size": len(tfidf.terms)})
+    predictions, by_class = train_topic_model(run, _texts(spark, data_dir))
     scores = by_class.select(
         F.col("label").alias("actual"), *(F.col(name).alias(f"class_{name}") for name in CLASS_SCORES)
     )
-    scored = predictions.join(F.broadcast(scores), "actual", "left").fillna(0.0)
+    scored = predictions.join(scores, "actual", "left").fillna(0.0)
     return scored.select(*predictions.columns, *scores.columns[1:])
 
 
 def topic_classify_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of each topic for every unlabelled text, from a model of all labelled ones."""
-    tfidf, examples = _topic_examples(spark, data_dir)
+    tfidf, examples = _topic_examples(_texts(spark, data_dir))
     unlabelled = _texts(spark, data_dir).where(F.col("topic").isNull() & (F.col("text") != ""))
     scored = TopicModel.fit(examples, "actual").predict(tfidf.vectorize(unlabelled))
     topics = scored.select(_ID, F.explode("probabilities").alias("topic", "probability"), "predicted")
     return topics.withColumn("is_predicted", F.col("topic") == F.col("predicted")).drop("predicted")
 
 
+def stored_topic_model_scoring(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the topic model, then classify the feedback comments and the documents with the stored one.
+
+    The stored ``topic_scores`` also has every topic's probability for each text.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    store_topic_model(warehouse, _texts(spark, data_dir))
+    sources = {"module_feedback": ("feedback_id", "comment"), "documents": ("doc_id", "text")}
+    texts = {
+        name: spread(read_table(spark, data_dir, name).select(*columns)).toDF("row_id", "text")
+        for name, columns in sources.items()
+    }
+    scored = classify_with_stored_model(warehouse, union_labelled("table_name", texts), "text")
+    warehouse.replace("topic_scores", scored.drop("text"))
+    return warehouse.read("topic_scores").drop("probabilities")
+
+
 def topic_top_terms(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The terms that the topic model finds most probable in each topic."""
-    tfidf, examples = _topic_examples(spark, data_dir)
-    return TopicModel.fit(examples, "actual").top_terms(spark, tfidf.terms, count).withColumnRenamed("label", "topic")
+    tfidf, examples = _topic_examples(_texts(spark, data_dir))
+    return TopicModel.fit(examples, "actual").top_terms(tfidf.terms, count).withColumnRenamed("label", "topic")
 
 
 def sentiment_classifier_train(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Train the sentiment model on 70% of the labelled texts and give each text's chance of being positive."""
-    tfidf, examples = _sentiment_examples(spark, data_dir)
-    predictions = _predict_with_holdout(SentimentModel, examples, "p_positive")
     run = ModelRun(warehouse or Warehouse.scratch(spark), "sentiment_logistic", "text")
-    _evaluate(run, predictions, {"max_iterations": MAX_ITERATIONS, "vocabulary_size": len(tfidf.terms)})
-    return predictions
+    return train_sentiment_model(run, _texts(spark, data_dir))
 
 
 def feedback_sentiment_by_module(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each module's ratings beside the sentiment of its comments, by a model that never sees a rating."""
-    tfidf, examples = _sentiment_examples(spark, data_dir)
+    tfidf, examples = _sentiment_examples(_texts(spark, data_dir))
     accepted = screen_feedback(spread(read_table(spark, data_dir, "module_feedback"))).accepted
     comments = tfidf.vectorize(accepted.withColumnRenamed("comment", "text"))
     scored = SentimentModel.fit(materialize(examples), "actual").predict(comments)

@@ -7,9 +7,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from cityloom.models import text_classifiers
 from cityloom.models.tracking import REPORTS, model_history
 from cityloom.plans import texts
-from tests.support import assert_same_rows, read_rows, write_tables
+from cityloom.runtime import small_frame
+from tests.support import as_tuples, assert_same_rows, read_rows, write_tables
 
 
 def terms(text: str) -> Counter:
@@ -116,3 +118,32 @@ def test_texts_without_terms_and_single_classes(spark, tmp_path):
     assert_same_rows(texts.topic_classify_texts(spark, folder), [(99, "a", 0.5, True), (99, "b", 0.5, False)])
     assert {row.predicted for row in texts.sentiment_classifier_train(spark, folder).collect()} == {"positive"}
     assert texts.topic_top_terms(spark, folder).isEmpty()
+
+
+def test_a_thousand_and_one_topics(spark, tmp_path):
+    def word(number: int) -> str:
+        return "".join(chr(ord("a") + int(digit)) for digit in f"{number:03d}")
+
+    rows = [{"text_id": no, "text": f"x{word(no % 250)} y{word(no // 250)}", "topic": f"t{no}"} for no in range(1001)]
+    folder = write_tables(tmp_path, city_texts=[*rows, {"text_id": 5000, "text": rows[777]["text"]}])
+    scored = texts.topic_classify_texts(spark, folder).collect()
+    assert len(scored) == 1001 and sum(row.probability for row in scored) == pytest.approx(1)
+    assert [row.topic for row in scored if row.is_predicted] == ["t777"]
+    assert texts.topic_top_terms(spark, folder).count() == 5005
+    assert texts.topic_classifier_train(spark, folder).count() == 1001
+
+
+def test_a_joined_model_scores_like_an_inlined_one(spark, hostile_dir, monkeypatch):
+    inlined = as_tuples(texts.topic_classify_texts(spark, hostile_dir))
+    monkeypatch.setattr(text_classifiers, "MAX_INLINED_WEIGHTS", 0)
+    assert_same_rows(texts.topic_classify_texts(spark, hostile_dir), inlined)
+
+
+def test_the_stored_model_classifies_another_table(spark, warehouse):
+    examples = [(1, "bus", "transport"), (2, "bus", "transport"), (3, "flat", "housing")]
+    texts.store_topic_model(warehouse, small_frame(spark, examples, "text_id bigint, text string, topic string"))
+    notes = small_frame(spark, [("A flat!", 1), ("unheard", 2), ("", 3), (None, 4)], "note string, text int")
+    housing, transport = 1 * 1.1 / 1.2, 2 * 0.1 / 2.2
+    expected = [(1, "housing", housing / (housing + transport)), (2, "transport", 2 / 3)]
+    expected += [(3, None, None), (4, None, None)]
+    assert_same_rows(texts.classify_with_stored_model(warehouse, notes, "note").drop("note", "probabilities"), expected)
