@@ -1,11 +1,16 @@
 """Parts of web addresses. The patterns follow RFC 3986 and accept any text."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityloom.functions.columns import ColumnOrName, column
+from cityloom.runtime import evaluate_in_turn
 
 _AUTHORITY_AND_PATH = r"\A(?:[A-Za-z][A-Za-z0-9+.-]*+:)?(?://([^/?#]*+))?([^?#]*+)"
+# Each part keeps its delimiter, which tells an empty part from a missing one.
+_PART_NAMES = ("scheme", "authority", "path", "query", "fragment")
+_PARTS = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*+:)?(//[^/?#]*+)?([^?#]*+)(\?[^#]*+)?(#.*)?"
+_BALANCED_BRACKETS = r"\A[^\[\]]*+(?:\[[^\[\]]++\][^\[\]]*+)?\z"
 
 
 def is_web_address(url: ColumnOrName) -> Column:
@@ -27,3 +32,42 @@ def download_format(url: ColumnOrName, content_type: ColumnOrName) -> Column:
         .when(path.rlike(r"(?i)\.xlsx?\z") | declared.rlike("(?i)spreadsheet"), "excel")
         .otherwise("csv")
     )
+
+
+def with_resolved_url(rows: DataFrame, name: str, base: ColumnOrName, reference: ColumnOrName) -> DataFrame:
+    """Add the address that a reference means on the page at ``base``, by section 5.2 of the RFC.
+
+    Nothing is normalised but dot segments. The result is null if it has no scheme or a broken host.
+    """
+    page, link = F.col("_page_url"), F.col("_link_url")
+    own_authority = (link["scheme"] != "") | (link["authority"] != "")
+    same_document = ~own_authority & (link["path"] == "")
+    folder = F.regexp_extract(page["path"], r"(?s)\A.*/", 0)
+    folder = F.when((page["authority"] != "") & (folder == ""), "/").otherwise(folder)
+    merged = F.concat(F.when(own_authority | link["path"].startswith("/"), "").otherwise(folder), link["path"])
+
+    scheme = F.when(link["scheme"] != "", link["scheme"]).otherwise(page["scheme"])
+    authority = F.when(own_authority, link["authority"]).otherwise(page["authority"])
+    path = F.when(same_document, page["path"]).otherwise(_without_dot_segments(F.col("_segments")))
+    query = F.when(same_document & (link["query"] == ""), page["query"]).otherwise(link["query"])
+    steps = {
+        "_page_url": _parts(base),
+        "_link_url": _parts(reference),
+        "_segments": F.split(F.regexp_replace(merged, r"\A(?:\.\.?(?:/|\z))++", ""), "/"),
+    }
+    usable = (scheme != "") & authority.rlike(_BALANCED_BRACKETS)
+    resolved = F.when(usable, F.concat(scheme, authority, path, query, link["fragment"]))
+    return evaluate_in_turn(rows, steps | {name: resolved}).drop(*steps)
+
+
+def _parts(url: ColumnOrName) -> Column:
+    return F.struct(*(F.regexp_extract(column(url), _PARTS, no).alias(part) for no, part in enumerate(_PART_NAMES, 1)))
+
+
+def _without_dot_segments(segments: Column) -> Column:
+    def follow(kept: Column, segment: Column) -> Column:
+        parent = F.when(F.size(kept) > 1, F.slice(kept, 1, F.size(kept) - 1)).otherwise(F.array(F.lit("")))
+        return F.when(segment == ".", kept).when(segment == "..", parent).otherwise(F.array_append(kept, segment))
+
+    kept = F.aggregate(segments, F.array().cast("array<string>"), follow)
+    return F.concat(F.array_join(kept, "/"), F.when(F.element_at(segments, -1).isin(".", ".."), "/").otherwise(""))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from cityloom.functions.columns import all_of
 from cityloom.functions.text import collapse_space, empty_as_null, trim_space
+from cityloom.functions.urls import with_resolved_url
 from cityloom.operators.relational import first_per_key
 from cityloom.runtime import evaluate_in_turn, evaluate_once
-from cityloom.sources.markup import page_links, page_outline, page_tables
+from cityloom.sources.markup import page_outline, page_tables
 
 # Elements that frame a page, and the elements that make up its text.
 PAGE_FRAME = ("script", "style", "nav", "footer", "header")
@@ -29,11 +30,11 @@ def extract_tables(pages: DataFrame, table_index: int | None = None) -> DataFram
 
     Given a ``table_index``, there is exactly one row per page, with a null grid if it has no such table.
     """
-    tables = page_tables(F.col("body"))
+    tables = page_tables(F.col("body"), table_index)
     if table_index is None:
         rows = pages.select("*", F.posexplode(tables).alias("table_index", "_table"))
     else:
-        rows = evaluate_once(pages, "_table", F.get(tables, table_index))
+        rows = evaluate_once(pages, "_table", F.get(tables, 0))
         rows = rows.withColumn("table_index", F.lit(table_index))
 
     def cleaned(row: Column) -> Column:
@@ -64,9 +65,14 @@ def extract_links(pages: DataFrame, key: str, pattern: str | None = None) -> Dat
     ``pattern`` is a regular expression searched in the resolved address, ignoring case. Without one, all
     links are kept.
     """
-    found = pages.select(key, F.posexplode(page_links(F.col("body"), F.col("url"))).alias("place", "link"))
-    text = F.substring(_joined(F.col("link.pieces"), ""), 1, LINK_TEXT_LENGTH)
-    links = found.select(key, "link.link_url", "place", text.alias("link_text"))
+
+    def as_link(anchor: Column) -> Column:
+        text = F.substring(_text_of(anchor, ""), 1, LINK_TEXT_LENGTH)
+        return F.struct(anchor["no"].alias("place"), trim_space(anchor["href"]).alias("href"), text.alias("link_text"))
+
+    outlined = evaluate_once(pages, "_page", page_outline(F.col("body"), only=["a"]))
+    found = outlined.select(key, "url", F.inline(F.transform("_page.elements", as_link)))
+    links = with_resolved_url(found, "link_url", "url", "href").drop("url", "href").dropna(subset="link_url")
     if pattern is not None:
         links = links.where(F.col("link_url").rlike(f"(?i){pattern}"))
     page = Window.partitionBy(key)
@@ -121,7 +127,7 @@ def _compound_test(compound: str) -> Callable[[Column], Column]:
     def test(element: Column) -> Column:
         conditions = [element["tag"] == tag.lower()] if tag and tag != "*" else []
         for mark, name in re.findall(r"([.#])([\w-]+)", qualifiers):
-            has_class = element["classes"].rlike(rf"(?<!\S){name}(?!\S)")
+            has_class = element["class"].rlike(rf"(?<!\S){name}(?!\S)")
             conditions.append(element["id"] == name if mark == "#" else has_class)
         return all_of(conditions)
 
@@ -136,14 +142,14 @@ def _inside(inner: Column, outer: Column) -> Column:
     return (inner["no"] > outer["no"]) & (inner["no"] <= outer["last"])
 
 
-def _joined(pieces: Column, separator: str) -> Column:
+def _text_of(element: Column, separator: str) -> Column:
+    pieces = F.slice("_page.pieces", element["first_piece"], element["pieces"])
     return F.array_join(F.array_remove(F.transform(pieces, trim_space), ""), separator)
 
 
 def _texts(rows: DataFrame, key: str, elements: Column, separator: str) -> DataFrame:
     def with_text(element: Column) -> Column:
-        pieces = F.slice("_page.pieces", element["first_piece"], element["pieces"])
-        return F.struct(element["tag"].alias("tag"), _joined(pieces, separator).alias("text"))
+        return F.struct(element["tag"].alias("tag"), _text_of(element, separator).alias("text"))
 
     texts = F.filter(F.transform(elements, with_text), lambda found: found["text"] != "")
     counted = evaluate_once(rows, "_texts", texts).withColumn("total", F.size("_texts"))

@@ -1,40 +1,27 @@
 """Cutting a column of HTML pages into flat lists that Spark expressions can query.
 
-Only the nesting is worked out here, including the end tags that HTML5 lets authors omit. One pattern finds
-the tags, which is several times faster than the standard library's event parser.
+The standard library tokenises the pages. All that is added here is where elements end whose end tag is left out.
 """
 
-import html
 import re
 from collections.abc import Collection
-from dataclasses import dataclass
 from functools import partial
-from urllib.parse import urljoin
+from html.parser import HTMLParser
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from cityloom.runtime import arrow_batched
 
 _OUTLINE = """
     struct<pieces: array<string>, elements: array<struct<
-        no: int, last: int, tag: string, id: string, classes: string, first_piece: int, pieces: int>>>
+        no: int, last: int, tag: string, id: string, class: string, href: string, first_piece: int, pieces: int>>>
 """
-_LINKS = "array<struct<link_url: string, pieces: array<string>>>"
 _TABLES = "array<struct<headed: boolean, cells: array<array<string>>>>"
 
-# A comment, a declaration, or a tag with its slash, name and attributes. Each may be cut off by the page end.
-_MARKUP = re.compile(
-    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
-    r"|[!?/][^>]*+>?)",
-    re.DOTALL,
-)
-_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-# Inside an attribute only complete entities count, so that "?a=1&region=2" keeps its "&reg".
-_ENTITY = re.compile(r"&#?\w+;")
-
-# Element categories from the HTML5 parsing rules.
+# Element categories of HTML5.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_RAW_TEXT = {"script", "style", "textarea", "title"}
+_RAW_TEXT = ("script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp")
 _INVISIBLE = {"script", "style", "template", "title"}
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | set(
@@ -42,139 +29,113 @@ _BLOCKS = _HEADINGS | set(
     footer form header hgroup hr li main menu nav ol p pre section summary table ul""".split()
 )
 _CELLS = {"td", "th"}
-_ROW_GROUPS = {"thead", "tbody", "tfoot"}
-_SCOPE = _CELLS | {"body", "caption", "object", "table", "template"}
-_ITEM_SCOPE = (_SCOPE | _BLOCKS) - {"address", "div", "p"}
+_SECTIONS = {"caption", "colgroup", "thead", "tbody", "tfoot"}
+_TABLE_PARTS = _SECTIONS | _CELLS | {"tr"}
+_SCOPE = _CELLS | {"caption", "object", "table", "template"}
 _INLINE_SCOPE = _SCOPE | _BLOCKS
+_ITEM_SCOPE = _INLINE_SCOPE - {"address", "div", "p"}
+_MAX_COLSPAN = 1000
 
-# The elements that each part of a table may lie in.
-_TABLE_PARENTS = {
-    **dict.fromkeys(_ROW_GROUPS | {"caption", "colgroup"}, {"table"}),
-    "tr": _ROW_GROUPS | {"table"},
-    **dict.fromkeys(_CELLS, _ROW_GROUPS | {"table", "tr"}),
-}
 # The open elements that a start tag ends, and the elements beyond which it does not look for them.
 _ENDED_BY_START = {
     "a": ({"a"}, _INLINE_SCOPE),
-    "li": ({"li"}, _ITEM_SCOPE),
     "table": ({"table"}, _SCOPE),
+    "li": ({"li"}, _ITEM_SCOPE),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _ITEM_SCOPE)),
     **dict.fromkeys(_HEADINGS, (_HEADINGS, _INLINE_SCOPE)),
 }
-# The elements beyond which an end tag does not look for its start. For the rest these are `_INLINE_SCOPE`.
-_END_SCOPES = {
-    **dict.fromkeys(_BLOCKS | {"a", "button", "object", "template"}, _SCOPE),
-    **dict.fromkeys(("table", *_TABLE_PARENTS), {"table"}),
-    "li": _SCOPE | {"ol", "ul"},
-}
 
 
-def page_outline(body: Column, removed: Collection[str] = ()) -> Column:
-    """A page's text ``pieces`` and its ``elements`` in order of start tags, without the ``removed`` tags.
+def page_outline(body: Column, removed: Collection[str] = (), only: Collection[str] = ()) -> Column:
+    """A page's text ``pieces`` and its ``elements`` in order of start tags: all, or those with the ``only`` tags.
 
-    The descendants of element ``no`` are those numbered up to its ``last``. Its text is ``pieces`` pieces
-    from ``first_piece`` on, counted from 1.
+    ``removed`` tags go with their content. The descendants of element ``no`` are those numbered up to its ``last``.
+    Its text is ``pieces`` pieces from ``first_piece`` on, counted from 1.
     """
-    return arrow_batched(partial(_outline, removed=removed), _OUTLINE)(body)
 
+    def outline(text: str | None) -> tuple:
+        page = _Page(text, removed)
+        return page.pieces, [element for element in page.elements if not only or element["tag"] in only]
 
-def page_links(body: Column, url: Column) -> Column:
-    """Each link of a page, resolved against the page's address, with the pieces of its text."""
-    return arrow_batched(_links, _LINKS)(body, url)
+    return arrow_batched(outline, _OUTLINE)(body)
 
 
-def page_tables(body: Column) -> Column:
-    """Each table of a page as rows of cell text, a spanning cell repeated in each place that it covers."""
-    return arrow_batched(_tables, _TABLES)(body)
+def page_tables(body: Column, index: int | None = None) -> Column:
+    """A page's tables, or just that of the ``index``, as rows of cell text. A spanning cell repeats in each place."""
+    return arrow_batched(partial(_tables, index=index), _TABLES)(F.when(body.rlike("(?i)<table"), body))
 
 
-@dataclass(eq=False)
-class _Element:
-    tag: str
-    attributes: dict[str, str]
-    hidden: bool
-    children: list
-    first_piece: int
-    end_piece: int = 0
-    last: int = 0
+class _Page(HTMLParser):
+    """Reads a page, or as much of it as it takes to reach the end of the table numbered ``until_table``."""
 
+    CDATA_CONTENT_ELEMENTS = _RAW_TEXT
 
-class _Page:
-    def __init__(self, body: str | None, removed: Collection[str] = ()):
-        self.elements = [_Element(tag, {}, False, [], 0) for tag in ("html", "body")]
-        self.pieces: list[str] = []
-        self._removed = _INVISIBLE | set(removed)
-        self._open = list(self.elements)
-        self._in_piece = False
-        self._read((body or "").replace("\r\n", "\n").replace("\r", "\n"))
+    def __init__(self, body: str | None, removed: Collection[str] = (), until_table: int | None = None):
+        super().__init__()
+        self.pieces, self.elements, self.tables, self._open = [], [], [], []
+        self._removed, self._in_piece = _INVISIBLE | set(removed), False
+        self._push("html")
+        self._push("body")
+        # The closing comment flushes the last text, and ends a comment or tag that the page cuts off.
+        text = re.sub("\r\n?", "\n", body or "") + "<!---->"
+        for part in re.split("(?i)(?<=</table>)", text) if until_table is not None else [text]:
+            self.feed(part)
+            if until_table is not None and until_table < len(self.tables) and "last" in self.tables[until_table]:
+                break
         self._pop_to(0)
 
-    def text_pieces(self, element: _Element) -> list[str]:
-        return self.pieces[element.first_piece : element.end_piece]
-
-    def _read(self, body: str) -> None:
-        position = 0
-        while markup := _MARKUP.search(body, position):
-            if markup.start() > position:
-                self._add_text(body[position : markup.start()])
-            position = markup.end()
-            slash, name, attributes = markup.groups()
-            if not name:
-                self._in_piece = False
-            elif slash:
-                self._end(name.lower())
-            else:
-                tag = name.lower()
-                self._start(tag, _attributes(attributes) if attributes else {})
-                if tag in _RAW_TEXT:
-                    raw = re.compile(rf"(?is).*?(?=</{tag}[\s/>]|\Z)").match(body, position)
-                    self._add_text(raw.group())
-                    position = raw.end()
-        self._add_text(body[position:])
-
-    def _add_text(self, text: str) -> None:
-        if not self._open[-1].hidden:
-            self.pieces.append((self.pieces.pop() if self._in_piece else "") + html.unescape(text))
-            self._in_piece = True
-
-    def _start(self, tag: str, attributes: dict[str, str]) -> None:
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
-            self._open[tag == "body"].attributes |= attributes
-        elif tag in _TABLE_PARENTS:
-            self._start_table_part(tag, attributes)
+            self._open[tag == "body"].update(_known(attrs))
+        elif tag in _TABLE_PARTS:
+            self._start_table_part(tag, attrs)
         elif tag != "head":
             if tag in _BLOCKS:
-                self._close(("p",), _INLINE_SCOPE)
+                self._close({"p"}, _SCOPE)
             if tag in _ENDED_BY_START:
                 self._close(*_ENDED_BY_START[tag])
-            self._push(tag, attributes)
+            self._push(tag, _link_attributes(self.get_starttag_text(), attrs) if tag == "a" else attrs)
             if tag in _VOID:
-                self._pop()
+                self._pop_to(len(self._open) - 1)
+
+    handle_startendtag = handle_starttag
+
+    def handle_endtag(self, tag: str) -> None:
+        if tag == "table" or tag in _TABLE_PARTS:
+            self._close({tag}, {"table"})
+        elif tag in _BLOCKS or tag in ("a", "button", "object", "template"):
+            self._close(_HEADINGS if tag in _HEADINGS else {tag}, _SCOPE | {"ol", "ul"} if tag == "li" else _SCOPE)
+        else:
+            self._close({tag}, _INLINE_SCOPE)
+        self._in_piece &= tag not in ("p", "br")
+
+    def handle_data(self, data: str) -> None:
+        if not self._open[-1]["hidden"]:
+            self.pieces.append(self.pieces.pop() + data if self._in_piece else data)
+            self._in_piece = True
+
+    def handle_comment(self, data: str) -> None:
+        self._in_piece = False
+
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """HTML5 reads ``<![...>`` as a comment."""
+        return self.parse_bogus_comment(start, report)
 
-    def _start_table_part(self, tag: str, attributes: dict[str, str]) -> None:
-        if self._open[-1].tag not in _TABLE_PARENTS[tag]:
-            depth = self._find(_TABLE_PARENTS[tag], ())
-            if not depth:
-                return
+    def _start_table_part(self, tag: str, attrs: list) -> None:
+        parents = {"table"} if tag in _SECTIONS else {"table", "thead", "tbody", "tfoot", "tr"} - {tag}
+        if depth := self._find(parents, ()):
             self._pop_to(depth + 1)
-        if tag == "tr" and self._open[-1].tag == "table":
-            self._push("tbody", {})
-        elif tag in _CELLS and self._open[-1].tag != "tr":
-            self._start_table_part("tr", {})
-        self._push(tag, attributes)
-
-    def _end(self, tag: str) -> None:
-        if self._open[-1].tag == tag != "body":
-            self._pop()
-        elif tag not in ("html", "body"):
-            self._close(_HEADINGS if tag in _HEADINGS else (tag,), _END_SCOPES.get(tag, _INLINE_SCOPE))
-            self._in_piece &= tag not in ("p", "br")
+            if tag not in _SECTIONS and self._open[-1]["tag"] == "table":
+                self._push("tbody")
+            if tag in _CELLS and self._open[-1]["tag"] != "tr":
+                self._push("tr")
+            self._push(tag, attrs)
 
     def _find(self, tags: Collection[str], boundaries: Collection[str]) -> int | None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
+        for depth in range(len(self._open) - 1, 1, -1):
+            if self._open[depth]["tag"] in tags:
                 return depth
-            if self._open[depth].tag in boundaries:
+            if self._open[depth]["tag"] in boundaries:
                 break
         return None
 
@@ -182,85 +143,66 @@ class _Page:
         if depth := self._find(tags, boundaries):
             self._pop_to(depth)
 
-    def _push(self, tag: str, attributes: dict[str, str]) -> None:
-        parent = self._open[-1]
-        element = _Element(tag, attributes, parent.hidden or tag in self._removed, [], len(self.pieces))
-        if not element.hidden:
+    def _push(self, tag: str, attrs: Collection = ()) -> None:
+        hidden = tag in self._removed or bool(self._open) and self._open[-1]["hidden"]
+        place = {"no": len(self.elements), "first_piece": len(self.pieces) + 1}
+        element = {"tag": tag, "hidden": hidden, "children": [], **place, **_known(attrs)}
+        if not hidden:
             self.elements.append(element)
-            parent.children.append(element)
+            if tag == "table":
+                self.tables.append(element)
+            elif tag in _TABLE_PARTS:
+                self._open[-1]["children"].append(element)
         self._open.append(element)
         self._in_piece = False
 
-    def _pop(self) -> None:
-        element = self._open.pop()
-        element.end_piece, element.last = len(self.pieces), len(self.elements) - 1
-        self._in_piece = False
-
     def _pop_to(self, depth: int) -> None:
         while len(self._open) > depth:
-            self._pop()
-
-
-def _attributes(text: str) -> dict[str, str]:
-    return {
-        name.lower(): _ENTITY.sub(lambda entity: html.unescape(entity.group()), "".join(value))
-        for name, *value in reversed(_ATTRIBUTE.findall(text))
-    }
-
-
-def _outline(body: str | None, removed: Collection[str]) -> tuple:
-    page = _Page(body, removed)
-    elements = [
-        (
-            number,
-            element.last,
-            element.tag,
-            element.attributes.get("id"),
-            element.attributes.get("class"),
-            element.first_piece + 1,
-            element.end_piece - element.first_piece,
-        )
-        for number, element in enumerate(page.elements)
-    ]
-    return page.pieces, elements
-
-
-def _links(body: str | None, url: str) -> list[tuple]:
-    page, links = _Page(body), []
-    for element in page.elements:
-        if element.tag == "a" and "href" in element.attributes:
-            try:
-                target = urljoin(url.partition("#")[0], element.attributes["href"].strip())
-            except ValueError:
-                continue
-            links.append((target, page.text_pieces(element)))
-    return links
-
-
-def _tables(body: str | None) -> list[tuple]:
-    page, tables = _Page(body), []
-    for table in (element for element in page.elements if element.tag == "table"):
-        rows = [
-            [cell for cell in row.children if cell.tag in _CELLS]
-            for group in table.children
-            for row in group.children
-            if row.tag == "tr"
-        ]
-        places: list[dict[int, str]] = [{} for _ in rows]
-        for top, cells in enumerate(rows):
-            left = 0
-            for cell in cells:
-                while left in places[top]:
-                    left += 1
-                text = places[top][left] = "".join(page.text_pieces(cell))
-                if cell.attributes:
-                    for row in places[top : top + (_span(cell, "rowspan") or len(rows))]:
-                        row.update(dict.fromkeys(range(left, left + min(_span(cell, "colspan") or 1, 1000)), text))
-        headed = bool(rows) and all(cell.tag == "th" for cell in rows[0])
-        tables.append((headed, [list(map(row.get, range(max(row, default=-1) + 1))) for row in places]))
-    return tables
-
-
-def _span(cell: _Element, attribute: str) -> int:
-    digits = re.match(r"\s*\+?([0-9]{1,9})", cell.attributes.get(attribute, ""))
+            element = self._open.pop()
+            element.update(last=len(self.elements) - 1, pieces=len(self.pieces) + 1 - element["first_piece"])
+            self._in_piece = False
+
+
+def _known(attrs: Collection) -> dict[str, str]:
+    return {name: text or "" for name, text in reversed(attrs) if name in ("id", "class", "href", "rowspan", "colspan")}
+
+
+def _link_attributes(start_tag: str, attrs: list) -> list:
+    """In an attribute only complete entities count, so ``?a=1&region=2`` keeps its ``&reg``."""
+    escaped, bare_ampersands = re.subn(r"&(?!#|\w+;)", "&amp;", start_tag)
+    if bare_ampersands:
+        reader, attrs = HTMLParser(), []
+        reader.handle_starttag = lambda _, found: attrs.extend(found)
+        reader.feed(escaped)
+    return attrs
+
+
+def _tables(body: str | None, index: int | None) -> list[tuple]:
+    if body is None:
+        return []
+    page, grids = _Page(body, until_table=index), []
+    for table in page.tables if index is None else page.tables[index : index + 1]:
+        sections = [[row["children"] for row in section["children"]] for section in table["children"]]
+        first_row = next((cells for rows in sections for cells in rows), None)
+        headed = first_row is not None and all(cell["tag"] == "th" for cell in first_row)
+        grids.append((headed, [row for rows in sections for row in _laid_out(rows, page.pieces)]))
+    return grids
+
+
+def _laid_out(rows: list[list[dict]], pieces: list[str]) -> list[list[str | None]]:
+    """The text in each place of one row group. A span ends with its group."""
+    places: list[dict[int, str]] = [{} for _ in rows]
+    for top, cells in enumerate(rows):
+        left = 0
+        for cell in cells:
+            while left in places[top]:
+                left += 1
+            text = "".join(pieces[cell["first_piece"] - 1 : cell["first_piece"] - 1 + cell["pieces"]])
+            for row in places[top : top + (_span(cell, "rowspan") or len(rows))]:
+                row.update(dict.fromkeys(range(left, left + min(_span(cell, "colspan") or 1, _MAX_COLSPAN)), text))
+    return [list(map(row.get, range(max(row, default=-1) + 1))) for row in places]
+
+
+def _span(cell: dict, attribute: str) -> int:
+    digits = attribute in cell and re.match(r"\s*\+?([0-9]{1,9})", cell[attribute])
     return int(digits.group(1)) if digits else 1
