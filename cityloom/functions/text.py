@@ -1,6 +1,7 @@
 """Cleaning free text and cutting it into terms."""
 
 import re
+import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -29,6 +30,11 @@ def empty_as_null(text: ColumnOrName) -> Column:
     return F.when(column(text) != "", column(text))
 
 
+def ascii_lower(text: ColumnOrName) -> Column:
+    """Lower-case A to Z and nothing else."""
+    return F.translate(column(text), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def letters_only(text: ColumnOrName) -> Column:
     """Lower-case words of a-z. Digits and accented letters vanish, and hyphenated words fuse."""
     return collapse_space(_keep_letters(text))
@@ -38,8 +44,9 @@ def expand_abbreviations(text: ColumnOrName, abbreviations: Mapping[str, str]) -
     """Lower-case the text, spell out whole-word abbreviations in order, and drop punctuation but ``$%-``."""
     expanded = F.lower(column(text))
     for short, full in abbreviations.items():
-        whole_word = rf"\Q{short}\E(?<![{_WORD}]\Q{short}\E)(?![{_WORD}])"
-        expanded = F.regexp_replace(expanded, whole_word, re.sub(r"[\\$]", r"\\\g<0>", full))
+        # The boundary is captured, because a look-behind would see only half of a letter beyond U+FFFF.
+        whole_word = rf"(?s)(?=.?\Q{short}\E)(\A|[^{_WORD}\p{{Cs}}])\Q{short}\E(?![{_WORD}])"
+        expanded = F.regexp_replace(expanded, whole_word, "$1" + re.sub(r"[\\$0-9]", r"\\\g<0>", full))
     return collapse_space(_keep(expanded, f"{_WORD}{_SPACE}$%-"))
 
 
@@ -65,5 +72,8 @@ def _keep_letters(text: ColumnOrName) -> Column:
 
 
 def _keep(text: Column, others: str) -> Column:
-    """Delete all but a-z, spaces and a class of other characters, which is slow to test and so comes last."""
-    return F.regexp_replace(text, f"[^a-z ](?<![{others}])", "")
+    """Delete all but a-z, spaces and a class of other characters, which is slow to test and so comes last.
+
+    A search may start on the second half of a letter beyond U+FFFF, so such halves are kept as well.
+    """
+    return F.regexp_replace(text, rf"[^a-z \p{{Cs}}{others}]", "")

@@ -11,6 +11,8 @@ from cityloom.runtime import materialize
 
 PREVIEW_ROWS = 500
 
+_CLOSING_SEMICOLON = re.compile(r";(?>[\s;]|--[^\n]*|/\*.*?\*/)*\Z", re.DOTALL)
+
 
 class RefusedQuery(ValueError):
     """The text is not one well-formed read query."""
@@ -45,6 +47,9 @@ def read_query(
     try:
         return spark.sql(f"{'WITH' if tables else ''} {bindings} (\n{query}\n)", arguments or None, **frames)
     except ParseException as error:
+        # Only now is it clear that a semicolon before closing comments is not part of a string.
+        if closing := _CLOSING_SEMICOLON.search(text):
+            return read_query(spark, text[: closing.start()], tables, read, parameters)
         raise RefusedQuery(f"Only a single read query is allowed: {error.getMessage()}") from error
 
 

@@ -36,20 +36,20 @@ def location_dimension_increment(spark: SparkSession, data_dir: str, warehouse:
     )
 
 
-def merge_resales(warehouse: Warehouse, delivery: DataFrame) -> int:
-    """Upsert a delivery into the stored resales by id. ``action`` records what the merge did to each row."""
+def merge_resales(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
+    """Upsert a delivery into the stored resales by id. The result, but not the table, has each row's ``action``."""
     identified, refused = screen(delivery, {"missing_resale_id": F.col("resale_id").isNull()})
     warehouse.replace("quarantine_resale_merge", refused)
-    stored = warehouse.read(RESALES).drop("action")
-    return warehouse.replace(RESALES, upsert(stored, identified, "resale_id", "resend_id"))
+    merged = upsert(warehouse.read(RESALES), identified, "resale_id", "resend_id")
+    warehouse.replace(RESALES, merged.drop("action"))
+    return merged
 
 
 def resale_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge the corrected and new resales into the stored table and return it."""
+    """Merge the corrected and new resales into the stored table, and return it with what happened to each row."""
     warehouse = warehouse or Warehouse.scratch(spark)
     _stored_resales(spark, data_dir, warehouse)
-    merge_resales(warehouse, read_table(spark, data_dir, "resale_resent"))
-    return warehouse.read(RESALES)
+    return merge_resales(warehouse, read_table(spark, data_dir, "resale_resent"))
 
 
 def _by_month(resales: DataFrame) -> DataFrame:

@@ -71,3 +71,8 @@ def test_messages_hold_every_value_and_one_bookmark(spark, data_dir):
     assert json.loads(records[0].message).keys() == {"type", "stream", "record", "time_extracted"}
     assert state[:5] == ("STATE", None, "station_usage", None, len(rows))
     assert json.loads(state.message)["value"]["bookmarks"]["station_usage"].keys() == {"last_extracted", "row_count"}
+
+
+def test_comments_may_follow_the_closing_semicolon(spark, sample_dir):
+    assert query_inputs(spark, sample_dir, "SELECT 1; -- note\n/* more */").first()[1] == 1
+    assert query_inputs(spark, sample_dir, "SELECT '; -- no note'").first()[1] == "; -- no note"

@@ -134,3 +134,40 @@ def test_address_parts(spark):
     check(spark, urls.url_domain("v"), {"HTTP://Data.Example:80/a b?c": "data.example:80", "no address": ""})
     formats = {"http://x/a.JSON#top": "json", "http://x/a.xls?v=1": "excel", "http://x/?f=a.json": "csv", None: "csv"}
     check(spark, urls.download_format("v", F.lit(None).cast("string")), formats)
+
+
+def test_letters_beyond_the_basic_plane_are_word_characters(spark):
+    expanded = text.expand_abbreviations("v", {"ml": "machine learning", "x": "10 times"})
+    assert evaluate(spark, expanded, ["𠮷田 ml 𝐀𝟏", "𠮷ml ml𠮷", "🙂ml🙂 ml,ml x"]) == [
+        "𠮷田 machine learning 𝐀𝟏",
+        "𠮷ml ml𠮷",
+        "machine learning machine learningmachine learning 10 times",
+    ]
+
+
+def test_references_resolve_as_in_the_standard(spark):
+    resolved = {
+        "g": "http://a/b/c/g",
+        "g:h": "g:h",
+        "//g": "http://g",
+        "?y": "http://a/b/c/d;p?y",
+        "#s": "http://a/b/c/d;p?q#s",
+        "": "http://a/b/c/d;p?q",
+        ".": "http://a/b/c/",
+        "../..": "http://a/",
+        "../../../g": "http://a/g",
+        "/./g": "http://a/g",
+        "..g": "http://a/b/c/..g",
+        "./g/.": "http://a/b/c/g/",
+        "g?y/../x": "http://a/b/c/g?y/../x",
+        "http:g": "http:g",
+        "d//a.csv": "http://a/b/c/d//a.csv",
+        "HTTPS://h.example/a/../b.csv": "HTTPS://h.example/b.csv",
+        "c.csv?": "http://a/b/c/c.csv?",
+        "c.csv#": "http://a/b/c/c.csv#",
+        "//[::1]:80/x": "http://[::1]:80/x",
+        "http://[broken/x": None,
+    }
+    references = small_frame(spark, zip(resolved), "v string")
+    found = urls.with_resolved_url(references, "url", F.lit("http://a/b/c/d;p?q#f"), "v")
+    assert dict(found.collect()) == resolved

@@ -24,8 +24,10 @@ def test_unseen_locations_are_added_above_the_known_ones(spark, warehouse, data_
 
 
 def test_merging_a_delivery_again_changes_no_value(spark, warehouse, sample_dir):
-    first = as_tuples(upkeep.resale_upsert(spark, sample_dir, warehouse).drop("action"))
-    assert_same_rows(upkeep.resale_upsert(spark, sample_dir, warehouse).drop("action"), first)
+    upkeep.resale_upsert(spark, sample_dir, warehouse)
+    first = as_tuples(warehouse.read(upkeep.RESALES))
+    upkeep.resale_upsert(spark, sample_dir, warehouse)
+    assert_same_rows(warehouse.read(upkeep.RESALES), first)
     without_id = sum(row["resale_id"] is None for row in read_rows(sample_dir, "resale_resent"))
     assert warehouse.read("quarantine_resale_merge").count() == without_id > 0
 
