@@ -5,6 +5,7 @@ they happen to arrive. Here each micro-batch is scored as a table, beside the st
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def with_frame_scores(readings: DataFrame, frame_size: int, min_readings: int) -
 
 @dataclass(frozen=True)
 class AnomalyDetector:
-    """Keeps every reading's score in ``crowding_scores``, and each station's last frame in ``crowding_recent``."""
+    """Keeps all scores, by day, in ``crowding_scores``, and each station's last frame in ``crowding_recent``."""
 
     warehouse: Warehouse
     frame_size: int = 50
@@ -71,7 +72,8 @@ class AnomalyDetector:
             known = fresh.unionByName(self.warehouse.read(RECENT))
             rows = rows.unionByName(self._stored_neighbours(fresh))
         scored = with_frame_scores(rows, self.frame_size, self.min_readings).dropna(subset="is_revision")
-        self.warehouse.append(SCORES, scored.withColumn("batch_no", F.lit(batch).cast("bigint")), batch=batch)
+        dated = scored.withColumns({"batch_no": F.lit(batch).cast("bigint"), "day": F.to_date("event_time")})
+        self.warehouse.append(SCORES, dated, batch=batch, partition_by="day")
         newest_first = [F.desc(name) for name in _ORDER]
         self.warehouse.replace(RECENT, top_per_key(known, ["station"], newest_first, self.frame_size), batch=batch)
 
@@ -91,8 +93,12 @@ class AnomalyDetector:
         earliest = late.agg(F.min("since.event_time")).first()[0]
         if earliest is not None:
             # The frames of the overtaken readings tell how far back the stored scores must be read.
-            history, time = self.warehouse.read(SCORES).join(lookup_side(late), "station"), F.col("event_time")
-            horizon = history.where(time >= timestamp_literal(earliest)).agg(F.min("frame_start")).first()[0]
-            reread = history.where(~F.col("is_revision") & (time >= timestamp_literal(horizon)))
+            late = lookup_side(late)
+            horizon = self._scores_since(earliest).join(late, "station").agg(F.min("frame_start")).first()[0]
+            reread = self._scores_since(horizon).where(~F.col("is_revision")).join(late, "station")
             neighbours = neighbours.unionByName(reread.select(*neighbours.columns))
         return neighbours.select(*_READING, F.when(moment > F.col("since"), True).alias("is_revision"))
+
+    def _scores_since(self, time: datetime) -> DataFrame:
+        start = timestamp_literal(time)
+        return self.warehouse.read(SCORES).where((F.col("day") >= F.to_date(start)) & (F.col("event_time") >= start))

@@ -4,6 +4,7 @@ A stream's progress is kept in the warehouse, and every write carries the number
 that Spark replays after a stop counts once. Each call takes in what has arrived and returns; call it again for more.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityloom.operators.relational import last_per_key
+from cityloom.runtime import scratch_scope
 from cityloom.sources.warehouse import Warehouse
 
 MAX_UNMERGED_BATCHES = 32
@@ -21,10 +23,8 @@ _STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Arrivals are often many small files. Spark would list them one per task and read them 32 per task.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    "spark.sql.files.openCostInBytes": "256k",
 }
+_STARTING = threading.Lock()
 
 
 def drain(
@@ -34,21 +34,25 @@ def drain(
     write_batch: Callable[[DataFrame, int | None], object],
     output_mode: str = "append",
 ) -> None:
-    """Hand every new micro-batch and its number to ``write_batch``, which maintains ``table``."""
+    """Hand every new micro-batch and its number to ``write_batch``, which maintains ``table``.
+
+    The scratch copies that a batch makes are removed when it ends.
+    """
+    write_batch = scratch_scope()(write_batch)
     writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(availableNow=True)
-    with _stream_defaults(stream.sparkSession):
+    with _STARTING, _stream_defaults(stream.sparkSession):
         query = writer.start(checkpointLocation=warehouse.checkpoint_folder(table))
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     if not warehouse.exists(table):
         write_batch(warehouse.spark.createDataFrame([], stream.schema), None)
 
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """While a query runs, apply those of the settings that the user has not chosen otherwise."""
+    """Apply the settings that the user has left open just while a query starts, which is when it copies them."""
     unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, _STREAM_DEFAULTS[name])

@@ -52,13 +52,6 @@ def process_window(warehouse: Warehouse, events: DataFrame, now: datetime | None
     return warehouse.read(SUMMARIES).where(F.col("pass_no") == pass_no).drop("pass_no")
 
 
-def with_current_marks(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """The events with ``processed`` set to 1 wherever a pass has handled them."""
-    marks = warehouse.read(HANDLED).select("event_id", F.col("processed").alias("_mark"))
-    marked = events.join(marks, "event_id", "left")
-    return marked.withColumn("processed", F.coalesce("_mark", "processed")).drop("_mark")
-
-
 def event_window_process(
     spark: SparkSession,
     data_dir: str,

@@ -1,11 +1,14 @@
 """Watching the upload folder: each new resale file is loaded once and the town summary kept current."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityloom.functions.numbers import DecimalTotal
+from cityloom.operators.maintenance import append_new
 from cityloom.plans.files import is_upload_for, read_uploads
-from cityloom.runtime import concurrently
+from cityloom.runtime import concurrently, materialize, session_with_defaults, small_frame
 from cityloom.sources.schemas import UPLOADED_RESALES
 from cityloom.sources.tables import stream_table
 from cityloom.sources.warehouse import Warehouse
@@ -16,16 +19,33 @@ RAW, REPORT, SUMMARY = "raw_upload_resale", "raw_upload_resale_files", "upload_t
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SUMS = ("file_count", "total_txns", *DecimalTotal._fields)
 
+# Uploads are many small files, which Spark would list one per task and read 32 per task.
+_SMALL_FILES = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
 
 def load_upload_folder(warehouse: Warehouse, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """``load_upload_stream`` over the loose ``.csv`` files of a folder, each known by its path.
+    """``load_upload_stream`` over the loose ``.csv`` files of a folder, each known by its name.
 
-    Spark passes over empty files and names that start with ``_`` or ``.``, which suits uploads in progress.
+    Spark passes over names that start with ``_`` or ``.``, which suits uploads in progress.
     """
-    reader = warehouse.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    files = reader.load(folder, pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch)
-    named = files.withColumns({"file_id": F.col("path"), "file_name": F.substring_index("path", "/", -1)})
-    return load_upload_stream(warehouse, named)
+    session = session_with_defaults(warehouse.spark, _SMALL_FILES)
+    source = {"path": folder, "format": "binaryFile", "schema": _BINARY_FILE, "pathGlobFilter": "*.csv"}
+    name = F.substring_index("path", "/", -1)
+    files = session.readStream.load(**source, maxFilesPerTrigger=files_per_batch)
+    summary = load_upload_stream(warehouse, files.withColumns({"file_id": name, "file_name": name}))
+
+    # An empty file is listed but yields no row, so the stream never shows it.
+    present = session.read.load(**source)
+    names = [(unquote(uri.rpartition("/")[2]),) for uri in present.inputFiles()]
+    listed = small_frame(session, names, "file_id string")
+    empty = materialize(listed.join(present.select(name.alias("file_id")), "file_id", "anti"))
+    if not empty.isEmpty():
+        refusal = {"file_name": F.col("file_id"), "row_count": F.lit(0), "refusal": F.lit("no_content")}
+        append_new(warehouse, REPORT, empty.withColumns(refusal), ["file_id"])
+    return summary
 
 
 def upload_bundle_stream(

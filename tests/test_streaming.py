@@ -130,8 +130,7 @@ def test_a_pass_marks_every_type_in_its_window_and_nothing_else(spark, warehouse
     events = [event(1, 4.99), event(2, 5), event(3, 7, "heartbeat"), event(4, 10) | {"payload": "{"}, event(5, 11)]
     folder = write_tables(tmp_path, stream_events=events)
     trailing.event_window_process(spark, folder, warehouse, minutes=5, now=START + timedelta(minutes=10))
-    marked = trailing.with_current_marks(warehouse, read_table(spark, folder, "stream_events"))
-    assert_same_rows(marked.select("event_id", "processed"), [(1, 0), (2, 1), (3, 1), (4, 1), (5, 0)])
+    assert_same_rows(warehouse.read(trailing.HANDLED).select("event_id", "processed"), [(2, 1), (3, 1), (4, 1)])
     assert_same_rows(warehouse.read(trailing.QUARANTINE).select("event_id"), [(4,)])
 
 
@@ -141,6 +140,7 @@ def test_each_upload_loads_once_across_a_stop(spark, warehouse, tmp_path):
     assert uploads.load_upload_folder(warehouse, str(folder)).isEmpty()
     for name in ("a.csv", "same content.csv", "ignored.CSV"):
         (folder / name).write_text("town,resale_price\nNORTH,1.00\nNORTH,1.01\n,x\n")
+    (folder / "empty 100%.csv").touch()
     (folder / "refused.csv").write_text("colour\nred\n")
     with pytest.raises(StreamingQueryException, match="stopped"):
         uploads.load_upload_folder(Interrupted(warehouse, appends=1), str(folder))
@@ -148,8 +148,9 @@ def test_each_upload_loads_once_across_a_stop(spark, warehouse, tmp_path):
     summary = uploads.load_upload_folder(warehouse, str(folder))
     assert_same_rows(summary, [("NORTH", 3, 5, 1.01), ("SOUTH", 1, 1, 5.0), (None, 2, 2, None)])
     assert warehouse.read(uploads.RAW).count() == 8
+    uploads.load_upload_folder(warehouse, str(folder))
     refused = warehouse.read(uploads.REPORT).select("file_name", "refusal").dropna()
-    assert_same_rows(refused, [("refused.csv", "unknown_column")])
+    assert_same_rows(refused, [("refused.csv", "unknown_column"), ("empty 100%.csv", "no_content")])
 
 
 def test_the_upload_summary_equals_that_of_the_batch_load(spark, data_dir):
