@@ -1,7 +1,7 @@
 """Correlations, trend lines and significance tests, computed from grouped sums."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from cityloom.functions.numbers import finite, is_finite, varies
 from cityloom.operators.ordering import with_position
 from cityloom.operators.profiling import with_place_in_distribution
 from cityloom.operators.relational import lookup_side, rows_of
-from cityloom.runtime import materialize, small_frame
+from cityloom.runtime import materialize, small_frame, task_count
 
 
 def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -43,6 +43,17 @@ def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return matrix.join(scores, "pair", "left").fillna(0, subset="pair_count").drop("pair")
 
 
+def pearson_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Only Pearson's coefficient of each two columns, which takes one aggregation and no sort."""
+
+    def pearson(a: str, b: str) -> Column:
+        x, y = finite(a), finite(b)
+        return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+
+    pairs = ({"column_a": a, "column_b": b, "pearson": pearson(a, b)} for a, b in combinations(names, 2))
+    return rows.select(rows_of(pairs))
+
+
 def _centred_margins(points: DataFrame) -> DataFrame:
     """Each distinct value's distance from its axis's mean, and its mid-rank's from the mean rank."""
     axis, weight = ["pair", "axis"], F.col("frequency")
@@ -94,8 +105,10 @@ def pairwise_t_tests(rows: DataFrame, group: str, value: str, level: float = 0.0
     numbered = with_position(summaries, ["name"], "position")
     summary = F.struct(*summaries.columns)
     earlier = F.explode(F.sequence(F.lit(1), F.col("position") - 1)).alias("position")
-    pairs = numbered.where(F.col("position") > 1).select(summary.alias("b"), earlier)
-    pairs = pairs.join(numbered.select(summary.alias("a"), "position"), "position")
+    # A summary is a few bytes but stands for many pairs, so the summaries are dealt out before they are paired.
+    later = numbered.where(F.col("position") > 1).repartition(task_count(rows.sparkSession), "position")
+    pairs = later.select(summary.alias("b"), earlier)
+    pairs = pairs.join(lookup_side(numbered.select(summary.alias("a"), "position")), "position")
 
     freedom = F.col("a.n") + F.col("b.n") - 2
     pooled = (F.col("a.squares") + F.col("b.squares")) / freedom

@@ -2,6 +2,7 @@
 
 import urllib.error
 import urllib.request
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -20,6 +21,7 @@ PAGE_TIMEOUT_SECONDS = 15
 FILE_TIMEOUT_SECONDS = 30
 USER_AGENT = "cityloom/0.1"
 
+_FLUSHED_BYTES, _BYTES_PER_ANSWER = 2**24, 1024
 _RESULT = pa.schema(
     {
         "url": pa.string(),
@@ -70,17 +72,32 @@ def fetch(
     download = partial(_download, transport, urlencode(parameters or {}))
 
     def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = 16 * connections
+        rows = (row for batch in batches for row in batch.to_pylist())
+        held, size = [], 0
         with ThreadPoolExecutor(connections) as pool:
-            for batch in batches:
-                for start in range(0, batch.num_rows, held):
-                    answers = pool.map(download, batch.slice(start, held).to_pylist())
-                    yield pa.RecordBatch.from_struct_array(pa.array(list(answers), pa.struct(_RESULT)))
+            for answer in _in_turn(pool, download, rows, connections):
+                held.append(dict(zip(_RESULT.names, answer)))
+                size += len(held[-1]["body"] or b"") + _BYTES_PER_ANSWER
+                if size >= _FLUSHED_BYTES:
+                    yield pa.RecordBatch.from_pylist(held, _RESULT)
+                    held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, _RESULT)
 
     checked = requests.withColumn("_allowed", is_web_address("url")).repartition(tasks, "url")
     return materialize(checked.mapInArrow(download_all, from_arrow_schema(_RESULT)))
 
 
+def _in_turn(pool: ThreadPoolExecutor, download: Callable, requests: Iterator[dict], ahead: int) -> Iterator[tuple]:
+    """Like ``pool.map``, but never more than ``ahead`` answers wait to be taken."""
+    pending = deque()
+    for request in requests:
+        pending.append(pool.submit(download, request))
+        if len(pending) > ahead:
+            yield pending.popleft().result()
+    while pending:
+        yield pending.popleft().result()
+
+
 def _download(transport: Transport, query: str, request: dict) -> tuple:
     url = request["url"]
     if not request.pop("_allowed"):

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cityloom.operators import sampling, statistics
 from cityloom.operators.profiling import sketch_numbers
@@ -127,3 +128,11 @@ def test_bootstrap_draws_with_replacement(spark, data_dir):
     assert max(largest_gap(ids, list(prices)), largest_gap(values, list(prices.values()))) <= 0.03
     assert len(set(ids)) == pytest.approx(len(prices) * (1 - math.exp(-10_000 / len(prices))), rel=0.02)
     assert means.std() == pytest.approx(np.std(list(prices.values())) / math.sqrt(10), rel=0.1)
+
+
+def test_the_pairs_of_many_groups_are_spread_over_the_tasks(spark):
+    rows = spark.range(4500).selectExpr("string(id % 1500) AS town", "double(id) AS price")
+    pairs = statistics.pairwise_t_tests(rows, "town", "price")
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1500 * 1499 // 2
+    assert len(sizes) >= 8 and max(sizes) < 1.5 * min(sizes)
