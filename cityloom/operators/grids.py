@@ -16,7 +16,6 @@ from cityloom.functions.text import empty_as_null
 from cityloom.runtime import evaluate_once
 
 BOOLEAN_TEXT = r"(?i)\A(?:true|false)\z"
-MAX_COLUMNS = 200
 
 
 def explode_records(rows: DataFrame, keep: Sequence[str], records: str = "records") -> DataFrame:
@@ -94,33 +93,19 @@ def column_names(labels: Column) -> Column:
     return F.transform(F.array(F.transform(labels, plain)), distinct)[0]
 
 
-def with_named_records(grids: DataFrame, name: str) -> DataFrame:
-    """Add each grid's records as a list of maps from ``column_names`` to text, ready for ``widen``."""
+def with_named_records(grids: DataFrame, name: str, names: Column | None = None) -> DataFrame:
+    """Add each grid's records as a list of maps to text from distinct ``names``, by default the ``column_names``."""
 
     def as_map(record: Column) -> Column:
         return F.map_from_arrays("_names", F.zip_with("_names", record, lambda _, text: empty_as_null(text)))
 
-    named = evaluate_once(grids, "_names", column_names(F.col("header")))
+    named = evaluate_once(grids, "_names", column_names(F.col("header")) if names is None else names)
     return evaluate_once(named, name, F.transform("records", as_map)).drop("_names")
 
 
-def widen(rows: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """Replace the map ``record`` by one text column per key. The other columns get a leading underscore.
-
-    Unrelated sources can bring any number of keys, so only the commonest ``max_columns`` become columns.
-    The rest stay in the map ``_other_fields``, and no value is lost.
-    """
-    keys = (
-        rows.select(F.posexplode(F.map_keys("record")).alias("place", "name"))
-        .groupBy("name")
-        .agg(F.count("*").alias("uses"), F.avg("place").alias("place"))
-        .orderBy(F.desc("uses"), "name")
-        .limit(max_columns + 1)
-        .collect()
-    )
-    names = [key.name for key in sorted(keys[:max_columns], key=lambda key: (key.place, key.name))]
-    columns = [column(name).alias(f"_{name}") for name in rows.columns if name != "record"]
-    columns += [F.col("record")[name].alias(name) for name in names]
-    if len(keys) > max_columns:
-        columns.append(F.map_filter("record", lambda key, _: ~key.isin(names)).alias("_other_fields"))
-    return rows.select(*columns)
+def widen(rows: DataFrame) -> DataFrame:
+    """Replace the map ``record`` by one text column per key. The other columns get a leading underscore."""
+    keys = rows.select(F.posexplode(F.map_keys("record")).alias("place", "name")).groupBy("name").agg(F.avg("place"))
+    names = [name for _, name in sorted((place, name) for name, place in keys.collect())]
+    others = [column(name).alias(f"_{name}") for name in rows.columns if name != "record"]
+    return rows.select(*others, *(F.col("record")[name].alias(name) for name in names))

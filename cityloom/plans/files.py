@@ -105,11 +105,11 @@ def read_downloads(downloads: DataFrame) -> DataFrame:
     )
 
 
-def _download_table(target: Column) -> Column:
-    """``downloaded_TARGET``. A target that is no plain name is made one, and kept distinct by a digest."""
+def target_table_name(prefix: str, target: Column) -> Column:
+    """``PREFIX_TARGET``. A target that is no plain name is made one, and kept distinct by a digest."""
     plain = F.substring(F.regexp_replace(target, "[^a-z0-9_]", "_"), 1, 64)
     name = F.when(plain == target, plain).otherwise(F.concat_ws("_", plain, F.substring(F.md5(target), 1, 12)))
-    return F.concat(F.lit("downloaded_"), name)
+    return F.concat(F.lit(f"{prefix}_"), name)
 
 
 def load_downloads(warehouse: Warehouse, downloads: DataFrame) -> JobRun:
@@ -119,7 +119,7 @@ def load_downloads(warehouse: Warehouse, downloads: DataFrame) -> JobRun:
     of each file goes to ``download_report``. Loading a file again adds nothing.
     """
     fetched = downloads.where(is_web_address("url") & F.col("content").isNotNull())
-    routed = read_downloads(downloads).withColumn("table", _download_table(F.col("target_table")))
+    routed = read_downloads(downloads).withColumn("table", target_table_name("downloaded", F.col("target_table")))
 
     def load(table: str) -> int:
         records = grids.explode_records(warehouse.read(STAGING).where(F.col("table") == table), ["file_id"])

@@ -2,28 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityloom.functions.encodings import decode_any
 from cityloom.plans.files import load_downloads
-from cityloom.plans.web import load_api_records, load_page_table
-from cityloom.sources.downloads import FILE_TIMEOUT_SECONDS, PAGE_TIMEOUT_SECONDS, Transport, fetch, http_get
+from cityloom.plans.typed_loads import load_api_rows, load_page_rows
+from cityloom.sources.downloads import FILE_TIMEOUT_SECONDS, Transport, fetch, http_get
 from cityloom.sources.run_log import JobRun
-from cityloom.sources.tables import read_table
 from cityloom.sources.warehouse import Warehouse
 
 
-def known_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every address of a page, API or file that was ever requested, once, with the timeout it deserves."""
-    timeouts = {"web_responses": PAGE_TIMEOUT_SECONDS, "data_files": FILE_TIMEOUT_SECONDS}
-    responses, files = (
-        read_table(spark, data_dir, table).select("url", F.lit(seconds).alias("timeout"))
-        for table, seconds in timeouts.items()
-    )
-    return responses.unionByName(files).dropna().groupBy("url").agg(F.max("timeout").alias("timeout"))
-
-
 def scrape_files(warehouse: Warehouse, addresses: DataFrame, target: str, transport: Transport = http_get) -> JobRun:
     """Download CSV, JSON and workbook files into ``downloaded_TARGET``. An unchanged file loads only once."""
     downloads = fetch(addresses.withColumn("timeout", F.lit(FILE_TIMEOUT_SECONDS)), transport).select(
@@ -37,10 +26,15 @@ def scrape_files(warehouse: Warehouse, addresses: DataFrame, target: str, transp
 
 
 def scrape_tables(
-    warehouse: Warehouse, addresses: DataFrame, target: str, table_index: int = 0, transport: Transport = http_get
+    warehouse: Warehouse,
+    addresses: DataFrame,
+    target: str,
+    table_index: int = 0,
+    append: bool = False,
+    transport: Transport = http_get,
 ) -> JobRun:
-    """Download pages and replace ``target`` with one table of each. A failed download is a page without."""
-    return load_page_table(warehouse, _as_responses(fetch(addresses, transport)), table_index, target)
+    """Download pages and load one table of each into ``target`` as typed rows. A failed download is a page without."""
+    return load_page_rows(warehouse, _as_responses(fetch(addresses, transport)), target, table_index, append)
 
 
 def scrape_api(
@@ -48,10 +42,11 @@ def scrape_api(
     addresses: DataFrame,
     target: str,
     parameters: Mapping[str, str] | None = None,
+    append: bool = False,
     transport: Transport = http_get,
 ) -> JobRun:
-    """Call JSON APIs with optional query parameters and replace ``target`` with their records."""
-    return load_api_records(warehouse, _as_responses(fetch(addresses, transport, parameters)), target)
+    """Call JSON APIs with optional query parameters and load their records into ``target`` as typed rows."""
+    return load_api_rows(warehouse, _as_responses(fetch(addresses, transport, parameters)), target, append)
 
 
 def _as_responses(answers: DataFrame) -> DataFrame:
@@ -59,4 +54,4 @@ def _as_responses(answers: DataFrame) -> DataFrame:
     if answers.where(F.col("error").isNull()).isEmpty():
         raise ConnectionError(f"No address was answered: {[row.error for row in answers.select('error').take(3)]}")
     body = F.when(F.col("error").isNull(), decode_any("body")).alias("body")
-    return answers.select(F.xxhash64("url").alias("response_id"), "url", "status_code", body)
+    return answers.select(F.xxhash64("url", "body").alias("response_id"), "url", "status_code", body)

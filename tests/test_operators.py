@@ -99,11 +99,14 @@ def test_labels_become_distinct_column_names(spark):
     assert names == ["price_net", "price_net__2", "column__3", "column__4", "id", "北区"]
 
 
-def test_widening_keeps_the_keys_that_get_no_column(spark):
-    records = [(1, {"a": "1", "b": "2"}), (2, {"a": "3", "b": None, "rare": "4"})]
-    wide = grids.widen(spark.createDataFrame(records, "id int, record map<string,string>"), max_columns=2)
-    assert wide.columns == ["_id", "a", "b", "_other_fields"]
-    assert sorted(wide.collect()) == [(1, "1", "2", {}), (2, "3", None, {"rare": "4"})]
+def test_every_field_of_two_wide_loads_gets_its_column(spark, warehouse):
+    for load, fields in enumerate([range(205), range(3, 208)]):
+        record = {f"f{no}": str(no + load) for no in fields}
+        wide = grids.widen(small_frame(spark, [(load, record)], "id int, record map<string,string>"))
+        warehouse.append("wide", wide, add_columns=True)
+    stored = warehouse.read("wide")
+    assert stored.columns == ["_id", *(f"f{no}" for no in range(208))]
+    assert_same_rows(stored.select("f0", "f204", "f207"), [("0", "204", None), (None, "205", "208")])
 
 
 def test_exactly_half_null_passes(spark):

@@ -57,6 +57,8 @@ def test_addresses_become_tables(spark, warehouse):
     scraping.scrape_tables(warehouse, addresses(spark, page), "cells", transport=transport).check()
     with pytest.raises(ConnectionError, match="HTTP 404"):
         scraping.scrape_tables(warehouse, addresses(spark, page), "cells", transport=serve({}))
-    assert warehouse.read("cells").first().value == "é"
+    assert warehouse.read("cells").first().asDict()["0"] == "é"
     scraping.scrape_api(warehouse, addresses(spark, api), "fields", transport=transport).check()
-    assert warehouse.read("fields").first().number_value == 3
+    later = serve({api: b'[{"y": 4.5}]'})
+    scraping.scrape_api(warehouse, addresses(spark, api), "fields", append=True, transport=later).check()
+    assert_same_rows(warehouse.read("fields").select("y"), [(3.0,), (4.5,)])
