@@ -1,10 +1,12 @@
 """The command line: ``python -m cityloom COMMAND``. It exits with 1 if a step of a job did not complete."""
 
 import argparse
+import dataclasses
 import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 from typing import get_type_hints
 
@@ -13,12 +15,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from cityloom.catalog import find_jobs
-from cityloom.models.features import prepare_examples
-from cityloom.models.regression import MODEL_TYPES
 from cityloom.models.tracking import model_history
 from cityloom.operators.sql import RefusedQuery
-from cityloom.plans import assets, console, elt, exports, loading, price_models, refresh, scraping
+from cityloom.plans import assets, console, elt, exports, inventory, loading, refresh, scraping, texts, training
 from cityloom.runtime import build_session, small_frame
+from cityloom.sources.image_files import read_image_files
 from cityloom.sources.run_log import COMPLETED, JobRun, run_history
 from cityloom.sources.schemas import DELIVERIES
 from cityloom.sources.tables import UnknownTable
@@ -28,8 +29,6 @@ from cityloom.streaming.uploads import load_upload_folder
 
 Options = argparse.Namespace
 
-_SCRAPERS = {"files": scraping.scrape_files, "tables": scraping.scrape_tables, "api": scraping.scrape_api}
-
 
 def _run(warehouse: Warehouse, options: Options) -> DataFrame:
     """Run one of the jobs that `jobs` lists."""
@@ -49,18 +48,18 @@ def _load(warehouse: Warehouse, options: Options) -> list[JobRun]:
     """Load CSV deliveries into the star schema, and validate it if all subjects are given."""
     paths = dict(options.deliveries)
     load = loading.load_warehouse if paths.keys() == DELIVERIES.keys() else loading.load_deliveries
-    return [load(warehouse, paths, options.quoted_line_breaks)]
+    return [load(warehouse, paths)]
 
 
 def _refresh(warehouse: Warehouse, options: Options) -> list[JobRun]:
     """Rebuild the housing, transport and energy marts from CSV deliveries."""
     rebuild = elt.run_elt if options.via_messages else refresh.refresh_marts
-    return rebuild(warehouse, dict(options.deliveries), options.only, options.quoted_line_breaks)
+    return rebuild(warehouse, dict(options.deliveries), options.only)
 
 
 def _ingest(warehouse: Warehouse, options: Options) -> list[JobRun]:
     """Load files of any schema as a table, and optionally build SQL models on it."""
-    source = elt.Source(options.path, options.type, quoted_line_breaks=options.quoted_line_breaks)
+    source = elt.Source(options.path, options.type)
     if not options.models:
         return [elt.ingest(warehouse, source, options.table, options.append)]
     models = [elt.SqlModel(**model) for model in json.loads(options.models.read_text())]
@@ -75,7 +74,19 @@ def _assets(warehouse: Warehouse, options: Options) -> list[JobRun]:
 def _scrape(warehouse: Warehouse, options: Options) -> list[JobRun]:
     """Download data files, HTML tables or API records into a table."""
     addresses = small_frame(warehouse.spark, [(url,) for url in set(options.urls)], "url string")
-    return [_SCRAPERS[options.kind](warehouse, addresses, options.table)]
+    scrapers = {
+        "files": scraping.scrape_files,
+        "tables": partial(scraping.scrape_tables, table_index=options.index, append=options.append),
+        "api": partial(scraping.scrape_api, append=options.append),
+    }
+    return [scrapers[options.kind](warehouse, addresses, options.table)]
+
+
+def _pictures(warehouse: Warehouse, options: Options) -> list[JobRun]:
+    """Decode a folder of PNG, JPEG, GIF or BMP files into a table of pictures."""
+    run = JobRun(warehouse, "ingest")
+    run.step(options.table, lambda: warehouse.replace(options.table, read_image_files(warehouse.spark, options.path)))
+    return [run]
 
 
 def _watch(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -97,11 +108,35 @@ def _export(warehouse: Warehouse, options: Options) -> str:
     return warehouse.folders(export)[0]
 
 
-def _train(warehouse: Warehouse, options: Options) -> DataFrame:
-    """Train and score a regression model on any table of the warehouse."""
-    examples = prepare_examples(warehouse.read(options.table), options.id, options.target)
-    price_models.train_model(warehouse, price_models.with_holdout(examples), options.type)
-    return model_history(warehouse)
+def _tables(warehouse: Warehouse, options: Options) -> DataFrame | str:
+    """Count the rows of every stored table, or list the folders that no table needs any more."""
+    if options.obsolete:
+        return "\n".join(folder for name in warehouse.names() for folder in warehouse.obsolete_folders(name))
+    return inventory.count_tables(warehouse).orderBy("table_name")
+
+
+def _profile(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Profile and chart some tables of the warehouse, or all that hold data."""
+    inventory.survey_warehouse(warehouse, options.tables).check()
+    return warehouse.read(inventory.COLUMNS)
+
+
+def _train(warehouse: Warehouse, options: Options) -> DataFrame | list[JobRun]:
+    """Train one type of model, or all, on any table of the warehouse."""
+    given = {field.name: getattr(options, field.name) for field in dataclasses.fields(training.Choices)}
+    choices = training.Choices(**{name: value for name, value in given.items() if value is not None})
+    model_types = training.MODEL_TYPES if options.type == "all" else [options.type]
+    run = training.Training(warehouse, options.table, choices=choices).train(model_types).run
+    return model_history(warehouse) if run.status == COMPLETED else [run]
+
+
+def _classify(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Give the texts of any table their topics, by the stored topic model."""
+    if options.fit:
+        texts.store_topic_model(warehouse, warehouse.read(options.fit))
+    scored = texts.classify_with_stored_model(warehouse, warehouse.read(options.table), options.column)
+    warehouse.replace(f"{options.table}_topics", scored)
+    return warehouse.read(f"{options.table}_topics")
 
 
 def _history(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -138,7 +173,6 @@ def _parser() -> argparse.ArgumentParser:
         return sub.add_argument
 
     deliveries = {"nargs": "+", "type": _pair, "metavar": "SUBJECT=PATH", "help": f"subjects: {', '.join(DELIVERIES)}"}
-    splittable = {"dest": "quoted_line_breaks", "action": "store_false", "help": "no CSV field holds a line break"}
 
     argument = command(_run, needs_warehouse=False)
     argument("job", choices=find_jobs(), metavar="JOB")
@@ -148,11 +182,9 @@ def _parser() -> argparse.ArgumentParser:
 
     argument = command(_load)
     argument("deliveries", **deliveries)
-    argument("--splittable", **splittable)
 
     argument = command(_refresh)
     argument("deliveries", **deliveries)
-    argument("--splittable", **splittable)
     argument("--only", choices=refresh.REFRESHES)
     argument("--via-messages", action="store_true", help="extract the rows as messages and load those")
 
@@ -161,7 +193,6 @@ def _parser() -> argparse.ArgumentParser:
     argument("table")
     argument("--type", choices=SOURCE_TYPES, default="csv")
     argument("--append", action="store_true")
-    argument("--splittable", **splittable)
     argument("--models", type=Path, help="a JSON list of objects with name, query and depends_on")
 
     argument = command(_assets)
@@ -169,9 +200,15 @@ def _parser() -> argparse.ArgumentParser:
     argument("--data", required=True)
 
     argument = command(_scrape)
-    argument("kind", choices=_SCRAPERS)
+    argument("kind", choices=["files", "tables", "api"])
     argument("table")
     argument("urls", nargs="+")
+    argument("--append", action="store_true", help="extend the table instead of replacing it; files always do")
+    argument("--index", type=int, default=0, help="which table of each page, from 0")
+
+    argument = command(_pictures)
+    argument("path")
+    argument("table")
 
     command(_watch)("folder")
 
@@ -184,11 +221,24 @@ def _parser() -> argparse.ArgumentParser:
     argument("table")
     argument("--format", choices=[*exports.FORMATS, "messages"], default="csv")
 
+    command(_tables)("--obsolete", action="store_true", help="list what a retention job may remove")
+    command(_profile)("tables", nargs="*")
+
     argument = command(_train)
-    argument("type", choices=MODEL_TYPES)
+    argument("type", choices=[*training.MODEL_TYPES, "all"])
+    argument("table")
+    argument("--id", dest="row_id", help="a unique column; by default one is made")
+    argument("--target", help="the measure to predict or forecast; by default the last")
+    argument("--features", nargs="+", help="the measures to cluster by; by default the first six")
+    for role in ("date", "text", "topic", "sentiment"):
+        argument(f"--{role}-column")
+    argument("--window", type=int, help="the points in a moving average")
+    argument("--alpha", type=float, help="the weight of the newest point in smoothing")
+
+    argument = command(_classify)
     argument("table")
-    argument("--id", help="a unique column; by default one is made")
-    argument("--target", help="the measure to predict; by default the last")
+    argument("column")
+    argument("--fit", metavar="TABLE", help="first fit the model on this table's columns text and topic")
 
     command(_history)("of", choices=["runs", "models"])
     return parser

@@ -10,29 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cityloom.functions.columns import ColumnOrName, all_present, column, measure_columns
-from cityloom.functions.dates import month_from_parts
+from cityloom.functions.columns import ColumnOrName, all_present, column
 from cityloom.functions.numbers import is_finite
 from cityloom.operators.relational import rows_of
 
-# A column whose name holds one of these words is taken for a date.
-DATE_WORDS = ("date", "time", "month", "year", "period")
 
-
-def prepare_series(
-    rows: DataFrame, keys: Sequence[str], period: Column | None = None, value: ColumnOrName | None = None
-) -> DataFrame:
-    """The mean finite value per non-null key and period.
-
-    By default the period comes from ``year`` and ``month`` or else the first column named like a date, and
-    the value is the last measure that is not named like one.
-    """
-    dated = [name for name in rows.columns if any(word in name.lower() for word in DATE_WORDS)]
-    if period is None:
-        by_parts = {"year", "month"} <= set(measure_columns(rows))
-        period = month_from_parts() if by_parts else column(dated[0]).cast("string").try_cast("date")
-    if value is None:
-        value = [name for name in measure_columns(rows) if name not in dated][-1]
+def prepare_series(rows: DataFrame, keys: Sequence[str], period: Column, value: ColumnOrName) -> DataFrame:
+    """The mean finite value per non-null key and period."""
     usable = rows.where(all_present(*keys) & is_finite(value))
     return usable.groupBy(*keys, period.alias("period")).agg(
         F.avg(column(value)).alias("actual")

@@ -4,7 +4,7 @@ from cityloom.runtime import build_session
 from cityloom.sources.schemas import INPUT_TABLES
 from cityloom.sources.warehouse import Warehouse
 from tests.hostile import write_hostile_copy
-from tests.support import sample_folder, write_tables
+from tests.support import sample_folder, with_other_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,12 +27,12 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def hostile_dir(spark, tmp_path_factory) -> str:
-    return write_hostile_copy(sample_folder("sf0.001"), tmp_path_factory.mktemp("hostile"))
+    return with_other_tables(write_hostile_copy(sample_folder("sf0.001"), tmp_path_factory.mktemp("hostile")), 200)
 
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, []))
+    return with_other_tables(write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, [])), 0)
 
 
 @pytest.fixture(params=["sample", "hostile"])

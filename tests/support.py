@@ -32,6 +32,13 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def with_other_tables(folder: str, rows: int) -> str:
+    """Add the first rows of the sample tables that some jobs read besides the city's own."""
+    for name in ("orders", "lineitem", "documents"):
+        pq.write_table(pq.read_table(f"{sample_folder('sf0.001')}/{name}.parquet")[:rows], f"{folder}/{name}.parquet")
+    return folder
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

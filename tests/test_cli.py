@@ -26,7 +26,7 @@ def test_a_job_takes_parameters_and_its_result_can_be_queried_and_exported(cityl
     assert "|  78|" in cityloom("sql", "SELECT count(*) + ? AS size FROM points", 1)
     folder = Path(cityloom("export", "points", "--format", "json").strip().removeprefix("file:"))
     assert sum(len(path.read_text().splitlines()) for path in folder.glob("*.json")) == 77
-    assert "r2_score" in cityloom("train", "linear", "points", "--id", "resale_id")
+    assert "r2_score" in cityloom("train", "linear_regression", "points", "--id", "resale_id")
 
 
 def test_loads_report_their_steps_and_fail_with_a_status(cityloom, tmp_path):
@@ -58,3 +58,17 @@ def test_a_refused_query_ends_with_a_message(cityloom, capsys):
     with pytest.raises(SystemExit, match="2"):
         cityloom("sql", "DROP TABLE things")
     assert "Only a single read query" in capsys.readouterr().err
+
+
+def test_an_unknown_file_is_ingested_counted_profiled_clustered_and_forecast(cityloom, warehouse, tmp_path):
+    records = [f"2024-01-0{day},{'bus' if day % 2 else 'flat'},t{day % 2},{day % 3},{2 * day}" for day in range(1, 10)]
+    (tmp_path / "visits.csv").write_text("\n".join(["visit_date,text,topic,gate,visitors", *records]))
+    cityloom("ingest", tmp_path / "visits.csv", "visits")
+    assert "|    visits|          1|        9|" in cityloom("tables")
+    cityloom("profile")
+    assert warehouse.read("profile_columns").where("column_name = 'visitors'").first().median == 10
+    assert "silhouette_score" in cityloom("train", "kmeans", "visits")
+    cityloom("train", "linear_trend", "visits")
+    assert warehouse.read("visits_linear_trend").where("period IS NULL").first().predicted == pytest.approx(20)
+    assert "needs 10 points" in cityloom("train", "sma_forecast", "visits", "--window", 9, status=1)
+    assert "confidence" in cityloom("classify", "visits", "text", "--fit", "visits")

@@ -3,13 +3,13 @@
 import json
 import math
 from collections import defaultdict
-from datetime import date
+from datetime import datetime
 from itertools import product
 
 import numpy as np
 import pytest
 
-from cityloom.models.series import prepare_series
+from cityloom.models.table_series import TableSeries
 from cityloom.models.tracking import model_history
 from cityloom.plans import forecasts
 from cityloom.runtime import small_frame
@@ -147,4 +147,4 @@ def test_each_series_logs_its_error(spark, warehouse, tmp_path):
     ],
 )
 def test_period_and_value_are_guessed_from_the_columns(spark, schema, rows):
-    assert_same_rows(prepare_series(small_frame(spark, rows, schema), []), [(date(2024, 3, 1), 2.0)])
+    assert_same_rows(TableSeries(small_frame(spark, rows, schema)).points, [(datetime(2024, 3, 1), 2.0, 0)])
