@@ -71,5 +71,6 @@ def _stored_stage(docs: DataFrame, stage: Callable[..., DataFrame], sf_dir: str)
 
 def _chosen(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that ``choose`` returns, as they came in, even if an operator adds a column of the same name."""
-    rows = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("original"))
-    return choose(rows).select("original.*")
+    used = ("doc_id", "text", "lang", "source")
+    names = [name if name in used else f"passenger_{place}" for place, name in enumerate(docs.columns)]
+    return choose(docs.toDF(*names)).select(names).toDF(*docs.columns)
