@@ -23,6 +23,8 @@ _STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Each partition's store would otherwise reserve megabytes of disk before it holds any state.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 _STARTING = threading.Lock()
 
