@@ -2,7 +2,7 @@
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ from cityloom.llm.arrays import run_bounds, run_heads
 from cityloom.llm.batches import binary_array, flat_bytes, list_array, struct_array
 from cityloom.llm.components import spanning_stars
 from cityloom.llm.rows import row_key, with_looked_up
-from cityloom.llm.similarity import DistinctContents, compare_in_tiles
+from cityloom.llm.similarity import DistinctContents, beside_centres, compare_in_tiles, dealt_into_blocks
 from cityloom.operators.relational import stored_lookup
 from cityloom.runtime import materialize, stores_result
 
@@ -23,6 +23,7 @@ MEAN_BUCKET_SIZE = 128
 MIN_BITS = 8
 # A pair is checked unless its share of differing signs is this many standard deviations above the threshold's.
 SCREEN_DEVIATIONS = 6
+ROUNDING_MARGIN = 1e-9
 
 
 def with_embedding_groups(
@@ -43,7 +44,10 @@ def with_embedding_groups(
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing, and vectors of
     different lengths never link. Repeated rows link with each other and share their verdict. A null id is never a
-    component's smallest unless it has no other. Buckets are compared in blocks of about ``block_size`` vectors.
+    component's smallest unless it has no other.
+
+    Buckets are compared in blocks of about ``block_size`` vectors. A crowd within half the threshold's angle of one
+    of its members costs linear work; counting the links of a looser one takes quadratic work, spread over tiles.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The cosine threshold must be above 0 and at most 1, not {threshold}")
@@ -80,7 +84,7 @@ class SignTables:
         """A vector's ``digest``, ``dimension``, packed ``signs`` and ``codes`` by table; null if it is unusable."""
 
         def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(self._sketch_batch, filter(len, batches))
+            return (_by_dimension(self._sketch_matrix, vectors) for vectors in filter(len, batches))
 
         return F.arrow_udf(apply, "digest binary, dimension int, signs binary, codes array<bigint>")(vector)
 
@@ -102,7 +106,7 @@ class SignTables:
     def verify(self, tile: pa.RecordBatch, pairs: np.ndarray) -> pa.RecordBatch:
         """For each linked node, how many rows it links with here, and one ``other`` node of its component."""
         matrix = _scaled_matrix(tile["content"], tile["dimension"][0].as_py())
-        squares = np.einsum("ij,ij->i", matrix, matrix)
+        squares = np.vecdot(matrix, matrix)
         linked = pairs & (matrix @ matrix.T / np.sqrt(np.outer(squares, squares)) >= self.threshold)
         nodes, roots = tile["node"].to_numpy(), np.arange(len(tile))
         attached, their_roots = spanning_stars(*np.nonzero(linked))
@@ -110,12 +114,17 @@ class SignTables:
         n_links = (linked | linked.T) @ tile["copies"].to_numpy()
         return pa.record_batch({"node": nodes, "other": nodes[roots], "n_links": n_links}).filter(n_links > 0)
 
-    def _sketch_batch(self, vectors: pa.Array) -> pa.Array:
-        dimensions = vectors.value_lengths().fill_null(0).to_numpy()
-        order = np.argsort(dimensions, kind="stable")
-        alike = np.split(order, run_bounds(run_heads(dimensions[order]))[1:-1])
-        sketches = [self._sketch_matrix(_scaled_matrix(vectors.take(rows), dimensions[rows[0]])) for rows in alike]
-        return pa.concat_arrays(sketches).take(np.argsort(order))
+    def verify_family(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pairs within half the threshold's angle. Any two vectors that close to one centre are linked."""
+        needed = math.sqrt((1 + self.threshold) / 2) + ROUNDING_MARGIN
+
+        def is_close(own: np.ndarray, centres: np.ndarray) -> pa.Array:
+            squares = np.vecdot(own, own) * np.vecdot(centres, centres)
+            return pa.array(np.vecdot(own, centres) / np.sqrt(squares) >= needed)
+
+        for pairs in filter(len, batches):
+            close = _by_dimension(is_close, pairs["content"], pairs["other_content"])
+            yield pairs.select(["node", "other"]).filter(close)
 
     def _sketch_matrix(self, matrix: np.ndarray) -> pa.Array:
         rows, dimension = matrix.shape
@@ -134,6 +143,17 @@ class SignTables:
         return signs.reshape(len(signs), self.count, self.bits) @ (1 << np.arange(self.bits))
 
 
+def _by_dimension(compute: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """Apply a function of matrices to columns of vectors, once for each length that the vectors have."""
+    dimensions = columns[0].value_lengths().fill_null(0).to_numpy()
+    order = np.argsort(dimensions, kind="stable")
+    results = [
+        compute(*(_scaled_matrix(vectors.take(rows), dimensions[rows[0]]) for vectors in columns))
+        for rows in np.split(order, run_bounds(run_heads(dimensions[order]))[1:-1])
+    ]
+    return pa.concat_arrays(results).take(np.argsort(order))
+
+
 def _scaled_matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
     """The vectors as doubles, zero if unusable. Scaling by a power of two is exact and rules out overflow."""
     matrix = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), dimension)
@@ -143,16 +163,26 @@ def _scaled_matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
 
 @stores_result
 def _linked_groups(rows: DataFrame, tables: SignTables, block_size: int) -> DataFrame:
-    distinct = DistinctContents(rows, tables.sketch)
-    bucket = ["dimension", "table", "code"]
-    members = distinct.nodes.select("node", "dimension", "signs", F.posexplode("codes").alias("table", "code"))
-    sizes = members.groupBy(*bucket).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    members = members.join(stored_lookup(sizes.where(F.col("blocks") > 1)), bucket, "left").withColumns(
-        {"block": F.pmod(F.xxhash64("node"), blocks), "open_blocks": blocks, "blocks": blocks}
-    )
+    distinct, bucket = DistinctContents(rows, tables.sketch), ["dimension", "table", "code"]
+
+    def members_of(nodes: DataFrame, *columns: str) -> DataFrame:
+        return nodes.select("node", *columns, "dimension", F.posexplode("codes").alias("table", "code"))
+
+    crowded = stored_lookup(members_of(distinct.nodes).groupBy(*bucket).count().where(F.col("count") > block_size))
+    crowd = materialize(members_of(distinct.nodes).join(crowded, bucket))
+    candidates = beside_centres(crowd, bucket, distinct.contents(crowd))
+    to_centres = stored_lookup(candidates.mapInArrow(tables.verify_family, "node bigint, other bigint"))
+    nodes = distinct.nodes.join(to_centres, "node", "left").withColumn("family", F.coalesce("other", "node"))
+
+    members, one = members_of(nodes, "family", "signs"), F.lit(1).cast("bigint")
+    in_one = members.join(crowded, bucket, "anti").withColumns({"block": one - 1, "open_blocks": one, "blocks": one})
+    in_many = dealt_into_blocks(members.join(crowded, bucket, "semi").withColumn("weight", one), bucket, block_size)
     schema = "node bigint, other bigint, n_links bigint"
+    members = in_one.unionByName(in_many)
     found = materialize(compare_in_tiles(members, bucket, tables.screen, distinct.contents, tables.verify, schema))
-    degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    groups = materialize(distinct.groups(found)).join(stored_lookup(degrees), "node", "left")
-    return groups.select("key", "group_id", (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"))
+
+    relatives = nodes.groupBy("family").agg((F.sum("copies") - 1).alias("n_links")).where(F.col("n_links") > 0)
+    counted = nodes.join(stored_lookup(relatives), "family").select("node", "n_links").union(found.drop("other"))
+    degrees = counted.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    groups = materialize(distinct.groups(found.drop("n_links").union(to_centres)))
+    return groups.join(stored_lookup(degrees), "node").select("key", "group_id", "n_links")

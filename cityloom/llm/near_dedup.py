@@ -1,8 +1,7 @@
 """Near-duplicate documents by weighted Jaccard similarity: BagMinHash, banding and exact multiset overlap.
 
-Every pair of texts that shares a band ends up either checked or connected through checked links, yet the work on
-a large family of near copies stays linear. Each text is first checked against the most central text that it shares
-a band with. Only what that leaves apart within a bucket is then compared, tile by tile.
+Every pair of texts that shares a band and has close signatures ends up either checked or connected through checked
+links. No bucket is capped; see ``similarity`` for how crowded ones are handled.
 """
 
 import hashlib
@@ -14,15 +13,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityloom.llm.bag_minhash import Overlaps, shingle_bags, signatures
 from cityloom.llm.batches import binary_array, flat_bytes, struct_array, text_function, text_slices
 from cityloom.llm.hashing import RollingHasher
 from cityloom.llm.rows import row_key, text_of, with_looked_up
-from cityloom.llm.similarity import DistinctContents, compare_in_tiles
-from cityloom.operators.relational import lookup_side, stored_lookup
+from cityloom.llm.similarity import DistinctContents, beside_centres, compare_in_tiles, dealt_into_blocks
+from cityloom.operators.relational import stored_lookup
 from cityloom.runtime import materialize, stores_result
 
 # A text counts as at least this long when blocks are filled, which bounds the members of a block as well.
@@ -107,15 +106,15 @@ class Banding:
                 yield pairs.select(["node", "other"]).filter(np.concatenate(found) >= self.threshold)
 
     def screen(self, tile: pa.RecordBatch) -> np.ndarray:
-        """The pairs from different families whose signatures are close and share no earlier band."""
+        """The pairs whose signatures are close and share no earlier band."""
         tags = flat_bytes(tile["signature"])[0].view(np.uint16).reshape(len(tile), -1)
-        families, size, earlier = tile["family"].to_numpy(), tags.shape[1], tile["band"][0].as_py()
+        size, earlier = tags.shape[1], tile["band"][0].as_py()
         needed = size * self.threshold - SCREEN_DEVIATIONS * math.sqrt(size * self.threshold * (1 - self.threshold))
-        pairs = families[:, None] != families
+        pairs = np.empty((len(tile), len(tile)), bool)
         for start in range(0, len(tile), _SCREENED_AT_ONCE):
             rows = slice(start, start + _SCREENED_AT_ONCE)
             agree = tags[rows, None] == tags
-            pairs[rows] &= agree.sum(axis=2, dtype=np.uint16) >= needed
+            pairs[rows] = agree.sum(axis=2, dtype=np.uint16) >= needed
             close = np.nonzero(pairs[rows])
             shared_bands = agree[close].reshape(-1, self.bands, self.band_size).all(axis=2)
             pairs[rows][close] = ~shared_bands[:, :earlier].any(axis=1)
@@ -147,57 +146,17 @@ class Banding:
 
 @stores_result
 def _linked_groups(rows: DataFrame, banding: Banding, block_bytes: int) -> DataFrame:
-    distinct = DistinctContents(rows, banding.sketch)
+    distinct, bucket = DistinctContents(rows, banding.sketch), ["band", "code"]
     banded = distinct.nodes.select("node", banding.buckets(F.col("signature")))
-    shared = stored_lookup(banded.groupBy("band", "code").count().where(F.col("count") > 1))
-    centrality = F.sum("count").over(Window.partitionBy("node"))
-    members = materialize(banded.join(shared, ["band", "code"]).withColumn("centrality", centrality).drop("count"))
-    contents = distinct.contents(members).drop("copies")
-
-    to_centres = materialize(_links_to_centres(members, contents, banding))
-    undecided = _undecided_members(members, to_centres, distinct.nodes, block_bytes)
-    further = compare_in_tiles(undecided, ["band", "code"], banding.screen, lambda _: contents, banding.verify, _LINKS)
-    return distinct.groups(to_centres.unionByName(further)).select("key", "group_id", "group_size")
-
-
-def _links_to_centres(members: DataFrame, contents: DataFrame, banding: Banding) -> DataFrame:
-    """Check each text against one other: that of its bucket mates whose own buckets are the fullest."""
-    centres = members.groupBy("band", "code").agg(F.max(F.struct("centrality", "node")).alias("centre"))
-    offers = members.join(stored_lookup(centres), ["band", "code"])
-    pairs = offers.groupBy("node").agg(F.max("centre")["node"].alias("other")).where(F.col("node") != F.col("other"))
-    others = lookup_side(contents).select(F.col("node").alias("other"), F.col("content").alias("other_content"))
-    return pairs.join(contents, "node").join(others, "other").mapInArrow(banding.verify_pairs, _LINKS)
+    shared = stored_lookup(banded.groupBy(*bucket).count().where(F.col("count") > 1))
+    members = materialize(banded.join(shared, bucket))
+    contents = distinct.contents(members)
+    to_centres = materialize(beside_centres(members, bucket, contents).mapInArrow(banding.verify_pairs, _LINKS))
 
-
-def _undecided_members(members: DataFrame, to_centres: DataFrame, nodes: DataFrame, block_bytes: int) -> DataFrame:
-    """The members of buckets that hold several families, dealt into blocks.
-
-    A family is a centre and the texts linked to it. The heaviest family of a bucket that exceeds one block goes
-    to the last blocks, which are not compared with each other.
-    """
     weight = F.least(F.greatest("bytes", F.lit(MIN_TEXT_BYTES)), F.lit(block_bytes))
-    described = nodes.join(to_centres, "node", "left").select(
+    described = distinct.nodes.join(to_centres, "node", "left").select(
         "node", "signature", F.coalesce("other", "node").alias("family"), weight.alias("weight")
     )
-    members = materialize(members.drop("centrality").join(described, "node"))
-
-    families = members.groupBy("band", "code", "family").agg(F.sum("weight").alias("weight"))
-    buckets = families.groupBy("band", "code").agg(
-        F.sum("weight").alias("total"), F.max(F.struct("weight", "family")).alias("heaviest")
-    )
-    settled = F.when(F.col("total") > block_bytes, F.col("heaviest"))
-    buckets = buckets.where(F.col("total") > F.col("heaviest.weight")).select(
-        "band",
-        "code",
-        settled["family"].alias("settled_family"),
-        F.ceil(F.zeroifnull(settled["weight"]) / block_bytes).alias("settled_blocks"),
-        F.ceil((F.col("total") - F.zeroifnull(settled["weight"])) / block_bytes).alias("open_blocks"),
-    )
-
-    lot, open_blocks = F.xxhash64("node"), F.col("open_blocks")
-    late_block = F.when(F.col("family") == F.col("settled_family"), open_blocks + F.pmod(lot, F.col("settled_blocks")))
-    return members.join(stored_lookup(buckets), ["band", "code"]).select(
-        *("band", "code", "node", "family", "signature", "open_blocks"),
-        late_block.otherwise(F.pmod(lot, open_blocks)).alias("block"),
-        (open_blocks + F.col("settled_blocks")).alias("blocks"),
-    )
+    undecided = dealt_into_blocks(materialize(members.drop("count").join(described, "node")), bucket, block_bytes)
+    further = compare_in_tiles(undecided, bucket, banding.screen, lambda _: contents, banding.verify, _LINKS)
+    return distinct.groups(to_centres.unionByName(further)).select("key", "group_id", "group_size")

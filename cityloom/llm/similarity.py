@@ -1,6 +1,8 @@
 """What the near-duplicate operators share: one node per distinct content, and comparing buckets tile by tile.
 
-Pairs exist only inside a task, as cells of a bounded matrix. They are never rows of a table.
+Pairs exist only inside a task, as cells of a bounded matrix. They are never rows of a table. To keep the work on a
+crowd of near copies linear, each node is first checked against one central node. Those that pass form that centre's
+family, and members of one family need no comparing with each other.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -8,12 +10,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityloom.llm.batches import map_groups
 from cityloom.llm.components import connected_components
-from cityloom.operators.relational import stored_lookup
+from cityloom.operators.relational import lookup_side, stored_lookup
 from cityloom.runtime import materialize, spread
 
 
@@ -50,6 +52,43 @@ class DistinctContents:
         return self._sketches.select("key", "digest").join(stored_lookup(grouped), "digest").drop("digest").distinct()
 
 
+def beside_centres(members: DataFrame, bucket: Sequence[str], contents: DataFrame) -> DataFrame:
+    """Pair each ``node`` with one ``other``: that of its bucket mates whose own buckets are the fullest.
+
+    Members carry their bucket's ``count``. A pair carries the ``content`` and the ``other_content``.
+    """
+    centrality = F.sum("count").over(Window.partitionBy("node"))
+    rated = members.withColumn("centre", F.struct(centrality.alias("centrality"), "node"))
+    offers = members.join(stored_lookup(rated.groupBy(*bucket).agg(F.max("centre").alias("centre"))), bucket)
+    pairs = offers.groupBy("node").agg(F.max("centre")["node"].alias("other")).where(F.col("node") != F.col("other"))
+    contents = contents.select("node", "content")
+    return pairs.join(contents, "node").join(lookup_side(contents).toDF("other", "other_content"), "other")
+
+
+def dealt_into_blocks(members: DataFrame, bucket: Sequence[str], capacity: int) -> DataFrame:
+    """Lay out for ``compare_in_tiles`` the members of buckets that hold several values of ``family``.
+
+    A block holds about ``capacity`` of ``weight``. In a bucket of several blocks, the heaviest family goes to the
+    last ones, which are not compared with each other.
+    """
+    families = members.groupBy(*bucket, "family").agg(F.sum("weight").alias("weight"))
+    buckets = families.groupBy(*bucket).agg(
+        F.sum("weight").alias("total"), F.max(F.struct("weight", "family")).alias("heaviest")
+    )
+    settled = F.when(F.col("total") > capacity, F.col("heaviest"))
+    buckets = buckets.where(F.col("total") > F.col("heaviest.weight")).select(
+        *bucket,
+        settled["family"].alias("settled_family"),
+        F.ceil(F.zeroifnull(settled["weight"]) / capacity).alias("settled_blocks"),
+        F.ceil((F.col("total") - F.zeroifnull(settled["weight"])) / capacity).alias("open_blocks"),
+    )
+    lot, open_blocks = F.xxhash64("node"), F.col("open_blocks")
+    late_block = F.when(F.col("family") == F.col("settled_family"), open_blocks + F.pmod(lot, F.col("settled_blocks")))
+    layout = {"block": late_block.otherwise(F.pmod(lot, open_blocks)), "blocks": open_blocks + F.col("settled_blocks")}
+    dealt = members.join(stored_lookup(buckets), bucket).withColumns(layout)
+    return dealt.drop("weight", "settled_family", "settled_blocks")
+
+
 def compare_in_tiles(
     members: DataFrame,
     bucket: Sequence[str],
@@ -60,10 +99,10 @@ def compare_in_tiles(
 ) -> DataFrame:
     """Compare the members of each bucket, however large, in tasks of bounded size.
 
-    A member (``node``) lies in one ``block`` of its bucket's ``blocks``. A tile is a pair of blocks of which at
-    least one is among the first ``open_blocks``; members of later blocks need no comparing with each other.
-    The first pass moves only sketches: ``screen`` gives the matrix of a tile's pairs that may be alike. Only
-    members of such a pair are joined to their ``contents``, and ``verify`` decides on the remaining pairs.
+    A member (``node``, ``family``) lies in one ``block`` of its bucket's ``blocks``. A tile is a pair of blocks of
+    which at least one is among the first ``open_blocks``. The first pass moves only sketches: ``screen`` gives the
+    matrix of a tile's pairs that may be alike. Only members of such a pair from different families are joined to
+    their ``contents``, and ``verify`` decides on those pairs.
     """
     block, opposite = F.col("block"), F.col("opposite")
     reach = F.when(block < F.col("open_blocks"), F.col("blocks")).otherwise(F.col("open_blocks"))
@@ -74,7 +113,8 @@ def compare_in_tiles(
     )
 
     def pairs_of(tile: pa.RecordBatch) -> np.ndarray:
-        pairs = np.triu(screen(tile), 1)
+        families = tile["family"].to_numpy()
+        pairs = np.triu(screen(tile) & (families[:, None] != families), 1)
         if tile["low"][0] != tile["high"][0]:
             blocks = tile["block"].to_numpy()
             pairs &= blocks[:, None] != blocks

@@ -26,9 +26,10 @@ def verdicts(rows) -> list[tuple]:
 def test_a_crowd_a_chain_and_copies_match_all_pairs_when_buckets_are_split(spark):
     rng = np.random.default_rng(3)
     crowd = rng.standard_normal(24) + 0.22 * rng.standard_normal((150, 24))
+    cores = [crowd[0] + 0.07 * rng.standard_normal((80, 24)), crowd[1] + 0.02 * rng.standard_normal((60, 24))]
     angles = rng.permutation(12) * 0.25
     chain = np.pad(np.column_stack((np.cos(angles), np.sin(angles))), ((0, 0), (0, 22)))
-    vectors = np.vstack((rng.standard_normal((200, 24)), crowd, chain, crowd[:5], crowd[:3] * 3))
+    vectors = np.vstack((rng.standard_normal((200, 24)), crowd, *cores, chain, crowd[:5], crowd[:3] * 3))
     rows = small_frame(spark, enumerate(vectors.tolist()), VECTORS)
     assert verdicts(with_embedding_groups(rows, block_size=16, miss_rate=1e-7)) == all_pairs(vectors)
 
