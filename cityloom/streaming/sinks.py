@@ -15,7 +15,7 @@ from cityloom.operators.relational import last_per_key
 from cityloom.runtime import scratch_scope
 from cityloom.sources.warehouse import Warehouse
 
-MAX_UNMERGED_BATCHES = 32
+MAX_UNMERGED_BATCHES = 8
 
 _STREAM_DEFAULTS = {
     # State that grows with the result belongs on disk, not on the heap.
@@ -71,13 +71,16 @@ def maintain_aggregate(aggregate: DataFrame, warehouse: Warehouse, table: str, k
     A batch writes only the groups that it changed, and a group's latest row counts. The table is merged
     once many batches have piled up.
     """
+    earlier_versions = [warehouse.exists(table)]
 
     def write_changes(changes: DataFrame, batch: int | None) -> None:
+        earlier_versions.append(warehouse.exists(table))
         # A replayed batch must run again for Spark to rebuild its state. Its rows then repeat, which is harmless.
         warehouse.append(table, changes.withColumn("batch_no", F.lit(batch).cast("bigint")))
 
     drain(aggregate, warehouse, table, write_changes, output_mode="update")
+    rows = last_per_key(warehouse.read(table), keys, "batch_no") if any(earlier_versions) else warehouse.read(table)
     if len(warehouse.folders(table)) > MAX_UNMERGED_BATCHES:
-        warehouse.replace(table, last_per_key(warehouse.read(table), keys, "batch_no"))
-    rows = warehouse.read(table)
-    return (rows if len(warehouse.folders(table)) == 1 else last_per_key(rows, keys, "batch_no")).drop("batch_no")
+        warehouse.replace(table, rows)
+        rows = warehouse.read(table)
+    return rows.drop("batch_no")

@@ -27,7 +27,7 @@ _SMALL_FILES = {
 
 
 def load_upload_folder(warehouse: Warehouse, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """``load_upload_stream`` over the loose ``.csv`` files of a folder, each known by its name.
+    """``load_upload_stream`` over the loose ``.csv`` files of a folder, each known by its path.
 
     Spark passes over names that start with ``_`` or ``.``, which suits uploads in progress.
     """
@@ -35,15 +35,15 @@ def load_upload_folder(warehouse: Warehouse, folder: str, files_per_batch: int =
     source = {"path": folder, "format": "binaryFile", "schema": _BINARY_FILE, "pathGlobFilter": "*.csv"}
     name = F.substring_index("path", "/", -1)
     files = session.readStream.load(**source, maxFilesPerTrigger=files_per_batch)
-    summary = load_upload_stream(warehouse, files.withColumns({"file_id": name, "file_name": name}))
+    summary = load_upload_stream(warehouse, files.withColumns({"file_id": F.col("path"), "file_name": name}))
 
     # An empty file is listed but yields no row, so the stream never shows it.
     present = session.read.load(**source)
-    names = [(unquote(uri.rpartition("/")[2]),) for uri in present.inputFiles()]
-    listed = small_frame(session, names, "file_id string")
-    empty = materialize(listed.join(present.select(name.alias("file_id")), "file_id", "anti"))
+    paths = [(path, path.rpartition("/")[2]) for path in map(unquote, present.inputFiles())]
+    listed = small_frame(session, paths, "file_id string, file_name string")
+    empty = materialize(listed.join(present.select(name.alias("file_name")), "file_name", "anti"))
     if not empty.isEmpty():
-        refusal = {"file_name": F.col("file_id"), "row_count": F.lit(0), "refusal": F.lit("no_content")}
+        refusal = {"row_count": F.lit(0), "refusal": F.lit("no_content")}
         append_new(warehouse, REPORT, empty.withColumns(refusal), ["file_id"])
     return summary
 

@@ -108,6 +108,16 @@ def test_later_events_withdraw_an_alert_also_after_merging(spark, warehouse, tmp
     assert alerts(3, 100) == [("poor_air_quality", 87.0)]
 
 
+def test_squashed_batches_still_show_only_each_group_s_latest_row(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("cityloom.sources.warehouse._SQUASHED_AT_ONCE", 2)
+    for number in (1, 2):
+        arrive(tmp_path, [event(number, 1)])
+    found = feeds.crowding_tumbling_stream(spark, str(tmp_path), warehouse, files_per_batch=1)
+    assert_same_rows(found.select("event_count"), [(2,)])
+    assert list(Path(warehouse.root).glob("_streams/*/state/0/0/*.changelog")), "the state is not in RocksDB"
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_lateness_bound_drops_stragglers(spark, warehouse, tmp_path):
     for batch in ([event(1, 0), event(2, 600)], [event(3, 601)], [event(4, 1), event(5, 602)]):
         found = feeds.crowding_tumbling_stream(spark, arrive(tmp_path, batch), warehouse, lateness=timedelta(hours=1))
