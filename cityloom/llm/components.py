@@ -1,8 +1,8 @@
 """Connected components of a graph that no machine has to hold.
 
-Rounds of the large-star and small-star steps (Kiveris et al., 2014) turn every component into a star around its
+Alternating large-star and small-star steps (Kiveris et al., 2014) turn every component into a star around its
 smallest node. Both steps are a minimum and a join, so a hub is pre-aggregated or split, never gathered. Between
-rounds each task contracts the links that it happens to see, which saves most of the rounds.
+steps each task contracts the links that it happens to see, which saves most of them.
 """
 
 from collections.abc import Iterator

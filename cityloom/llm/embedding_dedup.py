@@ -43,7 +43,7 @@ def with_embedding_groups(
     missed with probability ``miss_rate``, at every size of table, and a closer pair far more rarely.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing, and vectors of
-    different lengths never link. Repeated rows link with each other and share their verdict. A null id is never a
+    different lengths never link. Repeated rows link with each other and share their outcome. A null id is never a
     component's smallest unless it has no other.
 
     Buckets are compared in blocks of about ``block_size`` vectors. A crowd within half the threshold's angle of one

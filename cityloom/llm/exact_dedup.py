@@ -72,7 +72,7 @@ class CopyTracker:
         drain(both, self._warehouse, self._table, self._record, output_mode="update")
         return self
 
-    def verdicts(self) -> DataFrame:
+    def decisions(self) -> DataFrame:
         """One row per document taken in so far. Of equal texts, the row with the largest id stays.
 
         The columns are ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``, ``locator`` and ``first_id``,
@@ -92,8 +92,8 @@ class CopyTracker:
         )
 
     def survivors(self) -> DataFrame:
-        """The corpus without the rows that ``verdicts`` drops."""
-        dropped = stored_lookup(self.verdicts().where(~F.col("kept")).select("locator"))
+        """The corpus without the rows that ``decisions`` drops."""
+        dropped = stored_lookup(self.decisions().where(~F.col("kept")).select("locator"))
         corpus = self._spark.read.parquet(self._path)
         return corpus.join(dropped, _locator(corpus) == dropped["locator"], "anti")
 

@@ -53,7 +53,7 @@ def with_near_duplicate_groups(
     20,000 is missed at 0.8 and one in two million at 0.85.
 
     A text with too few words is a single shingle, so null, empty and blank texts form one group. Repeated rows
-    count towards the size and share their verdict. A null id is never a group's smallest unless it has no other.
+    count towards the size and share their outcome. A null id is never a group's smallest unless it has no other.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The similarity threshold must be above 0 and at most 1, not {threshold}")

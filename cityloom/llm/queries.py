@@ -93,7 +93,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are equal but for the case of A to Z, and keep the last of each group."""
     tracker = CopyTracker(Warehouse.scratch(spark), f"{data_dir}/documents.parquet").update()
     digest = F.lower(F.hex("digest")).alias("text_sha256")
-    return tracker.verdicts().select("doc_id", "keep_id", "group_size", "kept", digest)
+    return tracker.decisions().select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,9 +34,9 @@ def test_state_outlives_a_stop_and_digests_that_collide_merge_nothing(spark, war
         patch.setattr(Warehouse, "append", append_and_stop)
         tracker().update()
     deliver(spark, corpus, {1: "ABC", 9: "XYZ", 8: "qqq"})
-    verdicts = tracker().update().verdicts()
+    decisions = tracker().update().decisions()
     expected = [(1, 5, 2, 5), (5, 5, 2, 5), (6, 9, 2, 5), (9, 9, 2, 5), (8, 8, 1, 5), (7, 7, 1, 7)]
-    assert_same_rows(verdicts.select("doc_id", "keep_id", "group_size", "first_id"), expected)
+    assert_same_rows(decisions.select("doc_id", "keep_id", "group_size", "first_id"), expected)
 
 
 def test_odd_rows_and_clashing_columns(spark):
