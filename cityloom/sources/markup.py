@@ -6,6 +6,7 @@ The standard library tokenises the pages. All that is added here is where elemen
 import re
 from collections.abc import Collection
 from functools import partial
+from html import unescape
 from html.parser import HTMLParser
 
 from pyspark.sql import Column
@@ -111,12 +112,15 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1]["hidden"]:
+            data = unescape(data) if self._open[-1]["tag"] == "textarea" else data
             self.pieces.append(self.pieces.pop() + data if self._in_piece else data)
             self._in_piece = True
 
     def handle_comment(self, data: str) -> None:
         self._in_piece = False
 
+    handle_pi = handle_comment
+
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """HTML5 reads ``<![...>`` as a comment."""
         return self.parse_bogus_comment(start, report)
