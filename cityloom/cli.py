@@ -117,7 +117,7 @@ def _tables(warehouse: Warehouse, options: Options) -> DataFrame | str:
 
 def _profile(warehouse: Warehouse, options: Options) -> DataFrame:
     """Profile and chart some tables of the warehouse, or all that hold data."""
-    inventory.survey_warehouse(warehouse, options.tables).check()
+    inventory.profile_warehouse(warehouse, options.tables).check()
     return warehouse.read(inventory.COLUMNS)
 
 

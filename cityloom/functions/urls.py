@@ -34,8 +34,8 @@ def download_format(url: ColumnOrName, content_type: ColumnOrName) -> Column:
     )
 
 
-def with_resolved_url(rows: DataFrame, name: str, base: ColumnOrName, reference: ColumnOrName) -> DataFrame:
-    """Add the address that a reference means on the page at ``base``, by section 5.2 of the RFC.
+def with_resolved_url(rows: DataFrame, name: str, base: ColumnOrName, href: ColumnOrName) -> DataFrame:
+    """Add the address that a link means on the page at ``base``, by section 5.2 of the RFC.
 
     Nothing is normalised but dot segments. The result is null if it has no scheme or a broken host.
     """
@@ -52,7 +52,7 @@ def with_resolved_url(rows: DataFrame, name: str, base: ColumnOrName, reference:
     query = F.when(same_document & (link["query"] == ""), page["query"]).otherwise(link["query"])
     steps = {
         "_page_url": _parts(base),
-        "_link_url": _parts(reference),
+        "_link_url": _parts(href),
         "_segments": F.split(F.regexp_replace(merged, r"\A(?:\.\.?(?:/|\z))++", ""), "/"),
     }
     usable = (scheme != "") & authority.rlike(_BALANCED_BRACKETS)

@@ -139,9 +139,9 @@ def _seed_centres(points: DataFrame, count: int, starts: int) -> list[np.ndarray
     """
     chosen = [np.empty((0, len(points.columns)))] * starts
     options = list(enumerate(chosen))
-    for round_no in range(count + 1):
+    for scan_no in range(count + 1):
         outcomes = defaultdict(list)
-        for (start, seeds), (inertia, drawn) in zip(options, _draws(points, [seeds for _, seeds in options], round_no)):
+        for (start, seeds), (inertia, drawn) in zip(options, _draws(points, [seeds for _, seeds in options], scan_no)):
             outcomes[start].append((float(f"{inertia:.9g}"), seeds.tolist(), drawn))
         options = []
         for start, (inertia, seeds, drawn) in ((start, min(found)) for start, found in outcomes.items()):
@@ -152,14 +152,14 @@ def _seed_centres(points: DataFrame, count: int, starts: int) -> list[np.ndarray
     return chosen
 
 
-def _draws(points: DataFrame, seedings: list[np.ndarray], round_no: int) -> list[tuple[float, list]]:
+def _draws(points: DataFrame, seedings: list[np.ndarray], scan_no: int) -> list[tuple[float, list]]:
     """For each set of seeds, its inertia and some rows drawn in proportion to their share of it, by a race."""
 
     def summarize(chunks: Iterator[np.ndarray]) -> dict:
         inertia, times = np.zeros(len(seedings)), np.full((len(seedings), _CANDIDATES_PER_SEED), np.inf)
         winners = np.zeros((*times.shape, seedings[0].shape[1]))
         for chunk in chunks:
-            random = np.random.default_rng([SEED, round_no, zlib.crc32(chunk[:8].tobytes())])
+            random = np.random.default_rng([SEED, scan_no, zlib.crc32(chunk[:8].tobytes())])
             for no, seeds in enumerate(seedings):
                 reach = np.cumsum(squared_distances(seeds, chunk).min(axis=0) if len(seeds) else np.ones(len(chunk)))
                 inertia[no] += reach[-1]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cityloom.functions.columns import text_columns
-from cityloom.operators.discovery import apply_types, discover_types, survey
+from cityloom.operators.discovery import apply_types, discover_types, types_and_row_count
 from cityloom.operators.relational import union_labelled
 from cityloom.operators.sql import read_query
 from cityloom.plans.refresh import REFRESHES, chosen_refreshes
@@ -77,24 +77,24 @@ def extract_and_load(run: JobRun, source: Source, table: str) -> None:
     catalog, messages = f"{table}_catalog", f"{table}_messages"
 
     @cache
-    def surveyed() -> tuple[DataFrame, dict[str, str], int]:
+    def examined() -> tuple[DataFrame, dict[str, str], int]:
         text = source.read(warehouse.spark)
-        found, row_count = survey(text)
+        found, row_count = types_and_row_count(text)
         declared = {name: kind for name, kind in source.declared_types().items() if name in found}
         return apply_types(text, found | declared), found, row_count
 
     def discover() -> int:
-        typed, found, _ = surveyed()
+        typed, found, _ = examined()
         chosen = dict(typed.dtypes)
         entries = [(number, name, found[name], chosen[name]) for number, name in enumerate(found, 1)]
         return warehouse.replace(catalog, small_table(entries, _CATALOG))
 
     def extract() -> int:
-        typed, _, row_count = surveyed()
+        typed, _, row_count = examined()
         return warehouse.replace(messages, to_messages(typed, table, row_count), file_format="text")
 
     def load() -> int:
-        return load_messages(warehouse, table, warehouse.folders(messages), surveyed()[0].schema)
+        return load_messages(warehouse, table, warehouse.folders(messages), examined()[0].schema)
 
     run.step(_DISCOVER, discover)
     run.step(_EXTRACT, extract, after=[_DISCOVER])

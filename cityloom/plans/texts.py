@@ -89,10 +89,10 @@ def classify_with_stored_model(
     model = TopicModel(stored.drop("term", "idf").dropna(subset="label"))
     scored = model.predict(tfidf.vectorize(rows.select(F.struct("*").alias("row"), column(text_column).alias("text"))))
     probabilities = F.col("probabilities")
-    verdict = F.struct("predicted", F.array_max(F.map_values(probabilities)).alias("confidence"), probabilities)
-    judged = scored.select("row.*", F.when(F.col("text") != "", verdict).alias("_verdict"))
+    outcome = F.struct("predicted", F.array_max(F.map_values(probabilities)).alias("confidence"), probabilities)
+    classified = scored.select("row.*", F.when(F.col("text") != "", outcome).alias("_outcome"))
     outputs = {"topic": "predicted", "confidence": "confidence", "probabilities": "probabilities"}
-    return judged.withColumns({name: F.col("_verdict")[field] for name, field in outputs.items()}).drop("_verdict")
+    return classified.withColumns({new: F.col("_outcome")[field] for new, field in outputs.items()}).drop("_outcome")
 
 
 def text_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:

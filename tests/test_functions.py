@@ -145,7 +145,7 @@ def test_letters_beyond_the_basic_plane_are_word_characters(spark):
     ]
 
 
-def test_references_resolve_as_in_the_standard(spark):
+def test_links_resolve_as_in_the_standard(spark):
     resolved = {
         "g": "http://a/b/c/g",
         "g:h": "g:h",
@@ -168,6 +168,6 @@ def test_references_resolve_as_in_the_standard(spark):
         "//[::1]:80/x": "http://[::1]:80/x",
         "http://[broken/x": None,
     }
-    references = small_frame(spark, zip(resolved), "v string")
-    found = urls.with_resolved_url(references, "url", F.lit("http://a/b/c/d;p?q#f"), "v")
+    links = small_frame(spark, zip(resolved), "v string")
+    found = urls.with_resolved_url(links, "url", F.lit("http://a/b/c/d;p?q#f"), "v")
     assert dict(found.collect()) == resolved
