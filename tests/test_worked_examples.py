@@ -3,14 +3,19 @@
 import math
 from datetime import date
 
-from cityloom.plans import exploration, forecasts, prices, upkeep
+from cityloom.plans import assets, console, exploration, exports, forecasts, prices, star, texts, upkeep, validation
 from cityloom.sources.schemas import INPUT_TABLES
 from tests.support import assert_same_rows, write_tables
 
 
-def tables(folder, name: str, columns: str, *rows: tuple) -> str:
+def tables(folder, name: str, columns: str, *rows: tuple, **others: list[dict]) -> str:
     records = [dict(zip(columns.split(), row)) for row in rows]
-    return write_tables(folder, **dict.fromkeys(INPUT_TABLES, []) | {name: records})
+    return write_tables(folder, **dict.fromkeys(INPUT_TABLES, []) | others | {name: records})
+
+
+def resales(folder, columns: str, *rows: tuple, **others: list[dict]) -> str:
+    numbered = ((no, *row) for no, row in enumerate(rows, 1))
+    return tables(folder, "resale_flats", f"resale_id {columns}", *numbered, **others)
 
 
 def test_copies_agree_in_nulls_and_nan_but_not_in_null_against_empty(spark, tmp_path):
@@ -75,3 +80,114 @@ def test_the_price_trend_weighs_each_month_once_and_closes_gaps(spark, tmp_path)
     points = [(1, 1.0, 2.0), (2, 5.0, 3.0), (9, 3.0, 4.0)]
     expected = [("A", "x", date(2024, month, 1), *values, 1.0, 2.0, 4 / 3, 5.0) for month, *values in points]
     assert_same_rows(forecasts.town_price_trend_forecast(spark, folder), expected)
+
+
+def test_means_of_towns_round_halves_away_from_zero_and_ranks_leave_gaps(spark, tmp_path):
+    sales = [("A", 4.0), ("A", 4.0), ("A", -0.5), ("A", math.nan), (None, -2.5), ("B", None)]
+    folder = resales(tmp_path, "town resale_price", *sales)
+    compared = [("A", 4, 3.0, 1.0, 1.0), (None, 1, -3.0, 1.0, -4.0), ("B", 1, None, 1.0, None)]
+    assert_same_rows(prices.town_vs_overall_price(spark, folder), compared)
+    ranks = prices.price_rank_in_town(spark, folder).select("resale_id", "price_rank", "town_avg")
+    assert_same_rows(ranks, [(1, 1, 3.0), (2, 1, 3.0), (3, 3, 3.0), (4, 4, 3.0), (5, 1, -3.0), (6, 1, None)])
+
+
+def test_a_price_at_the_mean_or_the_parameter_is_not_above_it(spark, tmp_path):
+    folder = resales(tmp_path, "resale_price", (0.0,), (3.0,), (2.0,), (3.0,), (math.inf,))
+    above = prices.above_average_resales(spark, folder).select("resale_id", "list_position")
+    assert_same_rows(above, [(2, 1), (4, 2)])
+    listed = console.sql_console_query(spark, folder, above=2).select("row_no", "resale_id", "truncated")
+    assert_same_rows(listed, [(1, 2, False), (2, 4, False)])
+
+
+def test_staging_and_the_pivot_round_halves_to_even(spark, tmp_path):
+    sales = [("A", "MICRO", 2.0), ("A", "MICRO", 3.0), ("A", "1 BED", 3.5), ("", "MICRO", 1.005), ("B", "MICRO", None)]
+    folder = resales(tmp_path, "town flat_type resale_price", *sales, (None, "MICRO", 9.0))
+    pivot = prices.town_type_price_pivot(spark, folder).select("town", "micro", "bed_1")
+    assert_same_rows(pivot, [("A", 2.0, 4.0), ("", 1.0, None)])
+    staged = assets.asset_refresh_town_type_stats(spark, folder).select("town", "txn_count", "avg_price")
+    assert_same_rows(staged, [("A", 2, 2.5), ("A", 1, 3.5), ("", 1, 1.0), ("B", 0, None)])
+    index = [("A", 3.0, 3, 100.0), ("", 1.0, 1, 33.3), ("B", None, 0, None)]
+    assert_same_rows(assets.asset_refresh_price_index(spark, folder), index)
+
+
+def test_energy_sums_of_nothing_are_zero(spark, tmp_path):
+    rows = [(2024, "a", 1.0, None), (2024, "a", 0.015, math.nan), (None, "a", 5.0, 5.0)]
+    folder = tables(tmp_path, "energy_usage", "year sector consumption_gwh cost_million_sgd", *rows)
+    assert_same_rows(assets.asset_refresh_energy_trends(spark, folder), [(2024, "a", 1.02, 0.0, 0.0)])
+
+
+def test_a_flat_without_an_area_costs_nothing_per_square_metre_in_the_star(spark, tmp_path):
+    sales = [("2024-01", "A", "x", 1.0, 8.0), ("2024-01", "A", "x", 4.0, 0.0), ("2024-13", "A", "x", 9.0, 1.0)]
+    folder = resales(tmp_path, "month town flat_type resale_price floor_area_sqm", *sales)
+    assert_same_rows(star.star_monthly_prices(spark, folder), [("A", 2024, 1, 2, 3.0, 1.0, 4.0, 0.06)])
+
+
+def test_quartiles_interpolate_and_a_price_on_a_fence_is_no_outlier(spark, tmp_path):
+    folder = resales(tmp_path, "town resale_price", *zip("AAAABB", [-2.0, 2.0, 3.0, 7.0, 4.0, math.inf]))
+    outliers = exploration.price_iqr_outliers(spark, folder)
+    assert_same_rows(outliers, [(1, "A", -2.0, "low", -1.0, 7.0)])
+    towns = [("A", 4, 2.5, 2.5, 10.25, 10.25**0.5, 3.0, 0.0), ("B", 1, 4.0, 4.0, 0.0, 0.0, 0.0, None)]
+    assert_same_rows(exploration.price_distribution_stats(spark, folder), towns)
+    summary = exploration.numeric_summary(spark, folder).where("value_count > 0").drop("table_name")
+    assert_same_rows(summary, [("resale_price", 5, 2.8, 10.7**0.5, -2.0, 2.0, 3.0, 4.0, 7.0)])
+
+
+def test_bins_lines_and_correlations_of_four_points(spark, tmp_path):
+    points = [("x", 0.0, 1.0), ("x", 20.0, 2.0), ("y", 20.0, 2.0), (None, 40.0, 7.0), ("y", None, 9.0)]
+    folder = resales(tmp_path, "flat_type floor_area_sqm resale_price", *points)
+    bins = [("x", 0, 0.0, 2.0, 1), ("x", 10, 20.0, 22.0, 1), ("y", 10, 20.0, 22.0, 1), (None, 19, 38.0, 40.0, 1)]
+    assert_same_rows(exploration.area_histogram(spark, folder), bins)
+    assert_same_rows(exploration.area_price_trendlines(spark, folder), [("x", 2, 0.05, 1.0), ("y", 1, None, None)])
+    of_area = exploration.correlation_matrix(spark, folder).where("column_a = 'floor_area_sqm'").drop("column_a")
+    expected = [("floor_area_sqm", 4, 1.0, 1.0), ("lease_commence_date", 0, None, None)]
+    assert_same_rows(of_area, [*expected, ("resale_price", 4, 120 / (800 * 22) ** 0.5, 1.0)])
+
+
+def test_band_edges_corrections_and_purges(spark, tmp_path):
+    sales = [("VELMOR QUAY", "2024-01", -1.0), ("VELMOR QUAY", None, 400_000.0), (None, "2024-01", 400_000.5)]
+    folder = resales(tmp_path, "town month resale_price", *sales, ("B", "", -1.0), ("B", "", None))
+    banded = prices.resale_wrangle(spark, folder).select("resale_id", "year", "price_band", "is_mature")
+    assert_same_rows(banded, [(2, None, "Budget", True), (3, 2024, "Mid", False)])
+    corrected = upkeep.resale_correct_and_purge(spark, folder).drop("month", "town")
+    assert_same_rows(corrected, [(1, 660_000.0, True), (2, 400_000.0, False), (3, 400_000.5, False), (5, None, False)])
+
+
+def test_checks_let_nulls_pass_and_compare_towns_untrimmed(spark, tmp_path):
+    others = {"area_population": [{"planning_area": "North"}], "resale_resent": [{"resale_id": 9}, {"resale_id": None}]}
+    sales = [("NORTH", 0.0, 300.0), ("north ", math.nan, 300.5), ("", 1.0, None), (None, None, 0.0)]
+    folder = resales(tmp_path, "town resale_price floor_area_sqm", *sales, **others)
+    orphans = [("resale_area", "north ", 1), ("resale_area", "", 1), ("resent_resale", "9", 1)]
+    assert_same_rows(validation.orphan_key_report(spark, folder), orphans)
+    findings = validation.validation_suite(spark, folder).where("status IN ('warn', 'fail')")
+    expected = {"null:town": 1, "null:flat_type": 4, "null:resale_price": 2, "town_diversity": 3}
+    expected |= {"non_positive_price": 1, "invalid_floor_area": 2, "missing_town": 2}
+    assert dict(findings.select("check_name", "found").collect()) == expected
+
+
+def test_stations_are_looked_up_as_of_each_month_and_differenced_across_gaps(spark, tmp_path):
+    months = [(1, None, 2023, 1, 1), (2, "Old", 2023, 2, None), (3, "New", 2024, 2, 5)]
+    columns = "usage_id station_name year month tap_in_count tap_out_count station_code line_name"
+    folder = tables(tmp_path, "station_usage", columns, *((*month, 1, "A1", "Red") for month in months))
+    names = upkeep.ridership_as_of_lookup(spark, folder).select("usage_id", "name_then", "name_year_before")
+    assert_same_rows(names, [(1, None, None), (2, "Old", None), (3, "New", "Old")])
+    trips = forecasts.ridership_weighted_average(spark, folder, window=2).select("trips", "wma", "difference")
+    assert_same_rows(trips, [(2.0, None, None), (6.0, 14 / 3, 4.0)])
+
+
+def test_a_late_row_of_an_earlier_year_overwrites_no_address(spark, tmp_path):
+    rows = [(1, "Hill", 2022, "B", "2"), (2, "Hill", 2023, "B", None), (9, "Hill", 2020, "A", "1")]
+    folder = tables(tmp_path, "school_enrollment", "enrollment_id school_name year address postal_code", *rows)
+    assert_same_rows(upkeep.school_address_overwrite(spark, folder), [("Hill", "B", None, "A", 2022)])
+
+
+def test_only_csv_turns_empty_text_into_null(spark, tmp_path):
+    folder = tables(tmp_path, "module_feedback", "feedback_id module_name comment", (1, "", 'NULL "x"\n'))
+    copies = exports.format_conversion(spark, folder).select("format", "module_name", "comment")
+    names = {"csv": None, "json": "", "parquet": ""}
+    assert_same_rows(copies, [(file_format, name, 'NULL "x"\n') for file_format, name in names.items()])
+
+
+def test_equally_heavy_terms_rank_alphabetically(spark, tmp_path):
+    folder = tables(tmp_path, "city_texts", "text_id text", (1, "Bus to a Bust!"), (2, "the"))
+    expected = [(1, rank, term, 3**-0.5) for rank, term in enumerate(["bus", "bus bust", "bust"], 1)]
+    assert_same_rows(texts.text_top_terms(spark, folder), expected)
