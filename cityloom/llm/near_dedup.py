@@ -25,7 +25,7 @@ from cityloom.operators.relational import stored_lookup
 from cityloom.runtime import materialize, stores_result
 
 # A text counts as at least this long when blocks are filled, which bounds the members of a block as well.
-MIN_TEXT_BYTES = 4096
+MIN_TEXT_BYTES = 8192
 # A pair is checked unless its signatures agree this many standard deviations less than at the threshold.
 SCREEN_DEVIATIONS = 5
 
