@@ -1,5 +1,7 @@
 """Running vectorised code on Arrow batches with bounded memory."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -54,15 +56,26 @@ def text_function(
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for texts in batches:
             for rows in text_slices(texts, size=slice_bytes):
                 yield pa.array(compute(texts[rows]), arrow_type)
 
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from results(batches)
+        _return_free_memory()
+
     return F.arrow_udf(apply, spark_type)
 
 
+def _return_free_memory() -> None:
+    """A Python worker outlives its task, and would hold on to its peak memory through all later stages."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,6 +1,7 @@
-"""SentencePiece encoding and decoding of whole tables. Neither shuffles; the model travels with the tasks."""
+"""SentencePiece encoding and decoding of whole tables. Neither shuffles; each task builds its own automaton."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,16 +26,17 @@ def with_piece_ids(docs: DataFrame, model_path: str, text_column: str = "text",
     if the model has none. With ``verify``, the ids are decoded again and ``round_trip`` tells whether that gives
     the text back; it does not where the model normalises text, or the text holds the model's space mark U+2581.
     """
-    model = PieceModel(read_vocabulary(docs.sparkSession, model_path))
+    serialized = read_vocabulary(docs.sparkSession, model_path)
 
-    def encode(batch: pa.Array) -> pa.Array:
+    def encode(model: PieceModel, batch: pa.Array) -> pa.Array:
         texts = batch.to_pylist()
         ids = model.encode(texts)
         checks = {"round_trip": list(map(str.__eq__, model.decode(ids), texts))} if verify else {}
         return struct_array(piece_ids=ids, n_pieces=ids.value_lengths(), **checks)
 
     schema = "piece_ids array<int>, n_pieces bigint" + (", round_trip boolean" if verify else "")
-    return with_fields(docs, text_function(lambda: encode, schema, ENCODED_BYTES)(text_of(text_column)))
+    encoder = text_function(lambda: partial(encode, PieceModel(serialized)), schema, ENCODED_BYTES)
+    return with_fields(docs, encoder(text_of(text_column)))
 
 
 def with_decoded_text(
@@ -44,9 +46,10 @@ def with_decoded_text(
 
     Control pieces add nothing, a null or foreign id reads as the unknown piece, and broken UTF-8 as U+FFFD.
     """
-    model = PieceModel(read_vocabulary(rows.sparkSession, model_path))
+    serialized = read_vocabulary(rows.sparkSession, model_path)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = PieceModel(serialized)
         for lists in batches:
             for part in chunks(lists.value_lengths().fill_null(0).to_numpy(), DECODED_PIECES):
                 yield pa.array(model.decode(lists[part]), pa.string())
