@@ -25,6 +25,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Each partition's store would otherwise reserve megabytes of disk before it holds any state.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # A stream here takes a few large batches and ends, so keeping its stores open would only hold memory.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 _STARTING = threading.Lock()
 
