@@ -14,8 +14,8 @@ from cityloom.llm.piece_model import PieceModel
 from cityloom.llm.rows import text_of, with_fields
 from cityloom.llm.vocabularies import read_vocabulary
 
-# The more text is encoded at once, the more of its words repeat.
-ENCODED_BYTES = 3 * 2**20
+# The more text is encoded at once, the more of its words repeat, but each byte takes some forty of memory.
+ENCODED_BYTES = 2**20
 DECODED_PIECES = 2**18
 
 
