@@ -1,7 +1,7 @@
 """A run-length compressed Burrows-Wheeler transform of one shard of byte strings.
 
 As in the r-index (Gagie, Navarro and Prezza, 2018), the suffix array is kept only at the two ends of each run, so
-the finished index grows with the number of runs and not with how often the strings repeat each other.
+but for two bits per byte that locate the runs, the finished index does not grow when strings repeat each other.
 """
 
 import numpy as np
@@ -10,30 +10,39 @@ from numpy.lib.stride_tricks import sliding_window_view
 from cityloom.llm.arrays import bounds_of, run_bounds, run_heads
 
 # Symbols are bytes shifted up to make room for the end of the text (0) and the end of each string (1).
-_SEPARATOR, _FIRST_BYTE, _SYMBOL_BITS = 1, 2, 9
+_SEPARATOR, _FIRST_BYTE = 1, 2
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The starts of the suffixes in sorted order, by prefix doubling. The last symbol is the only zero."""
-    size, depth, bits = len(symbols), 1, _SYMBOL_BITS
-    index_bits = size.bit_length()
-    positions, ranks = np.arange(size), symbols.astype(np.int64)
+    """The starts of the suffixes in sorted order, by prefix doubling.
+
+    The last symbol is the only zero. Separators rank by their position, so no comparison runs past one.
+    """
+    size, depth = len(symbols), 1
+    separators = np.flatnonzero(symbols == _SEPARATOR)
+    positions, ranks = np.arange(size), symbols.astype(np.int32) + len(separators)
+    ranks[separators], ranks[-1] = np.arange(1, len(separators) + 1), 0
+    bits, index_bits = int(ranks.max()).bit_length() or 1, size.bit_length()
+    keys, order = np.empty((2, size), np.int64)
     while True:
-        keys, parts = ranks.copy(), max(2, (63 - index_bits) // bits)
+        keys[:], parts = ranks, max(2, (63 - index_bits) // bits)
         for shift in range(depth, parts * depth, depth):
             keys <<= bits
             keys[: max(size - shift, 0)] |= ranks[shift:]
         if parts * bits + index_bits <= 63:
             # Sorting keys that carry their position is several times faster than an indirect sort.
-            keys = np.sort((keys << index_bits) | positions)
-            order, keys = keys & ((1 << index_bits) - 1), keys >> index_bits
+            keys <<= index_bits
+            keys |= positions
+            keys.sort()
+            np.bitwise_and(keys, (1 << index_bits) - 1, out=order)
+            keys >>= index_bits
         else:
             order = np.argsort(keys)
             keys = keys[order]
         heads = run_heads(keys)
         if heads.all():
             return order
-        ranks[order] = np.cumsum(heads)
+        ranks[order] = np.cumsum(heads, dtype=np.int32)
         depth, bits = depth * parts, index_bits
 
 
@@ -45,8 +54,10 @@ class RunIndex:
         suffixes = suffix_array(symbols)
         transform = symbols[suffixes - 1]
         self._bounds = bounds
-        self._string_ends = 1 + np.argsort(suffixes[1 : len(bounds)])
-        self._runs = run_bounds(run_heads(transform))
+        heads = run_heads(transform)
+        self._runs = run_bounds(heads)
+        self._head_bits = np.packbits(np.pad(heads, (0, -len(heads) % 64)), bitorder="little").view(np.uint64)
+        self._runs_before = bounds_of(np.bitwise_count(self._head_bits)) - 1
 
         # One step back in the text moves a run's rows, in order, to its place among the runs sorted by symbol.
         by_symbol = np.argsort(transform[self._runs[:-1]], kind="stable")
@@ -74,13 +85,13 @@ class RunIndex:
         """
         sizes = np.diff(self._bounds)
         lanes = np.argsort(-sizes, kind="stable")
-        rows, ends = self._string_ends[lanes], self._bounds[1:][lanes]
+        rows, ends = lanes + 1, self._bounds[1:][lanes]
         above = below = np.zeros(len(lanes), np.int32)
         lengths = np.empty(self._bounds[-1], np.int32)
         unfinished = np.searchsorted(-sizes[lanes], -np.arange(sizes.max(initial=0)))
         for read, count in enumerate(unfinished.tolist(), 1):
             rows = rows[:count]
-            runs = np.searchsorted(self._runs, rows, side="right") - 1
+            runs = self._runs_of(rows)
             places = rows - self._runs[runs]
             above = np.where(places == 0, self._above[runs], above[:count] + 1)
             below = np.where(rows + 1 == self._runs[runs + 1], self._below[runs], below[:count] + 1)
@@ -88,6 +99,11 @@ class RunIndex:
             rows = self._targets[runs] + places
         return lengths
 
+    def _runs_of(self, rows: np.ndarray) -> np.ndarray:
+        """The run that each row lies in, by counting the run heads up to it."""
+        words, later_bits = rows >> 6, (~rows & 63).view(np.uint64)
+        return self._runs_before[words] + np.bitwise_count(self._head_bits[words] << later_bits)
+
 
 def _common_prefixes(symbols: np.ndarray, left: np.ndarray, right: np.ndarray, enough: int) -> np.ndarray:
     """How far the text agrees from each pair of different positions, counted to ``enough`` at least."""

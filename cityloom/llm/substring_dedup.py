@@ -25,7 +25,7 @@ from cityloom.llm.run_index import RunIndex
 from cityloom.operators.relational import stored_lookup
 from cityloom.runtime import materialize, spread, stores_result
 
-SHARD_BYTES = 2**19
+SHARD_BYTES = 2**18
 
 _KEY = "struct<id: bigint, hash: bigint>"
 
