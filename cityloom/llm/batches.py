@@ -2,6 +2,7 @@
 
 import ctypes
 import sys
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -13,12 +14,31 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from cityloom.llm.arrays import chunks, run_bounds, run_heads
+from cityloom.runtime import session_with_defaults
+
+# Spark sizes its batches for short rows. Whole documents need smaller ones, because an executor holds each batch
+# several times outside its heap: as Arrow vectors, in the buffer to the Python worker, and in that worker.
+DOCUMENT_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**22),
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+}
 
 # Kernels keep tens of bytes per byte of text. At this size their arrays stay in the processor's cache.
 SLICE_BYTES = 2**17
 _BYTES_PER_ROW = 64
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows in a session of their own, with ``DOCUMENT_BATCHES`` wherever the caller's has no setting."""
+    session, view = session_with_defaults(docs.sparkSession, DOCUMENT_BATCHES), f"documents_{uuid.uuid4().hex}"
+    # Without the filter, dropping the view would also drop the caller's cache of these rows.
+    docs.where(F.lit(True)).createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values of a string or binary array, and the bounds of each value among them."""
     values = values.cast(pa.large_binary())

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityloom.llm.batches import DOCUMENT_BATCHES
 from cityloom.llm.embedding_dedup import with_embedding_groups
 from cityloom.llm.exact_dedup import CopyTracker
 from cityloom.llm.language_id import fit_language_model
@@ -15,7 +16,7 @@ from cityloom.llm.substring_dedup import with_repeats_removed
 from cityloom.llm.token_counts import SENTENCES, with_token_counts
 from cityloom.llm.vocabularies import tokenizer_file
 from cityloom.operators.relational import stored_lookup
-from cityloom.runtime import spread
+from cityloom.runtime import session_with_defaults, spread
 from cityloom.sources.tables import read_table
 from cityloom.sources.warehouse import Warehouse
 
@@ -91,7 +92,8 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are equal but for the case of A to Z, and keep the last of each group."""
-    tracker = CopyTracker(Warehouse.scratch(spark), f"{data_dir}/documents.parquet").update()
+    warehouse = Warehouse.scratch(session_with_defaults(spark, DOCUMENT_BATCHES))
+    tracker = CopyTracker(warehouse, f"{data_dir}/documents.parquet").update()
     digest = F.lower(F.hex("digest")).alias("text_sha256")
     return tracker.decisions().select("doc_id", "keep_id", "group_size", "kept", digest)
 
@@ -112,4 +114,4 @@ def sentence_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
+    return read_table(session_with_defaults(spark, DOCUMENT_BATCHES), data_dir, "documents")

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityloom.llm.batches import in_small_batches
 from cityloom.llm.exact_dedup import drop_exact_copies
 from cityloom.llm.language_id import fit_language_model
 from cityloom.llm.mixing import cycled_weights, repeat_copies, with_mix_copies
@@ -27,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for the case of A to Z, keep one row: that with the largest id."""
-    return drop_exact_copies(docs)
+    return drop_exact_copies(in_small_batches(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,13 +38,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, up to three times, until the sources weigh 1, 2 and 3 in turn."""
-    weights = cycled_weights(docs, SOURCE_WEIGHT_CYCLE)
-    return _chosen(docs, lambda rows: repeat_copies(with_mix_copies(rows, weights)))
+    return _chosen(docs, lambda rows: repeat_copies(with_mix_copies(rows, cycled_weights(rows, SOURCE_WEIGHT_CYCLE))))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of every row of the mix, and whether they decode to its text."""
-    encoded = with_piece_ids(spread(docs), tokenizer_file(PIECE_MODEL), verify=True)
+    encoded = with_piece_ids(spread(in_small_batches(docs)), tokenizer_file(PIECE_MODEL), verify=True)
     return encoded.select("doc_id", "lang", "source", "n_pieces", "round_trip", "piece_ids")
 
 
@@ -73,4 +73,4 @@ def _chosen(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFr
     """The rows that ``choose`` returns, as they came in, even if an operator adds a column of the same name."""
     used = ("doc_id", "text", "lang", "source")
     names = [name if name in used else f"passenger_{place}" for place, name in enumerate(docs.columns)]
-    return choose(docs.toDF(*names)).select(names).toDF(*docs.columns)
+    return choose(in_small_batches(docs.toDF(*names))).select(names).toDF(*docs.columns)
