@@ -7,7 +7,6 @@ block then scores its own documents. However frequent an n-gram is, it travels o
 """
 
 import math
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,16 +18,13 @@ from pyspark.sql import functions as F
 
 from cityloom.functions.columns import column
 from cityloom.llm.arrays import run_bounds, run_heads
-from cityloom.llm.batches import list_array, text_slices
-from cityloom.llm.hashing import WHITESPACE, RollingHasher, scramble
+from cityloom.llm.hashing import scramble
 from cityloom.llm.rows import text_of
 from cityloom.llm.varints import pack, pack_rising, unpack, unpack_rising
-from cityloom.runtime import materialize, materialize_measured
+from cityloom.llm.word_ids import BOUNDARY, word_id_blocks
 
-SEPARATORS = WHITESPACE + string.punctuation.encode()
-
-# Word ids. An n-gram's key has its words' ids as digits; as none is 0, keys of different orders never meet.
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
+# An n-gram's key has its words' ids as digits. Where it outgrows 63 bits it wraps around, and so becomes a hash.
+_KEY_MASK = 2**63 - 1
 
 
 def cross_entropy_differences(
@@ -38,7 +34,6 @@ def cross_entropy_differences(
     text_column: str = "text",
     *,
     order: int = 2,
-    vocabulary_size: int = 2**20,
     min_count: int = 2,
     smoothing: float = 500.0,
     block_tokens: int = 2**20,
@@ -50,27 +45,26 @@ def cross_entropy_differences(
     the document that they score, so being part of the target is no advantage.
 
     Tokens are the lower-cased words between white space and ASCII punctuation, plus one that ends the text; a null or
-    empty text has only that one. The vocabulary is the words that the target has at least ``min_count`` times, or as
-    much more often as keeps them within ``vocabulary_size``; all others count as one unknown word. Each order backs
-    off to the next lower with the weight of ``smoothing`` tokens, and the background is scaled to the target's size.
+    empty text has only that one. The vocabulary is every word that the target has at least ``min_count`` times,
+    however many those are; all others count as one unknown word. Each order backs off to the next lower with the
+    weight of ``smoothing`` tokens, and the background is scaled to the target's size.
 
     Each row is scored and counted on its own, whatever its id. A null ``is_target`` is false. With no target rows,
     the target model is uniform.
     """
-    if order < 1 or (vocabulary_size + _FIRST_WORD) ** order >= 2**63 or smoothing <= 0:
-        raise ValueError("The order and the smoothing must be positive, and vocabulary_size ** order below 2 ** 63")
+    if order < 1 or smoothing <= 0:
+        raise ValueError("The order and the smoothing must be positive")
     rows = docs.select(
         column(id_column).cast("bigint").alias("id"),
         F.coalesce(is_target, F.lit(False)).alias("in_target"),
         text_of(text_column).alias("text"),
     )
-    vocabulary = _vocabulary(rows.where("in_target"), vocabulary_size, min_count, block_tokens)
-    blocks, sizes = materialize_measured(
-        _blocks(rows, vocabulary, block_tokens).withColumn("block", F.monotonically_increasing_id()),
-        **{name: F.zeroifnull(F.sum(name)) for name in ("target_tokens", "all_tokens")},
-    )
-    shards = max(1, math.ceil(sizes["all_tokens"] * max(1, order - 1) / block_tokens))
-    models = _Models(order, len(vocabulary) + _FIRST_WORD, smoothing, shards, **sizes)
+    blocks = word_id_blocks(rows, min_count, block_tokens)
+    sums = (F.zeroifnull(F.sum(name)) for name in ("new_words", "target_tokens", "all_tokens"))
+    top_id, words, target_tokens, all_tokens = blocks.agg(F.zeroifnull(F.max("top_id")), *sums).first()
+    shards = max(1, math.ceil(all_tokens * max(1, order - 1) / block_tokens))
+    # An odd base loses no bits when a key wraps around.
+    models = _Models(order, (top_id + 1) | 1, words, smoothing, shards, target_tokens, all_tokens)
 
     counts = "target binary, background binary"
     questions = blocks.mapInArrow(models.ask, f"block bigint, shard bigint, ngrams binary, {counts}")
@@ -82,64 +76,6 @@ def cross_entropy_differences(
     return scored.withColumnRenamed("id", id_column)
 
 
-def _word_blocks(
-    batches: Iterator[pa.RecordBatch], size: int
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Whole documents of about ``size`` tokens together: their rows, their word hashes and the words in each."""
-    hasher, held, tokens = RollingHasher(), [], 0
-
-    def block() -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-        rows, words, lengths = zip(*held)
-        return pa.concat_batches(rows), np.concatenate(words).view(np.int64), np.concatenate(lengths)
-
-    for batch in batches:
-        for rows in text_slices(batch["text"]):
-            words, lengths = hasher.words(batch["text"][rows], SEPARATORS)
-            held.append((batch[rows].drop_columns("text"), words, lengths))
-            tokens += len(words) + len(lengths)
-            if tokens >= size:
-                yield block()
-                held, tokens = [], 0
-    if held:
-        yield block()
-
-
-def _vocabulary(target: DataFrame, size: int, min_count: int, block_tokens: int) -> np.ndarray:
-    """The hashes of at most ``size`` words, commonest first. Equally frequent words are all in or all out."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words, _ in _word_blocks(batches, 4 * block_tokens):
-            yield pa.record_batch(list(np.unique(words, return_counts=True)), ["word", "uses"])
-
-    partial = target.mapInArrow(count, "word bigint, uses bigint")
-    words = materialize(partial.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_count))
-    # A corpus of n tokens has fewer than sqrt(2 n) distinct frequencies.
-    spectrum = words.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
-    too_rare = spectrum["uses"].to_numpy()[np.cumsum(spectrum["count"].to_numpy()) > size].max(initial=0)
-    chosen = words.where(F.col("uses") > int(too_rare)).toArrow()
-    return chosen.sort_by([("uses", "descending"), ("word", "ascending")])["word"].to_numpy()
-
-
-def _blocks(rows: DataFrame, vocabulary: np.ndarray, block_tokens: int) -> DataFrame:
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(vocabulary)
-        for documents, words, lengths in _word_blocks(batches, block_tokens):
-            places = index.get_indexer(words)
-            tokens = np.insert(np.where(places < 0, _UNKNOWN, places + _FIRST_WORD), np.cumsum(lengths), _BOUNDARY)
-            in_target = documents["in_target"].to_numpy(zero_copy_only=False)
-            yield pa.record_batch(
-                {
-                    **{name: list_array(documents[name], np.array([0, len(lengths)])) for name in ("id", "in_target")},
-                    "tokens": pack(tokens, np.array([0, len(tokens)])),
-                    "target_tokens": [int((lengths + 1)[in_target].sum())],
-                    "all_tokens": [len(tokens)],
-                }
-            )
-
-    schema = "id array<bigint>, in_target array<boolean>, tokens binary, target_tokens bigint, all_tokens bigint"
-    return rows.mapInArrow(encode, schema)
-
-
 def _answer(questions: pa.Table) -> pa.Table:
     """One shard's rows again, with corpus totals in place of each block's own counts."""
     keys, bounds = unpack_rising(questions["ngrams"].combine_chunks())
@@ -156,7 +92,7 @@ class _Block:
 
     def __init__(self, stored: pa.RecordBatch):
         self.tokens = unpack(stored["tokens"])[0]
-        self.bounds = np.append(0, np.flatnonzero(self.tokens == _BOUNDARY) + 1)
+        self.bounds = np.append(0, np.flatnonzero(self.tokens == BOUNDARY) + 1)
         self.owners = np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
         self.in_target = stored["in_target"].flatten().to_numpy(zero_copy_only=False)[self.owners]
 
@@ -170,7 +106,8 @@ class _Block:
         """For each order from 1, the key of the n-gram that ends at each token. Boundaries pad a text's start."""
         keys, padding = np.zeros_like(self.tokens), 0
         for _ in range(order):
-            keys, padding = self.before(keys, padding) * base + self.tokens, padding * base + _BOUNDARY
+            keys = (self.before(keys, padding) * base + self.tokens) & _KEY_MASK
+            padding = (padding * base + BOUNDARY) & _KEY_MASK
             yield keys
 
 
@@ -180,6 +117,7 @@ class _Models:
 
     order: int
     base: int
+    words: int
     smoothing: float
     shards: int
     target_tokens: int
@@ -211,14 +149,10 @@ class _Models:
         """The mean loss of each of one block's documents under both models."""
         stored, answers = stored.combine_chunks().to_batches()[0], answers.sort_by("shard")
         block = _Block(stored)
-        distinct, slots, own_counts = [], [], []
-        for ngrams in block.ngrams(self.order, self.base):
-            keys, inverse = np.unique(ngrams, return_inverse=True)
-            slots.append(inverse + sum(map(len, distinct)))
-            distinct.append(keys)
-            in_document = pd.factorize(block.owners * len(keys) + inverse)[0]
-            own_counts.append(np.bincount(in_document)[in_document])
-        dealt = self._deal(np.concatenate(distinct))[1]
+        keys, slots = np.unique(np.concatenate(list(block.ngrams(self.order, self.base))), return_inverse=True)
+        slots, dealt = slots.reshape(self.order, -1), self._deal(keys)[1]
+        in_documents = (pd.factorize(block.owners * len(keys) + of_order)[0] for of_order in slots)
+        own_counts = [np.bincount(in_document)[in_document] for in_document in in_documents]
 
         lengths = np.diff(block.bounds)
         result = {"id": stored["id"].flatten(), "in_target": stored["in_target"].flatten(), "n_tokens": lengths}
@@ -233,7 +167,8 @@ class _Models:
     def _likelihoods(self, block: _Block, counts: Iterator[np.ndarray], contexts: np.ndarray, size: int) -> np.ndarray:
         """Interpolate from the uniform model upwards. An order's context is the n-gram before it, one order down."""
         prior = self.smoothing * max(size, 1) / max(self.target_tokens, 1)
-        likelihoods, documents = 1 / (self.base - 1), None
+        # Besides the words, a token can be the unknown word or the end of the text.
+        likelihoods, documents = 1 / (self.words + 2), None
         for seen in counts:
             likelihoods = (seen + prior * likelihoods) / (contexts + prior)
             documents = seen[block.bounds[1:] - 1] if documents is None else documents

@@ -13,13 +13,12 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import read_rows
 
 
-def plain_losses(texts: list, targets: list[bool], order: int, most_words: int) -> list[tuple[float, float]]:
+def plain_losses(texts: list, targets: list[bool], order: int, min_count: int) -> list[tuple[float, float]]:
     split = [re.findall(f"[^ \t-\r{re.escape(string.punctuation)}]+", (text or "").lower()) for text in texts]
     uses = Counter(word for words, wanted in zip(split, targets) if wanted for word in words)
-    too_rare = max([1, *sorted(uses.values(), reverse=True)[most_words:]])
     events = []
     for words in split:
-        tokens = ["$"] * (order - 1) + [word if uses[word] > too_rare else "?" for word in words] + ["$"]
+        tokens = ["$"] * (order - 1) + [word if uses[word] >= min_count else "?" for word in words] + ["$"]
         events.append([tuple(tokens[end - order : end]) for end in range(order, len(tokens) + 1)])
     in_target = sum(len(own) for own, wanted in zip(events, targets) if wanted)
 
@@ -30,7 +29,7 @@ def plain_losses(texts: list, targets: list[bool], order: int, most_words: int)
         prior = 20 * max(sum(len(own) for own, counts in zip(events, members) if counts), 1) / max(in_target, 1)
         bits = []
         for event in events[row]:
-            chance = 1 / (sum(count > too_rare for count in uses.values()) + 2)
+            chance = 1 / (sum(count >= min_count for count in uses.values()) + 2)
             for start in reversed(range(order)):
                 chance = (seen[event[start:]] + prior * chance) / (contexts[event[start:-1]] + prior)
             bits.append(-math.log2(chance))
@@ -39,13 +38,13 @@ def plain_losses(texts: list, targets: list[bool], order: int, most_words: int)
     return [(loss(row, targets), loss(row, [True] * len(texts))) for row in range(len(texts))]
 
 
-@pytest.mark.parametrize("order, most_words", [(1, 1000), (2, 12), (3, 1000)])
-def test_losses_equal_those_of_plain_counters_over_many_blocks(spark, order, most_words):
+@pytest.mark.parametrize("order, min_count", [(1, 2), (2, 60), (3, 2), (12, 1)])
+def test_losses_equal_those_of_plain_counters_over_many_blocks(spark, order, min_count):
     texts = [prose(row, 40, 20 if row % 2 else 60) + ", W1." for row in range(30)] + ODD_TEXTS + [prose(0, 3000, 80)]
     targets = [row % 2 == 1 for row in range(len(texts))]
-    options = {"order": order, "vocabulary_size": most_words, "smoothing": 20, "block_tokens": 300}
+    options = {"order": order, "min_count": min_count, "smoothing": 20, "block_tokens": 300}
     rows = by_id(cross_entropy_differences(documents(spark, texts).repartition(5), F.col("doc_id") % 2 == 1, **options))
-    for row, (target, background) in zip(rows, plain_losses(texts, targets, order, most_words), strict=True):
+    for row, (target, background) in zip(rows, plain_losses(texts, targets, order, min_count), strict=True):
         assert (row["target_loss"], row["background_loss"]) == pytest.approx((target, background))
         assert row["score"] == pytest.approx(target - background)
 
@@ -58,6 +57,21 @@ def test_odd_ids_no_target_and_an_empty_table(spark):
     assert cross_entropy_differences(documents(spark, []), F.lit(True)).collect() == []
 
 
+def test_a_block_without_any_word(spark):
+    rows = by_id(cross_entropy_differences(documents(spark, [None, "", " ?! "]), F.lit(True)))
+    assert [(row["n_tokens"], row["score"]) for row in rows] == [(1, 0)] * 3
+
+
+def test_every_word_of_a_large_vocabulary_keeps_its_own_count(spark):
+    twins, length = 24, 50_000
+    text = f"array_join(sequence(id % {twins} * {length} + 1, (id % {twins} + 1) * {length}), ' ') AS text"
+    docs = spark.range(2 * twins).selectExpr("id AS doc_id", text)
+    others = 2 * twins - 1
+    word, end = (math.log2((others * (length + 1) + 500) / (seen + 500 / (twins * length + 2))) for seen in (1, others))
+    losses = [row["target_loss"] for row in by_id(cross_entropy_differences(docs, F.lit(True), order=1))]
+    assert losses == pytest.approx([(length * word + end) / (length + 1)] * 2 * twins, rel=1e-10)
+
+
 def test_held_out_documents_of_the_target_s_kind_score_lower(spark):
     texts = [prose(row, 200, 50 if row % 2 else 400) for row in range(80)]
     rows = by_id(cross_entropy_differences(documents(spark, texts), F.col("doc_id") % 4 == 1))
