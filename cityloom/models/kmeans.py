@@ -1,7 +1,7 @@
 """K-means over all rows, at every size, with every start of every k advancing in the same scan.
 
-MLlib would scan the table once per step of each start. Here a step is one aggregation whose result has a few numbers
-per centre, and only the centres are held outside the table.
+MLlib would scan the table once per step of each start. Here a step is one scan, without a shuffle, that yields a few
+numbers per centre, and only the centres are held outside the table.
 """
 
 import zlib
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityloom.operators.sampling import SEED
-from cityloom.runtime import materialize, scratch_scope, spread
+from cityloom.runtime import materialize, scratch_scope, spread, task_count
 
 STARTS = 10
 
@@ -123,12 +123,14 @@ def _scan(points: DataFrame, summarize: Callable[[Iterator[np.ndarray]], dict],
 
 
 def _summed_totals(points: DataFrame, starts: list[_Start]) -> list[np.ndarray]:
+    """Each start's totals. A task returns one row, and the cluster, not the table, bounds the number of tasks."""
+
     def summarize(chunks: Iterator[np.ndarray]) -> dict:
         totals = sum(np.concatenate([start.totals(chunk) for start in starts]) for chunk in chunks)
-        return {"slot": np.arange(len(totals)), "total": totals} if np.ndim(totals) else {}
+        return {"totals": [totals]} if np.ndim(totals) else {}
 
-    sums = _scan(points, summarize, "slot bigint, total double").groupBy("slot").sum("total")
-    totals = np.array([total for _, total in sorted(sums.collect())])
+    by_task = _scan(points.coalesce(task_count(points.sparkSession)), summarize, "totals array<double>")
+    totals = np.sum([task.totals for task in by_task.collect()], axis=0)
     return np.split(totals, np.cumsum([2 + start.centres.size + len(start.centres) for start in starts]))
 
 
