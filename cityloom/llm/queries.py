@@ -7,12 +7,16 @@ from cityloom.llm.batches import DOCUMENT_BATCHES
 from cityloom.llm.embedding_dedup import with_embedding_groups
 from cityloom.llm.exact_dedup import CopyTracker
 from cityloom.llm.language_id import fit_language_model
+from cityloom.llm.licenses import with_licenses
+from cityloom.llm.list_digests import sorted_id_digests
 from cityloom.llm.lm_scoring import cross_entropy_differences
 from cityloom.llm.mixing import cycled_weights, with_mix_copies
 from cityloom.llm.near_dedup import with_near_duplicate_groups
 from cityloom.llm.personal_data import SHAPED_KINDS, with_personal_data
 from cityloom.llm.pieces import with_piece_ids
+from cityloom.llm.prefix_trie import PrefixTrie
 from cityloom.llm.substring_dedup import with_repeats_removed
+from cityloom.llm.token_alignment import with_corpus_agreement, with_token_alignment
 from cityloom.llm.token_counts import SENTENCES, with_token_counts
 from cityloom.llm.vocabularies import tokenizer_file
 from cityloom.operators.relational import stored_lookup
@@ -22,6 +26,7 @@ from cityloom.sources.warehouse import Warehouse
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_BPE = "byte_bpe_50k.json"
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 
 
@@ -113,5 +118,46 @@ def sentence_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return counted.select("doc_id", "n_tokens", "n_crossing", "n_unassigned", "sections")
 
 
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every start that conversations have, with what sharing it saves and a digest of those that end there.
+
+    A byte counts as a token. See ``PrefixTrie`` for the arguments.
+    """
+    trie = PrefixTrie(turns, conversations)
+    return trie.nodes.join(stored_lookup(sorted_id_digests(trie.ends, "node", "conv_id")), "node", "left").select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states: where their plain phrases stand, and the labels of all templates.
+
+    ``score`` is the share of the document's words that are license wording.
+    """
+    phrases = F.filter("license_matches", lambda match: match.form == "phrase")
+    return with_licenses(spread(_documents(spark, data_dir))).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("bigint").alias("n_base"),
+        F.array_min(phrases["first_word"]).alias("first_word"),
+        F.array_max(phrases["first_word"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(phrases["label"])), ",").alias("base_labels"),
+        F.array_join("licenses", ",").alias("labels"),
+        F.col("license_share").alias("score"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level BPE tokens line up with its SentencePiece pieces, and how usual that is."""
+    paths = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_BPE, PIECE_MODEL))
+    counts = "n_a", "n_b", "n_groups", "n_links"
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = with_token_alignment(spread(_documents(spark, data_dir)), *paths)
+    compared = with_corpus_agreement(aligned.select("doc_id", *counts, digest, "id_pairs"))
+    return compared.select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(session_with_defaults(spark, DOCUMENT_BATCHES), data_dir, "documents")
