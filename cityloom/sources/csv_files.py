@@ -1,9 +1,12 @@
-"""Reading suppliers' CSV files: split over tasks wherever that is safe, and never past a broken quote."""
+"""Reading suppliers' CSV files: always split over tasks, and never past a broken quote."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from cityloom.functions.columns import constant
+from cityloom.functions.delimited import split_fields
+from cityloom.sources.csv_records import read_records
 from cityloom.sources.formats import RFC_4180
 
 MALFORMED = "malformed_record"
@@ -21,11 +24,6 @@ _OPTIONS = RFC_4180 | {
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
-_CLOSES_MID_FIELD = rf'\A{_QUOTED_TEXT}"(?!,|\z)'
-
-
-class UnclosedQuote(ValueError):
-    """A quoted field never ends, so the records after it cannot be told apart."""
 
 
 def read_delivery(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -34,53 +32,32 @@ def read_delivery(spark: SparkSession, path: str, schema: str | None = None) ->
     With a declared ``schema`` the header must match it, and a record that does not fit is kept with its
     raw text in the extra column ``malformed_record``. Without one, every column is text.
 
-    All lines are first checked, in parallel, for quotes that span them. A file without any is split over many tasks;
-    one with quoted line breaks is read by a single task, and one with an unclosed quote raises ``UnclosedQuote``.
+    A delivery in which no line ends inside quotes goes straight to Spark's reader. Any other is first cut into
+    records by ``csv_records``, also in many tasks, which raises ``UnclosedQuote`` where the quoting is broken.
     """
-    unsplittable = _files_with_quoted_line_breaks(spark.read.text(path))
+    spans_lines = _has_quoted_line_breaks(spark.read.text(path))
     if schema is None:
-        fields = spark.read.options(**_OPTIONS).csv(path, multiLine=bool(unsplittable)).schema
+        header = fields = spark.read.options(**_OPTIONS).csv(path, multiLine=spans_lines).schema
         options = _OPTIONS | {"mode": "FAILFAST"}
     else:
-        fields = StructType.fromDDL(schema).add(MALFORMED, StringType())
+        header = StructType.fromDDL(schema)
+        fields = StructType([*header, StructField(MALFORMED, StringType())])
         options = _OPTIONS | {"columnNameOfCorruptRecord": MALFORMED}
-    by_line = spark.read.options(**options).csv(path, fields)
-    if not unsplittable:
-        return by_line
-    by_file = spark.read.options(**options).csv(path, fields, multiLine=True)
-    return by_line.where(~_file(by_line).isin(unsplittable)).union(by_file.where(_file(by_file).isin(unsplittable)))
-
+    if not spans_lines:
+        return spark.read.options(**options).csv(path, fields)
+    parsed = F.from_csv("record", fields.toDDL(), options | {"header": False})
+    return _without_headers(read_records(spark, path), header.names).select(F.inline(F.array(parsed)))
 
-def _file(scan: DataFrame) -> Column:
-    return scan.metadataColumn("_metadata")["file_path"]
 
-
-def _files_with_quoted_line_breaks(lines: DataFrame) -> list[str]:
-    """Their paths, which are at most those that planning the scan lists in any case."""
+def _has_quoted_line_breaks(lines: DataFrame) -> bool:
+    """One job, each task of which stops at the first such line."""
     line = F.col("value")
-    quoted = lines.where(line.contains('"')).select(_file(lines).alias("file"), "_metadata.file_block_start", line)
-    files = [row.file for row in quoted.where(line.rlike(_ENDS_IN_QUOTES)).select("file").distinct().collect()]
-    if files and (broken := _badly_quoted(quoted.where(F.col("file").isin(files)))):
-        raise UnclosedQuote(f"A quoted field is not closed in {', '.join(broken)}")
-    return files
+    return lines.where(line.contains('"') & line.rlike(_ENDS_IN_QUOTES)).limit(1).count() > 0
 
 
-def _badly_quoted(lines: DataFrame) -> list[str]:
-    """Follow, line by line, whether each file is inside quotes. A line either settles that, flips it or keeps it."""
-    line = F.col("value")
-    from_outside, from_inside = line.rlike(_ENDS_IN_QUOTES), F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)
-    effects = lines.select(
-        "file",
-        F.struct("file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.when(from_outside == from_inside, from_outside.cast("int")).alias("settles"),
-        (from_outside & ~from_inside).alias("flips"),
-        line.rlike(_CLOSES_MID_FIELD).alias("closes_mid_field"),
-    )
-    so_far = Window.partitionBy("file").orderBy("place")
-    counted = effects.withColumn("flips", F.count_if("flips").over(so_far))
-    offset = F.zeroifnull(F.last(F.col("settles") - F.col("flips"), ignorenulls=True).over(so_far))
-    states = counted.withColumn("inside", (offset + F.col("flips")) % 2 == 1)
-    never_closed = F.col("inside") & F.lead("inside").over(so_far).isNull()
-    closed_by_a_stranger = F.lag("inside").over(so_far) & F.col("closes_mid_field")
-    broken = states.withColumn("broken", never_closed | closed_by_a_stranger).where("broken")
-    return sorted(row.file for row in broken.select("file").distinct().collect())
+def _without_headers(records: DataFrame, names: list[str]) -> DataFrame:
+    """Like Spark's reader, fail at a header that has other names than these, case aside."""
+    expected = constant([name.lower() for name in names], "array<string>")
+    message = F.concat(F.lit(f"The CSV header does not conform to the schema {', '.join(names)}: "), "record")
+    checked = F.assert_true(split_fields(F.lower("record"), F.lit(",")) == expected, message)
+    return records.where(F.when(F.col("is_header"), checked.cast("boolean")).otherwise(True))

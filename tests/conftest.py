@@ -51,3 +51,26 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows) -> str:
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def settings(spark):
+    changed = []
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            changed.append(f"spark.sql.{name}")
+            spark.conf.set(changed[-1], value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)

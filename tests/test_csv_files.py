@@ -1,9 +1,15 @@
 """Deliveries with awkward and broken quoting, all made up for the tests."""
 
+import csv
+import io
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
-from cityloom.sources.csv_files import UnclosedQuote, read_delivery
-from tests.support import assert_same_rows
+from cityloom.sources.csv_files import read_delivery
+from cityloom.sources.csv_records import UnclosedQuote
+from tests.support import as_tuples, assert_same_rows
 
 
 def write(path, *records: str) -> str:
@@ -23,3 +29,62 @@ def test_an_unclosed_quote_is_reported_instead_of_swallowing_records(spark, tmp_
     path = write(tmp_path / "broken.csv", "1,a", '2,"open', *(f"{no},x" for no in range(1000)), later, "3,z")
     with pytest.raises(UnclosedQuote, match="broken.csv"):
         read_delivery(spark, path, "no int, note string")
+
+
+def random_records(seed: int, count: int) -> list[tuple[str, str, str]]:
+    rng, parts = random.Random(seed), ["\n", "\r\n", "\r", '"', '""', ",", '","', '\n"', "a", "é🙂", "1,x", " " * 30]
+    return [(str(no), *("x" + "".join(rng.choices(parts, k=rng.randrange(6))) for _ in "ab")) for no in range(count)]
+
+
+def as_csv(records: list, line_end: str = "\n") -> bytes:
+    text = io.StringIO()
+    csv.writer(text, lineterminator=line_end).writerows([("no", "first", "last"), *records])
+    return text.getvalue().encode()
+
+
+def test_one_large_file_with_quoted_line_breaks_is_parsed_in_many_tasks(spark, settings, tmp_path):
+    settings({"files.maxPartitionBytes": "50k"})
+    records = random_records(1, 20_000)
+    (tmp_path / "large.csv").write_bytes(as_csv(records))
+    rows = read_delivery(spark, str(tmp_path))
+    settings({"files.maxPartitionBytes": "1g"})
+    found = rows.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(found.drop_columns("task"), records)
+    assert max(found["task"].value_counts().field("counts").to_pylist()) < len(records) / 10
+
+
+@pytest.mark.parametrize("split_bytes", [7, 150])
+def test_records_headers_and_blank_lines_may_cross_any_number_of_splits(spark, settings, tmp_path, split_bytes):
+    settings({"files.maxPartitionBytes": split_bytes, "execution.arrow.maxRecordsPerBatch": 3})
+    long = [("long", "no,quote\nin,here\n" * (split_bytes // 5), '\n""\n\n')]
+    parts = [random_records(seed, split_bytes // 7) + long for seed in range(3)]
+    (tmp_path / "marked.csv").write_bytes(b"\xef\xbb\xbf" + as_csv(parts[0], "\r\n"))
+    (tmp_path / "late.csv").write_bytes(b"\n" * 20 + as_csv(parts[1], "\n\n").rstrip(b"\n"))
+    (tmp_path / "returns.csv").write_bytes(as_csv(parts[2], "\r"))
+    (tmp_path / "header only.csv").write_bytes(as_csv([]))
+    rows = read_delivery(spark, str(tmp_path), "no string, first string, last string")
+    assert_same_rows(rows, [(*record, None) for part in parts for record in part])
+
+
+def test_a_header_may_itself_span_splits(spark, settings, tmp_path):
+    settings({"files.maxPartitionBytes": 4})
+    (tmp_path / "a.csv").write_text('no,"a\nlong\nname"\n1,x\n')
+    assert read_delivery(spark, str(tmp_path)).toArrow().to_pylist() == [{"no": "1", "a\nlong\nname": "x"}]
+
+
+def test_both_ways_of_reading_agree_on_types_nulls_and_malformed_records(spark, tmp_path):
+    records = ["1,", '2,""', "three,x", "4", "5,a,b", "  ", ' 6,"a"b', '7,5" pipe', "#8,\\", "nan,\x00"]
+    by_line = as_tuples(read_delivery(spark, write(tmp_path / "a.csv", *records), "no double, note string"))
+    by_record = read_delivery(spark, write(tmp_path / "b.csv", *records, '9,"a\nb"'), "NO double, note string")
+    assert_same_rows(by_record, [*by_line, (9.0, "a\nb", None)])
+    with pytest.raises(Exception, match="header does not conform"):
+        read_delivery(spark, str(tmp_path / "b.csv"), "note string, no int").collect()
+
+
+@pytest.mark.parametrize("later", ["9,plain", '9,"closed"'])
+def test_an_unclosed_quote_is_found_many_splits_later(spark, settings, tmp_path, later):
+    settings({"files.maxPartitionBytes": 500})
+    write(tmp_path / "sound.csv", '1,"a\nb"')
+    write(tmp_path / "broken.csv", '2,"open', *(f"{no},x" for no in range(1000)), later, "3,z")
+    with pytest.raises(UnclosedQuote, match=r"closed in [^,]*broken.csv$"):
+        read_delivery(spark, str(tmp_path))
