@@ -13,7 +13,12 @@ ColumnOrName = Column | str
 
 def column(value: ColumnOrName) -> Column:
     """A column by its literal name, which may hold dots or spaces. Expressions pass through."""
-    return F.col("`" + value.replace("`", "``") + "`") if isinstance(value, str) else value
+    return F.col(quoted(value)) if isinstance(value, str) else value
+
+
+def quoted(name: str) -> str:
+    """A name as SQL writes it, whatever it holds."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def constant(values: list | dict, data_type: str) -> Column:

@@ -1,71 +1,76 @@
 """Correlations, trend lines and significance tests, computed from grouped sums."""
 
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityloom.functions.columns import all_present, column
 from cityloom.functions.distributions import chi_square_upper_p, student_two_sided_p
 from cityloom.functions.numbers import finite, is_finite, varies
-from cityloom.operators.ordering import with_position
-from cityloom.operators.profiling import with_place_in_distribution
-from cityloom.operators.relational import lookup_side, rows_of
+from cityloom.operators.comoments import Comoments
+from cityloom.operators.ordering import with_position, with_running_total
+from cityloom.operators.relational import lookup_side, rows_of, stored_lookup
 from cityloom.runtime import materialize, small_frame, task_count
 
 
-def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Pearson and Spearman correlation of every ordered pair of columns.
+def pearson_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``pair_count`` and ``pearson`` for every ordered pair of columns, however many, from one scan and no shuffle.
 
-    Each pair uses the rows in which both values are finite. Both are null where a column is constant.
+    Each pair uses the rows in which both values are finite. Its coefficient is null where a column is constant.
     """
-    pairs = list(combinations_with_replacement(names, 2))
-    numbers = {name: finite(name).cast("double") for name in names}
+    moments = Comoments.of(rows, names)
+    first, second = np.indices(moments.counts.shape).reshape(2, -1)
+    matrix = {
+        "column_a": pa.array(names).take(first),
+        "column_b": pa.array(names).take(second),
+        "pair_count": moments.counts.ravel().astype(np.int64),
+        "pearson": pa.array(moments.pearson()[np.minimum(first, second), np.maximum(first, second)], from_pandas=True),
+    }
+    return rows.sparkSession.createDataFrame(pa.table(matrix))
+
+
+def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``pearson_correlations`` beside Spearman's, for which each pair's values are ranked among that pair's rows."""
+    matrix, pairs = pearson_correlations(rows, names), list(combinations(names, 2))
+    with_itself = F.when(F.col("column_a") == F.col("column_b"), F.col("pearson"))
+    if not pairs:
+        return matrix.withColumn("spearman", with_itself)
+    both_ways = [(no, *ordered) for no, pair in enumerate(pairs) for ordered in (pair, pair[::-1])]
+    numbered = small_frame(rows.sparkSession, both_ways, "pair int, column_a string, column_b string")
+    ranked = numbered.join(_rank_correlations(rows, pairs), "pair").drop("pair")
+    both = matrix.join(ranked, ["column_a", "column_b"], "left")
+    return both.withColumn("spearman", F.coalesce(with_itself, "spearman"))
+
+
+def _rank_correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    numbers = {name: finite(name).cast("double") for pair in pairs for name in pair}
     points = materialize(
         rows.select(rows_of({"pair": no, "x": numbers[a], "y": numbers[b]} for no, (a, b) in enumerate(pairs)))
         .dropna()
         .groupBy("pair", "x", "y")
         .agg(F.count("*").alias("frequency"))
     )
-    margins = lookup_side(_centred_margins(points))
+    ranks = _centred_ranks(points)
     for axis in ("x", "y"):
-        renamed = {"value": axis, "deviation": f"{axis}_deviation", "rank": f"{axis}_rank"}
-        margin = margins.where(F.col("axis") == axis).drop("axis").withColumnsRenamed(renamed)
-        points = points.join(margin, ["pair", axis])
-    scores = points.groupBy("pair").agg(
-        F.sum("frequency").alias("pair_count"),
-        _cosine("x_deviation", "y_deviation").alias("pearson"),
-        _cosine("x_rank", "y_rank").alias("spearman"),
-    )
-    both_ways = {(no, *ordered) for no, pair in enumerate(pairs) for ordered in (pair, pair[::-1])}
-    matrix = small_frame(rows.sparkSession, sorted(both_ways), "pair int, column_a string, column_b string")
-    return matrix.join(scores, "pair", "left").fillna(0, subset="pair_count").drop("pair")
-
-
-def pearson_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Only Pearson's coefficient of each two columns, which takes one aggregation and no sort."""
-
-    def pearson(a: str, b: str) -> Column:
-        x, y = finite(a), finite(b)
-        return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-
-    pairs = ({"column_a": a, "column_b": b, "pearson": pearson(a, b)} for a, b in combinations(names, 2))
-    return rows.select(rows_of(pairs))
+        own = ranks.where(F.col("axis") == axis).drop("axis").toDF("pair", axis, f"{axis}_rank")
+        points = points.join(own, ["pair", axis])
+    return points.groupBy("pair").agg(_cosine("x_rank", "y_rank").alias("spearman"))
 
 
-def _centred_margins(points: DataFrame) -> DataFrame:
-    """Each distinct value's distance from its axis's mean, and its mid-rank's from the mean rank."""
+def _centred_ranks(points: DataFrame) -> DataFrame:
+    """The distance of each distinct value's mid-rank from the mean rank on its axis."""
     axis, weight = ["pair", "axis"], F.col("frequency")
     margins = (
         points.select("pair", weight, rows_of({"axis": name, "value": F.col(name)} for name in ("x", "y")))
         .groupBy(*axis, "value")
         .agg(F.sum(weight).alias("frequency"))
     )
-    ranked = with_place_in_distribution(margins, axis)
-    deviation = (F.col("value") - F.col("mean")).alias("deviation")
     rank = (F.col("before") + (weight - F.col("total")) / 2).alias("rank")
-    return materialize(ranked.select(*axis, "value", deviation, rank))
+    return stored_lookup(with_running_total(margins, axis, ["value"], "frequency").select(*axis, "value", rank))
 
 
 def _cosine(x: str, y: str) -> Column:

@@ -1,11 +1,15 @@
 """Exploring the inputs: profiles, summaries, the data behind charts, and statistical tests."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityloom.functions.columns import measure_columns
 from cityloom.functions.numbers import is_finite
 from cityloom.operators import profiling, sampling, statistics
 from cityloom.operators.relational import union_labelled
+from cityloom.runtime import concurrently
 from cityloom.sources.schemas import INPUT_TABLES
 from cityloom.sources.tables import read_table
 
@@ -84,6 +88,13 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.correlations(_resales(spark, data_dir), [_AREA, "lease_commence_date", _PRICE])
 
 
+def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson's correlation between every two measures of each input table, however wide."""
+    tables = _tables(spark, data_dir)
+    scans = [partial(statistics.pearson_correlations, rows, measure_columns(rows)) for rows in tables.values()]
+    return union_labelled("table_name", dict(zip(tables, concurrently(spark, scans))))
+
+
 def price_distribution_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre, population spread and skew of prices in each town."""
     located = _resales(spark, data_dir).where(F.col("town").isNotNull())
