@@ -1,12 +1,11 @@
-"""K-means over all rows, at every size, with every start of every k advancing in the same scan.
+"""K-means over all rows, with every start of every k advancing in the same scan until it has settled.
 
-MLlib would scan the table once per step of each start. Here a step is one scan, without a shuffle, that yields a few
-numbers per centre, and only the centres are held outside the table.
+The starts come from ``seeding``. A step needs to see only the rows that change cluster, and a row whose second
+nearest centre is much further than its nearest cannot do so until the centres have moved far. So the rows near a
+border are set aside, and steps scan only those for as long as the triangle inequality vouches for all the others.
 """
 
-import zlib
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,23 +13,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityloom.operators.sampling import SEED
-from cityloom.runtime import materialize, scratch_scope, spread, task_count
+from cityloom.models.seeding import nearest_centres, seed_centres, squared_distances
+from cityloom.operators.tree_reduce import as_matrix, tree_reduce
+from cityloom.runtime import materialize, scratch_scope, spread
 
 STARTS = 10
 
 _MAX_STEPS = 1000
-_CANDIDATES_PER_SEED = 3
-# A start is given up if it would trail the best one even after this many more steps like its last.
-_PATIENCE = 30
+# Most starts settle within a few steps, before setting rows aside would pay.
+_STEPS_OVER_ALL_ROWS = 3
+# The rows that are set aside last for this many more steps as long as the last one.
+_STEPS_AHEAD = 8
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """Cluster centres in the space of the ``point`` columns. Clusters are numbered from 0."""
+    """Cluster centres in the space of the ``point`` columns. Clusters are numbered from 0.
+
+    ``inertias`` has the summed squared distance at which each start ended; the centres are those of the lowest.
+    """
 
     point: Sequence[Column]
     centres: np.ndarray
+    inertias: Sequence[float] = ()
 
     def cluster(self) -> Column:
         """The cluster whose centre is nearest to a row."""
@@ -46,134 +51,110 @@ class Clustering:
         return F.array(*(sum(step * step for step in offset) for offset in offsets))
 
 
-@dataclass
-class _Start:
-    k: int
-    centres: np.ndarray
-    previous: np.ndarray | None = None
-    inertia: float = np.inf
-    gain: float = np.inf
-    settled: bool = False
-
-    def totals(self, points: np.ndarray) -> np.ndarray:
-        """The inertia of some points, how many have changed cluster, and each cluster's count and sums."""
-        nearest, costs = _nearest(self.centres, points)
-        moved = len(nearest) if self.previous is None else np.sum(nearest != _nearest(self.previous, points)[0])
-        sums = (np.bincount(nearest, axis, len(self.centres)) for axis in (None, *points.T))
-        return np.concatenate(([costs.sum(), moved], *sums))
-
-    def advance(self, totals: np.ndarray, tolerance: float) -> None:
-        (inertia, moved), (sizes, *sums) = totals[:2], totals[2:].reshape(-1, len(self.centres))
-        self.gain, self.inertia = self.inertia - inertia, inertia
-        self.settled = moved <= tolerance * sizes.sum()
-        if self.settled:
-            # The count of moves vouches for the clusters of the previous centres, whose means the current ones are.
-            self.centres = self.previous if moved else self.centres
-        else:
-            means = np.divide(sums, sizes, out=self.centres.T.copy(), where=sizes > 0).T
-            self.previous, self.centres = self.centres, means
-
-
 def fit_kmeans(
     rows: DataFrame, point: Sequence[Column], ks: Sequence[int], starts: int = STARTS, tolerance: float = 0.0
 ) -> dict[int, Clustering]:
-    """The best of several k-means++ starts for each k, over one row or more.
+    """The best of several starts for each k, over one row or more. No start is given up.
 
     At most the share ``tolerance`` of the rows is nearer to another cluster's mean than to its own; by default
     none is. Fewer distinct points than k give fewer clusters.
     """
     with scratch_scope():
         points = materialize(spread(rows.select(*(axis.alias(f"x{no}") for no, axis in enumerate(point)))))
-        running = [_Start(k, seeds[:k]) for seeds in _seed_centres(points, max(ks), starts) for k in ks]
-        best: dict[int, _Start] = {}
-        for _ in range(_MAX_STEPS):
-            for start, totals in zip(running, _summed_totals(points, running)):
-                start.advance(totals, tolerance)
-                if start.settled and (start.k not in best or start.inertia < best[start.k].inertia * (1 - 1e-9)):
-                    best[start.k] = start
-            lowest = {k: min(start.inertia for start in [*running, *best.values()] if start.k == k) for k in ks}
-            running = [s for s in running if not s.settled and s.inertia - _PATIENCE * abs(s.gain) <= lowest[s.k]]
-            if not running:
-                return {k: Clustering(point, best[k].centres) for k in ks}
-    raise ArithmeticError(f"K-means did not settle within {_MAX_STEPS} steps")
+        seeded = seed_centres(points, ks, starts)
+        # Starts with the same centres would take the same steps.
+        runs = {centres.tobytes(): _Run(centres) for own in seeded.values() for centres in own}
+        _settle(points, list(runs.values()), tolerance)
 
+    def best(own: list[_Run]) -> Clustering:
+        winner = min(own, key=lambda run: float(f"{run.inertia:.9g}"))
+        return Clustering(point, winner.centres, [run.inertia for run in own])
 
-def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The matrix of squared distances between two sets of points."""
-    return sum(np.subtract.outer(points[:, axis], others[:, axis]) ** 2 for axis in range(points.shape[1]))
+    return {k: best([runs[centres.tobytes()] for centres in own]) for k, own in seeded.items()}
 
 
-def _nearest(centres: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    costs, *others = squared_distances(centres, points)
-    nearest = np.zeros(len(costs), np.int64)
-    for number, distances in enumerate(others, 1):
-        np.putmask(nearest, distances < costs, number)
-        costs = np.minimum(costs, distances)
-    return nearest, costs
+class _Run:
+    """Lloyd's steps from one set of centres. ``centres`` are the means of the clusters that ``previous`` drew."""
 
+    def __init__(self, centres: np.ndarray):
+        self.centres, self.previous = centres, None
+        self.sizes, self.inertia, self.settled = np.zeros(len(centres)), 0.0, False
+        self._anchors, self._reach = centres, 0.0
 
-def _scan(points: DataFrame, summarize: Callable[[Iterator[np.ndarray]], dict], schema: str) -> DataFrame:
-    """The rows that ``summarize`` makes of each task's points."""
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if summary := summarize(np.stack([axis.to_numpy() for axis in batch]).T for batch in batches):
-            yield pa.record_batch(summary)
-
-    return points.mapInArrow(apply, schema)
-
+    def changes(self, points: np.ndarray) -> np.ndarray:
+        """By cluster: the points that enter it, and the change in its size, cost and offsets from its centre."""
+        nearest = nearest_centres(self.centres, points)
+        if self.previous is None:
+            entering, leaving = self._totals(points, nearest), 0
+        else:
+            before = nearest_centres(self.previous, points)
+            moved = nearest != before
+            entering, leaving = (self._totals(points[moved], clusters[moved]) for clusters in (nearest, before))
+        return np.column_stack((entering[:, 0], entering - leaving))
+
+    def advance(self, changes: np.ndarray, tolerance: float) -> None:
+        """Take a step, given the ``changes`` of all rows."""
+        moved, growth, costs, offsets = changes[:, 0].sum(), changes[:, 1], changes[:, 2], changes[:, 3:]
+        self.settled = moved <= tolerance * self.sizes.sum()
+        if self.settled:
+            # The count of moves vouches for the clusters of the previous centres, whose means the current ones are.
+            self.centres = self.previous if moved else self.centres
+            return
+        self.sizes = self.sizes + growth
+        shifts = np.divide(offsets, self.sizes[:, None], out=np.zeros_like(offsets), where=self.sizes[:, None] > 0)
+        self.inertia += float(costs.sum() - (offsets * shifts).sum())
+        self.previous, self.centres = self.centres, self.centres + shifts
+
+    def anchor(self) -> None:
+        """Fix how far the centres may move from here before ``may_move`` has to be asked again."""
+        self._anchors, self._reach = self.previous, _STEPS_AHEAD * _drift(self.previous, self.centres)
+
+    def has_strayed(self) -> bool:
+        """Whether a centre has moved further than the last ``anchor`` allowed for."""
+        return _drift(self._anchors, self.centres) > self._reach
+
+    def may_move(self, points: np.ndarray) -> np.ndarray:
+        """False for the points that keep their cluster unless the run has strayed."""
+        distances = np.sqrt(squared_distances(self._anchors, points))
+        return (distances <= distances.min(axis=0) + 2 * self._reach).sum(axis=0) > 1
+
+    def _totals(self, points: np.ndarray, clusters: np.ndarray) -> np.ndarray:
+        offsets = points.T - self.centres.T[:, clusters]
+        summed = (None, (offsets * offsets).sum(axis=0), *offsets)
+        return np.column_stack([np.bincount(clusters, values, len(self.centres)) for values in summed])
+
+
+def _drift(before: np.ndarray, after: np.ndarray) -> float:
+    return np.linalg.norm(after - before, axis=1).max()
+
+
+def _settle(points: DataFrame, runs: list[_Run], tolerance: float) -> None:
+    scanned, renew_at = points, _STEPS_OVER_ALL_ROWS
+    for step in range(_MAX_STEPS):
+        if step == renew_at or (scanned is not points and any(run.has_strayed() for run in runs)):
+            scanned, renew_at = _near_borders(points, runs), step + 2 * _STEPS_AHEAD
+        for run, changes in zip(runs, _summed_changes(scanned, runs)):
+            run.advance(changes, tolerance)
+        if not (runs := [run for run in runs if not run.settled]):
+            return
+    raise ArithmeticError(f"K-means did not settle within {_MAX_STEPS} steps")
 
-def _summed_totals(points: DataFrame, starts: list[_Start]) -> list[np.ndarray]:
-    """Each start's totals. A task returns one row, and the cluster, not the table, bounds the number of tasks."""
 
-    def summarize(chunks: Iterator[np.ndarray]) -> dict:
-        totals = sum(np.concatenate([start.totals(chunk) for start in starts]) for chunk in chunks)
-        return {"totals": [totals]} if np.ndim(totals) else {}
+def _summed_changes(points: DataFrame, runs: list[_Run]) -> list[np.ndarray]:
+    def changes(some: np.ndarray) -> np.ndarray:
+        return np.vstack([run.changes(some) for run in runs])
 
-    by_task = _scan(points.coalesce(task_count(points.sparkSession)), summarize, "totals array<double>")
-    totals = np.sum([task.totals for task in by_task.collect()], axis=0)
-    return np.split(totals, np.cumsum([2 + start.centres.size + len(start.centres) for start in starts]))
+    ends = np.cumsum([len(run.centres) for run in runs])
+    none = np.zeros((ends[-1], 3 + len(points.columns)))
+    return np.split(tree_reduce(points, changes, np.add, none, none.nbytes), ends[:-1])
 
 
-def _seed_centres(points: DataFrame, count: int, starts: int) -> list[np.ndarray]:
-    """Greedy k-means++: of a few rows drawn by squared distance, add the one that lowers the inertia most.
+def _near_borders(points: DataFrame, runs: list[_Run]) -> DataFrame:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            some = as_matrix(batch)
+            yield batch.filter(np.any([run.may_move(some) for run in runs], axis=0))
 
-    The scan that compares the candidates also draws the next ones for each of them, so a centre costs one scan.
-    """
-    chosen = [np.empty((0, len(points.columns)))] * starts
-    options = list(enumerate(chosen))
-    for scan_no in range(count + 1):
-        outcomes = defaultdict(list)
-        for (start, seeds), (inertia, drawn) in zip(options, _draws(points, [seeds for _, seeds in options], scan_no)):
-            outcomes[start].append((float(f"{inertia:.9g}"), seeds.tolist(), drawn))
-        options = []
-        for start, (inertia, seeds, drawn) in ((start, min(found)) for start, found in outcomes.items()):
-            chosen[start] = np.array(seeds)
-            options += [(start, np.array([*seeds, row])) for row in drawn[: None if seeds else 1] if inertia > 0]
-        if not options:
-            break
-    return chosen
-
-
-def _draws(points: DataFrame, seedings: list[np.ndarray], scan_no: int) -> list[tuple[float, list]]:
-    """For each set of seeds, its inertia and some rows drawn in proportion to their share of it, by a race."""
-
-    def summarize(chunks: Iterator[np.ndarray]) -> dict:
-        inertia, times = np.zeros(len(seedings)), np.full((len(seedings), _CANDIDATES_PER_SEED), np.inf)
-        winners = np.zeros((*times.shape, seedings[0].shape[1]))
-        for chunk in chunks:
-            random = np.random.default_rng([SEED, scan_no, zlib.crc32(chunk[:8].tobytes())])
-            for no, seeds in enumerate(seedings):
-                reach = np.cumsum(squared_distances(seeds, chunk).min(axis=0) if len(seeds) else np.ones(len(chunk)))
-                inertia[no] += reach[-1]
-                if reach[-1] > 0:
-                    arrivals = random.exponential(1 / reach[-1], _CANDIDATES_PER_SEED)
-                    rows = chunk[np.searchsorted(reach, (1 - random.random(_CANDIDATES_PER_SEED)) * reach[-1])]
-                    earlier = arrivals < times[no]
-                    times[no, earlier], winners[no, earlier] = arrivals[earlier], rows[earlier]
-        race = {"time": times.ravel(), "row": winners.reshape(times.size, -1).tolist()}
-        return {"slot": np.arange(times.size), "inertia": np.repeat(inertia, _CANDIDATES_PER_SEED), **race}
-
-    partial = _scan(points, summarize, "slot bigint, inertia double, time double, row array<double>")
-    slots = sorted(partial.groupBy("slot").agg(F.sum("inertia"), F.min(F.struct("time", "row"))["row"]).collect())
-    by_seeding = (slots[first : first + _CANDIDATES_PER_SEED] for first in range(0, len(slots), _CANDIDATES_PER_SEED))
-    return [(own[0][1], [row for _, _, row in own]) for own in by_seeding]
+    for run in runs:
+        run.anchor()
+    return materialize(points.mapInArrow(keep, points.schema))

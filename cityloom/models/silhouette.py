@@ -2,33 +2,51 @@
 
 A row scores from -1 to 1 by how much nearer it is, on average, to its own group than to the next best. A row
 that is alone in its group scores 0, and a single group has no score.
+
+Groups are laid out along a space-filling curve and cut into blocks. The mean distance to a group is at least the
+distance to its mean, and at most the root of the mean squared distance, which its mean and variance give. A block is
+paired only with the blocks that hold its own groups, or one that those bounds leave in the running for next best.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cityloom.functions.numbers import varies
-from cityloom.models.kmeans import squared_distances
-from cityloom.operators.ordering import with_running_total
-from cityloom.operators.relational import stored_lookup
-from cityloom.runtime import materialize, task_count
+from cityloom.models.seeding import squared_distances
+from cityloom.operators.relational import bytes_in_memory, lookup_side, stored_lookup
+from cityloom.runtime import materialize, materialize_measured, spread, task_count
 
 _CELLS_PER_BLOCK = 1000
+_ROWS_AT_ONCE = 64
 # The bulk of a group spans about this many mean radii, and is cut into about this many cells.
 _BULK_SPAN, _BULK_CELLS = 2.6, 2000
+_CURVE_BITS = 40
+
+# A box is a list of the lowest and the highest value on each axis. Every cell has a foreign group within `reach`.
+_BOX = pa.list_(pa.struct({"low": pa.float64(), "high": pa.float64()}))
+_BLOCK = pa.schema(
+    dict.fromkeys(("labelling", "first_label", "last_label"), pa.int64())
+    | dict.fromkeys(("spread", "variance", "reach"), pa.float64())
+    | {"cell_box": _BOX, "mean_box": _BOX, "cells": pa.binary()}
+)
+_PART = """
+    label bigint, block bigint, cell bigint, weight bigint, row_count bigint, other bigint, share double, mean double
+"""
 
 
 def exact_silhouettes(rows: DataFrame, point: Sequence[Column], group: Column, labelling: Column) -> DataFrame:
-    """The ``row_count`` and mean ``silhouette`` of each ``group`` of each ``labelling``, from all pairs of rows.
+    """The ``row_count`` and mean ``silhouette`` of each ``group`` of each integer ``labelling``, as from all pairs.
 
-    The work is quadratic, as exactness demands, but no task sees more than two blocks of rows.
+    The work is quadratic within a group and its neighbours, but no task sees more than two blocks of rows.
     """
-    cell = F.array(*point).alias("centre"), F.lit(1).alias("weight"), F.lit(0.0).alias("spread")
-    return _score_cells(rows.select(labelling.alias("labelling"), group.alias("group"), *cell))
+    cell = F.array(*point).alias("centre"), F.lit(1).cast("bigint").alias("weight"), F.lit(0.0).alias("spread")
+    return _score_cells(rows.select(labelling.alias("labelling"), group.alias("group"), *cell), len(point))
 
 
 def estimated_silhouettes(rows: DataFrame, point: Sequence[Column], group: Column) -> DataFrame:
@@ -39,7 +57,7 @@ def estimated_silhouettes(rows: DataFrame, point: Sequence[Column], group: Colum
     or of groups, and outliers do not raise it.
     """
     axes = [f"x{no}" for no in range(len(point))]
-    points = rows.select(group, *point).toDF("group", *axes)
+    points = materialize(spread(rows.select(group, *point).toDF("group", *axes)))
     means = points.groupBy("group").agg(*(F.avg(axis).alias(f"{axis}_mean") for axis in axes))
     points = points.join(stored_lookup(means), "group")
     offsets = [F.col(axis) - F.col(f"{axis}_mean") for axis in axes]
@@ -52,7 +70,7 @@ def estimated_silhouettes(rows: DataFrame, point: Sequence[Column], group: Colum
         F.count("*").alias("weight"),
         sum(F.when(varies(axis), F.var_pop(axis)).otherwise(0.0) for axis in axes).alias("spread"),
     )
-    return _score_cells(cells.select("labelling", "group", "centre", "weight", "spread")).drop("labelling")
+    return _score_cells(cells.select("labelling", "group", "centre", "weight", "spread"), len(point)).drop("labelling")
 
 
 def overall_silhouette() -> Column:
@@ -60,59 +78,154 @@ def overall_silhouette() -> Column:
     return F.sum(F.col("row_count") * F.col("silhouette")) / F.sum("row_count")
 
 
-def _score_cells(cells: DataFrame) -> DataFrame:
+def _score_cells(cells: DataFrame, dimensions: int) -> DataFrame:
     cells = materialize(cells)
-    sizes = cells.groupBy("labelling", "group").agg(F.sum("weight").alias("row_count"))
-    groups = stored_lookup(sizes.withColumn("label", F.monotonically_increasing_id()))
-    labelled = cells.join(groups, ["labelling", "group"]).drop("group").withColumn("one", F.lit(1))
-    numbered = with_running_total(labelled, ["labelling"], ["label", "centre"], "one")
-    numbered = numbered.withColumnRenamed("before", "cell")
-
-    block, last_block = (F.floor(place / _CELLS_PER_BLOCK) for place in (F.col("cell"), F.col("total") - 1))
-    tiled = numbered.withColumn("block", block).withColumn("opposite", F.explode(F.sequence(F.lit(0), last_block)))
-    tiled = tiled.withColumns({"low": F.least("block", "opposite"), "high": F.greatest("block", "opposite")})
-    tile = "labelling", "low", "high"
-    schema = "label bigint, cell bigint, weight bigint, row_count bigint, other bigint, distance double"
-    tiles = tiled.repartition(task_count(cells.sparkSession), *tile).groupBy(*tile)
-    parts = tiles.applyInArrow(_tile_distances, schema)
-
-    cell, size = ("label", "cell", "weight", "row_count"), F.col("row_count")
+    groups = stored_lookup(_groups(cells, dimensions))
+    order = "labelling", "place", "label", "centre"
+    laid_out = cells.join(groups, ["labelling", "group"]).drop("group").repartitionByRange(*order)
+    blocks = laid_out.sortWithinPartitions(*order).mapInArrow(_blocks, from_arrow_schema(_BLOCK))
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+    sizes = {"outlines": bytes_in_memory(blocks.drop("cells").schema), "whole": bytes_in_memory(blocks.schema)}
+    blocks, sizes = materialize_measured(blocks, **sizes)
+
+    tiles = _needed_tiles(blocks.drop("cells"), sizes["outlines"])
+    for side in ("low", "high"):
+        contents = lookup_side(blocks.select("block", "cells"), sizes["whole"])
+        tiles = tiles.join(contents.toDF(side, f"{side}_cells"), side)
+    parts = tiles.mapInArrow(_tile_distances, _PART)
+
+    cell, size = ("label", "block", "cell", "weight", "row_count"), F.col("row_count")
     is_own, distance = F.col("other") == F.col("label"), F.col("distance")
     within = F.try_divide(F.max(F.when(is_own, distance)) * size, size - 1)
     between = F.min(F.when(~is_own, distance))
     score = F.when(between.isNotNull(), F.zeroifnull(F.try_divide(between - within, F.greatest(within, between))))
-    to_groups = parts.groupBy(*cell, "other").agg(F.sum(distance).alias("distance"))
+    # A group that a cell met only in part lies beyond its reach.
+    to_groups = parts.repartition("block", "cell").groupBy(*cell, "other")
+    to_groups = to_groups.agg(F.when(F.sum("share") > 1 - 1e-12, F.sum("mean")).alias("distance"))
     scores = to_groups.groupBy(*cell).agg(score.alias("score"))
     means = scores.groupBy("label").agg((F.sum(F.col("weight") * F.col("score")) / F.sum("weight")).alias("silhouette"))
     return means.join(groups, "label").select("labelling", "group", "row_count", "silhouette")
 
 
-def _tile_distances(tile: pa.Table) -> pa.Table:
-    """What each block of a tile adds to the mean distances from the other's cells to its groups.
+def _groups(cells: DataFrame, dimensions: int) -> DataFrame:
+    """Each group's ``label``, ``row_count``, ``mean``, ``variance`` and ``place`` on a Z-order curve."""
+
+    def average(value: Column) -> Column:
+        return F.sum(F.col("weight") * value) / F.sum("weight")
 
-    Blocks are cut from the cells in group order, so only a block's first and last group continue elsewhere. Of those
-    in between, just the cell's own and the nearest other matter.
+    axes = [F.col("centre")[no] for no in range(dimensions)]
+    # The margin outweighs rounding, so that the variance is never too low.
+    squares = average(sum(axis * axis for axis in axes) + F.col("spread")) * (1 + 1e-12)
+    groups = cells.groupBy("labelling", "group").agg(
+        F.sum("weight").alias("row_count"),
+        F.array(*map(average, axes)).alias("mean"),
+        (squares - sum(average(axis) ** 2 for axis in axes)).alias("variance"),
+    )
+    steps = f"transform(mean, at -> floor((atan(at) / pi() + 0.5) * {2**_CURVE_BITS - 1}))"
+    bits = f"transform(sequence({_CURVE_BITS - 1}, 0), bit -> transform(steps, step -> bit_get(step, bit)))"
+    placed = groups.withColumn("steps", F.expr(steps)).withColumn("place", F.array_join(F.flatten(F.expr(bits)), ""))
+    return placed.drop("steps").withColumn("label", F.monotonically_increasing_id())
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut ordered cells into blocks of one labelling each, packed into one row with their outline."""
+    for batch in filter(len, batches):
+        for own in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(batch["labelling"].to_numpy())) + 1):
+            for rows in np.array_split(own, math.ceil(len(own) / _CELLS_PER_BLOCK)):
+                yield _packed(batch.take(rows))
+
+
+def _packed(cells: pa.RecordBatch) -> pa.RecordBatch:
+    def box(points: np.ndarray) -> list[dict]:
+        return [{"low": low, "high": high} for low, high in zip(points.min(axis=0), points.max(axis=0))]
+
+    labels, spreads, variances = (cells[name].to_numpy() for name in ("label", "spread", "variance"))
+    centres, firsts = _matrix(cells["centre"]), _group_starts(labels)
+    means = _matrix(cells["mean"])[firsts]
+    at_most = squared_distances(centres, means) + variances[firsts] + spreads[:, None]
+    content = pa.BufferOutputStream()
+    kept = cells.select(["label", "weight", "row_count", "spread", "centre"])
+    with pa.ipc.new_stream(content, kept.schema) as stream:
+        stream.write(kept)
+    block = {
+        "labelling": cells["labelling"][0].as_py(),
+        "first_label": labels[0],
+        "last_label": labels[-1],
+        "cell_box": box(centres),
+        "mean_box": box(means),
+        "spread": spreads.max(),
+        "variance": variances.max(),
+        "reach": np.where(labels[:, None] == labels[firsts], np.inf, at_most).min(axis=1).max(),
+        "cells": content.getvalue().to_pybytes(),
+    }
+    return pa.RecordBatch.from_pylist([block], _BLOCK)
+
+
+def _needed_tiles(outlines: DataFrame, size: int) -> DataFrame:
+    """The pairs of blocks, ``low`` and ``high``, of which either needs the other. All distances here are squared."""
+
+    def between_boxes(offset: Callable[[Column, Column], Column]) -> Column:
+        offsets = F.zip_with("own.cell_box", "other.mean_box", offset)
+        return F.aggregate(offsets, F.lit(0.0), lambda total, step: total + step * step)
+
+    tasks = task_count(outlines.sparkSession)
+    own = outlines.select("labelling", "block", F.struct("*").alias("own")).repartition(tasks, "block")
+    pairs = own.join(lookup_side(outlines.select("labelling", F.struct("*").alias("other")), size), "labelling")
+    labels, their_labels = (F.array(f"{side}.first_label", f"{side}.last_label") for side in ("own", "other"))
+    shares_group = F.arrays_overlap(labels, their_labels)
+    at_least = between_boxes(lambda box, means: F.greatest(box.low - means.high, means.low - box.high, F.lit(0.0)))
+    at_most = between_boxes(lambda box, means: F.greatest(box.high - means.low, means.high - box.low))
+    at_most = F.when(~shares_group, at_most + F.col("own.spread") + F.col("other.variance"))
+    bounded = pairs.select(
+        "block",
+        F.col("other.block").alias("opposite"),
+        F.when(shares_group, 0.0).otherwise(at_least).alias("at_least"),
+        F.least("own.reach", at_most).alias("reach"),
+    )
+    reach = F.min("reach").over(Window.partitionBy("block")) * (1 + 1e-9)
+    needed = bounded.withColumn("reach", reach).where(F.col("at_least") <= F.col("reach"))
+    tiles = needed.select(F.least("block", "opposite").alias("low"), F.greatest("block", "opposite").alias("high"))
+    return tiles.repartition(tasks, "low", "high").distinct()
+
+
+def _tile_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tile in (tile for batch in batches for tile in batch.to_pylist()):
+        low, high = (pa.ipc.open_stream(tile[f"{side}_cells"]).read_next_batch() for side in ("low", "high"))
+        distances = np.add.outer(low["spread"].to_numpy(), high["spread"].to_numpy())
+        centres, others = _matrix(low["centre"]), _matrix(high["centre"])
+        for rows in (slice(first, first + _ROWS_AT_ONCE) for first in range(0, len(low), _ROWS_AT_ONCE)):
+            np.sqrt(distances[rows] + squared_distances(centres[rows], others), out=distances[rows])
+        if tile["low"] == tile["high"]:
+            # Within a cell, a row is at no distance from itself.
+            np.fill_diagonal(distances, distances.diagonal() * np.sqrt(1 - 1 / low["weight"].to_numpy()))
+        else:
+            yield _towards(tile["high"], high, low, distances.T)
+        yield _towards(tile["low"], low, high, distances)
+
+
+def _towards(block: int, cells: pa.RecordBatch, others: pa.RecordBatch, distances: np.ndarray) -> pa.RecordBatch:
+    """What one block adds to the ``mean`` distances from another's cells to its groups, and their ``share`` in it.
+
+    Only a block's first and last group continue elsewhere. Of those in between, just the cell's own and the nearest
+    other matter.
     """
-    tile = tile.sort_by("cell")
-    blocks = tile["block"].to_numpy()
-    low, high = tile.filter(blocks == blocks[0]), tile.filter(blocks == blocks[-1])
-    centres = (np.array(side["centre"].to_pylist()) for side in (low, high))
-    distances = np.sqrt(squared_distances(*centres) + np.add.outer(low["spread"].to_numpy(), high["spread"].to_numpy()))
-
-    def towards(cells: pa.Table, others: pa.Table, matrix: np.ndarray) -> pa.Table:
-        labels, firsts = np.unique(others["label"].to_numpy(), return_index=True)
-        means = np.add.reduceat(matrix * (others["weight"].to_numpy() / others["row_count"].to_numpy()), firsts, axis=1)
-        wanted = cells["label"].to_numpy()[:, None] == labels
-        contenders = np.where(wanted, np.inf, means)
-        contenders[:, [0, -1]] = np.inf
-        wanted[:, [0, -1]] = wanted[np.arange(len(cells)), contenders.argmin(axis=1)] = True
-        rows, columns = np.nonzero(wanted)
-        described = cells.select(["label", "cell", "weight", "row_count"]).take(rows)
-        described = described.cast(pa.schema(dict.fromkeys(described.column_names, pa.int64())))
-        return described.append_column("other", [labels[columns]]).append_column("distance", [means[wanted]])
-
-    if blocks[0] != blocks[-1]:
-        return pa.concat_tables([towards(low, high, distances), towards(high, low, distances.T)])
-    # Within a cell, a row is at no distance from itself.
-    np.fill_diagonal(distances, distances.diagonal() * np.sqrt(1 - 1 / low["weight"].to_numpy()))
-    return towards(low, low, distances)
+    firsts = _group_starts(others["label"].to_numpy())
+    labels, shares = others["label"].to_numpy()[firsts], others["weight"].to_numpy() / others["row_count"].to_numpy()
+    means = np.add.reduceat(distances * shares, firsts, axis=1)
+    wanted = cells["label"].to_numpy()[:, None] == labels
+    contenders = np.where(wanted, np.inf, means)
+    contenders[:, [0, -1]] = np.inf
+    wanted[:, [0, -1]] = wanted[np.arange(len(cells)), contenders.argmin(axis=1)] = True
+    rows, columns = np.nonzero(wanted)
+    label, weight, row_count = (cells[name].to_numpy()[rows] for name in ("label", "weight", "row_count"))
+    cell = {"label": label, "block": np.full(len(rows), block), "cell": rows, "weight": weight, "row_count": row_count}
+    group = {"other": labels[columns], "share": np.add.reduceat(shares, firsts)[columns], "mean": means[wanted]}
+    return pa.record_batch(cell | group)
+
+
+def _matrix(points: pa.Array) -> np.ndarray:
+    return points.flatten().to_numpy().reshape(len(points), -1)
+
+
+def _group_starts(labels: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(labels, prepend=-1))

@@ -2,8 +2,11 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from cityloom.models import silhouette
 from cityloom.models.tracking import model_history
 from cityloom.plans import segments
 from tests.support import RESALE_MEASURES, assert_same_rows, complete_resales, read_rows, write_tables
@@ -153,3 +156,23 @@ def test_principal_components(spark, data_dir):
     shares = strengths[:2] ** 2 / (strengths**2).sum()
     expected = [(row["resale_id"], *place, *shares) for row, place in zip(resales, points @ signed.T)]
     assert_same_rows(segments.resale_pca(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(("groups", "size"), [(3000, 4), (12, 500)])
+def test_far_groups_are_never_paired_and_no_score_changes(spark, monkeypatch, groups, size):
+    monkeypatch.setattr(silhouette, "_CELLS_PER_BLOCK", 70)
+    shares, needed_tiles = [], silhouette._needed_tiles
+
+    def counted(outlines, *arguments):
+        tiles = needed_tiles(outlines, *arguments)
+        shares.append(tiles.count() / (outlines.count() ** 2 / 2))
+        return tiles
+
+    monkeypatch.setattr(silhouette, "_needed_tiles", counted)
+    random, labels = np.random.default_rng(2), np.arange(groups * size) % groups
+    points = random.uniform(-1, 1, (groups, 2))[labels] + random.normal(0, 0.1 / groups**0.5, (len(labels), 2))
+    rows = spark.createDataFrame(pa.table({"label": labels, "x": points[:, 0], "y": points[:, 1]}))
+    found = silhouette.exact_silhouettes(rows, [rows.x, rows.y], rows.label, F.lit(0)).orderBy("group").toPandas()
+    expected = [exact_silhouette_of(group, points, labels) for group in range(groups)]
+    np.testing.assert_allclose(found.silhouette, expected, atol=1e-9)
+    assert shares[0] < (0.12 if size == 4 else 0.5)
