@@ -74,6 +74,7 @@ class _Page(HTMLParser):
     def __init__(self, body: str | None, removed: Collection[str] = (), until_table: int | None = None):
         super().__init__()
         self.pieces, self.elements, self.tables, self._open = [], [], [], []
+        self._depths: dict[str, list[int]] = {}
         self._removed, self._in_piece = _INVISIBLE | set(removed), False
         self._push("html")
         self._push("body")
@@ -136,12 +137,13 @@ class _Page(HTMLParser):
             self._push(tag, attrs)
 
     def _find(self, tags: Collection[str], boundaries: Collection[str]) -> int | None:
-        for depth in range(len(self._open) - 1, 1, -1):
-            if self._open[depth]["tag"] in tags:
-                return depth
-            if self._open[depth]["tag"] in boundaries:
-                break
-        return None
+        """The depth of the innermost open element with one of the tags, unless a boundary lies within it."""
+        depth = self._innermost(tags)
+        is_reached = depth > 1 and (depth == len(self._open) - 1 or depth >= self._innermost(boundaries))
+        return depth if is_reached else None
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max([depths[-1] for tag in tags if (depths := self._depths.get(tag))], default=0)
 
     def _close(self, tags: Collection[str], boundaries: Collection[str]) -> None:
         if depth := self._find(tags, boundaries):
@@ -157,12 +159,14 @@ class _Page(HTMLParser):
                 self.tables.append(element)
             elif tag in _TABLE_PARTS:
                 self._open[-1]["children"].append(element)
+        self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append(element)
         self._in_piece = False
 
     def _pop_to(self, depth: int) -> None:
         while len(self._open) > depth:
             element = self._open.pop()
+            self._depths[element["tag"]].pop()
             element.update(last=len(self.elements) - 1, pieces=len(self.pieces) + 1 - element["first_piece"])
             self._in_piece = False
 
