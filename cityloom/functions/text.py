@@ -35,6 +35,11 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(column(text), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def ascii_lowered(name: str) -> str:
+    """``ascii_lower`` for a single name."""
+    return name.encode().lower().decode()
+
+
 def letters_only(text: ColumnOrName) -> Column:
     """Lower-case words of a-z. Digits and accented letters vanish, and hyphenated words fuse."""
     return collapse_space(_keep_letters(text))

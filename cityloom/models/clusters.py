@@ -13,6 +13,7 @@ from cityloom.models.silhouette import estimated_silhouettes, overall_silhouette
 from cityloom.models.tracking import ModelRun
 from cityloom.operators.relational import top_per_key
 from cityloom.runtime import concurrently, small_frame
+from cityloom.sources.warehouse import Bookkeeping
 
 DEFAULT_FEATURES = 6
 EXAMPLES_PER_CLUSTER = 5
@@ -54,7 +55,7 @@ def cluster_rows(
         shown = list(map(column, dict.fromkeys([table.columns[0], *text_columns(table)[:2], *features])))
         examples = top_per_key(assigned, ["_nearest"], shown, EXAMPLES_PER_CLUSTER).groupBy("_nearest")
         listed = examples.agg(F.sort_array(F.collect_list(F.struct(*shown))).alias("examples"))
-        run.warehouse.replace(summary_table, clusters.join(listed, "_nearest").drop("_nearest"))
+        run.warehouse.replace(Bookkeeping(summary_table), clusters.join(listed, "_nearest").drop("_nearest"))
 
     def log_silhouette() -> None:
         silhouette = estimated_silhouettes(assigned, point, F.col("_nearest")).agg(overall_silhouette()).first()[0]

@@ -14,19 +14,23 @@ from pyspark.sql.types import StructType
 from cityloom.functions.dates import timestamp_literal
 from cityloom.runtime import small_table
 from cityloom.sources.run_log import utc_now
-from cityloom.sources.warehouse import Warehouse
+from cityloom.sources.warehouse import Bookkeeping, Warehouse
 
-METRICS, REPORTS, CLASS_REPORTS = "model_metrics", "model_reports", "model_class_scores"
+METRICS, REPORTS, CLASS_REPORTS = map(Bookkeeping, ("model_metrics", "model_reports", "model_class_scores"))
 
 _RUN = "run_id string, model_name string, model_type string, trained_at timestamp_ntz"
 _METRIC = f"{_RUN}, metric_name string, metric_value double, parameters string, dataset_size bigint, notes string"
 
 
 class ModelRun:
-    """One training or scoring run of a model. What it logs is added to the history of earlier runs."""
+    """One training or scoring run of a model. What it logs is added to the history of earlier runs.
 
-    def __init__(self, warehouse: Warehouse, model_name: str, model_type: str):
+    Whatever ``context`` holds by then, such as the table and the columns in use, is logged with the parameters.
+    """
+
+    def __init__(self, warehouse: Warehouse, model_name: str, model_type: str, context: Mapping | None = None):
         self.warehouse = warehouse
+        self._context = {} if context is None else context
         self.run_id = uuid.uuid4().hex
         self.scores: dict[str, float | None] = {}
         self.dataset_size: int | None = None
@@ -35,7 +39,7 @@ class ModelRun:
     def log_scores(self, scores: Mapping[str, float | None], parameters: Mapping, dataset_size: int) -> None:
         """Log the scores of one fitted model."""
         self.scores, self.dataset_size = dict(scores), dataset_size
-        details = (json.dumps(parameters), dataset_size, None)
+        details = (json.dumps({**self._context, **parameters}), dataset_size, None)
         entries = [(*self._identity, name, value, *details) for name, value in scores.items()]
         self.warehouse.append(METRICS, small_table(entries, _METRIC))
 
@@ -58,7 +62,7 @@ class ModelRun:
 
     def log_report(self, report: Mapping) -> None:
         """Keep a description of the fitted model as JSON."""
-        entry = (*self._identity, json.dumps(report))
+        entry = (*self._identity, json.dumps({**self._context, **report}))
         self.warehouse.append(REPORTS, small_table([entry], f"{_RUN}, report string"))
 
 

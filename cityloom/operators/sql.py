@@ -7,6 +7,7 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityloom.functions.columns import quoted
 from cityloom.runtime import materialize
 
 PREVIEW_ROWS = 500
@@ -19,9 +20,10 @@ class RefusedQuery(ValueError):
 
 
 def mentioned_tables(text: str, names: Iterable[str]) -> list[str]:
-    """The names that occur in the text as whole words: every table that it can possibly read."""
+    """The names that occur in the text as whole words or in backticks: every table that it can possibly read."""
     words = set(re.findall(r"\w+", text.lower()))
-    return [name for name in names if name.lower() in words]
+    folded = {name.lower(): name for name in reversed(list(names))}
+    return [name for lower, name in folded.items() if lower in words or quoted(lower) in text.lower()]
 
 
 def read_query(
@@ -37,11 +39,12 @@ def read_query(
     drops fails to parse even behind a WITH clause. The tables are bound for this query alone and leave the
     session's views untouched. This prevents accidents; access control remains the cluster's task.
     """
-    query = text.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
+    query = _unformatted(text.rstrip("; \t\r\n"))
     if not query.strip():
         raise RefusedQuery("The query is empty")
     tables = mentioned_tables(text, names)
-    bindings = ", ".join(f"`{name}` AS (SELECT * FROM {{table_{no}}})" for no, name in enumerate(tables))
+    labels = (_unformatted(quoted(name)) for name in tables)
+    bindings = ", ".join(f"{label} AS (SELECT * FROM {{table_{no}}})" for no, label in enumerate(labels))
     frames = {f"table_{no}": read(name) for no, name in enumerate(tables)}
     arguments = dict(parameters) if isinstance(parameters, Mapping) else list(parameters or ())
     try:
@@ -53,6 +56,10 @@ def read_query(
         raise RefusedQuery(f"Only a single read query is allowed: {error.getMessage()}") from error
 
 
+def _unformatted(text: str) -> str:
+    return text.replace("{", "{{").replace("}", "}}")
+
+
 def preview(answer: DataFrame, size: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of an answer with their ``row_no``, and ``truncated`` telling whether more follow."""
     row_no = (F.monotonically_increasing_id() + 1).cast("int")

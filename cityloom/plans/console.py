@@ -30,9 +30,9 @@ def query_warehouse(warehouse: Warehouse, text: str, parameters: Parameters = No
     """Preview a read query over the warehouse's tables and the views of its star."""
 
     def read(name: str) -> DataFrame:
-        return VIEWS[name](warehouse) if name in VIEWS else warehouse.read(name)
+        return VIEWS[name](warehouse) if name in VIEWS and not warehouse.exists(name) else warehouse.read(name)
 
-    return preview(read_query(warehouse.spark, text, {*warehouse.names(), *VIEWS}, read, parameters))
+    return preview(read_query(warehouse.spark, text, [*warehouse.names(), *VIEWS], read, parameters))
 
 
 def sql_console_query(spark: SparkSession, data_dir: str, above: float = 500_000) -> DataFrame:

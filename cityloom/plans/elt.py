@@ -18,7 +18,7 @@ from cityloom.sources.messages import load_messages, to_messages
 from cityloom.sources.run_log import JobRun
 from cityloom.sources.schemas import DELIVERIES
 from cityloom.sources.untyped import read_untyped
-from cityloom.sources.warehouse import Warehouse
+from cityloom.sources.warehouse import Bookkeeping, Warehouse
 
 # The marts that each subject's messages feed, in the order in which they are built.
 ELT_MARTS = {"housing": ("monthly", "towns"), "transport": ("lines",), "energy": ("yearly",)}
@@ -74,7 +74,7 @@ def extract_and_load(run: JobRun, source: Source, table: str) -> None:
     after the table, and each step needs the one before it.
     """
     warehouse = run.warehouse
-    catalog, messages = f"{table}_catalog", f"{table}_messages"
+    catalog, messages = Bookkeeping(f"{table}_catalog"), Bookkeeping(f"{table}_messages")
 
     @cache
     def examined() -> tuple[DataFrame, dict[str, str], int]:

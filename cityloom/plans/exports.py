@@ -10,7 +10,7 @@ from cityloom.operators.relational import union_labelled
 from cityloom.runtime import concurrently, evaluate_once, spread
 from cityloom.sources.messages import to_messages
 from cityloom.sources.tables import read_table
-from cityloom.sources.warehouse import Warehouse
+from cityloom.sources.warehouse import Bookkeeping, Warehouse
 
 FORMATS = ("csv", "json", "parquet")
 
@@ -26,7 +26,7 @@ def export_table(warehouse: Warehouse, name: str, rows: DataFrame, file_format:
     ``Warehouse.folders`` tells where its files are. CSV has no way to spell a non-finite number, so
     these are left empty.
     """
-    export = f"export_{name}_{file_format}"
+    export = Bookkeeping(f"export_{name}_{file_format}")
     if file_format == "messages":
         warehouse.replace(export, to_messages(rows, name), file_format="text")
     else:

@@ -11,9 +11,9 @@ from cityloom.plans.star import screen_delivery
 from cityloom.runtime import concurrently, spread
 from cityloom.sources.csv_files import MALFORMED
 from cityloom.sources.tables import read_table
-from cityloom.sources.warehouse import Warehouse
+from cityloom.sources.warehouse import Bookkeeping, Warehouse
 
-FEEDBACK, QUARANTINE = "user_feedback", "quarantine_feedback"
+FEEDBACK, QUARANTINE = "user_feedback", Bookkeeping("quarantine_feedback")
 DEFAULT_RATING = 3
 
 # Course abbreviations, in the order in which they are spelled out.

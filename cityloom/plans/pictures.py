@@ -8,7 +8,7 @@ from cityloom.operators import images
 from cityloom.operators.maintenance import Screened
 from cityloom.runtime import concurrently, materialize, spread
 from cityloom.sources.tables import read_table
-from cityloom.sources.warehouse import Warehouse
+from cityloom.sources.warehouse import Bookkeeping, Warehouse
 
 _ID = "image_id"
 
@@ -28,7 +28,7 @@ def image_preprocess(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     valid, invalid = _screened(spark, data_dir)
     writes = [
         lambda: warehouse.replace("prepared_images", images.preprocess(valid, [_ID, "width", "height"])),
-        lambda: warehouse.replace("quarantine_images", invalid),
+        lambda: warehouse.replace(Bookkeeping("quarantine_images"), invalid),
     ]
     concurrently(spark, writes)
     return warehouse.read("prepared_images").drop("edges", "blurred")

@@ -15,11 +15,11 @@ from cityloom.operators.sampling import in_holdout
 from cityloom.plans.feedback import screen_feedback
 from cityloom.runtime import materialize, materialize_measured, small_frame, spread
 from cityloom.sources.tables import read_table
-from cityloom.sources.warehouse import Warehouse
+from cityloom.sources.warehouse import Bookkeeping, Warehouse
 
 TOPIC_TERMS, SENTIMENT_TERMS, PHRASE_TERMS = 500, 300, 1000
 TEST_SHARE = 0.3
-TOPIC_MODEL = "model_topics"
+TOPIC_MODEL = Bookkeeping("model_topics")
 
 _ID = "text_id"
 

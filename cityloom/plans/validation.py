@@ -17,7 +17,7 @@ from cityloom.operators.quality import (
 from cityloom.operators.relational import union_labelled
 from cityloom.runtime import spread
 from cityloom.sources.tables import read_table
-from cityloom.sources.warehouse import Warehouse
+from cityloom.sources.warehouse import Bookkeeping, Warehouse
 
 MAX_FLOOR_AREA = 300
 MIN_TOWNS = 5
@@ -60,14 +60,15 @@ def resale_expectations() -> Expectations:
 def validate_resales(warehouse: Warehouse) -> int:
     """Check the raw resales and store the findings as ``resale_quality``."""
     findings = validate_tables(warehouse.spark, warehouse.read, {"raw_resale": resale_expectations()})
-    return warehouse.replace("resale_quality", findings)
+    return warehouse.replace(Bookkeeping("resale_quality"), findings)
 
 
 def validate_warehouse(warehouse: Warehouse) -> int:
     """Check the raw resales and every dimension and fact, and store the findings as ``validation_report``."""
     expectations = {table: Expectations(required) for table, required in _REQUIRED_IN_WAREHOUSE.items()}
     expectations["raw_resale"] = resale_expectations()
-    return warehouse.replace("validation_report", validate_tables(warehouse.spark, warehouse.read, expectations))
+    report = validate_tables(warehouse.spark, warehouse.read, expectations)
+    return warehouse.replace(Bookkeeping("validation_report"), report)
 
 
 def validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small-file operations on whichever Hadoop file system a path names."""
 
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -16,11 +17,10 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def glob_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """``glob`` from the last name to the first. A path is fetched from the JVM only when it is asked for."""
-    system, location = _resolve(spark, pattern)
-    matches = system.globStatus(location) or []
-    return (matches[index].getPath().toString() for index in reversed(range(len(matches))))
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, from the root."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -57,7 +57,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file that appears whole or not at all."""
     system, location = _resolve(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(bytearray(content))

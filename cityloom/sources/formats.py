@@ -1,8 +1,15 @@
 """Reading and writing folders of CSV, JSON-lines, text and Parquet files without losing values."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cityloom.functions.columns import quoted
+
 _MICROSECONDS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -22,15 +29,50 @@ _READ_OPTIONS = {
 }
 
 
-def write_files(rows: DataFrame, folder: str, file_format: str, partition_by: str | None = None) -> None:
-    """Write the rows to a folder that does not exist yet, one file per task."""
+class Buckets(NamedTuple):
+    """Spark's bucketing. Tables with the same buckets are joined on their column without a shuffle."""
+
+    column: str
+    count: int
+
+
+def write_files(
+    rows: DataFrame, folder: str, file_format: str, partition_by: str | None = None, buckets: Buckets | None = None
+) -> None:
+    """Write the rows to a folder that does not exist yet. Each task writes a file per partition or bucket it holds."""
     writer = rows.write.format(file_format).options(**_options(_WRITE_OPTIONS, file_format))
-    (writer.partitionBy(partition_by) if partition_by else writer).save(folder)
+    if not buckets:
+        return (writer.partitionBy(partition_by) if partition_by else writer).save(folder)
+    with _catalog_entry(rows.sparkSession) as name:
+        writer.bucketBy(buckets.count, buckets.column).saveAsTable(name, path=folder)
+
+
+def read_files(
+    spark: SparkSession, paths: str | list[str], file_format: str, schema: StructType, buckets: Buckets | None = None
+) -> DataFrame:
+    """Read back what ``write_files`` wrote, one folder at a time if bucketed. CSV gives null for empty text."""
+    options = _options(_READ_OPTIONS, file_format)
+    if not buckets:
+        return spark.read.load(paths, file_format, schema, **options)
+    settings = ", ".join(f"{name} {_sql_text(str(value))}" for name, value in (options | {"path": paths}).items())
+    clustering = f"CLUSTERED BY ({quoted(buckets.column)}) INTO {buckets.count} BUCKETS"
+    with _catalog_entry(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING {file_format} OPTIONS ({settings}) {clustering}")
+        return spark.table(name).to(schema)
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A passing name for an external table, as Spark knows buckets only through its catalog. The files stay."""
+    name = f"buckets_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def read_files(spark: SparkSession, paths: str | list[str], file_format: str, schema: StructType) -> DataFrame:
-    """Read back what ``write_files`` wrote. CSV gives null for empty text; all else is unchanged."""
-    return spark.read.load(paths, file_format, schema, **_options(_READ_OPTIONS, file_format))
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _options(options: dict[str, dict], file_format: str) -> dict:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityloom.runtime import small_table
-from cityloom.sources.warehouse import Warehouse
+from cityloom.sources.warehouse import Bookkeeping, Warehouse
 
-RUN_LOG = "run_log"
+RUN_LOG = Bookkeeping("run_log")
 COMPLETED, ERROR, SKIPPED, PARTIAL_FAILURE = "completed", "error", "skipped", "partial_failure"
 
 _COLUMNS = """

@@ -1,8 +1,8 @@
 """Named Parquet tables whose writes are all-or-nothing.
 
 Plain Parquet cannot be overwritten safely: a stop part-way loses the old rows, and a table cannot be
-rebuilt from itself. So every write goes to a fresh sub-folder of its table and counts only once a marker
-file is put there. A table is its latest finished replacement plus the finished writes after it.
+rebuilt from itself. So every write goes to a fresh sub-folder of its table and counts only once a numbered marker
+file is put beside it. The latest marker names the folders that make up the table, and is found without a listing.
 
 Every 16th write squashes the last 16 into one folder, every 256th the last 256, and so on. So a table that grows
 for ever is read from a few dozen folders, and each row is copied only a few times.
@@ -11,11 +11,14 @@ Nothing is overwritten or deleted; ``obsolete_folders`` tells a retention job wh
 has one writing application at a time.
 """
 
+import hashlib
 import json
-import math
+import re
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,30 +28,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from cityloom.functions.text import ascii_lowered
 from cityloom.runtime import measured_write, scratch_folder
 from cityloom.sources import filesystem
-from cityloom.sources.formats import read_files, write_files
-from cityloom.sources.tables import UnknownTable, checked_name
+from cityloom.sources.formats import Buckets, read_files, write_files
+from cityloom.sources.tables import UnknownTable
 
-_MARKER = "_FINISHED"
-# A write that sums up earlier ones shares the number of the last of them, and follows it in name order.
-_APPEND, _PARTITIONS, _REPLACE, _SQUASH = "append", "partitions", "replace", "squash"
 _SQUASHED_AT_ONCE = 16
+_PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]{0,99}")
 
 _TABLE_LOCKS: dict[str, threading.RLock] = {}
 
 Rows = DataFrame | pa.Table
 
 
+class Bookkeeping(str):
+    """The name of a log, report or intermediate table. Such tables are kept apart, so data may have any name."""
+
+
 class _Write(NamedTuple):
     folder: str
     number: int
-    mode: str
-    batch: str
+    batch: int | None
+    replaced_partitions: list
+
+
+@dataclass(frozen=True)
+class _Table:
+    """What a marker holds."""
+
+    name: str
+    schema: dict
+    file_format: str = "parquet"
+    partition_by: str | None = None
+    buckets: Buckets | None = None
+    size: int | None = 0
+    writes: list[_Write] = field(default_factory=list)
 
 
 class Warehouse:
-    """The stored tables under one root folder.
+    """The stored tables under one root folder. A name is any text, and the case of A to Z in it does not matter.
 
     Writes take a DataFrame, or an Arrow table for the few records that the application makes itself, and
     return the number of rows written. Batches are numbered upwards: a write that names a ``batch`` is skipped
@@ -66,44 +85,57 @@ class Warehouse:
 
     def names(self) -> list[str]:
         """All tables, in name order."""
-        markers = filesystem.glob(self.spark, f"{self.root}/*/*/{_MARKER}")
-        return sorted({marker.split("/")[-3] for marker in markers})
+        return sorted([*self.data_names(), *map(Bookkeeping, self._names_in(f"{self.root}/_bookkeeping"))])
+
+    def data_names(self) -> list[str]:
+        """The tables that were not written as ``Bookkeeping``, in name order."""
+        return self._names_in(self.root)
 
     def exists(self, name: str) -> bool:
-        """Whether any write to the table has finished."""
-        return bool(self._live_writes(name))
+        """Whether any write under this name has finished."""
+        return filesystem.is_file(self.spark, self._marker(name, 1))
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold the table's current rows, oldest first."""
-        return [write.folder for write in self._live_writes(name)]
+        name = self._found(name)
+        return [f"{self._home(name)}/{write.folder}" for write in self._writes(name)]
 
     def obsolete_folders(self, name: str) -> list[str]:
         """The folders of the table, finished or not, that hold none of its rows and precede its last write."""
-        needed, present = self.folders(name), filesystem.glob(self.spark, f"{self.root}/{name}/*")
-        return [folder for folder in present if folder not in needed and folder < max(needed, default="")]
+        needed = [write.folder for write in self._writes(name)]
+        present = {path.rpartition("/")[2]: path for path in filesystem.glob(self.spark, f"{self._home(name)}/[0-9]*")}
+        return [path for folder, path in present.items() if folder not in needed and folder < max(needed, default="")]
 
     def size_in_memory(self, name: str) -> int | None:
         """The sum of the ``size`` of the table's appends, if every write had one."""
-        return self._layout(self._live_writes(name)[-1]).get("size")
+        return self._latest(name).size
 
-    def batches(self, name: str) -> list[str]:
+    def buckets(self, name: str) -> Buckets | None:
+        """How the table is bucketed, if it exists and is."""
+        return table.buckets if (table := self._latest(name)) else None
+
+    def batches(self, name: str) -> list[int]:
         """The last batch in each folder of the table that has any, oldest first."""
-        return [write.batch for write in self._live_writes(name) if write.batch]
+        return [write.batch for write in self._writes(name) if write.batch is not None]
 
     def checkpoint_folder(self, name: str) -> str:
         """Where the stream that feeds a table keeps its progress."""
-        return f"{self.root}/_streams/{checked_name(name)}"
+        return f"{self.root}/_streams/{_folder_name(name)}"
 
     def lock(self, name: str) -> threading.RLock:
         """Held by a thread that writes a table, or reads it in order to decide what to add to it."""
-        return _TABLE_LOCKS.setdefault(f"{self.root}/{name}", threading.RLock())
+        return _TABLE_LOCKS.setdefault(self._home(name), threading.RLock())
+
+    def read(self, name: str, in_buckets: bool = False) -> DataFrame:
+        """The table as it is now; failing data of that name, the bookkeeping. Later writes do not change the frame.
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
-        writes = self._live_writes(name)
-        if not writes:
+        ``in_buckets`` tells Spark how a bucketed table is laid out. If it was appended to, its bucket column must then
+        be renamed before a join: only through a projection does Spark line up the buckets of several folders.
+        """
+        name = self._found(name)
+        if not (table := self._latest(name)):
             raise UnknownTable(f"{self.root} has no table {name!r}")
-        return self._read(writes)
+        return self._read(name, table if in_buckets else replace(table, buckets=None))
 
     def replace(
         self,
@@ -112,11 +144,12 @@ class Warehouse:
         *,
         batch: int | None = None,
         partition_by: str | None = None,
+        buckets: Buckets | None = None,
         file_format: str = "parquet",
     ) -> int:
         """Make the rows the table's whole content. They may be derived from the table itself."""
-        layout = {"schema": _schema_of(rows).jsonValue(), "format": file_format, "partition_by": partition_by}
-        return self._write(name, rows, _REPLACE, batch, layout)
+        table = _Table(name, _schema_of(rows).jsonValue(), file_format, partition_by, buckets)
+        return self._write(name, table, rows, batch)
 
     def append(
         self,
@@ -126,112 +159,137 @@ class Warehouse:
         batch: int | None = None,
         add_columns: bool = False,
         partition_by: str | None = None,
+        buckets: Buckets | None = None,
         size: Column | None = None,
     ) -> int:
         """Add rows, matching columns by name. Missing columns are null; unknown ones need ``add_columns``.
 
-        ``partition_by`` lays out a table that this call creates. ``size`` is an aggregate to take during the write.
+        ``partition_by`` or ``buckets`` lay out a table that this call creates. ``size`` is an aggregate to take during
+        the write.
         """
         with self.lock(name):
-            rows, layout = self._conform(name, rows, add_columns, partition_by)
-            return self._write(name, rows, _APPEND, batch, layout, size)
-
-    def replace_partitions(self, name: str, rows: DataFrame, partitions: Sequence[str | int]) -> int:
+            if table := self._latest(name):
+                table, rows = _conformed(table, rows, add_columns)
+            else:
+                table = _Table(name, _schema_of(rows).jsonValue(), partition_by=partition_by, buckets=buckets)
+            return self._write(name, table, rows, batch, size=size)
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partitions: Sequence[str | int], *, batch: int | None = None
+    ) -> int:
         """Swap the given partitions for the rows that belong to them, all at once; leave the others alone."""
-        rows, layout = self._conform(name, rows, add_columns=False)
-        if not layout["partition_by"]:
-            raise ValueError(f"Table {name!r} is not partitioned")
-        rows = rows.where(F.col(layout["partition_by"]).isin(list(partitions)))
-        return self._write(name, rows, _PARTITIONS, None, layout | {"partitions": list(partitions)})
-
-    def _read(self, writes: list[_Write]) -> DataFrame:
-        layout = self._layout(writes[-1])
-        schema = StructType.fromJson(layout["schema"])
-        if not layout["partition_by"]:
-            return read_files(self.spark, [write.folder for write in writes], layout["format"], schema)
-        table = read_files(self.spark, writes[0].folder, layout["format"], schema)
-        for write in writes[1:]:
-            if replaced := self._replaced_partitions(write):
-                table = table.where(~F.col(layout["partition_by"]).isin(replaced).eqNullSafe(True))
-            table = table.unionByName(read_files(self.spark, write.folder, layout["format"], schema))
-        return table.select(*schema.names)
-
-    def _conform(self, name: str, rows: Rows, add_columns: bool, partition_by: str | None = None) -> tuple[Rows, dict]:
-        incoming = _schema_of(rows)
-        writes = self._live_writes(name)
-        if not writes:
-            return rows, {"schema": incoming.jsonValue(), "format": "parquet", "partition_by": partition_by, "size": 0}
-        layout = self._layout(writes[-1])
-        stored = StructType.fromJson(layout["schema"])
-        added = [field for field in incoming if field.name not in stored.names]
-        if added and not add_columns:
-            raise ValueError(f"Table {name!r} has no column {', '.join(field.name for field in added)}")
-        schema = StructType([*stored, *added])
-        conformed = rows.to(schema) if isinstance(rows, DataFrame) else rows
-        return conformed, layout | {"schema": schema.jsonValue()}
+        with self.lock(name):
+            if not (table := self._latest(name)) or not table.partition_by:
+                raise ValueError(f"Table {name!r} is not partitioned")
+            table, rows = _conformed(table, rows, add_columns=False)
+            rows = rows.where(F.col(table.partition_by).isin(list(partitions)))
+            return self._write(name, table, rows, batch, partitions)
+
+    def _read(self, name: str, table: _Table) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        folders = [f"{self._home(name)}/{write.folder}" for write in table.writes]
+        if not (table.partition_by or table.buckets):
+            return read_files(self.spark, folders, table.file_format, schema)
+        rows, *later = (read_files(self.spark, folder, table.file_format, schema, table.buckets) for folder in folders)
+        for write, added in zip(table.writes[1:], later):
+            if write.replaced_partitions:
+                rows = rows.where(~F.col(table.partition_by).isin(write.replaced_partitions).eqNullSafe(True))
+            rows = rows.unionByName(added)
+        return rows.select(*schema.names)
 
     def _write(
-        self, name: str, rows: Rows, mode: str, batch: int | None, layout: dict, size: Column | None = None
+        self,
+        name: str,
+        table: _Table,
+        rows: Rows,
+        batch: int | None,
+        partitions: Sequence[str | int] = (),
+        size: Column | None = None,
     ) -> int:
+        """Make the table consist of ``table`` and the rows."""
         with self.lock(name):
-            live = self._live_writes(name)
-            if batch is not None and any(int(write.batch) >= batch for write in live if write.batch):
+            earlier = self._writes(name)
+            if batch is not None and any(write.batch >= batch for write in earlier if write.batch is not None):
                 return 0
-            number = live[-1].number + 1 if live else 1
-            row_count = self._commit(name, rows, number, mode, "" if batch is None else f"{batch:d}", layout, size)
-            if mode != _REPLACE and _squashed_from(number) < number:
-                self._squash(name, number)
-            return row_count
-
-    def _squash(self, name: str, number: int) -> None:
-        live = self._live_writes(name)
-        recent = [write for write in live if write.number >= _squashed_from(number)]
-        replaced = sorted({partition for write in recent for partition in self._replaced_partitions(write)})
-        batch = next((write.batch for write in reversed(recent) if write.batch), "")
-        layout = self._layout(recent[-1]) | {"partitions": replaced}
-        self._commit(name, self._read(recent), number, _REPLACE if recent == live else _SQUASH, batch, layout)
-
-    def _commit(
-        self, name: str, rows: Rows, number: int, mode: str, batch: str, layout: dict, size: Column | None = None
-    ) -> int:
-        folder = f"{self.root}/{name}/{number:010d}-{mode}-{batch}-{uuid.uuid4().hex[:12]}"
+            number = earlier[-1].number + 1 if earlier else 1
+            sized = {} if size is None or table.size is None else {"size": size + table.size}
+            folder, written = self._fill_folder(name, table, number, rows, **sized)
+            writes = [*table.writes, _Write(folder, number, batch, list(partitions))]
+            marker = replace(table, size=written.get("size"), writes=self._squashed(name, table, writes))
+            filesystem.write_bytes(self.spark, self._marker(name, number), json.dumps(asdict(marker)).encode())
+            return written["rows"]
+
+    def _squashed(self, name: str, table: _Table, writes: list[_Write]) -> list[_Write]:
+        number, span = writes[-1].number, 1
+        while number % (span * _SQUASHED_AT_ONCE) == 0:
+            span *= _SQUASHED_AT_ONCE
+        if len(recent := [write for write in writes if write.number > number - span]) == 1:
+            return writes
+        rows = self._read(name, replace(table, writes=recent, buckets=None))
+        if table.buckets:
+            rows = rows.repartition(table.buckets.count, table.buckets.column)
+        folder, _ = self._fill_folder(name, table, number, rows)
+        batch = max((write.batch for write in recent if write.batch is not None), default=None)
+        replaced = sorted({partition for write in recent for partition in write.replaced_partitions})
+        return [*writes[: -len(recent)], _Write(folder, number, batch, replaced)]
+
+    def _fill_folder(self, name: str, table: _Table, number: int, rows: Rows, **measures: Column) -> tuple[str, dict]:
+        folder = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        files = f"{self._home(name)}/{folder}", table.file_format, table.partition_by, table.buckets
         if isinstance(rows, DataFrame):
-            sized = {} if size is None or layout.get("size") is None else {"size": size + layout["size"]}
-            files = folder, layout["format"], layout["partition_by"]
-            written = measured_write(rows, lambda observed: write_files(observed, *files), rows=F.count("*"), **sized)
-        else:
-            written = {"rows": rows.num_rows}
-            filesystem.write_bytes(self.spark, f"{folder}/records.parquet", _parquet_bytes(rows))
-        marker = json.dumps(layout | {"size": written.get("size")})
-        filesystem.write_bytes(self.spark, f"{folder}/{_MARKER}", marker.encode())
-        return written["rows"]
-
-    def _live_writes(self, name: str) -> list[_Write]:
-        live, superseded_from = [], math.inf
-        for marker in filesystem.glob_backwards(self.spark, f"{self.root}/{checked_name(name)}/*/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            number, mode, batch, _ = folder.rpartition("/")[2].split("-")
-            if int(number) < superseded_from:
-                live.append(_Write(folder, int(number), mode, batch))
-                if mode == _REPLACE:
-                    break
-                if mode == _SQUASH:
-                    superseded_from = _squashed_from(int(number))
-        return live[::-1]
-
-    def _replaced_partitions(self, write: _Write) -> list:
-        return self._layout(write)["partitions"] if write.mode in (_PARTITIONS, _SQUASH) else []
-
-    def _layout(self, write: _Write) -> dict:
-        return json.loads(filesystem.read_bytes(self.spark, f"{write.folder}/{_MARKER}"))
-
-
-def _squashed_from(number: int) -> int:
-    """The first of the writes that are squashed after this one."""
-    span = 1
-    while number % (span * _SQUASHED_AT_ONCE) == 0:
-        span *= _SQUASHED_AT_ONCE
-    return number - span + 1
+            return folder, measured_write(rows, lambda seen: write_files(seen, *files), rows=F.count("*"), **measures)
+        filesystem.write_bytes(self.spark, f"{files[0]}/records.parquet", _parquet_bytes(rows))
+        return folder, {"rows": rows.num_rows}
+
+    def _latest(self, name: str) -> _Table | None:
+        """Markers are numbered without gaps, so doubling and then halving finds the last in a few probes."""
+
+        def is_missing(number: int) -> bool:
+            return not filesystem.is_file(self.spark, self._marker(name, number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        if beyond == 1:
+            return None
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        return self._parsed(self._marker(name, last))
+
+    def _writes(self, name: str) -> list[_Write]:
+        return table.writes if (table := self._latest(name)) else []
+
+    def _parsed(self, marker: str) -> _Table:
+        table = _Table(**json.loads(filesystem.read_bytes(self.spark, marker)))
+        buckets = table.buckets and Buckets(*table.buckets)
+        return replace(table, buckets=buckets, writes=[_Write(*write) for write in table.writes])
+
+    def _names_in(self, folder: str) -> list[str]:
+        return sorted(self._parsed(marker).name for marker in filesystem.glob(self.spark, f"{folder}/*/_finished/1"))
+
+    def _found(self, name: str) -> str:
+        return name if self.exists(name) else Bookkeeping(name)
+
+    def _home(self, name: str) -> str:
+        return f"{self.root}/{'_bookkeeping/' if isinstance(name, Bookkeeping) else ''}{_folder_name(name)}"
+
+    def _marker(self, name: str, number: int) -> str:
+        return f"{self._home(name)}/_finished/{number}"
+
+
+def _folder_name(name: str) -> str:
+    """The name in lower case. One that is not safe in a path is made so, and kept distinct by a digest."""
+    if _PLAIN_NAME.fullmatch(folded := ascii_lowered(name)):
+        return folded
+    return f"table-{re.sub('[^a-z0-9]', '_', folded)[:60]}-{hashlib.sha256(folded.encode()).hexdigest()[:32]}"
+
+
+def _conformed(table: _Table, rows: Rows, add_columns: bool) -> tuple[_Table, Rows]:
+    stored = StructType.fromJson(table.schema)
+    added = [incoming for incoming in _schema_of(rows) if incoming.name not in stored.names]
+    if added and not add_columns:
+        raise ValueError(f"Table {table.name!r} has no column {', '.join(incoming.name for incoming in added)}")
+    schema = StructType([*stored, *added])
+    return replace(table, schema=schema.jsonValue()), rows.to(schema) if isinstance(rows, DataFrame) else rows
 
 
 def _schema_of(rows: Rows) -> StructType:

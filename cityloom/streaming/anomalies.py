@@ -14,10 +14,10 @@ from cityloom.functions.dates import timestamp_literal
 from cityloom.operators.ordering import with_position
 from cityloom.operators.relational import last_per_key, lookup_side, top_per_key
 from cityloom.runtime import materialize
-from cityloom.sources.warehouse import Warehouse
+from cityloom.sources.warehouse import Bookkeeping, Warehouse
 from cityloom.streaming.events import CROWDING, readable_events
 
-SCORES, RECENT = "crowding_scores", "crowding_recent"
+SCORES, RECENT = "crowding_scores", Bookkeeping("crowding_recent")
 
 _ORDER = ("event_time", "event_id")
 _READING = ("station", *_ORDER, "passenger_count")
@@ -64,7 +64,7 @@ class AnomalyDetector:
 
     def take_batch(self, readings: DataFrame, batch: int | None) -> None:
         """Score new readings. One that comes out of order also revises the scores of those after it."""
-        if str(batch) in self.warehouse.batches(RECENT):
+        if batch in self.warehouse.batches(RECENT):
             return
         known = fresh = materialize(readings)
         rows = fresh.withColumn("is_revision", F.lit(False))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from cityloom.functions.columns import first_match
 from cityloom.functions.dates import timestamp_literal
 from cityloom.sources.tables import read_table
-from cityloom.sources.warehouse import Warehouse
+from cityloom.sources.warehouse import Bookkeeping, Warehouse
 from cityloom.streaming.events import ALERTS, CROWDING, UNKNOWN, feed_measures, with_payload_fields
 
-HANDLED, QUARANTINE, SUMMARIES = "handled_events", "quarantine_events", "window_summaries"
+HANDLED, QUARANTINE, SUMMARIES = "handled_events", Bookkeeping("quarantine_events"), "window_summaries"
 
 
 def summarize_events(parsed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from cityloom.sources.csv_files import read_delivery
 from cityloom.sources.formats import write_files
 from cityloom.sources.run_log import JobFailed, JobRun, run_history
 from cityloom.sources.tables import UnknownTable, read_table
+from cityloom.sources.warehouse import Bookkeeping
 from tests.support import as_tuples, assert_same_rows
 
 
@@ -67,7 +68,16 @@ def test_unknown_and_unsafe_names_are_errors(spark, warehouse, sample_dir):
     with pytest.raises(UnknownTable):
         read_table(spark, sample_dir, "absent")
     with pytest.raises(ValueError, match="table name"):
-        warehouse.replace("../outside", spark.range(1))
+        read_table(spark, sample_dir, "../outside")
+
+
+def test_a_table_of_any_name_stays_inside_the_warehouse_and_apart_from_the_bookkeeping(warehouse, tmp_path):
+    names = ["../outside", "/root", "A b", "_bookkeeping", "a*b", "run_log", Bookkeeping("run_log")]
+    for number, name in enumerate(names):
+        warehouse.append(name, small_table([(number,)], "n int"))
+    assert [path.name for path in tmp_path.iterdir()] == ["warehouse"]
+    assert [warehouse.read(name).first().n for name in [*names, "a B"]] == [*range(len(names)), 2]
+    assert warehouse.data_names() == names[:-1] and warehouse.names() == names
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):
@@ -103,12 +113,16 @@ def test_the_audit_of_a_long_run_is_whole(warehouse):
     assert (run_history(warehouse, runs=[run]).count(), run_history(warehouse).count()) == (60, 50)
 
 
-def test_two_hundred_batches_stay_in_few_folders_and_count_once(warehouse):
+def test_two_hundred_batches_stay_in_few_folders_and_count_once(warehouse, monkeypatch):
     for batch in [*range(200), 199, 191, 3]:
         warehouse.append("numbers", small_table([(batch,)], "n bigint"), batch=batch)
     assert len(warehouse.folders("numbers")) == 12 + 8
     assert len(warehouse.obsolete_folders("numbers")) == 192
+    probes, is_file = [], filesystem.is_file
+    monkeypatch.setattr(filesystem, "is_file", lambda *arguments: probes.append(1) or is_file(*arguments))
+    monkeypatch.delattr(filesystem, "glob")
     assert_same_rows(warehouse.read("numbers"), [(batch,) for batch in range(200)])
+    assert len(probes) < 20
 
 
 def test_squashing_keeps_replacements_of_the_table_and_of_partitions(spark, warehouse, monkeypatch):
