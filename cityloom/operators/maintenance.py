@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from cityloom.functions.columns import first_match
 from cityloom.operators.relational import bytes_in_memory, first_per_key, join_null_safe, last_per_key, lookup_side
-from cityloom.runtime import materialize
+from cityloom.runtime import materialize, task_count
+from cityloom.sources.formats import Buckets
 from cityloom.sources.warehouse import Warehouse
 
+MAX_FACTS_PER_KEY = 2_000_000
+MAX_CROWDED_KEYS = 1000
+
 
 class Screened(NamedTuple):
     """The two sides of ``screen``. Together they hold every input row."""
@@ -40,11 +44,16 @@ def append_new(
 
 
 class Dimension(NamedTuple):
-    """A stored dimension: its table, its surrogate id and its natural key, in which nulls are equal."""
+    """A stored dimension: its table, its surrogate id and its natural key, in which nulls are equal.
+
+    One that ``grows`` with its facts is bucketed by its id, as are the facts that ``store_facts`` writes, so that
+    joining them needs no shuffle however large both become.
+    """
 
     table: str
     id_column: str
     key: tuple[str, ...]
+    grows: bool = False
 
     def extend(
         self, warehouse: Warehouse, candidates: DataFrame, order: str, derived: dict[str, Column] | None = None
@@ -63,8 +72,32 @@ class Dimension(NamedTuple):
                 highest_id = stored.agg(F.max(self.id_column)).first()[0] or 0
                 unseen = join_null_safe(unseen, self._side(warehouse, *self.key), self.key, "left_anti")
             new_id = (F.monotonically_increasing_id() + (highest_id + 1)).alias(self.id_column)
-            added = unseen.select(new_id, "*").withColumns(derived or {})
-            return warehouse.append(self.table, added, size=bytes_in_memory(added.schema))
+            added, buckets = unseen.select(new_id, "*").withColumns(derived or {}), None
+            if self.grows:
+                buckets = warehouse.buckets(self.table) or Buckets(self.id_column, task_count(warehouse.spark))
+                # Ids that a repeated task would draw anew must be stored before they decide on a shuffle.
+                added = materialize(added).repartition(buckets.count, self.id_column)
+            return warehouse.append(self.table, added, buckets=buckets, size=bytes_in_memory(added.schema))
+
+    def crowded_keys(self, facts: DataFrame) -> list[int]:
+        """Hashes of the natural keys that have too many facts for one task, by a sketch of the commonest."""
+        commonest = F.call_function("approx_top_k", F.xxhash64(*self.key), F.lit(MAX_CROWDED_KEYS))
+        return [hashed for hashed, count in facts.agg(commonest).first()[0] if count > MAX_FACTS_PER_KEY]
+
+    def store_facts(
+        self, warehouse: Warehouse, table: str, facts: DataFrame, fact_id: str, crowded_keys: Sequence[int]
+    ) -> int:
+        """Replace a table of facts that carry the surrogate id, in the buckets of this growing dimension.
+
+        The facts of crowded keys are dealt out by their bigint ``fact_id`` instead. Those ids are noted on the column,
+        for ``describe`` to join them apart.
+        """
+        buckets, own_id, crowded = warehouse.buckets(self.table), F.col(self.id_column), []
+        if crowded_keys:
+            keys = warehouse.read(self.table).where(F.xxhash64(*self.key).isin(crowded_keys))
+            crowded = [row[self.id_column] for row in keys.take(MAX_CROWDED_KEYS)]
+        dealt = facts.repartition(buckets.count, F.when(own_id.isin(crowded), F.col(fact_id)).otherwise(own_id))
+        return warehouse.replace(table, dealt.withMetadata(self.id_column, {"crowded": crowded}), buckets=buckets)
 
     def look_up(self, warehouse: Warehouse, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Add the surrogate id to facts that carry the natural key."""
@@ -72,7 +105,17 @@ class Dimension(NamedTuple):
 
     def describe(self, warehouse: Warehouse, facts: DataFrame, *attributes: str) -> DataFrame:
         """Add some of the dimension's attributes to facts that carry the surrogate id."""
-        return facts.join(self._side(warehouse, self.id_column, *attributes), self.id_column)
+        own_id = F.col(self.id_column)
+        described = warehouse.read(self.table, in_buckets=True).select(own_id.alias("_id"), *attributes)
+        side = lookup_side(described, warehouse.size_in_memory(self.table))
+
+        def joined(some: DataFrame, rows: DataFrame) -> DataFrame:
+            return some.join(rows, own_id == F.col("_id")).drop("_id")
+
+        if not (crowded := facts.schema[self.id_column].metadata.get("crowded")):
+            return joined(facts, side)
+        few = F.broadcast(described.where(F.col("_id").isin(crowded)))
+        return joined(facts.where(~own_id.isin(crowded)), side).union(joined(facts.where(own_id.isin(crowded)), few))
 
     def _side(self, warehouse: Warehouse, *columns: str) -> DataFrame:
         return lookup_side(warehouse.read(self.table).select(*columns), warehouse.size_in_memory(self.table))

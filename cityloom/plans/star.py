@@ -14,9 +14,11 @@ from cityloom.operators.relational import first_per_key
 from cityloom.runtime import concurrently, materialize
 from cityloom.sources.csv_files import MALFORMED
 from cityloom.sources.tables import read_table
-from cityloom.sources.warehouse import Warehouse
+from cityloom.sources.warehouse import Bookkeeping, Warehouse
 
-LOCATION = Dimension("dim_location", "location_id", ("town", "block", "street_name", "flat_type", "storey_range"))
+LOCATION = Dimension(
+    "dim_location", "location_id", ("town", "block", "street_name", "flat_type", "storey_range"), grows=True
+)
 PROPERTY_TYPE = Dimension("dim_property_type", "property_type_id", ("flat_type", "flat_model", "lease_commence_year"))
 STATION = Dimension("dim_station", "station_id", ("station_code",))
 SCHOOL = Dimension("dim_school", "school_id", ("school_name",))
@@ -38,6 +40,10 @@ def _missing(*names: str) -> dict[str, Column]:
     return {f"missing_{name}": F.col(name).isNull() for name in names}
 
 
+def _quarantine(warehouse: Warehouse, subject: str, refused: DataFrame) -> int:
+    return warehouse.replace(Bookkeeping(f"quarantine_{subject}"), refused)
+
+
 def extend_time(warehouse: Warehouse, facts: DataFrame) -> int:
     """Add the unseen months of ``period``. A month's id is ``YYYYMM``, so facts need no lookup for it."""
     months = facts.select(F.col("period").alias("full_date")).distinct()
@@ -67,12 +73,13 @@ def load_resales(warehouse: Warehouse, raw: DataFrame) -> int:
         PROPERTY_TYPE.extend(warehouse, firsts.drop("period"), "resale_id")
         extend_time(warehouse, firsts)
 
-    concurrently(
+    crowded, *_ = concurrently(
         warehouse.spark,
         [
+            lambda: LOCATION.crowded_keys(accepted),
             lambda: extend_locations(warehouse, accepted, "resale_id"),
             extend_types_and_months,
-            lambda: warehouse.replace("quarantine_resale", refused.drop("period")),
+            lambda: _quarantine(warehouse, "resale", refused.drop("period")),
         ],
     )
     area = finite("floor_area_sqm")
@@ -84,7 +91,7 @@ def load_resales(warehouse: Warehouse, raw: DataFrame) -> int:
         "resale_price",
         F.when(area > 0, round_half_even(F.col("resale_price") / area, 2)).otherwise(0.0).alias("price_per_sqm"),
     )
-    return warehouse.replace("fact_resale", facts)
+    return LOCATION.store_facts(warehouse, "fact_resale", facts, "resale_id", crowded)
 
 
 def load_ridership(warehouse: Warehouse, raw: DataFrame) -> int:
@@ -101,7 +108,7 @@ def load_ridership(warehouse: Warehouse, raw: DataFrame) -> int:
         warehouse.spark,
         [
             lambda: extend_time(warehouse, accepted),
-            lambda: warehouse.replace("quarantine_ridership", refused.select(*raw.columns, "reason")),
+            lambda: _quarantine(warehouse, "ridership", refused.select(*raw.columns, "reason")),
         ],
     )
     facts = accepted.select(
@@ -125,7 +132,7 @@ def load_schools(warehouse: Warehouse, raw: DataFrame) -> int:
         warehouse.spark,
         [
             lambda: SCHOOL.extend(warehouse, schools, "enrollment_id"),
-            lambda: warehouse.replace("quarantine_schools", refused),
+            lambda: _quarantine(warehouse, "schools", refused),
         ],
     )
     facts = SCHOOL.look_up(warehouse, accepted).select(
@@ -156,7 +163,7 @@ def _load_plain_facts(
     warehouse: Warehouse, raw: DataFrame, subject: str, row_id: str, required: list[str], measures: list[str]
 ) -> int:
     accepted, refused = screen_delivery(raw, _missing(*required))
-    warehouse.replace(f"quarantine_{subject}", refused)
+    _quarantine(warehouse, subject, refused)
     # Nothing points at these ids, so being unique within one write is enough and saves a sort.
     facts = accepted.select((F.monotonically_increasing_id() + 1).alias(row_id), "*")
     return warehouse.replace(f"fact_{subject}", facts.withColumns({name: finite(name) for name in measures}))
@@ -167,9 +174,13 @@ def _with_month(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     return facts.join(F.broadcast(warehouse.read(TIME)), "time_id")
 
 
+def _located_resales(warehouse: Warehouse, *attributes: str) -> DataFrame:
+    return LOCATION.describe(warehouse, warehouse.read("fact_resale", in_buckets=True), *attributes)
+
+
 def resale_view(warehouse: Warehouse) -> DataFrame:
     """Each resale fact with its location, month and property type. The area is the location's."""
-    rows = LOCATION.describe(warehouse, warehouse.read("fact_resale"), "town", "planning_area", "floor_area_sqm")
+    rows = _located_resales(warehouse, "town", "planning_area", "floor_area_sqm")
     rows = PROPERTY_TYPE.describe(warehouse, rows, "flat_type", "flat_model", "remaining_lease")
     return _with_month(warehouse, rows).select(
         *("resale_id", "location_id", "time_id", "property_type_id", "town", "planning_area"),
@@ -200,7 +211,7 @@ VIEWS = {"v_resale": resale_view, "v_ridership": ridership_view, "v_enrollment":
 def rebuild_monthly_prices(warehouse: Warehouse) -> int:
     """Replace ``agg_monthly_prices``, the resale star pre-aggregated by town and month for dashboards."""
     by_month = (
-        LOCATION.describe(warehouse, warehouse.read("fact_resale"), "town")
+        _located_resales(warehouse, "town")
         .groupBy("town", "time_id")
         .agg(
             F.count("*").alias("transaction_count"),

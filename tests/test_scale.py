@@ -8,39 +8,17 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cityloom.catalog import find_jobs
-from cityloom.operators import relational
-from cityloom.plans import prices
+from cityloom.operators import maintenance, relational
+from cityloom.plans import prices, star
 from cityloom.plans.loading import land
 from cityloom.runtime import materialize, spread
+from cityloom.sources.tables import read_table
 from tests.deliveries import RECORDS, write_delivery
 from tests.support import as_tuples, assert_matches_sql, assert_same_rows
 
 JOBS = find_jobs()
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows) -> str:
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
-@pytest.fixture
-def settings(spark):
-    changed = []
-
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            changed.append(f"spark.sql.{name}")
-            spark.conf.set(changed[-1], value)
-
-    yield change
-    for name in changed:
-        spark.conf.unset(name)
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -132,3 +110,24 @@ def test_a_delivery_without_quoted_line_breaks_is_split_over_tasks(warehouse, se
     assert_same_rows(
         warehouse.read("raw_energy").groupBy("sector", "month").count(), [("", 13, 1000), ("Homes", None, 1000)]
     )
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_facts_meet_their_locations_without_a_shuffle_and_a_crowded_one_is_spread(
+    spark, warehouse, sample_dir, settings, monkeypatch, plan_of, crowded
+):
+    settings({"autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(maintenance, "MAX_FACTS_PER_KEY", 5000)
+    resales, moves = read_table(spark, sample_dir, "resale_flats"), F.lit(crowded) & (F.hash("resale_id") % 2 == 0)
+    resales = resales.withColumns({name: F.when(moves, "ONE").otherwise(F.col(name)) for name in star.LOCATION.key})
+    star.extend_locations(warehouse, resales.where("month < '2018'"), "resale_id")
+    loaded = star.load_resales(warehouse, resales)
+    located = star.LOCATION.describe(warehouse, warehouse.read("fact_resale", in_buckets=True), "town")
+    assert not re.search(r"\bExchange" if crowded else "Exchange", plan_of(located))
+    found = located.select("resale_id", "town", F.spark_partition_id().alias("task")).toPandas()
+    towns = dict(resales.select("resale_id", "town").collect())
+    assert len(found) == loaded and found.town.equals(found.resale_id.map(towns))
+    assert found.task.value_counts().max() < loaded / 4
+    from_locations = warehouse.read(star.LOCATION.table).join(warehouse.read("fact_resale"), "location_id", "full")
+    assert from_locations.selectExpr("count(resale_id, town)").first()[0] == loaded
