@@ -7,22 +7,23 @@ from cityloom.functions.columns import all_present
 from cityloom.functions.dates import is_month_text, month_from_parts
 from cityloom.functions.numbers import exact_sum
 from cityloom.operators.history import current_and_previous, version_history, with_versions_as_of
-from cityloom.operators.maintenance import delete_where, screen, update_where, upsert
+from cityloom.operators.keyed_tables import Delete, KeyedTable, Update
+from cityloom.operators.maintenance import screen
 from cityloom.operators.relational import first_per_key, join_null_safe
 from cityloom.plans.star import LOCATION, extend_locations
-from cityloom.runtime import spread
 from cityloom.sources.tables import read_table
-from cityloom.sources.warehouse import Warehouse
+from cityloom.sources.warehouse import Bookkeeping, Warehouse
 
 RESALES, RESALES_BY_MONTH = "resales", "resales_by_month"
 
 _STATION_STATE = ("station_name", "line_name")
 
 
-def _stored_resales(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
-    if not warehouse.exists(RESALES):
-        warehouse.replace(RESALES, spread(read_table(spark, data_dir, "resale_flats")))
-    return warehouse.read(RESALES)
+def _stored_resales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> KeyedTable:
+    table = KeyedTable(warehouse or Warehouse.scratch(spark), RESALES, "resale_id")
+    if not table.warehouse.exists(RESALES):
+        table.create(read_table(spark, data_dir, "resale_flats"))
+    return table
 
 
 def location_dimension_increment(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -36,20 +37,16 @@ def location_dimension_increment(spark: SparkSession, data_dir: str, warehouse:
     )
 
 
-def merge_resales(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
+def merge_resales(resales: KeyedTable, delivery: DataFrame) -> DataFrame:
     """Upsert a delivery into the stored resales by id. The result, but not the table, has each row's ``action``."""
     identified, refused = screen(delivery, {"missing_resale_id": F.col("resale_id").isNull()})
-    warehouse.replace("quarantine_resale_merge", refused)
-    merged = upsert(warehouse.read(RESALES), identified, "resale_id", "resend_id")
-    warehouse.replace(RESALES, merged.drop("action"))
-    return merged
+    resales.warehouse.replace(Bookkeeping("quarantine_resale_merge"), refused)
+    return resales.upsert(identified, "resend_id")
 
 
 def resale_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the corrected and new resales into the stored table, and return it with what happened to each row."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    _stored_resales(spark, data_dir, warehouse)
-    return merge_resales(warehouse, read_table(spark, data_dir, "resale_resent"))
+    return merge_resales(_stored_resales(spark, data_dir, warehouse), read_table(spark, data_dir, "resale_resent"))
 
 
 def _by_month(resales: DataFrame) -> DataFrame:
@@ -61,7 +58,7 @@ def _by_month(resales: DataFrame) -> DataFrame:
 def reload_months(warehouse: Warehouse, delivery: DataFrame) -> list[str]:
     """Replace every real month that the delivery holds, leave all others alone, and return those months."""
     dated, refused = screen(delivery, {"bad_month": ~is_month_text("month")})
-    warehouse.replace("quarantine_month_reload", refused)
+    warehouse.replace(Bookkeeping("quarantine_month_reload"), refused)
     # The calendar bounds this list: there are fewer than 120,000 real months.
     months = sorted(row.month for row in dated.select("month").distinct().collect())
     warehouse.replace_partitions(RESALES_BY_MONTH, _by_month(dated.drop("resend_id")), months)
@@ -95,12 +92,9 @@ def resale_correct_and_purge(
     price: float = 660_000,
 ) -> DataFrame:
     """Set the price of one town's resales in one month, then delete negative prices, as one change."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    chosen = (F.col("town") == town) & (F.col("month") == month)
-    corrected = update_where(_stored_resales(spark, data_dir, warehouse), chosen, {"resale_price": price})
-    warehouse.replace(RESALES, delete_where(corrected, F.col("resale_price") < 0))
-    updated = chosen.eqNullSafe(True).alias("updated")
-    return warehouse.read(RESALES).select("resale_id", "month", "town", "resale_price", updated)
+    resales, chosen = _stored_resales(spark, data_dir, warehouse), (F.col("town") == town) & (F.col("month") == month)
+    resales.change(Update(chosen, {"resale_price": price}), Delete(F.col("resale_price") < 0))
+    return resales.read().select("resale_id", "month", "town", "resale_price", chosen.eqNullSafe(True).alias("updated"))
 
 
 def resale_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
