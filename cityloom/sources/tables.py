@@ -10,6 +10,8 @@ from cityloom.sources import filesystem
 from cityloom.sources.schemas import INPUT_TABLES
 
 FILES_PER_BATCH = 10_000
+# By default a stream passes over a new file that is dated a week before the newest, as a moved backfill can be.
+FILES_OF_ANY_AGE = {"maxFileAge": "100000d"}
 
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
@@ -44,7 +46,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow an input table as a stream with its declared schema: each file that appears in it is read once."""
     path, schema = f"{data_dir}/{name}.parquet", INPUT_TABLES[name]
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
+    options = FILES_OF_ANY_AGE | {"maxFilesPerTrigger": files_per_batch or FILES_PER_BATCH}
+    reader = spark.readStream.schema(schema).options(**options)
     if not filesystem.is_file(spark, path):
         return reader.parquet(path)
     # The file source takes folders and patterns, but not the plain name of a file.

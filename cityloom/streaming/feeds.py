@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cityloom.sources.tables import stream_table
 from cityloom.sources.warehouse import Warehouse
-from cityloom.streaming import anomalies, windows
+from cityloom.streaming import anomalies, sessions, windows
 from cityloom.streaming.events import with_payload_fields
 from cityloom.streaming.sinks import drain, maintain_aggregate
 
@@ -89,16 +89,12 @@ def weather_sliding_stream(
 
 
 def station_sessions_stream(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    files_per_batch: int | None = None,
-    lateness: timedelta | None = None,
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Each station's bursts of crowding events, which end after more than 30 idle minutes."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    bursts = windows.crowding_bursts(_events(spark, data_dir, files_per_batch), lateness=lateness)
-    return windows.merge_bursts(maintain_aggregate(bursts, warehouse, "crowding_bursts", ["window_start", "station"]))
+    tracker = sessions.SessionTracker(warehouse or Warehouse.scratch(spark))
+    drain(_events(spark, data_dir, files_per_batch), tracker.warehouse, sessions.SESSIONS, tracker.take_batch)
+    return tracker.sessions()
 
 
 def crowding_anomaly_stream(

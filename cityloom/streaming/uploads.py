@@ -1,51 +1,42 @@
 """Watching the upload folder: each new resale file is loaded once and the town summary kept current."""
 
-from urllib.parse import unquote
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityloom.functions.numbers import DecimalTotal
-from cityloom.operators.maintenance import append_new
 from cityloom.plans.files import is_upload_for, read_uploads
-from cityloom.runtime import concurrently, materialize, session_with_defaults, small_frame
+from cityloom.runtime import concurrently, scratch_scope
+from cityloom.sources import filesystem
+from cityloom.sources.listing import LISTING, list_files, with_content
 from cityloom.sources.schemas import UPLOADED_RESALES
-from cityloom.sources.tables import stream_table
-from cityloom.sources.warehouse import Warehouse
+from cityloom.sources.tables import FILES_OF_ANY_AGE, stream_table
+from cityloom.sources.warehouse import Bookkeeping, Warehouse
 from cityloom.streaming.sinks import drain
 
-RAW, REPORT, SUMMARY = "raw_upload_resale", "raw_upload_resale_files", "upload_town_summary"
+RAW, REPORT, SUMMARY = "raw_upload_resale", Bookkeeping("raw_upload_resale_files"), "upload_town_summary"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SUMS = ("file_count", "total_txns", *DecimalTotal._fields)
 
-# Uploads are many small files, which Spark would list one per task and read 32 per task.
-_SMALL_FILES = {
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    "spark.sql.files.openCostInBytes": "256k",
-}
-
 
 def load_upload_folder(warehouse: Warehouse, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """``load_upload_stream`` over the loose ``.csv`` files of a folder, each known by its path.
+    """``load_upload_stream`` over the loose ``.csv`` files in and below a folder, each known by its path from there.
 
-    Spark passes over names that start with ``_`` or ``.``, which suits uploads in progress.
+    The executors list the folder, and the paths that are new, whatever their date or size, are added to a table of
+    arrivals. The stream follows that table, so it remembers a few files however many are uploaded. Names that start
+    with ``_`` or ``.`` are passed over, which suits uploads in progress.
     """
-    session = session_with_defaults(warehouse.spark, _SMALL_FILES)
-    source = {"path": folder, "format": "binaryFile", "schema": _BINARY_FILE, "pathGlobFilter": "*.csv"}
-    name = F.substring_index("path", "/", -1)
-    files = session.readStream.load(**source, maxFilesPerTrigger=files_per_batch)
-    summary = load_upload_stream(warehouse, files.withColumns({"file_id": F.col("path"), "file_name": name}))
-
-    # An empty file is listed but yields no row, so the stream never shows it.
-    present = session.read.load(**source)
-    paths = [(path, path.rpartition("/")[2]) for path in map(unquote, present.inputFiles())]
-    listed = small_frame(session, paths, "file_id string, file_name string")
-    empty = materialize(listed.join(present.select(name.alias("file_name")), "file_name", "anti"))
-    if not empty.isEmpty():
-        refusal = {"row_count": F.lit(0), "refusal": F.lit("no_content")}
-        append_new(warehouse, REPORT, empty.withColumns(refusal), ["file_id"])
-    return summary
+    spark, arrivals = warehouse.spark, f"{warehouse.checkpoint_folder(SUMMARY)}/arrivals"
+    with scratch_scope():
+        new = list_files(spark, folder).where(F.col("path").endswith(".csv"))
+        if filesystem.glob(spark, arrivals):
+            new = new.join(spark.read.schema(LISTING).parquet(arrivals).hint("merge"), "path", "anti")
+        if (count := new.count()) or not warehouse.exists(SUMMARY):
+            new.repartition(max(1, math.ceil(count / files_per_batch))).write.parquet(arrivals, mode="append")
+    listed = spark.readStream.schema(LISTING).options(**FILES_OF_ANY_AGE, maxFilesPerTrigger=1).parquet(arrivals)
+    names = {"file_id": F.col("path"), "file_name": F.substring_index("path", "/", -1)}
+    return load_upload_stream(warehouse, with_content(listed, folder).withColumns(names))
 
 
 def upload_bundle_stream(
@@ -53,7 +44,7 @@ def upload_bundle_stream(
 ) -> DataFrame:
     """Keep the town summary of uploaded resales current as bundles of files arrive in ``data_files``.
 
-    A stream lists and remembers every file of its folder, so this is the way to take in millions of uploads.
+    Loose files must all be listed on every call, so this is the way to take in billions of uploads.
     """
     files = stream_table(spark, data_dir, "data_files", files_per_batch)
     uploads = files.where(is_upload_for("resale") & F.col("file_name").endswith(".csv"))

@@ -99,9 +99,13 @@ def crowding_bursts(events: DataFrame, gap: timedelta = SESSION_GAP, lateness: t
 
 
 def merge_bursts(bursts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Join the pieces that are at most the gap apart. A station has at most one piece per gap of time."""
+    """Join the pieces, or earlier sessions, that overlap or are at most the gap apart.
+
+    A station has at most one piece and one session per gap of time, however many events it has.
+    """
     timeline = Window.partitionBy("station").orderBy("first_at")
-    starts_session = F.col("first_at") > F.lag("last_at").over(timeline) + F.lit(gap)
+    reached = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    starts_session = F.col("first_at") > reached + F.lit(gap)
     return (
         bursts.withColumn("_starts", starts_session)
         .withColumn("_session", F.count_if("_starts").over(timeline))

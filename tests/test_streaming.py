@@ -1,6 +1,8 @@
 """Streams must give the same result whatever the batches, the order of arrival and the stops in between."""
 
 import json
+import os
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,21 +13,26 @@ from pyspark.errors import StreamingQueryException
 from cityloom.plans.files import csv_upload_load
 from cityloom.sources.tables import read_table
 from cityloom.sources.warehouse import Warehouse
-from cityloom.streaming import anomalies, feeds, sinks, trailing, uploads
+from cityloom.streaming import anomalies, feeds, sessions, sinks, trailing, uploads
 from tests.support import arrow_table, as_tuples, assert_matches_sql, assert_same_rows, read_rows, write_tables
 
 START = datetime(2025, 3, 3)
 
 
 class Interrupted(Warehouse):
-    """A warehouse whose application stops right after a given number of appends."""
+    """A warehouse whose application stops right after it has added to its tables a given number of times."""
 
     def __init__(self, like: Warehouse, appends: int):
         super().__init__(like.spark, like.root)
         self.appends_left = appends
 
     def append(self, *arguments, **options):
-        rows = super().append(*arguments, **options)
+        return self._unless_stopped(super().append(*arguments, **options))
+
+    def replace_partitions(self, *arguments, **options):
+        return self._unless_stopped(super().replace_partitions(*arguments, **options))
+
+    def _unless_stopped(self, rows: int) -> int:
         self.appends_left -= 1
         if self.appends_left <= 0:
             raise RuntimeError("stopped")
@@ -44,9 +51,13 @@ def arrive(folder: Path, events: list[dict]) -> str:
 
 
 def event(number: int, minutes: float, event_type: str = "mrt_crowding", **fields) -> dict:
-    time = START + timedelta(minutes=minutes)
-    payload = json.dumps({"station": "A", "timestamp": time.isoformat(), **fields})
-    return {"event_id": number, "event_type": event_type, "payload": payload, "event_time": time, "processed": 0}
+    moment = START + timedelta(minutes=minutes)
+    payload = json.dumps({"station": "A", "timestamp": moment.isoformat(), **fields})
+    return {"event_id": number, "event_type": event_type, "payload": payload, "event_time": moment, "processed": 0}
+
+
+def backdate(path: Path, days: int = 30) -> None:
+    os.utime(path, (time.time() - days * 86_400,) * 2)
 
 
 @pytest.mark.parametrize(
@@ -95,6 +106,30 @@ def test_a_late_event_joins_two_sessions_at_exactly_the_gap(spark, warehouse, tm
     assert sizes([event(4, 30)]) == [3, 1]
 
 
+def test_a_batch_revises_only_the_days_of_the_sessions_that_it_touches(spark, warehouse, tmp_path, plan_of):
+    def rewritten_days(*minutes: float) -> list[int]:
+        events = [event(no, minute, passenger_count=1) for no, minute in enumerate(minutes)]
+        found = feeds.station_sessions_stream(spark, arrive(tmp_path, events), warehouse)
+        assert_matches_sql(found, str(tmp_path), statement("station_sessions_stream"))
+        assert "Exchange" not in plan_of(found)
+        partitions = Path(warehouse.folders(sessions.SESSIONS)[-1]).glob(f"{sessions.END_DAY}=*")
+        return sorted(int(path.name.split("=")[1]) - (START - datetime(1970, 1, 1)).days for path in partitions)
+
+    day = 24 * 60
+    assert rewritten_days(*(no * day + 600 for no in range(10)), 3 * day - 20, 3 * day + 20) == list(range(10))
+    assert rewritten_days(610, 9 * day + 590) == [0, 9]
+    assert rewritten_days(3 * day) == [2, 3]
+
+
+@pytest.mark.parametrize("job", [feeds.event_ingest_stream, feeds.event_stats_stream])
+def test_a_backdated_file_counts_once_after_a_restart(spark, warehouse, tmp_path, job):
+    job(spark, arrive(tmp_path, [event(1, 0)]), warehouse)
+    folder = arrive(tmp_path, [event(2, 1)])
+    backdate(tmp_path / "stream_events.parquet" / "1.parquet")
+    for _ in range(2):
+        assert_matches_sql(job(spark, folder, warehouse), folder, statement(job.__name__))
+
+
 def test_later_events_withdraw_an_alert_also_after_merging(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "MAX_UNMERGED_BATCHES", 1)
 
@@ -163,6 +198,23 @@ def test_each_upload_loads_once_across_a_stop(spark, warehouse, tmp_path):
     assert_same_rows(refused, [("refused.csv", "unknown_column"), ("empty 100%.csv", "no_content")])
 
 
+def test_old_empty_and_nested_uploads_are_found_and_those_in_progress_are_not(warehouse, tmp_path):
+    folder = tmp_path / "my uploads"
+    for name in ("a/b", "c", "_partial"):
+        (folder / name).mkdir(parents=True)
+    (folder / "first.csv").write_text("town\nNORTH\n")
+    uploads.load_upload_folder(warehouse, str(folder))
+    for name in ("old.csv", "a/b/first.csv", "c/empty.csv", ".hidden.csv", "_partial/half.csv"):
+        (folder / name).write_text("" if "empty" in name else "town\nNORTH\n")
+        backdate(folder / name)
+    for _ in range(2):
+        summary = uploads.load_upload_folder(warehouse, str(folder), files_per_batch=2)
+    assert_same_rows(summary, [("NORTH", 3, 3, None)])
+    reported = [("first.csv", None), ("old.csv", None), ("a/b/first.csv", None), ("c/empty.csv", "no_content")]
+    assert_same_rows(warehouse.read(uploads.REPORT).select("file_id", "refusal"), reported)
+    assert warehouse.batches(uploads.RAW) == [0, 1, 2]
+
+
 def test_the_upload_summary_equals_that_of_the_batch_load(spark, data_dir):
     expected = spark.sql(
         """SELECT town, count(DISTINCT file_id), count(*), double(round(avg(resale_price::decimal(28, 8)), 2))
