@@ -4,7 +4,7 @@ A *grid* is one such table held in a single row: ``header``, a list of names, an
 lists of text. A record may be shorter than the header. Grids are reshaped where they are, without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,9 +103,13 @@ def with_named_records(grids: DataFrame, name: str, names: Column | None = None)
     return evaluate_once(named, name, F.transform("records", as_map)).drop("_names")
 
 
-def widen(rows: DataFrame) -> DataFrame:
-    """Replace the map ``record`` by one text column per key. The other columns get a leading underscore."""
-    keys = rows.select(F.posexplode(F.map_keys("record")).alias("place", "name")).groupBy("name").agg(F.avg("place"))
-    names = [name for _, name in sorted((place, name) for name, place in keys.collect())]
+def widen(rows: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
+    """Replace the map ``record`` by one text column per key. The other columns get a leading underscore.
+
+    The keys are found by a scan, unless they are given as ``names``.
+    """
+    if names is None:
+        keys = rows.select(F.posexplode(F.map_keys("record"))).groupBy("col").agg(F.avg("pos"))
+        names = [name for _, name in sorted((place, name) for name, place in keys.collect())]
     others = [column(name).alias(f"_{name}") for name in rows.columns if name != "record"]
     return rows.select(*others, *(F.col("record")[name].alias(name) for name in names))

@@ -3,6 +3,7 @@
 A bad file never stops a job: the loads and readers store a report of the files that they could not use.
 """
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,14 +15,15 @@ from cityloom.functions.encodings import decode_any, detect_encoding, has_byte_o
 from cityloom.functions.urls import download_format, is_web_address
 from cityloom.operators import grids
 from cityloom.operators.maintenance import append_new
+from cityloom.operators.typed_records import fields_by_table
 from cityloom.runtime import concurrently, materialize, spread
 from cityloom.sources import csv_content, json_content, workbooks
 from cityloom.sources.run_log import JobRun
 from cityloom.sources.schemas import UPLOADED_RESALES
 from cityloom.sources.tables import read_table
-from cityloom.sources.warehouse import Warehouse
+from cityloom.sources.warehouse import Bookkeeping, Warehouse
 
-LANDING, STAGING, DOWNLOAD_REPORT = "landing_downloads", "stg_downloads", "download_report"
+LANDING, STAGING, DOWNLOAD_REPORT = map(Bookkeeping, ("landing_downloads", "stg_downloads", "download_report"))
 
 
 def _files(spark: SparkSession, data_dir: str, condition: Column) -> DataFrame:
@@ -60,7 +62,7 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame, table: str, schema: s
     def load() -> int:
         rows, report = read_uploads(uploads, schema)
         loaded = append_new(warehouse, table, rows, ["file_id", "row_no"])
-        append_new(warehouse, f"{table}_files", report, ["file_id"])
+        append_new(warehouse, Bookkeeping(f"{table}_files"), report, ["file_id"])
         return loaded
 
     run = JobRun(warehouse, "csv_upload")
@@ -121,9 +123,12 @@ def load_downloads(warehouse: Warehouse, downloads: DataFrame) -> JobRun:
     fetched = downloads.where(is_web_address("url") & F.col("content").isNotNull())
     routed = read_downloads(downloads).withColumn("table", target_table_name("downloaded", F.col("target_table")))
 
-    def load(table: str) -> int:
-        records = grids.explode_records(warehouse.read(STAGING).where(F.col("table") == table), ["file_id"])
-        return append_new(warehouse, table, grids.widen(records), ["_file_id", "_row_no"], add_columns=True)
+    def records() -> DataFrame:
+        return grids.explode_records(warehouse.read(STAGING), ["table", "file_id"])
+
+    def load(table: str, fields: Iterable[str]) -> int:
+        rows = grids.widen(records().where(F.col("table") == table).drop("table"), fields)
+        return append_new(warehouse, table, rows, ["_file_id", "_row_no"], add_columns=True)
 
     def report() -> int:
         return append_new(warehouse, DOWNLOAD_REPORT, warehouse.read(STAGING).drop("records", "table"), ["file_id"])
@@ -132,11 +137,9 @@ def load_downloads(warehouse: Warehouse, downloads: DataFrame) -> JobRun:
     run.step("land", lambda: append_new(warehouse, LANDING, fetched, ["file_id"]))
     run.step("read", lambda: warehouse.replace(STAGING, routed, partition_by="table"), after=["land"])
     if run.completed("read"):
-        # Only the names of the tables to write are collected.
-        targets = warehouse.read(STAGING).where(F.col("status") == "loaded").select("table").distinct()
-        tables = [row.table for row in targets.collect()]
-        concurrently(warehouse.spark, [partial(run.step, table, partial(load, table)) for table in tables])
-        run.step("report", report, after=tables)
+        tables = fields_by_table(records(), F.col("table"))
+        concurrently(warehouse.spark, [partial(run.step, name, partial(load, name, tables[name])) for name in tables])
+        run.step("report", report, after=list(tables))
     return run
 
 
@@ -148,7 +151,8 @@ def url_dataset_load(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 
 def _report_errors(warehouse: Warehouse, table: str, files: DataFrame, failed: Column, error: str) -> None:
-    warehouse.replace(table, files.where(failed).select("file_id", "file_name", F.lit(error).alias("error")))
+    errors = files.where(failed).select("file_id", "file_name", F.lit(error).alias("error"))
+    warehouse.replace(Bookkeeping(table), errors)
 
 
 def csv_tolerant_read(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
