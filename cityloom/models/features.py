@@ -1,10 +1,10 @@
 """Turning a table into numeric features."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityloom.functions.columns import all_of, column, measure_columns, text_columns
@@ -49,6 +49,16 @@ class LabelCodes:
         found = {number: _Labels(*size) for number, *size in sizes.collect()}
         return cls(table, {name: found.get(number, _Labels()) for number, name in enumerate(names)})
 
+    def save(self, folder: str) -> dict:
+        """Write the codes to a new folder, and return the other arguments of ``load``."""
+        self.table.write.parquet(folder)
+        return {"columns": self.columns}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, columns: Mapping[str, Sequence[int]]) -> "LabelCodes":
+        """The codes that ``save`` wrote."""
+        return cls(spark.read.parquet(folder), {name: _Labels(*labels) for name, labels in columns.items()})
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``NAME_encoded`` for each column. Values that were not seen share the next free code."""
         for number, (name, labels) in enumerate(self.columns.items()):

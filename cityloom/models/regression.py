@@ -81,6 +81,16 @@ class ForestModel:
         # Remembering each row's node spares walking every tree from its root at each level.
         return cls(RandomForestRegressor(**FOREST, cacheNodeIds=True).fit(training), features, lowest, highest)
 
+    def save(self, folder: str) -> dict:
+        """Write the trees to a new folder in MLlib's format, and return the other arguments of ``load``."""
+        self.forest.save(folder)
+        return {"features": list(self.features), "lowest": float(self.lowest), "highest": float(self.highest)}
+
+    @classmethod
+    def load(cls, folder: str, features: Sequence[str], lowest: float, highest: float) -> "ForestModel":
+        """The forest that ``save`` wrote."""
+        return cls(RandomForestRegressionModel.load(folder), features, lowest, highest)
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, finding the features by name."""
         scored = self.forest.transform(rows.withColumn("features", _vector(self.features)))

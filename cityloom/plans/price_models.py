@@ -6,13 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityloom.functions.columns import all_present, column
-from cityloom.functions.dates import month_from_text
-from cityloom.functions.numbers import finite
+from cityloom.functions.columns import column
 from cityloom.models.evaluation import regression_scores, split_sizes
-from cityloom.models.features import Examples, LabelCodes, complete_rows, prepare_examples
+from cityloom.models.features import Examples, complete_rows, prepare_examples
 from cityloom.models.moments import moments_of
-from cityloom.models.regression import MODEL_TYPES, ForestModel, cross_validate_linear
+from cityloom.models.regression import MODEL_TYPES, cross_validate_linear
 from cityloom.models.tracking import ModelRun, model_history
 from cityloom.operators.sampling import in_holdout
 from cityloom.runtime import concurrently, materialize, materialize_measured
@@ -23,11 +21,7 @@ TEST_SHARE = 0.2
 MIN_EXAMPLES = 5
 SAMPLE_PREDICTIONS = 5
 
-# What a valuation assumes where a delivery leaves a number out.
-VALUATION_DEFAULTS = {"floor_area_sqm": 93.0, "storey": 7.0, "building_age": 20}
-
 _ID, _PRICE = "resale_id", "resale_price"
-_STOREY_RANGE = r"\A([0-9]+) TO ([0-9]+)\z"
 
 
 class Split(NamedTuple):
@@ -107,36 +101,3 @@ def price_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -
     """How well the linear price model generalises: its R² on each fold, with their mean and spread."""
     examples = _examples(spark, data_dir)
     return cross_validate_linear(examples._replace(rows=materialize(examples.rows)), folds)
-
-
-def _with_valuation_features(resales: DataFrame) -> DataFrame:
-    lowest, highest = (F.regexp_extract("storey_range", _STOREY_RANGE, no).try_cast("double") for no in (1, 2))
-    return resales.withColumns(
-        {
-            "floor_area_sqm": finite("floor_area_sqm"),
-            "storey": finite((lowest + highest) / 2),
-            "building_age": F.year(month_from_text("month")) - F.col("lease_commence_date").cast("bigint"),
-        }
-    )
-
-
-def value_resales(history: DataFrame, offers: DataFrame) -> DataFrame:
-    """Fit the forest once on all fully described history, and add ``predicted_price`` to every offer."""
-    places = ["town", "flat_type"]
-    known = complete_rows(_with_valuation_features(history), [*VALUATION_DEFAULTS, _PRICE])
-    known = materialize(known.where(all_present(*places)).select(_ID, *VALUATION_DEFAULTS, *places, _PRICE))
-    described = _with_valuation_features(offers).fillna(VALUATION_DEFAULTS)
-    if known.isEmpty():
-        return described.withColumn("predicted_price", F.lit(None).cast("double"))
-    codes = LabelCodes.fit(known, places)
-    features = [*VALUATION_DEFAULTS, *(f"{name}_encoded" for name in places)]
-    forest = ForestModel.fit(Examples(codes.encode(known), _ID, features, _PRICE))
-    valued = forest.predict(codes.encode(described))
-    return valued.select(*described.columns, F.bround("predicted", 2).alias("predicted_price"))
-
-
-def price_batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value every newly delivered resale from its area, storey, age, town and flat type."""
-    offers = read_table(spark, data_dir, "resale_resent").drop(_PRICE)
-    valued = value_resales(read_table(spark, data_dir, "resale_flats"), offers)
-    return valued.select("resend_id", *VALUATION_DEFAULTS, "predicted_price")

@@ -1,6 +1,9 @@
 """The price models against dense least squares and held-out accuracy."""
 
 import json
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,7 +11,7 @@ import pytest
 from cityloom.models.features import LabelCodes, prepare_examples
 from cityloom.models.regression import LinearModel
 from cityloom.models.tracking import REPORTS, model_history
-from cityloom.plans import price_models
+from cityloom.plans import price_models, valuation
 from cityloom.runtime import small_frame
 from tests.support import assert_same_rows, complete_resales, is_number, read_rows, sample_folder, write_tables
 
@@ -134,7 +137,7 @@ def test_valuations_beat_a_line_and_fill_in_unknowns(spark, sample_dir, tmp_path
     folder = write_tables(
         tmp_path, resale_flats=read_rows(sample_dir, "resale_flats"), resale_resent=[*offers, unknown, known]
     )
-    valued = {row.resend_id: row for row in price_models.price_batch_predict(spark, folder).collect()}
+    valued = {row.resend_id: row for row in valuation.price_batch_predict(spark, folder).collect()}
     assert (valued[-1][1:4], valued[-2][1:4], len(valued)) == ((93, 7, 20), (93, 6.5, 31), len(offers) + 2)
     assert valued[-1].predicted_price > 0
     _, features, prices = design(sample_dir)
@@ -143,3 +146,19 @@ def test_valuations_beat_a_line_and_fill_in_unknowns(spark, sample_dir, tmp_path
     assert sum(
         abs(v.predicted_price - price) for v, price in priced
     ) < sum(abs(line(v[1]) - price) for v, price in priced)
+
+
+def test_another_application_values_offers_by_the_stored_forest_without_the_history(spark, warehouse, tmp_path):
+    sale = {"month": "2020-01", "storey_range": "01 TO 03", "flat_type": "A", "lease_commence_date": 2000}
+    history = [
+        sale | {"resale_id": no, "town": "NS"[no % 2], "floor_area_sqm": no, "resale_price": no + 500.0 * (no % 2)}
+        for no in range(60)
+    ]
+    offers = [row | {"resend_id": no} for no, row in enumerate([*history[::7], {"town": "unseen"}])]
+    both = write_tables(tmp_path / "both", resale_flats=history, resale_resent=offers)
+    fitted = valuation.price_batch_predict(spark, both, warehouse).toArrow()
+    assert len(fitted["predicted_price"].unique()) > 5
+    job = ["run", "price_batch_predict", "--data", write_tables(tmp_path / "offers", resale_resent=offers)]
+    command = [sys.executable, "-m", "cityloom", *job, "--warehouse", warehouse.root, "--save", "valued"]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, capture_output=True, timeout=300)
+    assert_same_rows(warehouse.read("valued"), fitted)
