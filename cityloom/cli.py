@@ -17,7 +17,20 @@ from pyspark.sql import DataFrame
 from cityloom.catalog import find_jobs
 from cityloom.models.tracking import model_history
 from cityloom.operators.sql import RefusedQuery
-from cityloom.plans import assets, console, elt, exports, inventory, loading, refresh, scraping, texts, training
+from cityloom.plans import (
+    assets,
+    console,
+    elt,
+    exports,
+    inventory,
+    loading,
+    named_uploads,
+    refresh,
+    scraping,
+    texts,
+    training,
+    valuation,
+)
 from cityloom.runtime import build_session, small_frame
 from cityloom.sources.image_files import read_image_files
 from cityloom.sources.run_log import COMPLETED, JobRun, run_history
@@ -66,6 +79,15 @@ def _ingest(warehouse: Warehouse, options: Options) -> list[JobRun]:
     return [elt.run_custom_elt(warehouse, source, options.table, models)]
 
 
+def _upload(warehouse: Warehouse, options: Options) -> DataFrame | list[JobRun]:
+    """Append CSV files to a table of any name, new or stored, and list what became of each."""
+    files = named_uploads.read_upload_files(warehouse.spark, options.path, options.table)
+    run = named_uploads.load_named_uploads(warehouse, files)
+    if run.status != COMPLETED:
+        return [run]
+    return warehouse.read(named_uploads.REPORT).join(files.select("file_id"), "file_id", "semi")
+
+
 def _assets(warehouse: Warehouse, options: Options) -> list[JobRun]:
     """Rebuild one asset with those it needs, or all."""
     return [assets.city_assets(warehouse.spark, options.data).refresh(warehouse, options.name)]
@@ -122,7 +144,7 @@ def _profile(warehouse: Warehouse, options: Options) -> DataFrame:
 
 
 def _train(warehouse: Warehouse, options: Options) -> DataFrame | list[JobRun]:
-    """Train one type of model, or all, on any table of the warehouse."""
+    """Train one type of model, or all, on a table of the warehouse: the named one, or the first that suits."""
     given = {field.name: getattr(options, field.name) for field in dataclasses.fields(training.Choices)}
     choices = training.Choices(**{name: value for name, value in given.items() if value is not None})
     model_types = training.MODEL_TYPES if options.type == "all" else [options.type]
@@ -139,6 +161,14 @@ def _classify(warehouse: Warehouse, options: Options) -> DataFrame:
     return warehouse.read(f"{options.table}_topics")
 
 
+def _appraise(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Give the resales of any table their price, by the stored forest."""
+    if options.fit:
+        valuation.store_valuation_model(warehouse, warehouse.read(options.fit))
+    warehouse.replace(f"{options.table}_valued", valuation.value_resales(warehouse, warehouse.read(options.table)))
+    return warehouse.read(f"{options.table}_valued")
+
+
 def _history(warehouse: Warehouse, options: Options) -> DataFrame:
     """List the latest steps of all runs, or all model scores, newest first."""
     return run_history(warehouse) if options.of == "runs" else model_history(warehouse)
@@ -195,6 +225,10 @@ def _parser() -> argparse.ArgumentParser:
     argument("--append", action="store_true")
     argument("--models", type=Path, help="a JSON list of objects with name, query and depends_on")
 
+    argument = command(_upload)
+    argument("path")
+    argument("table", nargs="?", default=named_uploads.DEFAULT_TABLE)
+
     argument = command(_assets)
     argument("name", nargs="?")
     argument("--data", required=True)
@@ -226,12 +260,13 @@ def _parser() -> argparse.ArgumentParser:
 
     argument = command(_train)
     argument("type", choices=[*training.MODEL_TYPES, "all"])
-    argument("table")
+    argument("table", nargs="?")
     argument("--id", dest="row_id", help="a unique column; by default one is made")
     argument("--target", help="the measure to predict or forecast; by default the last")
     argument("--features", nargs="+", help="the measures to cluster by; by default the first six")
     for role in ("date", "text", "topic", "sentiment"):
         argument(f"--{role}-column")
+    argument("--date-format", help="the Spark pattern of dates in text, such as dd/MM/yyyy; by default ISO")
     argument("--window", type=int, help="the points in a moving average")
     argument("--alpha", type=float, help="the weight of the newest point in smoothing")
 
@@ -240,6 +275,10 @@ def _parser() -> argparse.ArgumentParser:
     argument("column")
     argument("--fit", metavar="TABLE", help="first fit the model on this table's columns text and topic")
 
+    argument = command(_appraise)
+    argument("table")
+    argument("--fit", metavar="TABLE", help="first fit the forest on this table of resales")
+
     command(_history)("of", choices=["runs", "models"])
     return parser
 

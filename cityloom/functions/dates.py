@@ -1,5 +1,6 @@
 """Calendar expressions that give null for impossible dates instead of failing."""
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -10,6 +11,7 @@ from cityloom.functions.columns import ColumnOrName, column
 _EPOCH = datetime(1970, 1, 1)
 _YEAR_MONTH = r"\A(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])\z"
 _ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?\z"
+_ISO_PERIOD = r"\A(?!0000)[0-9]{4}-[0-9]{2}(?:-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)?)?\z"
 
 
 def is_month_text(text: ColumnOrName) -> Column:
@@ -33,6 +35,21 @@ def parse_iso_time(text: ColumnOrName) -> Column:
     return F.regexp_extract(column(text), _ISO_TIME, 0).try_cast("timestamp_ntz")
 
 
+def parse_period(text: ColumnOrName, date_format: str | None = None) -> Column:
+    """The zoneless start of a real month, day or time of the years 1 to 9999, written with nothing around it.
+
+    ``date_format`` is a Spark datetime pattern, such as ``dd/MM/yyyy``; a time with a zone is brought to UTC. Without
+    one, the text is ``YYYY-MM``, ``YYYY-MM-DD``, or that with ``T`` or a space, ``HH:MM:SS`` and up to six decimals.
+    """
+    if date_format is None:
+        return F.regexp_extract(column(text), _ISO_PERIOD, 0).try_cast("timestamp_ntz")
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", date_format)):
+        # Spark would read the time in the session's zone, where an hour can be missing.
+        text, date_format = F.concat(column(text), F.lit(" Z")), f"{date_format} X"
+    time = as_utc_time(F.try_to_timestamp(column(text), F.lit(date_format)))
+    return F.when(F.year(time).between(1, 9999), time)
+
+
 def month_key(date: ColumnOrName) -> Column:
     """The month as the number ``YYYYMM``."""
     return (F.year(column(date)) * 100 + F.month(column(date))).cast("bigint")

@@ -1,21 +1,19 @@
 """One series from a whole table, and its forecasts.
 
-Timestamps can make such a series as long as the table, so it is never gathered in one task. It is cut into blocks,
-each with a lead-in long enough that the points before it no longer show in a double.
+Timestamps can make such a series as long as the table, so it is never gathered in one task. Moving averages are
+taken over blocks with a lead-in, and smoothing is a parallel scan.
 """
 
-import math
-import sys
 from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType
+from pyspark.sql.types import DateType, IntegralType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from cityloom.functions.columns import column
-from cityloom.functions.dates import month_from_parts, month_from_text
+from cityloom.functions.dates import as_utc_time, month_from_parts, parse_period
 from cityloom.models.features import TooLittleData
+from cityloom.models.recurrences import with_states
 from cityloom.models.series import prepare_series
 from cityloom.operators.ordering import with_position
 from cityloom.runtime import materialize_measured, small_frame
@@ -41,10 +39,16 @@ class TableSeries:
     """The mean finite value of each distinct valid date of a table, in date order.
 
     The date defaults to the integer columns ``year`` and ``month``, or else the first column named like a date.
-    The value defaults to the last other numeric column.
+    The value defaults to the last other numeric column. Dates in text are read by ``parse_period``.
     """
 
-    def __init__(self, table: DataFrame, date_column: str | None = None, value_column: str | None = None):
+    def __init__(
+        self,
+        table: DataFrame,
+        date_column: str | None = None,
+        value_column: str | None = None,
+        date_format: str | None = None,
+    ):
         self.date_column = date_column or _default_date(table)
         others = table.drop(*self.date_column.split("+")).schema
         numbers = [field.name for field in others if isinstance(field.dataType, NumericType)]
@@ -52,7 +56,7 @@ class TableSeries:
             raise TooLittleData("A forecast needs a numeric column", 0)
         self.value_column = value_column or numbers[-1]
         value = column(self.value_column).cast("double")
-        points = prepare_series(table, [], _period(table, self.date_column).cast("timestamp_ntz"), value)
+        points = prepare_series(table, [], _period(table, self.date_column, date_format).cast("timestamp_ntz"), value)
         self.points = with_position(points, ["period"], "position", start=0)
         line = F.regr_slope("actual", "position"), F.regr_intercept("actual", "position")
         self.size, self._slope, self._intercept = self.points.agg(F.count("*"), *line).first()
@@ -68,8 +72,10 @@ class TableSeries:
         points = self.points.unionByName(ahead, allowMissingColumns=True)
         if method == "linear_trend":
             predicted = points.withColumn("predicted", F.col("position") * self._slope + self._intercept)
+        elif method == "sma_forecast":
+            predicted = _by_moving_average(points, window)
         else:
-            predicted = _from_earlier_points(points, window if method == "sma_forecast" else None, alpha)
+            predicted = _by_smoothing(points, self.size + 1, alpha)
         errors = F.abs(F.col("actual") - F.col("predicted"))
         stored, scores = materialize_measured(predicted, mae=F.avg(errors), ahead=F.max_by("predicted", "position"))
         return Forecast(stored, scores["mae"], scores["ahead"])
@@ -84,28 +90,33 @@ def _default_date(table: DataFrame) -> str:
     raise TooLittleData("A forecast needs a date column", 0)
 
 
-def _period(table: DataFrame, name: str) -> Column:
-    """Integers are years and text is ``YYYY-MM``, or any ISO date or time in a column that is named as one."""
+def _period(table: DataFrame, name: str, date_format: str | None) -> Column:
+    """The dates in a column. Whole numbers are years."""
     if name == YEAR_AND_MONTH:
         return month_from_parts()
-    if isinstance(table.schema[name].dataType, NumericType):
-        return month_from_parts(F.when(column(name) % 1 == 0, column(name).try_cast("int")), F.lit(1))
-    if not isinstance(table.schema[name].dataType, StringType):
-        return column(name)
-    is_dated = "date" in name.lower() or "time" in name.lower()
-    return column(name).try_cast("timestamp_ntz") if is_dated else month_from_text(name)
-
-
-def _from_earlier_points(points: DataFrame, window: int | None, alpha: float) -> DataFrame:
-    lead = window or 1 + math.ceil(2 * math.log(sys.float_info.epsilon) / math.log(max(1 - alpha, 0.1)))
-    size = max(_POINTS_PER_BLOCK, lead)
-
-    def predict(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("position")
-        earlier = block["actual"].rolling(window) if window else block["actual"].ewm(alpha=alpha, adjust=False)
-        predicted = block.assign(predicted=earlier.mean().shift())
-        return predicted.loc[block["position"] // size == block["block"], ["position", "predicted"]]
-
-    reach = F.sequence(F.expr(f"position div {size}"), F.expr(f"(position + {lead}) div {size}"))
-    blocks = points.select("position", "actual", F.explode(reach).alias("block")).groupBy("block")
-    return points.join(blocks.applyInPandas(predict, "position bigint, predicted double"), "position")
+    match table.schema[name].dataType:
+        case NumericType():
+            return month_from_parts(F.when(column(name) % 1 == 0, column(name).try_cast("int")), F.lit(1))
+        case StringType():
+            return parse_period(name, date_format)
+        case TimestampType():
+            return as_utc_time(column(name))
+        case DateType() | TimestampNTZType():
+            return column(name)
+    raise TooLittleData(f"The column {name} holds no dates", 0)
+
+
+def _by_moving_average(points: DataFrame, window: int) -> DataFrame:
+    size = max(_POINTS_PER_BLOCK, window)
+    home, lent = F.expr(f"position div {size}"), F.expr(f"(position + {window}) div {size}")
+    before = Window.partitionBy("block").orderBy("position").rowsBetween(-window, -1)
+    blocks = points.withColumn("block", F.explode(F.sequence(home, lent)))
+    averaged = blocks.withColumn("predicted", F.when(F.col("position") >= window, F.avg("actual").over(before)))
+    return averaged.where(F.col("block") == home).drop("block")
+
+
+def _by_smoothing(points: DataFrame, count: int, alpha: float) -> DataFrame:
+    is_later = F.col("position") > 0
+    steps = points.withColumn("input", F.col("actual") * F.when(is_later, float(alpha)).otherwise(1.0))
+    levels = with_states(steps, count, 1.0 - alpha)
+    return levels.withColumn("predicted", F.when(is_later, F.col("state"))).drop("state")

@@ -1,4 +1,4 @@
-"""Forecasting, clustering and training models on any table, given little more than its name."""
+"""Forecasting, clustering and training models on any table, given little more than its name, or not even that."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -7,19 +7,20 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityloom.functions.columns import column
+from cityloom.functions.columns import all_present, column, measure_columns
 from cityloom.models.clusters import cluster_rows, default_features
 from cityloom.models.features import TooLittleData, prepare_examples
-from cityloom.models.table_series import METHODS, TableSeries
+from cityloom.models.table_series import METHODS, MIN_POINTS, TableSeries
 from cityloom.models.tracking import ModelRun
 from cityloom.operators.ordering import with_position
 from cityloom.operators.relational import union_all
+from cityloom.plans.inventory import data_columns
 from cityloom.plans.price_models import train_model, with_holdout
 from cityloom.plans.texts import train_sentiment_model, train_topic_model
 from cityloom.runtime import concurrently, small_frame
 from cityloom.sources.run_log import JobFailed, JobRun
 from cityloom.sources.tables import read_table
-from cityloom.sources.warehouse import Warehouse
+from cityloom.sources.warehouse import Bookkeeping, Warehouse
 
 # The model types by family. Those of a family share the preparation of their table.
 FAMILIES = {
@@ -29,6 +30,16 @@ FAMILIES = {
     "text": ("text_classifier", "sentiment"),
 }
 MODEL_TYPES = tuple(model_type for family in FAMILIES.values() for model_type in family)
+# A search for a table to train on passes over the names that start like these.
+UNSEARCHED_PREFIXES = ("model_", "api_", "pipeline_", "stream_")
+
+_HISTORY = """
+    point_no bigint, period timestamp_ntz, actual double, sma_forecast double, smoothing_forecast double, trend double
+"""
+
+
+class NoSuitableTable(LookupError):
+    """No stored table has what a type of model needs."""
 
 
 @dataclass(frozen=True)
@@ -39,6 +50,7 @@ class Choices:
     target: str | None = None
     features: Sequence[str] | None = None
     date_column: str | None = None
+    date_format: str | None = None
     text_column: str = "text"
     topic_column: str = "topic"
     sentiment_column: str = "sentiment"
@@ -56,18 +68,38 @@ class Trained:
     details: dict = field(default_factory=dict)
 
 
+class _Source:
+    """A named table, and what the models of a family prepare from it once."""
+
+    def __init__(self, name: str, table: DataFrame, choices: Choices):
+        self.name, self.table = name, table
+        self.split = cache(lambda: with_holdout(prepare_examples(table, choices.row_id, choices.target)))
+        self.series = cache(lambda: TableSeries(table, choices.date_column, choices.target, choices.date_format))
+
+
 class Training:
-    """Trains models on one named table. Each is a step of ``run``, so a failure is logged and stops no other.
+    """Trains models on a stored table. Each is a step of ``run``, so a failure is logged and stops no other.
+
+    Without a ``name``, each type takes the first data table, by name, that suits it: one with rows and two numeric
+    columns, with three dated points for a forecast, or with labelled texts for a classifier.
 
     Scores and reports go to the model history, clusters to ``NAME_clusters`` and forecasts to ``NAME_METHOD``.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, table: DataFrame | None = None, choices: Choices = Choices()):
-        self.run = JobRun(warehouse, f"{name}_training")
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str | None = None,
+        table: DataFrame | None = None,
+        choices: Choices = Choices(),
+    ):
+        self.run = JobRun(warehouse, "training" if name is None else f"{name}_training")
         self.results: dict[str, Trained] = {}
-        self._name, self._table, self._choices = name, warehouse.read(name) if table is None else table, choices
-        self._split = cache(lambda: with_holdout(prepare_examples(self._table, choices.row_id, choices.target)))
-        self._series = cache(lambda: TableSeries(self._table, choices.date_column, choices.target))
+        self._choices = choices
+        self._stored = cache(lambda stored: _Source(stored, data_columns(warehouse.read(stored)), choices))
+        self._named = None
+        if name is not None:
+            self._named = self._stored(name) if table is None else _Source(name, table, choices)
 
     def train(self, model_types: Sequence[str] = MODEL_TYPES) -> "Training":
         """Train the given types, the families side by side."""
@@ -78,59 +110,111 @@ class Training:
             for model_type in (name for name in FAMILIES[family] if name in model_types):
                 self.run.step(model_type, partial(self._train_one, family, model_type))
 
-        concurrently(self._table.sparkSession, [partial(train_family, family) for family in FAMILIES])
+        concurrently(self.run.warehouse.spark, [partial(train_family, family) for family in FAMILIES])
         return self
 
     def check(self) -> "Training":
-        """Raise ``JobFailed`` if a model failed for any other reason than too little data."""
+        """Raise ``JobFailed`` if a model failed for any other reason than too little data, or none."""
         problems = [f"{step}: {end.message}" for step, end in self.run.outcomes.items() if step not in self.results]
         if problems:
             raise JobFailed("\n".join(problems))
         return self
 
     def _train_one(self, family: str, model_type: str) -> int:
-        trainers: dict[str, Callable[[ModelRun, str], tuple[DataFrame, dict]]] = {
+        trainers: dict[str, Callable[[_Source, ModelRun, str, dict], DataFrame]] = {
             "supervised": self._regress,
             "unsupervised": self._cluster,
             "time_series": self._forecast,
             "text": self._classify,
         }
-        model = ModelRun(self.run.warehouse, model_type, family)
+        if not (source := self._named or self._search(family, model_type)):
+            self.results[model_type] = Trained(None, 0)
+            raise NoSuitableTable(f"No stored table suits {model_type}")
+        details = {"source_table": source.name}
+        model = ModelRun(self.run.warehouse, model_type, family, details)
         try:
-            rows, details = trainers[family](model, model_type)
+            rows = trainers[family](source, model, model_type, details)
         except TooLittleData as shortage:
-            self.results[model_type] = Trained(None, shortage.size)
+            self.results[model_type] = Trained(None, shortage.size, details=details)
             raise
         self.results[model_type] = Trained(next(iter(model.scores.values())), model.dataset_size, rows, details)
         if self.results[model_type].score is None:
             raise TooLittleData("There are too few different rows for a score", model.dataset_size)
         return model.dataset_size
 
-    def _regress(self, model: ModelRun, model_type: str) -> tuple[DataFrame, dict]:
-        return train_model(model, self._split(), "linear" if model_type == "linear_regression" else "forest"), {}
+    def _search(self, family: str, model_type: str) -> _Source | None:
+        names = sorted(self.run.warehouse.data_names(), key=str.lower)
+        sources = (self._stored(name) for name in names if not name.lower().startswith(UNSEARCHED_PREFIXES))
+        return next((source for source in sources if self._suits(source, family, model_type)), None)
+
+    def _suits(self, source: _Source, family: str, model_type: str) -> bool:
+        choices, table = self._choices, source.table
+        named_columns = {
+            "supervised": [choices.row_id, choices.target],
+            "unsupervised": choices.features or [],
+            "time_series": [*(choices.date_column or "").split("+"), choices.target],
+            "text": [choices.row_id, choices.text_column, self._label_column(model_type)],
+        }
+        needed = list(filter(None, named_columns[family]))
+        if not set(needed) <= set(table.columns):
+            return False
+        if family == "text":
+            return not table.where(all_present(*needed)).isEmpty()
+        if family != "time_series":
+            return len(measure_columns(table)) >= 2 and not table.isEmpty()
+        try:
+            return source.series().size >= MIN_POINTS
+        except TooLittleData:
+            return False
+
+    def _label_column(self, model_type: str) -> str:
+        return self._choices.topic_column if model_type == "text_classifier" else self._choices.sentiment_column
 
-    def _cluster(self, model: ModelRun, model_type: str) -> tuple[DataFrame, dict]:
-        return cluster_rows(model, self._table, f"{self._name}_clusters", self._choices.features), {}
+    def _regress(self, source: _Source, model: ModelRun, model_type: str, details: dict) -> DataFrame:
+        examples = source.split().examples
+        details |= {"target_column": examples.target, "features": examples.features}
+        return train_model(model, source.split(), "linear" if model_type == "linear_regression" else "forest")
 
-    def _forecast(self, model: ModelRun, method: str) -> tuple[DataFrame, dict]:
-        series, window, alpha = self._series(), self._choices.window, self._choices.alpha
+    def _cluster(self, source: _Source, model: ModelRun, model_type: str, details: dict) -> DataFrame:
+        details["features"] = list(self._choices.features or default_features(source.table))
+        return cluster_rows(model, source.table, f"{source.name}_clusters", details["features"])
+
+    def _forecast(self, source: _Source, model: ModelRun, method: str, details: dict) -> DataFrame:
+        series, window, alpha = source.series(), self._choices.window, self._choices.alpha
+        details |= {"date_column": series.date_column, "value_column": series.value_column}
         points, mae, next_forecast = series.forecast(method, window, alpha)
-        columns = {"date_column": series.date_column, "value_column": series.value_column}
-        parameters = columns | {"sma_forecast": {"window": window}, "exp_smoothing": {"alpha": alpha}}.get(method, {})
-        model.warehouse.replace(f"{self._name}_{method}", points)
+        parameters = {"sma_forecast": {"window": window}, "exp_smoothing": {"alpha": alpha}}.get(method, {})
+        model.warehouse.replace(Bookkeeping(f"{source.name}_{method}"), points)
         model.log_scores({"mae": mae}, parameters, series.size)
-        model.log_report(parameters | {"next_forecast": next_forecast})
-        return points, columns | {"next_forecast": next_forecast}
+        details["next_forecast"] = next_forecast
+        model.log_report(parameters)
+        return points
 
-    def _classify(self, model: ModelRun, model_type: str) -> tuple[DataFrame, dict]:
-        choices, by_topic = self._choices, model_type == "text_classifier"
-        label = column(choices.topic_column if by_topic else choices.sentiment_column).cast("string")
+    def _classify(self, source: _Source, model: ModelRun, model_type: str, details: dict) -> DataFrame:
+        choices, table, by_topic = self._choices, source.table, model_type == "text_classifier"
+        label = column(self._label_column(model_type)).cast("string")
         columns = [column(choices.text_column).alias("text"), label.alias("topic" if by_topic else "sentiment")]
         if choices.row_id:
-            texts = self._table.select(column(choices.row_id).alias("text_id"), *columns)
+            texts = table.select(column(choices.row_id).alias("text_id"), *columns)
         else:
-            texts = with_position(self._table.select(columns), self._table.select(columns).columns, "text_id")
-        return train_topic_model(model, texts)[0] if by_topic else train_sentiment_model(model, texts), {}
+            texts = with_position(table.select(columns), table.select(columns).columns, "text_id")
+        return train_topic_model(model, texts)[0] if by_topic else train_sentiment_model(model, texts)
+
+
+def forecast_history(warehouse: Warehouse, name: str | None = None, choices: Choices = Choices()) -> DataFrame:
+    """Every point of a stored table's series, from 1, beside what each method expected, and then the next point.
+
+    Smoothing starts at the first value. A method that has too few points is logged as an error and left null; with
+    too few for any, there are no rows.
+    """
+    results = Training(warehouse, name, choices=choices).train(METHODS).check().results
+    columns = dict(zip(METHODS, ("sma_forecast", "smoothing_forecast", "trend")))
+    point = (F.col("position") + 1).alias("point_no"), "period", "actual"
+    parts = [small_frame(warehouse.spark, [], _HISTORY)]
+    for method, made in results.items():
+        predicted = F.coalesce("predicted", "actual") if method == "exp_smoothing" else F.col("predicted")
+        parts += [] if made.rows is None else [made.rows.select(*point, predicted.alias(columns[method]))]
+    return union_all(parts).groupBy("point_no").agg(*(F.max(name).alias(name) for name in parts[0].columns[1:]))
 
 
 def _train_inputs(
@@ -152,9 +236,13 @@ def named_table_forecast(
     tables: Sequence[str] = ("resale_flats", "station_usage", "school_enrollment", "orders", "lineitem"),
     window: int = 3,
     alpha: float = 0.3,
+    date_format: str | None = "yyyy-MM",
 ) -> DataFrame:
-    """Forecast each table by moving average, smoothing and trend, finding its date and value columns."""
-    plan = dict.fromkeys(tables, (METHODS, Choices(window=window, alpha=alpha)))
+    """Forecast each table by moving average, smoothing and trend, finding its date and value columns.
+
+    The input tables hold only months as text, so any other text is a fault and is passed over.
+    """
+    plan = dict.fromkeys(tables, (METHODS, Choices(date_format=date_format, window=window, alpha=alpha)))
     forecasts = [
         (name, method, *map(made.details.get, ("date_column", "value_column")), made.dataset_size, made.score)
         + (made.details["next_forecast"],)
@@ -196,3 +284,22 @@ def model_train_all(
     trained = _train_inputs(spark, data_dir, warehouse, plan).values()
     scores = [(name, made.score, made.dataset_size) for results in trained for name, made in results.items()]
     return small_frame(spark, scores, "model_type string, score double, dataset_size bigint")
+
+
+def auto_table_train(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    tables: Sequence[str] = ("city_texts", "module_feedback", "school_enrollment", "station_usage"),
+) -> DataFrame:
+    """Store some inputs, then train both regressions and k-means on the first stored table that suits them."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    concurrently(spark, [partial(warehouse.replace, name, read_table(spark, data_dir, name)) for name in tables])
+    results = Training(warehouse).train([*FAMILIES["supervised"], *FAMILIES["unsupervised"]]).check().results
+    scores = [
+        (model_type, made.details["source_table"], made.details.get("target_column"), made.dataset_size, made.score)
+        for model_type, made in results.items()
+        if made.details
+    ]
+    columns = "model_type string, source_table string, target_column string, dataset_size bigint, score double"
+    return small_frame(spark, scores, columns)

@@ -72,3 +72,11 @@ def test_an_unknown_file_is_ingested_counted_profiled_clustered_and_forecast(cit
     assert warehouse.read("visits_linear_trend").where("period IS NULL").first().predicted == pytest.approx(20)
     assert "needs 10 points" in cityloom("train", "sma_forecast", "visits", "--window", 9, status=1)
     assert "confidence" in cityloom("classify", "visits", "text", "--fit", "visits")
+
+
+def test_an_upload_gets_the_default_table_on_which_training_then_falls(cityloom, warehouse, tmp_path):
+    (tmp_path / "sales.csv").write_text("period,amount\n01/02/2024,1\n02/02/2024,2\n01/03/2024,3\n")
+    assert "loaded" in cityloom("upload", tmp_path / "sales.csv")
+    assert "No stored table suits" in cityloom("train", "linear_trend", status=1)
+    cityloom("train", "linear_trend", "--date-format", "dd/MM/yyyy")
+    assert warehouse.read("uploaded_data_linear_trend").where("period IS NULL").first().predicted == pytest.approx(4)

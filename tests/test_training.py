@@ -1,13 +1,17 @@
+import json
 from datetime import datetime, timedelta
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from cityloom.models import table_series
+from cityloom.models import recurrences, table_series
 from cityloom.models.tracking import model_history
 from cityloom.plans import training
 from cityloom.runtime import small_frame
+from cityloom.sources.run_log import run_history
+from cityloom.sources.warehouse import Bookkeeping
 from tests.support import assert_same_rows, read_rows
 from tests.test_segments import best_inertia, exact_silhouettes, squared_to_means, standardized
 
@@ -36,6 +40,7 @@ def test_tables_are_forecast_from_their_names(spark, sample_dir):
 
 def test_a_series_of_many_blocks_is_forecast_like_one(spark, monkeypatch):
     monkeypatch.setattr(table_series, "_POINTS_PER_BLOCK", 50)
+    monkeypatch.setattr(recurrences, "STEPS_PER_BLOCK", 50)
     values = np.random.default_rng(0).normal(size=1000).cumsum()
     rows = [(datetime(2024, 1, 1) + timedelta(seconds=no), value) for no, value in enumerate(values.tolist())]
     series = table_series.TableSeries(small_frame(spark, rows, "time timestamp_ntz, level double"))
@@ -43,6 +48,81 @@ def test_a_series_of_many_blocks_is_forecast_like_one(spark, monkeypatch):
         assert series.forecast(method)[1:] == pytest.approx(expected, abs=1e-11)
 
 
+@pytest.mark.parametrize("alpha", [1e-6, 0.01, 1])
+def test_smoothing_of_any_speed_stays_in_small_blocks(spark, monkeypatch, alpha):
+    monkeypatch.setattr(recurrences, "STEPS_PER_BLOCK", 10)
+    values = np.random.default_rng(1).normal(size=1000).cumsum().tolist()
+    series = table_series.TableSeries(small_frame(spark, enumerate(values, 1), "year int, level double"))
+    levels = list(accumulate(values, lambda level, value: level + alpha * (value - level)))
+    found = series.forecast("exp_smoothing", alpha=alpha).points.select("position", "predicted")
+    assert_same_rows(found, enumerate([None, *levels]), tolerance=1e-11)
+
+
+@pytest.mark.parametrize(
+    ("date_format", "readable", "unreadable"),
+    [
+        (
+            None,
+            {"2024-03": (3, 1), "2024-03-02": (3, 2), "2024-03-10 02:30:00.25": (3, 10, 2, 30, 0, 250_000)},
+            ["2024", " 2024-03", "2024-02-30", "2024-3-2", "2024-03-10T02:30", "2024-03-10T02:30:00.1234567"],
+        ),
+        ("dd/MM/yyyy HH:mm", {"10/03/2024 02:30": (3, 10, 2, 30)}, ["30/02/2024 00:00", "2024-03-10", "10/03/2024"]),
+        ("yyyy-MM-dd'Z'HHX", {"2024-03-10Z08+08": (3, 10)}, ["2024-03-10Z08"]),
+        ("yyyy-MM", {"2024-03": (3, 1)}, ["2024-03-02", "2024-03 ", "2024-3", "0000-01", "+12024-01"]),
+    ],
+)
+def test_dates_in_text_whatever_the_column_s_name_and_the_session_s_zone(spark, date_format, readable, unreadable):
+    table = small_frame(spark, [(text, 1) for text in [*readable, *unreadable, None]], "month string, size int")
+    found = table_series.TableSeries(table, date_format=date_format).points.select("period")
+    assert_same_rows(found, [(datetime(2024, *parts),) for parts in readable.values()])
+
+
+def test_a_history_of_three_points_has_no_moving_average_and_one_of_two_no_rows(spark, warehouse):
+    rows = [("2024-01-01", 1.0), ("2024-01", 3.0), ("2024-01-05", 4.0), ("2024-02-01", 6.0), ("2024-03", np.nan)]
+    for name, own in (("three", rows), ("two", rows[:3])):
+        warehouse.replace(name, small_frame(spark, own, "period string, value double"))
+    expected = [(1, 2.0, None, 2.0, 2.0), (2, 4.0, None, 2.0, 4.0), (3, 6.0, None, 2.6, 6.0)]
+    history = training.forecast_history(warehouse, "three").drop("period")
+    assert_same_rows(history, [*expected, (4, None, None, 3.62, 8.0)])
+    assert training.forecast_history(warehouse, "two").isEmpty()
+
+
+def test_each_model_type_finds_the_first_table_that_suits_it(spark, warehouse):
+    def chosen(*model_types: str, name: str | None = None) -> list:
+        results = training.Training(warehouse, name).train(model_types).check().results
+        return [results[model_type].details.get("source_table") for model_type in model_types]
+
+    assert chosen("linear_regression", "linear_trend", "sentiment") == [None] * 3
+    assert run_history(warehouse).where("error_message LIKE 'NoSuitableTable%'").count() == 3
+    rows = spark.range(4).selectExpr("id AS row_id", "2020 + id AS year", "double(id * id) AS size")
+    tables = {
+        **{name: rows for name in ("api_calls", "Model_x", Bookkeeping("a_log"), "Zones")},
+        "a_empty": rows.limit(0),
+        "b_narrow": rows.drop("year"),
+        "c_two_years": rows.withColumn("year", rows.year - rows.year % 2),
+    }
+    for name, table in tables.items():
+        warehouse.replace(name, table)
+    assert chosen("linear_regression", "linear_trend") == ["c_two_years", "Zones"]
+    assert chosen("linear_trend") + chosen("linear_trend", name="api_calls") == ["Zones", "api_calls"]
+
+
+def test_models_are_trained_with_no_table_named(spark, warehouse, sample_dir):
+    found = {row.model_type: row for row in training.auto_table_train(spark, sample_dir, warehouse).collect()}
+    schools = pd.DataFrame(read_rows(sample_dir, "school_enrollment")).drop(columns="enrollment_id")
+    texts = schools.select_dtypes(object).fillna("None").apply(lambda own: np.unique(own, return_inverse=True)[1])
+    numbers = texts.assign(one=1).join(schools.select_dtypes("number")).to_numpy(float)
+    numbers = numbers[np.isfinite(numbers).all(axis=1)]
+    targets = {"linear_regression": "avg_class_size", "random_forest": "avg_class_size", "kmeans": None}
+    assert {name: row[1:4] for name, row in found.items()} == {
+        name: ("school_enrollment", target, len(numbers)) for name, target in targets.items()
+    }
+    residuals = numbers[:, -1] - numbers[:, :-1] @ np.linalg.lstsq(numbers[:, :-1], numbers[:, -1])[0]
+    assert found["linear_regression"].score == pytest.approx(1 - residuals.var() / numbers[:, -1].var(), abs=0.1)
+    logged = [json.loads(row.parameters) for row in model_history(warehouse).collect()]
+    assert all(entry["source_table"] == "school_enrollment" and entry["features"] for entry in logged)
+
+
 def test_a_table_is_clustered_from_its_name(spark, warehouse, sample_dir):
     found = training.named_table_clusters(spark, sample_dir, warehouse, ["station_usage"]).orderBy("row_id").toPandas()
     features = ["latitude", "longitude", "opening_year", "is_interchange", "year", "month"]
