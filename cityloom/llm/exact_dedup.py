@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from cityloom.functions.columns import column
 from cityloom.llm.batches import text_function
+from cityloom.llm.rows import spare_name, with_seldom_found
+from cityloom.llm.sparse_joins import left_join_sparse
 from cityloom.operators.relational import lookup_side, stored_lookup
 from cityloom.runtime import materialize, scratch_folder, scratch_scope
 from cityloom.sources import filesystem
@@ -93,9 +95,11 @@ class CopyTracker:
 
     def survivors(self) -> DataFrame:
         """The corpus without the rows that ``decisions`` drops."""
-        dropped = stored_lookup(self.decisions().where(~F.col("kept")).select("locator"))
+        dropped = materialize(self.decisions().where(~F.col("kept")).select(F.col("locator").alias("key")))
         corpus = self._spark.read.parquet(self._path)
-        return corpus.join(dropped, _locator(corpus) == dropped["locator"], "anti")
+        stays = spare_name(corpus)
+        marked = with_seldom_found(corpus, _locator(corpus), dropped, lambda found: {stays: found.isNull()})
+        return marked.where(stays).drop(stays)
 
     def _stream(self, files_per_batch: int) -> DataFrame:
         reader = self._spark.readStream.schema(self._spark.read.parquet(self._path).schema)
@@ -123,13 +127,13 @@ class CopyTracker:
     def _collisions(self, hits: DataFrame) -> DataFrame:
         """The hits whose bytes differ from those of the first document after all, with their folded texts."""
         hits = materialize(hits.select("locator", "first"))
-        wanted = materialize(hits.select(F.explode(F.array("locator", "first")).alias("locator")).distinct())
+        wanted = materialize(hits.select(F.explode(F.array("locator", "first")).alias("key")).distinct())
         # At most the corpus's file names, which planning the scan lists in any case.
-        files = [row.file for row in wanted.select("locator.file").distinct().collect()]
+        files = [row.file for row in wanted.select("key.file").distinct().collect()]
         corpus = hits.sparkSession.read.parquet(self._path)
         corpus = corpus.where(corpus.metadataColumn("_metadata")["file_path"].isin(files))
         texts = corpus.select(_locator(corpus).alias("locator"), self._text.alias("text"))
-        texts = materialize(texts.join(lookup_side(wanted), "locator", "semi"))
+        texts = materialize(left_join_sparse(texts, "locator", wanted, "hit").dropna(subset="hit").drop("hit"))
 
         pairs = hits.join(texts, "locator").join(lookup_side(texts).toDF("first", "first_text"), "first")
         differs = (F.col("text") != F.col("first_text")) & (_folded("text") != _folded("first_text"))

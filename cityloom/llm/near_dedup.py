@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cityloom.llm.bag_minhash import Overlaps, shingle_bags, signatures
 from cityloom.llm.batches import binary_array, flat_bytes, struct_array, text_function, text_slices
 from cityloom.llm.hashing import RollingHasher
-from cityloom.llm.rows import row_key, text_of, with_looked_up
+from cityloom.llm.rows import row_key, text_of, with_seldom_found
 from cityloom.llm.similarity import DistinctContents, beside_centres, compare_in_tiles, dealt_into_blocks
 from cityloom.operators.relational import stored_lookup
 from cityloom.runtime import materialize, stores_result
@@ -66,7 +66,7 @@ def with_near_duplicate_groups(
         group_id, size = F.coalesce(group["group_id"], key["id"]), F.coalesce(group["group_size"], F.lit(1))
         return {"group_id": group_id, "group_size": size, "kept": group_id.eqNullSafe(key["id"])}
 
-    return with_looked_up(docs, key, groups, columns)
+    return with_seldom_found(docs, key, groups, columns)
 
 
 @dataclass(frozen=True)

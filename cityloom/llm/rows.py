@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityloom.functions.columns import ColumnOrName, column
+from cityloom.llm.sparse_joins import left_join_sparse
 from cityloom.operators.relational import lookup_side
 
 
@@ -22,7 +23,7 @@ def row_key(id_column: str, content: Column) -> Column:
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns."""
-    name = _spare_name(rows)
+    name = spare_name(rows)
     rows = rows.withColumn(name, result)
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
@@ -31,12 +32,22 @@ def with_looked_up(
     rows: DataFrame, key: Column, table: DataFrame, columns: Callable[[Column], dict[str, Column]]
 ) -> DataFrame:
     """Add ``columns`` of the stored table's row that has this ``key``. It is passed as a struct, null if absent."""
-    name = _spare_name(rows)
+    name = spare_name(rows)
     found = F.col(name)
     joined = rows.join(lookup_side(table).select(F.struct("*").alias(name)), key.eqNullSafe(found["key"]), "left")
     return joined.withColumns(columns(found)).drop(name)
 
 
-def _spare_name(rows: DataFrame) -> str:
+def with_seldom_found(
+    rows: DataFrame, key: Column, table: DataFrame, columns: Callable[[Column], dict[str, Column]]
+) -> DataFrame:
+    """``with_looked_up`` for a table that lacks most keys. The rows with such keys are not shuffled."""
+    rows = rows.withColumn(own := spare_name(rows), key)
+    found = spare_name(rows)
+    return left_join_sparse(rows, own, table, found).withColumns(columns(F.col(found))).drop(own, found)
+
+
+def spare_name(rows: DataFrame) -> str:
+    """A column name that the rows do not have."""
     taken = {name.lower() for name in rows.columns}
     return next(name for number in itertools.count() if (name := f"_result_{number}") not in taken)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cityloom.llm.batches import map_groups
 from cityloom.llm.components import connected_components
+from cityloom.llm.sparse_joins import left_join_sparse
 from cityloom.operators.relational import lookup_side, stored_lookup
 from cityloom.runtime import materialize, spread
 
@@ -40,7 +41,8 @@ class DistinctContents:
     def contents(self, wanted: DataFrame) -> DataFrame:
         """A stored table of ``node``, ``copies`` and ``content`` for the nodes that occur in ``wanted``."""
         keys = self.nodes.select("node", "key", "copies").join(wanted.select("node").distinct(), "node")
-        return materialize(self._rows.join(stored_lookup(keys), "key").drop("key").dropDuplicates(["node"]))
+        found = left_join_sparse(self._rows, "key", materialize(keys), "found").where(F.col("found").isNotNull())
+        return materialize(found.select("content", "found.node", "found.copies").dropDuplicates(["node"]))
 
     def groups(self, links: DataFrame) -> DataFrame:
         """``key``, ``node``, ``copies``, ``group_id`` and ``group_size`` for each key that is not alone."""

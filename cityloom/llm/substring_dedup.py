@@ -20,8 +20,9 @@ from cityloom.functions.columns import column
 from cityloom.llm.arrays import chunks, expand, run_bounds, run_heads, true_runs
 from cityloom.llm.batches import flat_bytes, map_groups, text_slices
 from cityloom.llm.hashing import RollingHasher
-from cityloom.llm.rows import row_key, with_looked_up
+from cityloom.llm.rows import row_key, with_seldom_found
 from cityloom.llm.run_index import RunIndex
+from cityloom.llm.sparse_joins import left_join_sparse
 from cityloom.operators.relational import stored_lookup
 from cityloom.runtime import materialize, spread, stores_result
 
@@ -45,7 +46,8 @@ def with_repeats_removed(
     (the rest, which is binary because a run may end inside a character).
 
     A null text is empty and a shorter text is kept whole. Repeated rows repeat each other; ids may be null or
-    shared. An anchor with more than ``max_anchor_bytes`` of distinct pieces is split by longer anchors.
+    shared. An anchor with more than ``max_anchor_bytes`` of distinct pieces is split by longer anchors. An empty table
+    stays empty, and input columns with the added names are replaced.
     """
     if min_length < 2:
         raise ValueError(f"A repeat must be at least 2 bytes long, not {min_length}")
@@ -58,7 +60,7 @@ def with_repeats_removed(
         removed = F.coalesce(found["spans"], F.array())
         return {"removed_spans": removed, "kept_bytes": _bytes_outside(content, removed)}
 
-    return with_looked_up(docs, key, spans, columns)
+    return with_seldom_found(docs, key, spans, columns)
 
 
 @dataclass(frozen=True)
@@ -144,8 +146,8 @@ def _suspect_stretches(texts: DataFrame, anchors: Anchors) -> DataFrame:
     pieces = materialize(texts.mapInArrow(anchors.locate, schema))
     recurring = pieces.groupBy("anchor").agg(F.sum("copies").alias("total")).where(F.col("total") > 1)
     stretches = _merged(pieces.join(stored_lookup(recurring.select("anchor")), "anchor", "semi"))
-    by_text = stored_lookup(stretches.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    found = texts.join(by_text, "key").select("key", "content", F.inline("spans"))
+    by_text = materialize(stretches.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    found = left_join_sparse(texts, "key", by_text, "suspect").select("key", "content", F.inline("suspect.spans"))
     content = _bytes_between(F.col("content"), F.col("start"), F.col("end"))
     return found.select("key", "start", F.lit(1).cast("bigint").alias("copies"), content.alias("content"))
 
