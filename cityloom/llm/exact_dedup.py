@@ -21,7 +21,7 @@ from cityloom.llm.sparse_joins import left_join_sparse
 from cityloom.operators.relational import lookup_side, stored_lookup
 from cityloom.runtime import materialize, scratch_folder, scratch_scope
 from cityloom.sources import filesystem
-from cityloom.sources.tables import FILES_PER_BATCH
+from cityloom.sources.tables import FILES_OF_ANY_AGE, FILES_PER_BATCH
 from cityloom.sources.warehouse import Warehouse
 from cityloom.streaming.sinks import drain
 
@@ -40,7 +40,8 @@ class CopyTracker:
 
     Texts are copies if they are identical after lower-casing A to Z; null counts as empty. The state and the
     findings are kept in ``warehouse`` under ``table``, so a new tracker carries on where an earlier one stopped.
-    Files may be added to the corpus, but must not change or move.
+    Files of any date may be added to the corpus, but must not change or move. Texts are compared whole, however long.
+    An empty corpus has no decisions, and its columns may have any names.
     """
 
     def __init__(
@@ -65,7 +66,7 @@ class CopyTracker:
             self._digest(self._text).alias("digest"), self._id.alias("doc_id"), _locator(stream).alias("locator")
         )
         # Whatever the clock says, a later call's documents rank behind an earlier call's, so a first one stays first.
-        call = F.lit(max(map(int, self._warehouse.batches(self._table)), default=-1)).cast("bigint")
+        call = F.lit(max(self._warehouse.batches(self._table), default=-1)).cast("bigint")
         arrival = F.struct(call.alias("call"), F.current_timestamp().alias("time"), "doc_id", "locator")
         by_digest = arrivals.withColumn("arrival", arrival).groupBy("digest")
         state = by_digest.agg(F.min("arrival").alias("first"), F.count("*").alias("seen"))
@@ -106,7 +107,7 @@ class CopyTracker:
         folder, _, name = self._path.rpartition("/")
         # The file source takes folders and patterns, but not the plain name of a file.
         pattern = f"{folder}/{{{name}}}" if filesystem.is_file(self._spark, self._path) else self._path
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return reader.options(**FILES_OF_ANY_AGE, maxFilesPerTrigger=files_per_batch).parquet(pattern)
 
     def _record(self, batch: DataFrame, batch_no: int | None) -> None:
         """Store each arrival's ``original``: the first document of its digest, plus its own text if that differs."""

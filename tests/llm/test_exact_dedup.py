@@ -1,3 +1,7 @@
+import hashlib
+import os
+import time
+from collections import defaultdict
 from importlib import resources
 
 import pytest
@@ -7,8 +11,8 @@ from pyspark.sql import functions as F
 from cityloom.llm.exact_dedup import CopyTracker, drop_exact_copies
 from cityloom.llm.queries import exact_dedup
 from cityloom.sources.warehouse import Warehouse
-from tests.llm.corpus import documents, prose
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.support import assert_matches_sql, assert_same_rows, read_rows
 
 
 def deliver(spark, folder, rows: dict) -> str:
@@ -21,6 +25,31 @@ def test_the_sample_documents_match_sql(spark, sample_dir):
     assert_matches_sql(exact_dedup(spark, sample_dir), sample_dir, sql)
 
 
+def test_sample_and_odd_documents_match_a_dictionary_of_their_texts(spark, sample_dir, tmp_path):
+    texts = [row["text"] for row in read_rows(sample_dir, "documents")]
+    texts += [*ODD_TEXTS, *(text.upper() for text in texts[:50])]
+    groups = defaultdict(list)
+    for doc_id, text in enumerate(texts):
+        groups[(text or "").encode().lower()].append(doc_id)
+    expected = [
+        (doc_id, ids[-1], len(ids), doc_id == ids[-1], hashlib.sha256(folded).hexdigest())
+        for folded, ids in groups.items()
+        for doc_id in ids
+    ]
+    deliver(spark, tmp_path / "documents.parquet", dict(enumerate(texts)))
+    assert_same_rows(exact_dedup(spark, str(tmp_path)), expected)
+
+
+def test_a_backdated_file_is_taken_in_once(spark, warehouse, tmp_path):
+    tracker = CopyTracker(warehouse, deliver(spark, tmp_path / "corpus", {1: "a", 2: "b"})).update()
+    known = set((tmp_path / "corpus").iterdir())
+    deliver(spark, tmp_path / "corpus", {3: "A", 4: "c"})
+    for path in set((tmp_path / "corpus").iterdir()) - known:
+        os.utime(path, (time.time() - 30 * 86_400,) * 2)
+    assert tracker.update().update().decisions().count() == 4
+    assert_same_rows(tracker.survivors(), [(2, "b"), (3, "A"), (4, "c")])
+
+
 def test_state_outlives_a_stop_and_digests_that_collide_merge_nothing(spark, warehouse, tmp_path, monkeypatch):
     def tracker() -> CopyTracker:
         return CopyTracker(warehouse, corpus, digest=lambda text: F.length(text).cast("string").cast("binary"))
