@@ -1,14 +1,16 @@
 """Multisets of word shingles, their exact overlap, and their BagMinHash signatures (Ertl, 2018)."""
 
+from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from cityloom.llm.arrays import bounds_of, expand, run_bounds, run_heads
 from cityloom.llm.batches import text_slices
-from cityloom.llm.hashing import STRIDE, RollingHasher, scramble
+from cityloom.llm.hashing import STRIDE, RollingHasher, scramble, word_numbers
 
 _TAG = np.uint64(0xFFFF)
 
@@ -28,11 +30,20 @@ class Bags(NamedTuple):
 def shingle_bags(texts: pa.Array, width: int, hasher: RollingHasher) -> Bags:
     """Each text's runs of ``width`` lower-cased words, hashed and counted. A shorter text is one shingle."""
     words, sizes = map(np.concatenate, zip(*(hasher.words(texts[rows]) for rows in text_slices(texts))))
+    return _bags(words, sizes, width, lambda start, word: start * STRIDE + word)
+
+
+def exact_shingle_bags(texts: pa.Array, width: int) -> Bags:
+    """``shingle_bags`` with numbers for hashes, so that no two shingles collide. They hold only among these texts."""
+    return _bags(*word_numbers(texts), width, lambda start, word: (pd.factorize(start)[0].view(np.uint64) << 32) | word)
+
+
+def _bags(words: np.ndarray, sizes: np.ndarray, width: int, extend: Callable[..., np.ndarray]) -> Bags:
     padded = np.zeros(len(words) + width * len(sizes), np.uint64)
     padded[np.arange(len(words)) + width * np.repeat(np.arange(len(sizes)), sizes)] = words
-    everywhere = np.zeros(len(padded) - width + 1, np.uint64)
-    for place in range(width):
-        everywhere = everywhere * STRIDE + padded[place : place + len(everywhere)]
+    everywhere = padded[: len(padded) - width + 1]
+    for place in range(1, width):
+        everywhere = extend(everywhere, padded[place : place + len(everywhere)])
 
     counts = np.maximum(sizes - width + 1, 1)
     owners, places = expand(counts)

@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cityloom.llm.arrays import true_runs
-from cityloom.llm.batches import flat_bytes
+from cityloom.llm.arrays import bounds_of, true_runs
+from cityloom.llm.batches import binary_array, flat_bytes
 
 WHITESPACE = b" \t\n\v\f\r"
 
@@ -35,13 +35,9 @@ class RollingHasher:
 
     def words(self, texts: pa.Array, separators: bytes = WHITESPACE) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of the lower-cased words of all texts, and the number of words in each text."""
-        data, bounds = flat_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()), "", " "))
-        in_word = np.ones(256, bool)
-        in_word[list(separators + b" ")] = False
-        starts, ends = true_runs(in_word.take(data))
+        data, _, starts, ends, sizes = _split_words(texts, separators)
         sums = self._prefix_sums(data)
-        hashes = scramble((sums[ends] - sums[starts]) * self._inverse_powers[starts])
-        return hashes, np.diff(np.searchsorted(starts, bounds))
+        return scramble((sums[ends] - sums[starts]) * self._inverse_powers[starts]), sizes
 
     def _prefix_sums(self, data: np.ndarray) -> np.ndarray:
         if len(self._powers) < len(data):
@@ -50,3 +46,19 @@ class RollingHasher:
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self._byte_codes.take(data) * self._powers[: len(data)], out=sums[1:])
         return sums
+
+
+def word_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``RollingHasher.words`` with numbers from 1 for hashes. They are equal only for equal words of these texts."""
+    data, in_word, starts, ends, sizes = _split_words(texts, WHITESPACE)
+    words = binary_array(data[in_word], bounds_of(ends - starts))
+    return words.dictionary_encode().indices.to_numpy() + 1, sizes
+
+
+def _split_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, ...]:
+    """The lower-cased bytes, which of them lie in words, where those start and end, and how many each text has."""
+    data, bounds = flat_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.string()), "", " "))
+    is_letter = np.ones(256, bool)
+    is_letter[list(separators + b" ")] = False
+    starts, ends = true_runs(in_word := is_letter.take(data))
+    return data, in_word, starts, ends, np.diff(np.searchsorted(starts, bounds))

@@ -8,7 +8,6 @@ import hashlib
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityloom.llm.bag_minhash import Overlaps, shingle_bags, signatures
+from cityloom.llm.bag_minhash import Overlaps, exact_shingle_bags, shingle_bags, signatures
 from cityloom.llm.batches import binary_array, flat_bytes, struct_array, text_function, text_slices
 from cityloom.llm.hashing import RollingHasher
 from cityloom.llm.rows import row_key, text_of, with_seldom_found
@@ -54,6 +53,8 @@ def with_near_duplicate_groups(
 
     A text with too few words is a single shingle, so null, empty and blank texts form one group. Repeated rows
     count towards the size and share their outcome. A null id is never a group's smallest unless it has no other.
+    Links are checked on the words of the whole texts. An empty table stays empty, and input columns with the added
+    names are replaced.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The similarity threshold must be above 0 and at most 1, not {threshold}")
@@ -80,7 +81,7 @@ class Banding:
     seed: int
 
     def sketch(self, text: Column) -> Column:
-        """The ``digest`` and ``signature`` of a text's bag of shingles, and the text's length in ``bytes``."""
+        """The ``digest`` of a text in lower case, the ``signature`` of its bag of shingles, and its ``bytes``."""
 
         def prepare() -> Callable[[pa.Array], pa.Array]:
             hasher = RollingHasher()
@@ -96,12 +97,11 @@ class Banding:
 
     def verify_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Those links whose ``content`` and ``other_content`` are similar enough."""
-        hasher = RollingHasher()
         for batch in batches:
             for rows in text_slices(batch["content"], batch["other_content"]):
                 pairs = batch[rows]
                 texts = pa.concat_arrays([pairs["content"], pairs["other_content"]])
-                overlaps = Overlaps(shingle_bags(texts, self.shingle_words, hasher))
+                overlaps = Overlaps(exact_shingle_bags(texts, self.shingle_words))
                 found = [overlaps.similarities(row, np.array([row + len(pairs)])) for row in range(len(pairs))]
                 yield pairs.select(["node", "other"]).filter(np.concatenate(found) >= self.threshold)
 
@@ -122,7 +122,7 @@ class Banding:
 
     def verify(self, tile: pa.RecordBatch, pairs: np.ndarray) -> pa.RecordBatch:
         """Links that span the tile's similar pairs. A pair that is connected already is not checked."""
-        overlaps = Overlaps(shingle_bags(tile["content"], self.shingle_words, RollingHasher()))
+        overlaps = Overlaps(exact_shingle_bags(tile["content"], self.shingle_words))
         families = tile["family"].to_numpy()
         merged = families.copy()
         for row in np.flatnonzero(pairs.any(axis=1)):
@@ -135,8 +135,7 @@ class Banding:
     def _sketches(self, texts: pa.Array, hasher: RollingHasher) -> pa.Array:
         bags = shingle_bags(texts, self.shingle_words, hasher)
         tags = signatures(bags, self.bands * self.band_size, self.seed)
-        entries = np.column_stack((bags.elements, bags.weights.view(np.uint64)))
-        digests = [hashlib.sha256(entries[start:end]).digest()[:16] for start, end in pairwise(bags.bounds.tolist())]
+        digests = [hashlib.sha256(text).digest()[:16] for text in pc.utf8_lower(texts).cast(pa.binary()).to_pylist()]
         return struct_array(
             digest=pa.array(digests, pa.binary()),
             signature=binary_array(tags, np.arange(len(tags) + 1) * tags[0].nbytes),

@@ -65,6 +65,13 @@ def test_repeated_rows_odd_ids_and_clashing_columns(spark):
     assert_same_rows(result.select("doc_id", "group_id", "group_size", "kept"), expected)
 
 
+def test_words_whose_hashes_collide_are_not_taken_for_each_other(spark):
+    # A Thue-Morse word and its complement have the same polynomial hash modulo 2^64.
+    word, complement = ("".join(letters[place.bit_count() % 2] for place in range(1024)) for letters in ("ab", "ba"))
+    rows = by_id(with_near_duplicate_groups(documents(spark, [word, complement, f" {word.upper()}\n"])))
+    assert [row["group_id"] for row in rows] == [0, 1, 0]
+
+
 def test_an_empty_table(spark):
     assert with_near_duplicate_groups(documents(spark, [])).collect() == []
 
