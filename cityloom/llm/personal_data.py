@@ -12,6 +12,7 @@ from collections.abc import Callable
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cityloom.llm.batches import text_function
 from cityloom.llm.rows import text_of
@@ -38,6 +39,8 @@ _URL = _ALPHANUMERIC | frozenset("-._~:/?#@!$&*+,;=%")
 _SECRET = _ALPHANUMERIC | frozenset("-_.+/=!@#$%^&*~")
 _FILLER = frozenset(" .:#=")
 _QUOTES_AND_SPACES = frozenset(" \"'")
+# An IBAN has at most 34 characters in 9 groups. One more shows whether its last group ends there.
+_IBAN_REACH = 34 + 8 + 1
 
 # A parser takes the folded text, its anchor's span and where it last stopped. It gives a span and its validity.
 Parsed = tuple[int, int, bool]
@@ -50,20 +53,33 @@ def with_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     The kinds are e-mail addresses, IPv4 addresses, card numbers that pass the Luhn test, international phone numbers,
     web addresses with a login or a personal part, and IBANs, account numbers and secrets that follow a cue. Spans of
     one kind are leftmost, longest and disjoint; a candidate that fails its test is dropped whole. Spans of different
-    kinds may overlap. Masking puts ``[KIND]`` in their place. A null text is empty, and so has no spans.
+    kinds may overlap. Masking puts ``[KIND]`` in their place, that of the longest where several start together. A null
+    text is empty, and so has no spans. Every whole text is scanned on its own, so repeated rows get the same result
+    and an empty table none. Input columns with the added names are replaced.
     """
 
-    def per_text(method: Callable) -> Callable[[], Callable[[pa.Array], list]]:
-        def prepare() -> Callable[[pa.Array], list]:
-            scanner = Scanner()
-            return lambda texts: [method(scanner, text) for text in texts.to_pylist()]
+    def prepare() -> Callable[[pa.Array], list]:
+        scanner = Scanner()
+        return lambda texts: list(map(scanner.spans, texts.to_pylist()))
 
-        return prepare
+    def mask(texts: pa.Array, found: pa.Array) -> pa.Array:
+        spans = ([tuple(span.values()) for span in own] for own in found.to_pylist())
+        return pa.array(map(masked, texts.to_pylist(), spans), pa.string())
 
     text = text_of(text_column)
-    spans = text_function(per_text(Scanner.spans), "array<struct<kind: string, start: bigint, end: bigint>>")
-    masked = text_function(per_text(Scanner.masked), "string")
-    return docs.withColumns({"personal_spans": spans(text), "masked_text": masked(text)})
+    scan = text_function(prepare, "array<struct<kind: string, start: bigint, end: bigint>>")
+    scanned = docs.withColumn("personal_spans", scan(text))
+    return scanned.withColumn("masked_text", F.arrow_udf(mask, "string")(text, "personal_spans"))
+
+
+def masked(text: str, spans: list[Span]) -> str:
+    """The text with one label for each stretch that the spans cover."""
+    parts, copied = [], 0
+    for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2])):
+        if start >= copied:
+            parts += [text[copied:start], f"[{kind.upper()}]"]
+        copied = max(copied, end)
+    return "".join(parts) + text[copied:]
 
 
 class Scanner:
@@ -96,15 +112,6 @@ class Scanner:
                     found.append((kind, start, consumed[kind]))
         return sorted(found, key=lambda span: KINDS.index(span[0]))
 
-    def masked(self, text: str) -> str:
-        """The text with one label for each stretch of personal data."""
-        parts, copied = [], 0
-        for kind, start, end in sorted(self.spans(text), key=lambda span: (span[1], -span[2])):
-            if start >= copied:
-                parts += [text[copied:start], f"[{kind.upper()}]"]
-            copied = max(copied, end)
-        return "".join(parts) + text[copied:]
-
 
 def _folded(text: str) -> str:
     """Lower-case ASCII of the same length, with a control character for each character beyond ASCII."""
@@ -189,7 +196,7 @@ def _number_after_cue(text: str, cue: int, after: int) -> int | None:
 
 def _iban(text: str, cue: int, after: int, floor: int) -> Parsed:
     start = _number_after_cue(text, cue, after)
-    groups = [] if start is None else _groups(text, start, _ALPHANUMERIC, " ", most=9)
+    groups = [] if start is None else _groups(text[start : start + _IBAN_REACH], 0, _ALPHANUMERIC, " ", most=9)
     while groups:
         code = "".join(groups)
         if 15 <= len(code) <= 34 and code[:2].isalpha() and code[2:4].isdigit():

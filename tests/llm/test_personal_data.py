@@ -2,12 +2,13 @@
 
 import hashlib
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cityloom.llm.personal_data import SHAPED_KINDS, Scanner, with_personal_data
+from cityloom.llm.personal_data import SHAPED_KINDS, Scanner, masked, with_personal_data
 from cityloom.llm.queries import personal_data_spans
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 from tests.support import assert_same_rows, read_rows
@@ -42,7 +43,7 @@ def test_expansion_finds_what_the_patterns_find(text):
 
 
 @pytest.mark.parametrize(
-    "text, masked",
+    "text, expected",
     [
         ("𠮷 Ann.B@mail.example.org, 10.0.0.1.", "𠮷 [EMAIL], [IP]."),
         ("see https://ann:pw@db.example/x.", "see [URL]."),
@@ -55,8 +56,20 @@ def test_expansion_finds_what_the_patterns_find(text):
         ("the secret: patience, and a token of thanks", "the secret: patience, and a token of thanks"),
     ],
 )
-def test_masking(text, masked):
-    assert SCANNER.masked(text) == masked
+def test_masking(text, expected):
+    assert masked(text, SCANNER.spans(text)) == expected
+
+
+@pytest.mark.parametrize("unit", ["iban1", "ssn1", "token=", "http://", "a@", "1.", "+1 "])
+def test_a_megabyte_of_anchors_takes_seconds(unit):
+    started = time.process_time()
+    SCANNER.spans(unit * (2**20 // len(unit)))
+    assert time.process_time() - started < 20
+
+
+def test_repeated_rows_are_masked_alike(spark):
+    rows = with_personal_data(documents(spark, ["to a@b.cd"] * 2, [1, 1]).selectExpr("*", "0 AS masked_text"))
+    assert_same_rows(rows.select("doc_id", "masked_text"), [(1, "to [EMAIL]")] * 2)
 
 
 def test_odd_rows_and_long_runs_of_anchors(spark):
