@@ -6,20 +6,21 @@ centroids, for its registers and scripts, and a text takes the language of the c
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityloom.functions.columns import column
 from cityloom.llm.arrays import bounds_of, run_bounds, run_heads
 from cityloom.llm.batches import list_array, struct_array, text_function
-from cityloom.llm.rows import text_of, with_fields
+from cityloom.llm.rows import spare_name, text_of, with_fields
 from cityloom.operators.relational import stored_lookup, top_per_key
-from cityloom.runtime import materialize_measured
+from cityloom.runtime import materialize, materialize_measured
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -30,6 +31,8 @@ MAX_CLUSTERING_STEPS = 20
 
 # 2^32 over the golden ratio, the usual constant of multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# A stored centroid is a list of these, for the features that it has.
+_ENTRY = np.dtype([("feature", "<u2"), ("weight", "<f4")])
 
 
 class _Vectors(NamedTuple):
@@ -58,17 +61,16 @@ class _Vectors(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One column of ``centroids`` per entry of ``languages``, and how close that language's own texts come.
+    """The sorted ``languages`` that were learned, and a stored table of their ``centroids``.
 
     A short text is far from every centroid by chance alone. So the cosine expected of a text of ``n`` n-grams is
-    ``1 / sqrt(1 + noise / n)``, and at most the language's ``typical`` one.
+    ``1 / sqrt(1 + noise / n)``, and at most its language's ``typical`` one; the table has both figures.
     """
 
     idf: np.ndarray
     languages: list[str]
-    centroids: np.ndarray
-    typical: np.ndarray
-    noise: np.ndarray
+    centroids: DataFrame
+    languages_per_pass: int
 
     def with_language(self, docs: DataFrame, text_column: str = "text", *, min_closeness: float = 0.5) -> DataFrame:
         """Add ``lang_pred``, ``score`` (the cosine to the nearest centroid) and ``rejected``, from the whole text.
@@ -76,27 +78,46 @@ class LanguageModel:
         A text is rejected as being in none of the languages if its score is below ``min_closeness`` times the one
         expected at its length; ``lang_pred`` still names the nearest. A tie goes to the first language by name.
         A null text, one without letters, and any text if nothing was learned, is ``und``, scores 0 and is rejected.
+        Repeated rows get the same result and an empty table none. Input columns with the added names are replaced.
         """
+        text, later_passes = text_of(text_column), range(0, len(self.languages), self.languages_per_pass)[1:]
+        if not later_passes:
+            return with_fields(docs, self._classifier(0, min_closeness)(text))
+        rows = docs.select("*", text).toDF(*(f"column_{no}" for no in range(len(docs.columns))), "text")
+        rows = rows.withColumn("best", self._classifier(0, min_closeness)("text"))
+        for first in later_passes:
+            rows = materialize(rows).withColumn("rival", self._classifier(first, min_closeness)("text"))
+            better = F.when(F.col("rival.score") > F.col("best.score"), F.col("rival")).otherwise(F.col("best"))
+            rows = rows.withColumn("best", better).drop("rival")
+        best = spare_name(docs)
+        return with_fields(rows.drop("text").toDF(*docs.columns, best), F.col(best)).drop(best)
+
+    def _classifier(self, first: int, min_closeness: float) -> Callable[[Column | str], Column]:
+        """A column function that knows the centroids of one pass."""
+        own = self.centroids.where(F.col("language").isin(self.languages[first : first + self.languages_per_pass]))
+        own, idf = own.toArrow().sort_by([("language", "ascending"), ("place", "ascending")]), self.idf
+        names = pa.array([*own["language"].to_pylist(), UNDETERMINED])
+        typical, noise = (own[name].to_numpy() for name in ("typical", "noise"))
+        sparse = [np.frombuffer(entries, _ENTRY) for entries in own["centroid"].to_pylist()]
 
         def prepare() -> Callable[[pa.Array], pa.Array | list]:
-            if not self.languages:
-                return lambda texts: [(UNDETERMINED, 0.0, True)] * len(texts)
-            return lambda texts: self._classify(texts, min_closeness)
-
-        classify = text_function(prepare, "lang_pred string, score double, rejected boolean")
-        return with_fields(docs, classify(text_of(text_column)))
-
-    def _classify(self, texts: pa.Array, min_closeness: float) -> pa.Array:
-        counts = _ngram_counts(texts)
-        sizes = counts.row_sums(counts.values)
-        cosines = counts.unit_tfidf(self.idf).times(self.centroids)
-        nearest, scores = cosines.argmax(axis=1), np.clip(cosines.max(axis=1), 0, 1).astype(np.float64)
-        expected = np.minimum(self.typical[nearest], 1 / np.sqrt(1 + self.noise[nearest] / np.maximum(sizes, 1)))
-        return struct_array(
-            lang_pred=pa.array([*self.languages, UNDETERMINED]).take(np.where(sizes > 0, nearest, len(self.languages))),
-            score=scores,
-            rejected=(scores == 0) | (scores < min_closeness * expected),
-        )
+            centroids = np.zeros((FEATURES, len(sparse)), np.float32)
+            for number, entries in enumerate(sparse):
+                centroids[entries["feature"], number] = entries["weight"]
+            return partial(classify, centroids) if sparse else lambda texts: [(UNDETERMINED, 0.0, True)] * len(texts)
+
+        def classify(centroids: np.ndarray, texts: pa.Array) -> pa.Array:
+            counts = _ngram_counts(texts)
+            sizes, cosines = counts.row_sums(counts.values), counts.unit_tfidf(idf).times(centroids)
+            nearest, scores = cosines.argmax(axis=1), np.clip(cosines.max(axis=1), 0, 1).astype(np.float64)
+            expected = np.minimum(typical[nearest], 1 / np.sqrt(1 + noise[nearest] / np.maximum(sizes, 1)))
+            return struct_array(
+                lang_pred=names.take(np.where(sizes > 0, nearest, len(names) - 1)),
+                score=scores,
+                rejected=(scores == 0) | (scores < min_closeness * expected),
+            )
+
+        return text_function(prepare, "lang_pred string, score double, rejected boolean")
 
 
 def fit_language_model(
@@ -107,19 +128,17 @@ def fit_language_model(
     *,
     examples_per_language: int = 1000,
     centroids_per_language: int = 4,
-    max_model_bytes: int = 2**28,
+    max_model_bytes: int = 2**27,
 ) -> LanguageModel:
     """Learn from a repeatable sample of at most ``examples_per_language`` distinct texts of each language.
 
-    Rows without a label or without a letter teach nothing. Ids only decide which rows are sampled. The model
-    takes 256 KB per centroid and is sent to every task, so one above ``max_model_bytes`` is refused.
+    Rows without a label or without a letter teach nothing. Ids only decide which rows are sampled. Any number of
+    languages can be learned. In a task a centroid takes 256 KB, and a model above ``max_model_bytes`` is applied in
+    several passes over the texts, so that none holds more of it than that.
     """
     sample = _sample(labelled, id_column, text_column, label_column, examples_per_language)
     counted = text_function(lambda: _counted_ngrams, "features array<int>, counts array<int>")(F.col("text"))
     examples, found = materialize_measured(with_fields(sample, counted).drop("text"), rows=F.count("*"))
-    size = examples.select("language").distinct().count() * centroids_per_language * FEATURES * 4
-    if size > max_model_bytes:
-        raise ValueError(f"The model would take {size} bytes; use fewer centroids or raise max_model_bytes")
 
     seen = examples.select(F.explode("features").alias("feature")).groupBy("feature").count().toArrow()
     frequencies = np.zeros(FEATURES)
@@ -129,12 +148,10 @@ def fit_language_model(
     def cluster(language: pa.Table) -> pa.Table:
         return _language_centroids(language.sort_by("lot"), idf, centroids_per_language)
 
-    schema = "language string, place bigint, centroid array<float>, typical double, noise double"
-    fitted = examples.groupBy("language").applyInArrow(cluster, schema).toArrow()
-    fitted = fitted.sort_by([("language", "ascending"), ("place", "ascending")])
-    centroids = fitted["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES).T.copy()
-    calibration = (fitted[name].to_numpy() for name in ("typical", "noise"))
-    return LanguageModel(idf, fitted["language"].to_pylist(), centroids, *calibration)
+    schema = "language string, place bigint, centroid binary, typical double, noise double"
+    fitted = materialize(examples.groupBy("language").applyInArrow(cluster, schema))
+    languages = sorted(row.language for row in fitted.where(F.col("place") == 0).select("language").collect())
+    return LanguageModel(idf, languages, fitted, max(1, max_model_bytes // (centroids_per_language * FEATURES * 4)))
 
 
 def _sample(labelled: DataFrame, id_column: str, text_column: str, label_column: str, size: int) -> DataFrame:
@@ -142,9 +159,9 @@ def _sample(labelled: DataFrame, id_column: str, text_column: str, label_column:
     text = text_of(text_column)
     draw = F.shiftrightunsigned(F.xxhash64(column(id_column), text), 11) / 2**53
     rows = labelled.select(column(label_column).cast("string").alias("language"), text.alias("text"), draw.alias("lot"))
-    rows = rows.where(F.col("language").isNotNull())
+    rows = rows.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
     thinned = rows.join(stored_lookup(rows.groupBy("language").count()), "language")
-    thinned = thinned.where((F.col("lot") * F.col("count") < 1.25 * size + 20) & F.col("text").rlike(r"\p{L}"))
+    thinned = thinned.where(F.col("lot") * F.col("count") < 1.25 * size + 20)
     return top_per_key(thinned.groupBy("language", "text").agg(F.min("lot").alias("lot")), ["language"], ["lot"], size)
 
 
@@ -203,11 +220,12 @@ def _language_centroids(examples: pa.Table, idf: np.ndarray, most: int) -> pa.Ta
     cosines[rows, clusters] = (own - 1) / np.sqrt(np.maximum(norms[clusters] ** 2 - 2 * own + 1, 1))
     held_out = np.clip(cosines.max(axis=1), 1e-6, 1)
     noise = np.median(counts.row_sums(counts.values) * (1 / held_out**2 - 1))
+    units = (sums / norms).T
     return pa.table(
         {
             "language": examples["language"][:count],
             "place": np.arange(count),
-            "centroid": list_array((sums / norms).T.astype(np.float32).ravel(), np.arange(count + 1) * FEATURES),
+            "centroid": [np.rec.fromarrays((own.nonzero()[0], own[own != 0]), _ENTRY).tobytes() for own in units],
             "typical": np.full(count, np.median(held_out)),
             "noise": np.full(count, noise),
         }

@@ -1,5 +1,7 @@
+import math
 import random
 import zlib
+from collections import Counter, defaultdict
 from statistics import mean
 
 import pytest
@@ -57,10 +59,47 @@ def test_distant_and_letterless_texts_are_rejected(spark, model):
     assert [(row["lang_pred"], row["score"]) for row in rows[2:]] == [("und", 0)] * 3
 
 
-def test_the_sample_and_the_model_are_bounded(labelled):
-    assert fit_language_model(labelled, examples_per_language=10).languages == ["hard", "soft"]
-    with pytest.raises(ValueError, match="max_model_bytes"):
-        fit_language_model(labelled, max_model_bytes=1000)
+def test_the_sample_is_bounded(labelled):
+    assert fit_language_model(labelled, examples_per_language=10).centroids.count() == 2
+
+
+def test_hundreds_of_languages_are_scored_in_bounded_passes_and_ties_go_by_name(spark):
+    scripts = {f"l{no:03d}": "".join(chr(0x4E00 + 7 * (no % 299) + place) for place in range(7)) for no in range(300)}
+    docs = small_frame(spark, [(no, text, name, None) for no, (name, text) in enumerate(scripts.items())], DOCUMENTS)
+    model = fit_language_model(docs)
+    assert model.languages_per_pass < len(model.languages) == 300
+    rows = by_id(model.with_language(docs.selectExpr("*", "'mine' AS best", "'mine' AS score")))
+    assert [row["lang_pred"] for row in rows] == [*list(scripts)[:-1], "l000"]
+    assert all(row["score"] == pytest.approx(1, abs=1e-6) and row["best"] == "mine" for row in rows)
+
+
+def test_a_language_is_learned_from_a_few_texts_among_much_junk(spark):
+    texts = f"if(id % 20000 = 7, '{speech('soft', 1)}', string(id)) AS text"
+    docs = spark.range(100_000).selectExpr("id AS doc_id", texts, "'soft' AS lang")
+    assert fit_language_model(docs).languages == ["soft"]
+
+
+def test_scores_are_the_cosines_of_plain_tfidf_vectors(spark, tmp_path):
+    def ngrams(text: str) -> Counter:
+        grams = (f" {text} "[at : at + n] for n in (1, 2, 3) for at in range(len(text) + 3 - n))
+        return Counter(gram for gram in grams if gram != " ")
+
+    def unit(weights: dict) -> Counter:
+        return Counter({gram: weight / math.hypot(*weights.values()) for gram, weight in weights.items()})
+
+    rows = [(no, speech(name, no, 4), name, None) for no, name in enumerate(["soft", "hard"] * 8)]
+    taught = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 4 != 2]
+    seen = Counter(gram for row in taught for gram in ngrams(row[1]))
+    idf = defaultdict(lambda: 1 + math.log(1 + len(taught)))
+    idf |= {gram: 1 + math.log((1 + len(taught)) / (1 + count)) for gram, count in seen.items()}
+    vectors = [unit({gram: count**0.5 * idf[gram] for gram, count in ngrams(row[1]).items()}) for row in rows]
+    sums = {name: sum((vectors[row[0]] for row in taught if row[2] == name), Counter()) for name in ("soft", "hard")}
+    centroids = {name: unit(own) for name, own in sums.items()}
+    small_frame(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    for found, vector in zip(by_id(language_identification(spark, str(tmp_path))), vectors, strict=True):
+        cosines = {name: sum(own[gram] * vector[gram] for gram in vector) for name, own in centroids.items()}
+        assert found["lang_pred"] == max(cosines, key=cosines.get)
+        assert found["score"] == pytest.approx(max(cosines.values()), abs=0.02), "beyond what hashing n-grams explains"
 
 
 def test_with_nothing_to_learn_from_no_language_is_determined(spark):
