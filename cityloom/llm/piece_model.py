@@ -3,13 +3,14 @@
 At each position the automaton's output links list every piece that ends there, and each of them relaxes that
 position's best score. For a unigram model that is all. The scores of a BPE model are merge ranks, not likelihoods,
 so there a step also needs its two pieces to be left apart by the merges. Exactly one path passes that test at every
-step, and it is the segmentation that the model was trained with.
+step, and it is the segmentation that the model was trained with. The plain pass is offered beside it.
 
 Texts are first cut into units, between any two characters that no piece holds side by side. Each distinct unit is
 segmented once.
 """
 
 import math
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -58,14 +59,20 @@ class PieceModel:
         self._surfaces = pa.array([surfaces.get(piece_id, b"") for piece_id in range(len(self._pieces))])
 
     def encode(self, texts: list[str]) -> pa.Array:
-        """The list of piece ids of each text."""
-        normalized = list(map(self._normalizer.normalize, texts))
-        points = np.frombuffer("".join(normalized).encode("utf-32-le"), np.uint32)
-        text_bounds = bounds_of(list(map(len, normalized)))
-        unit_bounds = self._unit_bounds(points, text_bounds)
-        units = binary_array(points, unit_bounds * points.itemsize).dictionary_encode()
-        ids = self._encode_units(units.dictionary).take(units.indices)
-        return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(unit_bounds, text_bounds)])
+        """The list of piece ids of each text, as the model was trained to segment it."""
+        return self._encode(texts, [self._by_merges])[0]
+
+    def encode_both_ways(self, texts: list[str]) -> tuple[pa.Array, pa.Array]:
+        """``encode``, and each text's segmentation with the highest sum of scores, whatever the merges would do.
+
+        Of paths that tie, the one whose last piece is the longest wins, and so on backwards.
+        """
+        paths = self._encode(texts, dict.fromkeys([self._by_merges, False]))
+        return paths[0], paths[-1]
+
+    def path_scores(self, lists: pa.Array) -> np.ndarray:
+        """The sum of the scores of each list of ids."""
+        return np.bincount(lists.value_parent_indices(), self._scores[lists.flatten()], len(lists))
 
     def decode(self, lists: pa.Array) -> list[str]:
         """The text of each list of ids. Control pieces have none; a null or foreign id reads as the unknown piece."""
@@ -79,6 +86,16 @@ class PieceModel:
             texts.append(data[start:end].tobytes().decode(errors="replace"))
         return texts
 
+    def _encode(self, texts: list[str], ways: Iterable[bool]) -> list[pa.Array]:
+        normalized = list(map(self._normalizer.normalize, texts))
+        points = np.frombuffer("".join(normalized).encode("utf-32-le"), np.uint32)
+        text_bounds = bounds_of(list(map(len, normalized)))
+        unit_bounds = self._unit_bounds(points, text_bounds)
+        units = binary_array(points, unit_bounds * points.itemsize).dictionary_encode()
+        first_units = np.searchsorted(unit_bounds, text_bounds)
+        paths = (self._encode_units(units.dictionary, by_merges).take(units.indices) for by_merges in ways)
+        return [list_array(ids.values, ids.offsets.to_numpy()[first_units]) for ids in paths]
+
     def _unit_bounds(self, points: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """Where no piece can reach across. A run of characters that the model lacks is one unit."""
         slots, pairs = pd.factorize((points[:-1].astype(np.int64) << 32) | points[1:])
@@ -89,18 +106,18 @@ class PieceModel:
         heads[text_bounds[text_bounds < len(points)]] = True
         return run_bounds(heads)
 
-    def _encode_units(self, units: pa.Array) -> pa.Array:
+    def _encode_units(self, units: pa.Array, by_merges: bool) -> pa.Array:
         data, byte_bounds = flat_bytes(units)
         points, bounds = data.view(np.uint32), byte_bounds // 4
         starts, sizes = bounds[:-1], np.diff(bounds)
         first_states = self._automaton.step_all(np.full(len(starts), ROOT), points[starts])
         in_lanes = (self._automaton.piece_id[first_states] >= 0) & (sizes <= MAX_LANE_LENGTH)
         lanes, others = np.flatnonzero(in_lanes), np.flatnonzero(~in_lanes)
-        together = self._best_paths(points, starts[lanes], sizes[lanes])
-        alone = [self._best_path(unit.decode("utf-32-le")) for unit in units.take(others).to_pylist()]
+        together = self._best_paths(points, starts[lanes], sizes[lanes], by_merges)
+        alone = [self._best_path(unit.decode("utf-32-le"), by_merges) for unit in units.take(others).to_pylist()]
         return pa.concat_arrays([together, pa.array(alone, together.type)]).take(np.argsort(np.append(lanes, others)))
 
-    def _best_path(self, unit: str) -> list[int]:
+    def _best_path(self, unit: str, by_merges: bool) -> list[int]:
         if unit[0] not in self._scores_by_piece:
             return [self._byte_ids[byte] for byte in unit.encode()] if self._byte_ids else [self._unknown_id]
         automaton, state = self._automaton, ROOT
@@ -111,7 +128,8 @@ class PieceModel:
             while match != ROOT:
                 piece_id, start = int(automaton.piece_id[match]), end - automaton.length[match]
                 score = best[start] + self._scores[piece_id]
-                if score > best[end] and self._may_follow(last[start] * len(self._pieces) + piece_id):
+                pair = last[start] * len(self._pieces) + piece_id
+                if score > best[end] and (not by_merges or self._may_follow(pair)):
                     best[end], last[end] = score, piece_id
                 match = automaton.output_link[match]
 
@@ -121,7 +139,7 @@ class PieceModel:
             end -= len(self._pieces[last[end]])
         return path[::-1]
 
-    def _best_paths(self, points: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    def _best_paths(self, points: np.ndarray, starts: np.ndarray, sizes: np.ndarray, by_merges: bool) -> pa.Array:
         """``_best_path`` for many units, which advance one character at a time, side by side."""
         automaton, origins = self._automaton, bounds_of(sizes + 1)
         best, last = np.full(origins[-1], -math.inf), np.full(origins[-1], ROOT)
@@ -135,12 +153,14 @@ class PieceModel:
             while len(ends):
                 piece_ids, begins = automaton.piece_id[matches], ends - automaton.length[matches]
                 scores = best[begins] + self._scores[piece_ids]
-                slots, pairs = pd.factorize(automaton.piece_id[last[begins]] * len(self._pieces) + piece_ids)
-                better = (scores > best[ends]) & np.fromiter(map(self._may_follow, pairs.tolist()), bool)[slots]
+                better = scores > best[ends]
+                if by_merges:
+                    slots, pairs = pd.factorize(automaton.piece_id[last[begins]] * len(self._pieces) + piece_ids)
+                    better &= np.fromiter(map(self._may_follow, pairs.tolist()), bool)[slots]
                 best[ends[better]], last[ends[better]] = scores[better], matches[better]
                 matches = automaton.output_link[matches]
                 # Under merges only one piece can end a path here, so the search stops at it.
-                searching = (matches != ROOT) & ~(better & self._by_merges)
+                searching = (matches != ROOT) & ~(better & by_merges)
                 ends, matches = ends[searching], matches[searching]
 
         on_path, ends = np.zeros(len(last), bool), origins[1:] - 1
@@ -150,8 +170,8 @@ class PieceModel:
         return list_array(automaton.piece_id[last[on_path]].astype(np.int32), bounds_of(on_path)[origins])
 
     def _may_follow(self, pair: int) -> bool:
-        """Whether a path may have two pieces in a row. The pair is negative if the second starts the unit."""
-        if pair < 0 or not self._by_merges:
+        """Whether the merges leave two pieces apart. The pair is negative if the second starts the unit."""
+        if pair < 0:
             return True
         if (apart := self._apart.get(pair)) is None:
             if len(self._apart) >= MAX_REMEMBERED_PAIRS:

@@ -19,22 +19,33 @@ ENCODED_BYTES = 2**20
 DECODED_PIECES = 2**18
 
 
-def with_piece_ids(docs: DataFrame, model_path: str, text_column: str = "text", *, verify: bool = False) -> DataFrame:
+def with_piece_ids(
+    docs: DataFrame, model_path: str, text_column: str = "text", *, verify: bool = False, best_path: bool = False
+) -> DataFrame:
     """Add ``piece_ids`` and ``n_pieces``: each whole text, encoded as the SentencePiece library would encode it.
 
     A null or empty text has no pieces. A character outside the vocabulary becomes its bytes, or the unknown piece
     if the model has none. With ``verify``, the ids are decoded again and ``round_trip`` tells whether that gives
     the text back; it does not where the model normalises text, or the text holds the model's space mark U+2581.
+
+    ``best_path`` also adds ``best_path_ids`` and ``best_path_score``: the segmentation with the highest sum of piece
+    scores, and of several such the one with the longest pieces at its end. For a unigram model that is ``piece_ids``.
+    Repeated rows get the same result and an empty table none. Input columns with the added names are replaced.
     """
     serialized = read_vocabulary(docs.sparkSession, model_path)
 
     def encode(model: PieceModel, batch: pa.Array) -> pa.Array:
         texts = batch.to_pylist()
-        ids = model.encode(texts)
-        checks = {"round_trip": list(map(str.__eq__, model.decode(ids), texts))} if verify else {}
-        return struct_array(piece_ids=ids, n_pieces=ids.value_lengths(), **checks)
+        ids, *others = paths = model.encode_both_ways(texts) if best_path else [model.encode(texts)]
+        fields = {"piece_ids": ids, "n_pieces": ids.value_lengths()}
+        if verify:
+            fields["round_trip"] = [len(set(versions)) == 1 for versions in zip(texts, *map(model.decode, paths))]
+        for best in others:
+            fields |= {"best_path_ids": best, "best_path_score": model.path_scores(best)}
+        return struct_array(**fields)
 
     schema = "piece_ids array<int>, n_pieces bigint" + (", round_trip boolean" if verify else "")
+    schema += ", best_path_ids array<int>, best_path_score double" if best_path else ""
     encoder = text_function(lambda: partial(encode, PieceModel(serialized)), schema, ENCODED_BYTES)
     return with_fields(docs, encoder(text_of(text_column)))
 

@@ -50,10 +50,10 @@ def repeated_substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    """Each document's SentencePiece ids and its best-scoring path, and whether both decode to its text."""
     docs = spread(_documents(spark, data_dir))
-    encoded = with_piece_ids(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir), verify=True)
-    return encoded.select("doc_id", "n_pieces", "round_trip", "piece_ids")
+    encoded = with_piece_ids(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir), verify=True, best_path=True)
+    return encoded.select("doc_id", "n_pieces", "round_trip", "piece_ids", "best_path_ids", "best_path_score")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

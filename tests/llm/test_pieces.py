@@ -50,6 +50,20 @@ def test_without_merges_the_path_has_the_best_score(serialized):
         assert sum(model.pieces[piece_id].score for piece_id in ids) == best[-1]
 
 
+def test_of_paths_that_tie_the_one_with_the_longest_last_pieces_wins(serialized):
+    model = sentencepiece_model_pb2.ModelProto.FromString(serialized)
+    for entry in model.pieces:
+        entry.score = -len(entry.piece)
+    known = {entry.piece for entry in model.pieces}
+    texts = ["internationalisation", "thestring" * 9]
+    for text, ids in zip(texts, PieceModel(model.SerializeToString()).encode_both_ways(texts)[1].to_pylist()):
+        rest = f"▁{text}"
+        for piece_id in reversed(ids):
+            assert model.pieces[piece_id].piece == next(rest[at:] for at in range(len(rest)) if rest[at:] in known)
+            rest = rest.removesuffix(model.pieces[piece_id].piece)
+        assert not rest
+
+
 def test_control_foreign_and_broken_ids(merge_models):
     ours, library = merge_models
     hello = library.encode("Hello")
@@ -76,3 +90,13 @@ def test_the_sample_documents_get_the_library_s_ids(spark, sample_dir, merge_mod
     rows = by_id(piece_encoding(spark, sample_dir))
     assert len(rows) == len(texts) and all(row["round_trip"] for row in rows)
     assert all(row["piece_ids"] == merge_models[1].encode(texts[row["doc_id"]]) for row in rows)
+
+    library = merge_models[1]
+    scores = {library.id_to_piece(piece_id): library.get_score(piece_id) for piece_id in range(259, len(library))}
+    for row in rows[:100]:
+        marked, best = "▁" + texts[row["doc_id"]].replace(" ", "▁"), [0.0]
+        for end in range(1, len(marked) + 1):
+            starts = [at for at in range(max(end - 16, 0), end) if marked[at:end] in scores]
+            best.append(max((best[at] + scores[marked[at:end]] for at in starts), default=best[-1]))
+        assert row["best_path_score"] == best[-1] == sum(map(library.get_score, row["best_path_ids"]))
+    assert any(row["best_path_ids"] != row["piece_ids"] for row in rows)
