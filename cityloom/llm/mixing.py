@@ -22,6 +22,7 @@ from cityloom.runtime import evaluate_once, materialize, materialize_measured, s
 WORD = r"[^\x20\x09-\x0D]+"
 # Newton steps end when each source's expected words are this close to its target, relatively or in words.
 RELATIVE_TOLERANCE, WORD_TOLERANCE = 1e-7, 0.25
+MAX_NEWTON_STEPS = 200
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float], source_column: str = "source") -> DataFrame:
@@ -54,6 +55,7 @@ def with_mix_copies(
     down) and ``taken`` (words, repeats counted). A source misses its target by at most half of its longest document.
     The result depends on the rows and the seed alone; repeated rows are rounded alike, as one longer document.
     Null is a source like any other. Texts without words, and sources without a positive weight, get no copies.
+    Texts count whole, however long. An empty table stays empty, and input columns with the added names are replaced.
     """
     if share < 0 or max_copies < 1:
         raise ValueError("The share must not be negative, and at least one copy must be allowed")
@@ -154,16 +156,17 @@ def _balance(histogram: DataFrame, targets: DataFrame, size: int, tilting: _Tilt
     newton = multiplier + F.try_divide(F.log(F.try_divide(target, expected)) * expected, F.col("curvature"))
     inside = (newton > F.coalesce(low, F.lit(-math.inf))) & (newton < F.coalesce(high, F.lit(math.inf)))
     step = F.when(settled, multiplier).when(inside, newton).otherwise((low + high) / 2)
-    while True:
+    for _ in range(MAX_NEWTON_STEPS):
         sums = _beside_source(histogram, state, size).groupBy("source")
         sums = sums.agg(_stable_sum(words).alias("expected"), _stable_sum(curvature).alias("curvature"))
         stepped = sums.select("source.*", "expected", "curvature").withColumns(
-            {"multiplier": step, "low": low, "high": high, "moved": step != multiplier}
+            {"multiplier": step, "low": low, "high": high, "open": ~settled.eqNullSafe(True)}
         )
-        state, sources = materialize_measured(stepped.select(*state.columns, "moved"), moved=F.count_if("moved"))
-        state = state.drop("moved")
-        if not sources["moved"]:
+        state, sources = materialize_measured(stepped.select(*state.columns, "open"), open=F.count_if("open"))
+        state = state.drop("open")
+        if not sources["open"]:
             return state.drop("low", "high")
+    raise ArithmeticError(f"{sources['open']} sources did not reach their target in {MAX_NEWTON_STEPS} steps")
 
 
 def _stable_sum(values: Column) -> Column:

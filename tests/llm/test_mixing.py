@@ -1,12 +1,16 @@
 import math
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
+from cityloom.llm import mixing
 from cityloom.llm.mixing import cycled_weights, repeat_copies, with_mix_copies
+from cityloom.llm.queries import source_mix
 from cityloom.runtime import materialize, small_frame
 from tests.llm.corpus import DOCUMENTS, by_id
-from tests.support import as_tuples, assert_same_rows
+from tests.support import as_tuples, assert_same_rows, read_rows
 
 WORDS_BY_SOURCE = {"B": 60_000, "a": 500, "b": 7000, "é": 20_000, "𠮷": 0, None: 12_500}
 
@@ -81,3 +85,39 @@ def test_entropy_over_words_gives_a_source_one_rate(docs):
 def test_an_empty_table(spark):
     docs = small_frame(spark, [], DOCUMENTS)
     assert with_mix_copies(docs, cycled_weights(docs, (1,))).collect() == []
+
+
+def rising_root(function, target: float, low: float, high: float) -> float:
+    for _ in range(200):
+        low, high = (middle, high) if function(middle := (low + high) / 2) < target else (low, middle)
+    return high
+
+
+def test_the_sample_documents_match_targets_and_rates_found_by_bisection(spark, sample_dir):
+    given = sorted(read_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])
+    found = source_mix(spark, sample_dir).toPandas().sort_values("doc_id")
+    sources = np.array([row["source"] for row in given])
+    sizes = np.array([len(row["text"].encode().split()) for row in given])
+    totals = Counter({source: sizes[sources == source].sum() for source in sorted(set(sources))})
+
+    def targets(level: float) -> list[float]:
+        return [min(level * (1 + place % 3), 3 * total) for place, total in enumerate(totals.values())]
+
+    assert np.array_equal(found["size"], sizes)
+    level = rising_root(lambda level: sum(targets(level)), totals.total(), 0, totals.total())
+    for (source, total), target in zip(totals.items(), targets(level)):
+        own, lengths = found[sources == source], sizes[sources == source]
+
+        def rates(multiplier: float) -> np.ndarray:
+            return np.exp(np.minimum(multiplier * lengths, math.log(3))) * (lengths > 0)
+
+        np.testing.assert_allclose(own[["source_size", "target"]], [[total, target]] * len(own))
+        expected = rates(rising_root(lambda multiplier: rates(multiplier) @ lengths, target, -5, 5))
+        np.testing.assert_allclose(own.rate, expected, atol=1e-3)
+        assert abs(own.taken.sum() - target) <= lengths.max() / 2 and (own.taken <= 3 * lengths).all()
+
+
+def test_sources_that_do_not_settle_are_an_error(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_NEWTON_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not reach"):
+        with_mix_copies(docs, cycled_weights(docs, (1, 2, 3)))
