@@ -1,9 +1,11 @@
 """From raw documents to a de-duplicated, re-weighted and tokenized training mix.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
-the columns of ``docs``.
+the columns of ``docs`` as they came in, whatever their names. Every stage reads whole texts, however long, takes a
+null text for an empty one, and turns an empty table into an empty table.
 """
 
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cityloom.llm.batches import in_small_batches
 from cityloom.llm.exact_dedup import drop_exact_copies
-from cityloom.llm.language_id import fit_language_model
+from cityloom.llm.language_id import LanguageModel, fit_language_model
 from cityloom.llm.mixing import cycled_weights, repeat_copies, with_mix_copies
 from cityloom.llm.near_dedup import with_near_duplicate_groups
 from cityloom.llm.pieces import with_piece_ids
@@ -21,28 +23,51 @@ from cityloom.runtime import spread, stores_result
 from cityloom.sources.tables import read_table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or are far from every language that the labelled ones teach."""
-    return _chosen(docs, lambda rows: fit_language_model(rows).with_language(spread(rows)).where(~F.col("rejected")))
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents that have no letters, null and empty ones included, or are far from every known language.
+
+    Without a fitted ``model``, the rows that have a ``lang`` teach the languages. If none is learned there is nothing
+    to judge by, so all rows stay and a warning says so. Repeated rows stay or go together.
+    """
+    model = model or fit_language_model(in_small_batches(docs))
+    if not model.languages:
+        warnings.warn("No language was learned, so no document is dropped for its language", stacklevel=2)
+        return docs
+    return _chosen(docs, lambda rows: model.with_language(spread(rows)).where(~F.col("rejected")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A to Z, keep one row: that with the largest id."""
+    """Of texts that are equal but for the case of A to Z, keep one row: that with the largest id.
+
+    A null id is the smallest, and of repeated rows exactly one stays.
+    """
     return drop_exact_copies(in_small_batches(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Texts without words form one group. A null id stays only in a group without any other, and repeated rows stay or
+    go together.
+    """
     return _chosen(docs, lambda rows: with_near_duplicate_groups(rows).where("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, up to three times, until the sources weigh 1, 2 and 3 in turn."""
+    """Leave out or repeat documents, up to three times, until the sources weigh 1, 2 and 3 in turn.
+
+    Null is the last source. Texts without words are left out, and repeated rows are taken equally often.
+    """
     return _chosen(docs, lambda rows: repeat_copies(with_mix_copies(rows, cycled_weights(rows, SOURCE_WEIGHT_CYCLE))))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of every row of the mix, and whether they decode to its text."""
+    """The SentencePiece ids of every row of the mix, and whether they decode to its text.
+
+    An empty text has no pieces, and every repeat of a row is encoded. Only the id, language and source pass through.
+    """
     encoded = with_piece_ids(spread(in_small_batches(docs)), tokenizer_file(PIECE_MODEL), verify=True)
     return encoded.select("doc_id", "lang", "source", "n_pieces", "round_trip", "piece_ids")
 
