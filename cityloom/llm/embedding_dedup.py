@@ -44,7 +44,8 @@ def with_embedding_groups(
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing, and vectors of
     different lengths never link. Repeated rows link with each other and share their outcome. A null id is never a
-    component's smallest unless it has no other.
+    component's smallest unless it has no other. An empty table stays empty, and input columns with the added names are
+    replaced.
 
     Buckets are compared in blocks of about ``block_size`` vectors. A crowd within half the threshold's angle of one
     of its members costs linear work; counting the links of a looser one takes quadratic work, spread over tiles.

@@ -50,7 +50,8 @@ def cross_entropy_differences(
     weight of ``smoothing`` tokens, and the background is scaled to the target's size.
 
     Each row is scored and counted on its own, whatever its id. A null ``is_target`` is false. With no target rows,
-    the target model is uniform.
+    the target model is uniform. Texts count whole, however long. An empty table stays empty, and other columns are not
+    read, so their names do not matter.
     """
     if order < 1 or smoothing <= 0:
         raise ValueError("The order and the smoothing must be positive")

@@ -62,6 +62,8 @@ def with_token_counts(
     and ``n_unassigned`` (tokens of no section). Sections may overlap; if they do not, their counts and the
     unassigned ones add up to the total. A null text has no tokens, a null list no sections, and the names of
     special tokens are ordinary text. Spans are cut to the text; null bounds are 0, and a reversed span is empty.
+    Every whole text is encoded on its own, so repeated rows get the same result and an empty table none. Input columns
+    with the added names are replaced.
     """
     if rule not in RULES:
         raise ValueError(f"The rule must be one of {', '.join(RULES)}, not {rule!r}")

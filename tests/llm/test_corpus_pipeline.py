@@ -1,9 +1,16 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from cityloom.llm.pieces import with_decoded_text
+from cityloom.llm.queries import PIECE_MODEL
+from cityloom.llm.vocabularies import tokenizer_file
 from cityloom.runtime import materialize, small_frame
 from tests.llm.corpus import DOCUMENTS
 from tests.llm.test_language_id import speech
+from tests.llm.test_near_dedup import all_pairs
+from tests.support import assert_same_rows, read_rows, sample_folder
 
 
 def test_each_stage_s_decisions_take_effect(spark):
@@ -32,3 +39,20 @@ def test_each_stage_s_decisions_take_effect(spark):
 def test_an_empty_corpus(spark, tmp_path):
     small_frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_corpus_without_labels_passes_the_language_stage_with_a_warning(spark):
+    docs = small_frame(spark, [(no, speech("soft", no), None, None) for no in range(5)], DOCUMENTS)
+    with pytest.warns(UserWarning, match="No language"):
+        assert_same_rows(corpus_pipeline.keep_known_languages(spark, docs, ""), docs)
+
+
+def test_the_sample_documents_and_a_very_long_one_come_out_distinct_and_decodable(spark, tmp_path):
+    rows = [tuple(row.values())[:4] for row in read_rows(sample_folder("sf0.001"), "documents")]
+    rows.append((10**12, speech("soft", 1, 150_000), "soft", None))
+    small_frame(spark, [(*row[:3], None) for row in rows], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    decoded = with_decoded_text(corpus_pipeline.run(spark, str(tmp_path)), tokenizer_file(PIECE_MODEL))
+    mix, texts = dict(decoded.select("doc_id", "decoded_text").collect()), {row[0]: row[1] for row in rows}
+    assert mix.items() <= texts.items() and 10**12 in mix
+    groups = dict(zip(texts, all_pairs(list(texts.values()))))
+    assert len({groups[doc_id] for doc_id in mix}) == len(mix) > 0.97 * len(set(groups.values()))

@@ -57,3 +57,9 @@ def test_recall_at_the_threshold_does_not_depend_on_the_size(rows):
     tables = SignTables.sized_for(rows, 0.95, 1e-4, 0)
     assert rows / 2**tables.bits <= 128
     assert (1 - (1 - math.acos(0.95) / math.pi) ** tables.bits) ** tables.count <= 1e-4
+
+
+def test_a_cosine_of_exactly_the_threshold_links_and_one_just_below_does_not(spark):
+    vectors = [[1.0, 0, 0, 0, 0], [19.0, 6, 1, 1, 1], [19.0, -6, -1, -1, -1.000001]]
+    found = with_embedding_groups(small_frame(spark, enumerate(vectors), VECTORS))
+    assert verdicts(found) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]

@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import read_rows
 
 
-def plain_losses(texts: list, targets: list[bool], order: int, min_count: int) -> list[tuple[float, float]]:
+def plain_losses(texts: list, targets: list[bool], order: int, min_count: int, smoothing: int = 20) -> list[tuple]:
     split = [re.findall(f"[^ \t-\r{re.escape(string.punctuation)}]+", (text or "").lower()) for text in texts]
     uses = Counter(word for words, wanted in zip(split, targets) if wanted for word in words)
     events = []
@@ -26,7 +26,7 @@ def plain_losses(texts: list, targets: list[bool], order: int, min_count: int) -
         others = [event for other, own in enumerate(events) if members[other] and other != row for event in own]
         seen = Counter(event[start:] for event in others for start in range(order))
         contexts = Counter(event[start:-1] for event in others for start in range(order))
-        prior = 20 * max(sum(len(own) for own, counts in zip(events, members) if counts), 1) / max(in_target, 1)
+        prior = smoothing * max(sum(len(own) for own, counts in zip(events, members) if counts), 1) / max(in_target, 1)
         bits = []
         for event in events[row]:
             chance = 1 / (sum(count >= min_count for count in uses.values()) + 2)
@@ -84,3 +84,13 @@ def test_every_sample_document_gets_a_finite_score(spark, sample_dir):
     assert len(rows) == len(read_rows(sample_dir, "documents"))
     assert {row["doc_id"] for row in rows if row["in_target"]} == good
     assert all(math.isfinite(row["score"]) for row in rows)
+
+
+def test_scores_by_the_labels_equal_those_of_plain_counters(spark, sample_dir, tmp_path):
+    texts = [row["text"] for row in read_rows(sample_dir, "documents")[:30]] + ODD_TEXTS
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    labels = spark.range(24).selectExpr("id AS doc_id", "id % 2 AS quality", "if(id = 1, 1, 0) AS toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    losses = plain_losses(texts, [no in range(3, 24, 2) for no in range(len(texts))], 2, 2, smoothing=500)
+    scores = [row["score"] for row in by_id(cross_entropy_scores(spark, str(tmp_path)))]
+    assert scores == pytest.approx([target - background for target, background in losses])

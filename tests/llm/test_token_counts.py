@@ -75,3 +75,13 @@ def test_the_sample_documents(spark, offsets):
     assert len(rows) == len(texts)
     for row in rows:
         assert_equals_a_nested_loop(row, texts[row["doc_id"]], offsets(texts[row["doc_id"]]))
+
+
+def test_repeated_rows_and_every_clashing_column(spark):
+    added = ["n_tokens", "sections", "n_crossing", "n_unassigned"]
+    docs = documents(spark, ["one two\nthree"] * 2, [1, 1])
+    plain, clashing = (
+        with_token_counts(rows, tokenizer_file(BYTE_BPE_RANKS)).select(added).collect()
+        for rows in (docs.limit(1), docs.selectExpr("*", *(f"'mine' AS {name}" for name in added)))
+    )
+    assert clashing == plain * 2
