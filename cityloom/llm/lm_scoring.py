@@ -3,7 +3,8 @@
 Two n-gram models of the same order, smoothing and vocabulary are estimated, one from the target documents and one
 from the whole corpus. Neither is ever held in one place. The corpus is stored as blocks of word ids. Each block sends
 its distinct n-grams and their counts to shards; each shard adds them up and answers with the corpus totals; and each
-block then scores its own documents. However frequent an n-gram is, it travels once per block.
+block then scores its own documents. However frequent an n-gram is, it travels once per block. In a large corpus
+the messages go by way of ``relays``.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cityloom.functions.columns import column
 from cityloom.llm.arrays import run_bounds, run_heads
-from cityloom.llm.hashing import scramble
+from cityloom.llm.relays import answered, deal, fan_outs
 from cityloom.llm.rows import text_of
 from cityloom.llm.varints import pack, pack_rising, unpack, unpack_rising
 from cityloom.llm.word_ids import BOUNDARY, word_id_blocks
@@ -63,23 +64,23 @@ def cross_entropy_differences(
     blocks = word_id_blocks(rows, min_count, block_tokens)
     sums = (F.zeroifnull(F.sum(name)) for name in ("new_words", "target_tokens", "all_tokens"))
     top_id, words, target_tokens, all_tokens = blocks.agg(F.zeroifnull(F.max("top_id")), *sums).first()
-    shards = max(1, math.ceil(all_tokens * max(1, order - 1) / block_tokens))
+    shards, *further = fan_outs(math.ceil(all_tokens * max(1, order - 1) / block_tokens))
     # An odd base loses no bits when a key wraps around.
     models = _Models(order, (top_id + 1) | 1, words, smoothing, shards, target_tokens, all_tokens)
 
     counts = "target binary, background binary"
-    questions = blocks.mapInArrow(models.ask, f"block bigint, shard bigint, ngrams binary, {counts}")
-    answers = questions.groupBy("shard").applyInArrow(_answer, f"block bigint, shard bigint, {counts}")
+    questions = blocks.mapInArrow(models.ask, f"block bigint, shard bigint, keys binary, {counts}")
+    answers = answered(questions, further, _answer, f"block bigint, shard bigint, {counts}")
     schema = "id bigint, in_target boolean, n_tokens bigint, target_loss double, background_loss double"
-    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    losses = answered.applyInArrow(lambda block, totals: models.score(block, totals), schema)
+    informed = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    losses = informed.applyInArrow(lambda block, totals: models.score(block, totals), schema)
     scored = losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
     return scored.withColumnRenamed("id", id_column)
 
 
 def _answer(questions: pa.Table) -> pa.Table:
     """One shard's rows again, with corpus totals in place of each block's own counts."""
-    keys, bounds = unpack_rising(questions["ngrams"].combine_chunks())
+    keys, bounds = unpack_rising(questions["keys"].combine_chunks())
     slots = pd.factorize(keys)[0]
     answers = questions.select(["block", "shard"])
     for model in ("target", "background"):
@@ -134,13 +135,13 @@ class _Models:
             target = np.zeros_like(background)
             target[np.searchsorted(keys, target_keys)] = target_counts
 
-            shards, dealt = self._deal(keys)
+            shards, dealt = deal(keys, self.shards)
             bounds = run_bounds(run_heads(shards))
             yield pa.record_batch(
                 {
                     "block": np.repeat(stored["block"].to_numpy(), len(bounds) - 1),
                     "shard": shards[bounds[:-1]].astype(np.int64),
-                    "ngrams": pack_rising(keys[dealt], bounds),
+                    "keys": pack_rising(keys[dealt], bounds),
                     "target": pack(target[dealt], bounds),
                     "background": pack(background[dealt], bounds),
                 }
@@ -151,7 +152,7 @@ class _Models:
         stored, answers = stored.combine_chunks().to_batches()[0], answers.sort_by("shard")
         block = _Block(stored)
         keys, slots = np.unique(np.concatenate(list(block.ngrams(self.order, self.base))), return_inverse=True)
-        slots, dealt = slots.reshape(self.order, -1), self._deal(keys)[1]
+        slots, dealt = slots.reshape(self.order, -1), deal(keys, self.shards)[1]
         in_documents = (pd.factorize(block.owners * len(keys) + of_order)[0] for of_order in slots)
         own_counts = [np.bincount(in_document)[in_document] for in_document in in_documents]
 
@@ -175,9 +176,3 @@ class _Models:
             documents = seen[block.bounds[1:] - 1] if documents is None else documents
             contexts = block.before(seen, documents)
         return likelihoods
-
-    def _deal(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The shards of sorted keys in rising order, and the order of the keys that goes with it."""
-        shards = (scramble(keys.view(np.uint64)) % self.shards).astype(np.min_scalar_type(self.shards))
-        dealt = np.argsort(shards, kind="stable")
-        return shards[dealt], dealt

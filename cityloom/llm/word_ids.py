@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cityloom.llm.arrays import run_bounds, run_heads
 from cityloom.llm.batches import list_array, text_slices
 from cityloom.llm.hashing import WHITESPACE, RollingHasher
+from cityloom.llm.relays import answered, fan_outs
 from cityloom.llm.varints import pack, pack_rising, unpack, unpack_rising
 from cityloom.runtime import materialize_measured, stores_result
 
@@ -43,13 +44,13 @@ def word_id_blocks(rows: DataFrame, min_count: int, block_tokens: int) -> DataFr
     local, sizes = materialize_measured(
         local.withColumn("block", F.monotonically_increasing_id()), words=F.zeroifnull(F.sum("distinct_words"))
     )
-    vocabulary = _Vocabulary(max(1, math.ceil(sizes["words"] / block_tokens)), min_count)
+    levels = fan_outs(math.ceil(sizes["words"] / block_tokens))
+    vocabulary = _Vocabulary(levels[0], math.prod(levels), min_count)
 
     dictionaries = local.where(F.col("distinct_words") > 0).select("block", "word_gaps", "target_uses")
-    questions = dictionaries.mapInArrow(vocabulary.ask, "block bigint, shard bigint, words binary, target_uses binary")
-    answers = questions.groupBy("shard").applyInArrow(
-        lambda shard: vocabulary.answer(shard), "block bigint, shard bigint, ids binary, new_words bigint"
-    )
+    questions = dictionaries.mapInArrow(vocabulary.ask, "block bigint, shard bigint, keys binary, target_uses binary")
+    schema = "block bigint, shard bigint, ids binary, new_words bigint"
+    answers = answered(questions, levels[1:], vocabulary.answer, schema)
     blocks = local.drop("word_gaps", "target_uses", "distinct_words").groupBy("block")
     schema = f"{_BLOCK}, block bigint, new_words bigint, top_id bigint"
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(_renumbered, schema)
@@ -103,6 +104,7 @@ class _Vocabulary:
     """Each shard takes one range of hashes, so a block's answers, ordered by shard, are in the order of its words."""
 
     shards: int
+    final_shards: int
     min_count: int
 
     def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,19 +117,19 @@ class _Vocabulary:
                 {
                     "block": np.repeat(block["block"].to_numpy(), len(bounds) - 1),
                     "shard": shards[bounds[:-1]],
-                    "words": pack_rising(words, bounds),
+                    "keys": pack_rising(words, bounds),
                     "target_uses": pack(unpack(block["target_uses"])[0], bounds),
                 }
             )
 
     def answer(self, questions: pa.Table) -> pa.Table:
         """One shard's rows with ids for words. The shards' ids interleave, so that common words pack small."""
-        words, bounds = unpack_rising(questions["words"].combine_chunks())
+        words, bounds = unpack_rising(questions["keys"].combine_chunks())
         slots = pd.factorize(words, sort=True)[0]
         uses = np.bincount(slots, _unpacked(questions["target_uses"]))
         known = np.flatnonzero(uses >= self.min_count)
         ids, first_id = np.full(len(uses), UNKNOWN), FIRST_WORD + questions["shard"][0].as_py()
-        ids[known[_commonest_first(uses[known])]] = first_id + self.shards * np.arange(len(known))
+        ids[known[_commonest_first(uses[known])]] = first_id + self.final_shards * np.arange(len(known))
 
         blocks = questions["block"].to_numpy()
         answers = questions.select(["block", "shard"]).append_column("ids", pack(ids[slots], bounds))

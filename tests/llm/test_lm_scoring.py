@@ -7,6 +7,7 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from cityloom.llm import relays
 from cityloom.llm.lm_scoring import cross_entropy_differences
 from cityloom.llm.queries import cross_entropy_scores
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -38,8 +39,9 @@ def plain_losses(texts: list, targets: list[bool], order: int, min_count: int, s
     return [(loss(row, targets), loss(row, [True] * len(texts))) for row in range(len(texts))]
 
 
-@pytest.mark.parametrize("order, min_count", [(1, 2), (2, 60), (3, 2), (12, 1)])
-def test_losses_equal_those_of_plain_counters_over_many_blocks(spark, order, min_count):
+@pytest.mark.parametrize("order, min_count, fan_out", [(1, 2, 999), (2, 60, 999), (3, 2, 999), (12, 1, 999), (2, 2, 3)])
+def test_losses_equal_those_of_plain_counters_over_many_blocks(spark, monkeypatch, order, min_count, fan_out):
+    monkeypatch.setattr(relays, "MAX_FAN_OUT", fan_out)
     texts = [prose(row, 40, 20 if row % 2 else 60) + ", W1." for row in range(30)] + ODD_TEXTS + [prose(0, 3000, 80)]
     targets = [row % 2 == 1 for row in range(len(texts))]
     options = {"order": order, "min_count": min_count, "smoothing": 20, "block_tokens": 300}
@@ -49,6 +51,14 @@ def test_losses_equal_those_of_plain_counters_over_many_blocks(spark, order, min
         assert row["score"] == pytest.approx(target - background)
 
 
+def test_a_vocabulary_that_is_numbered_through_relays_gives_the_same_losses(spark, monkeypatch):
+    monkeypatch.setattr(relays, "MAX_FAN_OUT", 4)
+    texts = [prose(row, 60, 900) for row in range(40)]
+    rows = by_id(cross_entropy_differences(documents(spark, texts), F.col("doc_id") < 25, block_tokens=50))
+    expected = plain_losses(texts, [row < 25 for row in range(40)], 2, 2, smoothing=500)
+    assert [row["score"] for row in rows] == pytest.approx([target - background for target, background in expected])
+
+
 def test_odd_ids_no_target_and_an_empty_table(spark):
     docs = documents(spark, ["a b", "a b", None], [1, 1, None]).selectExpr("*", "'x' AS score", "0 AS id")
     rows = by_id(cross_entropy_differences(docs, F.lit(None).cast("boolean")))
