@@ -2,8 +2,9 @@
 
 import hashlib
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +16,23 @@ from cityloom.llm.arrays import run_bounds, run_heads
 from cityloom.llm.batches import binary_array, flat_bytes, list_array, struct_array
 from cityloom.llm.components import spanning_stars
 from cityloom.llm.rows import row_key, with_looked_up
-from cityloom.llm.similarity import DistinctContents, beside_centres, compare_in_tiles, dealt_into_blocks
+from cityloom.llm.similarity import CoarseScreen, DistinctContents, beside_centres, compare_in_tiles, dealt_into_blocks
 from cityloom.operators.relational import stored_lookup
 from cityloom.runtime import materialize, stores_result
 
-MEAN_BUCKET_SIZE = 128
-MIN_BITS = 8
+# Moving one entry of a table costs about as much as screening this many pairs.
+PAIRS_PER_ENTRY = 512
+# At the default threshold, the most bits take some 650 tables and 26,000 hyperplanes.
+MIN_BITS, MAX_BITS = 8, 40
+TUNING_ROWS = 1000
+# All that an entry of a table carries of its vector.
+SHORT_SKETCH_BYTES = 32
 # A pair is checked unless its share of differing signs is this many standard deviations above the threshold's.
 SCREEN_DEVIATIONS = 6
 ROUNDING_MARGIN = 1e-9
 
+_SIGNS_AT_ONCE = 2**22
+
 
 def with_embedding_groups(
     vectors: DataFrame,
@@ -54,7 +62,7 @@ def with_embedding_groups(
         raise ValueError(f"The cosine threshold must be above 0 and at most 1, not {threshold}")
     vector = column(vector_column)
     key = row_key(id_column, vector)
-    tables = SignTables.sized_for(vectors.count(), threshold, miss_rate, seed)
+    tables = SignTables.tuned_to(vectors.select(vector.alias("vector"), key.alias("key")), threshold, miss_rate, seed)
     groups = _linked_groups(vectors.select(key.alias("key"), vector.alias("content")), tables, block_size)
 
     def columns(group: Column) -> dict[str, Column]:
@@ -75,28 +83,63 @@ class SignTables:
     seed: int
 
     @classmethod
-    def sized_for(cls, rows: int, threshold: float, miss_rate: float, seed: int) -> "SignTables":
-        """Enough bits to keep chance buckets small, and enough tables to keep misses at the given rate."""
-        bits = max(MIN_BITS, (rows // MEAN_BUCKET_SIZE).bit_length())
-        miss_in_one = 1 - (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(bits, math.ceil(math.log(miss_rate) / math.log(max(miss_in_one, miss_rate))), threshold, seed)
+    def tuned_to(cls, rows: DataFrame, threshold: float, miss_rate: float, seed: int) -> "SignTables":
+        """``sized_for`` the cosines among ``TUNING_ROWS`` of the rows. These decide the cost, but not what is found."""
+
+        def cosines(matrix: np.ndarray) -> pa.Array:
+            units = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
+            return list_array((units @ units.T).ravel(), np.arange(len(units) + 1) * len(units))
+
+        count = rows.count()
+        drawn = rows.where(F.pmod(F.xxhash64("key"), max(count, 1)) < TUNING_ROWS).orderBy("key").limit(TUNING_ROWS)
+        sample = drawn.toArrow()["vector"].combine_chunks()
+        typical = _by_dimension(cosines, sample).flatten().to_numpy() if len(sample) else [0.0]
+        return cls.sized_for(count, threshold, miss_rate, seed, typical)
+
+    @classmethod
+    def sized_for(
+        cls, rows: int, threshold: float, miss_rate: float, seed: int, cosines: Sequence[float] = (0.0,)
+    ) -> "SignTables":
+        """The cheapest tables that keep misses at the given rate, if random pairs of rows have such ``cosines``.
+
+        Vectors that share a direction agree on more signs by chance, and so need more bits to be told apart.
+        """
+        counts, edges = np.histogram(cosines, 200, (-1, threshold - ROUNDING_MARGIN))
+        shares, agreement = counts / len(cosines), 1 - np.arccos((edges[:-1] + edges[1:]) / 2) / np.pi
+
+        def with_bits(bits: int) -> SignTables:
+            miss_in_one = 1 - (1 - math.acos(threshold) / math.pi) ** bits
+            return cls(bits, math.ceil(math.log(miss_rate) / math.log(max(miss_in_one, miss_rate))), threshold, seed)
+
+        def cost(tables: SignTables) -> float:
+            return tables.count * (PAIRS_PER_ENTRY + rows * (shares @ agreement**tables.bits))
+
+        best = with_bits(MIN_BITS)
+        for tables in map(with_bits, range(MIN_BITS + 1, MAX_BITS + 1)):
+            if tables.count * PAIRS_PER_ENTRY >= cost(best):
+                break
+            best = min(best, tables, key=cost)
+        return best
 
     def sketch(self, vector: Column) -> Column:
         """A vector's ``digest``, ``dimension``, packed ``signs`` and ``codes`` by table; null if it is unusable."""
 
         def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (_by_dimension(self._sketch_matrix, vectors) for vectors in filter(len, batches))
+            rows = max(1, _SIGNS_AT_ONCE // (self.bits * self.count))
+            parts = (vectors[first : first + rows] for vectors in batches for first in range(0, len(vectors), rows))
+            planes = lru_cache(4)(self._planes)
+            return (_by_dimension(lambda matrix: self._sketch_matrix(matrix, planes), part) for part in parts)
 
         return F.arrow_udf(apply, "digest binary, dimension int, signs binary, codes array<bigint>")(vector)
 
+    def coarse_screen(self, tile: pa.RecordBatch) -> np.ndarray:
+        """The pairs that differ in few of their ``first_signs``."""
+        return self._differ_little(self._unpacked(tile["first_signs"]))
+
     def screen(self, tile: pa.RecordBatch) -> np.ndarray:
         """The pairs with few differing signs that share no earlier table, so that each pair is counted once."""
-        packed, total = flat_bytes(tile["signs"])[0].reshape(len(tile), -1), self.bits * self.count
-        signs = np.unpackbits(packed, axis=1, count=total)
-        rate = math.acos(self.threshold) / math.pi
-        allowed = total * rate + SCREEN_DEVIATIONS * math.sqrt(total * rate * (1 - rate)) + 1
-        directions = signs.astype(np.float32) * 2 - 1
-        pairs = directions @ directions.T >= total - 2 * allowed
+        signs = self._unpacked(tile["signs"])
+        pairs = self._differ_little(signs)
         paired = np.flatnonzero(pairs.sum(axis=1) > 1)
         fresh = pairs[np.ix_(paired, paired)]
         for codes in self._codes(signs[paired]).T[: tile["table"][0].as_py()]:
@@ -127,10 +170,21 @@ class SignTables:
             close = _by_dimension(is_close, pairs["content"], pairs["other_content"])
             yield pairs.select(["node", "other"]).filter(close)
 
-    def _sketch_matrix(self, matrix: np.ndarray) -> pa.Array:
+    def _unpacked(self, signs: pa.Array) -> np.ndarray:
+        return np.unpackbits(flat_bytes(signs)[0].reshape(len(signs), -1), axis=1)[:, : self.bits * self.count]
+
+    def _differ_little(self, signs: np.ndarray) -> np.ndarray:
+        total, rate = signs.shape[1], math.acos(self.threshold) / math.pi
+        allowed = total * rate + SCREEN_DEVIATIONS * math.sqrt(total * rate * (1 - rate)) + 1
+        directions = signs.astype(np.float32) * 2 - 1
+        return directions @ directions.T >= total - 2 * allowed
+
+    def _planes(self, dimension: int) -> np.ndarray:
+        return np.random.default_rng([self.seed, dimension]).standard_normal((dimension, self.bits * self.count))
+
+    def _sketch_matrix(self, matrix: np.ndarray, planes: Callable[[int], np.ndarray]) -> pa.Array:
         rows, dimension = matrix.shape
-        planes = np.random.default_rng([self.seed, dimension]).standard_normal((dimension, self.bits * self.count))
-        signs = matrix @ planes > 0
+        signs = matrix @ planes(dimension) > 0
         packed, steps = np.packbits(signs, axis=1), np.arange(rows + 1)
         digests = [hashlib.blake2b(vector.tobytes(), digest_size=16).digest() for vector in matrix]
         return struct_array(
@@ -175,12 +229,14 @@ def _linked_groups(rows: DataFrame, tables: SignTables, block_size: int) -> Data
     to_centres = stored_lookup(candidates.mapInArrow(tables.verify_family, "node bigint, other bigint"))
     nodes = distinct.nodes.join(to_centres, "node", "left").withColumn("family", F.coalesce("other", "node"))
 
-    members, one = members_of(nodes, "family", "signs"), F.lit(1).cast("bigint")
+    shortened = nodes.withColumn("first_signs", F.substring("signs", 1, SHORT_SKETCH_BYTES))
+    members, one = members_of(shortened, "family", "first_signs"), F.lit(1).cast("bigint")
     in_one = members.join(crowded, bucket, "anti").withColumns({"block": one - 1, "open_blocks": one, "blocks": one})
     in_many = dealt_into_blocks(members.join(crowded, bucket, "semi").withColumn("weight", one), bucket, block_size)
     schema = "node bigint, other bigint, n_links bigint"
-    members = in_one.unionByName(in_many)
-    found = materialize(compare_in_tiles(members, bucket, tables.screen, distinct.contents, tables.verify, schema))
+    members, coarse = in_one.unionByName(in_many), CoarseScreen(tables.coarse_screen, distinct.nodes["node", "signs"])
+    found = compare_in_tiles(members, bucket, tables.screen, distinct.contents, tables.verify, schema, coarse)
+    found = materialize(found)
 
     relatives = nodes.groupBy("family").agg((F.sum("copies") - 1).alias("n_links")).where(F.col("n_links") > 0)
     counted = nodes.join(stored_lookup(relatives), "family").select("node", "n_links").union(found.drop("other"))

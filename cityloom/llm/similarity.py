@@ -7,6 +7,7 @@ family, and members of one family need no comparing with each other.
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,15 @@ from cityloom.llm.sparse_joins import left_join_sparse
 from cityloom.operators.relational import lookup_side, stored_lookup
 from cityloom.runtime import materialize, spread
 
+Screen = Callable[[pa.RecordBatch], np.ndarray]
+
+
+class CoarseScreen(NamedTuple):
+    """A screen that needs only a short sketch. The members that pass it are joined to their ``full_sketches``."""
+
+    screen: Screen
+    full_sketches: DataFrame
+
 
 class DistinctContents:
     """Sketches the rows (``key``, ``content``) and collapses those whose sketches have the same ``digest``.
@@ -94,17 +104,18 @@ def dealt_into_blocks(members: DataFrame, bucket: Sequence[str], capacity: int)
 def compare_in_tiles(
     members: DataFrame,
     bucket: Sequence[str],
-    screen: Callable[[pa.RecordBatch], np.ndarray],
+    screen: Screen,
     contents: Callable[[DataFrame], DataFrame],
     verify: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
     schema: str,
+    coarse: CoarseScreen | None = None,
 ) -> DataFrame:
     """Compare the members of each bucket, however large, in tasks of bounded size.
 
     A member (``node``, ``family``) lies in one ``block`` of its bucket's ``blocks``. A tile is a pair of blocks of
     which at least one is among the first ``open_blocks``. The first pass moves only sketches: ``screen`` gives the
     matrix of a tile's pairs that may be alike. Only members of such a pair from different families are joined to
-    their ``contents``, and ``verify`` decides on those pairs.
+    their ``contents``, and ``verify`` decides on those pairs. A ``coarse`` screen comes before all that.
     """
     block, opposite = F.col("block"), F.col("opposite")
     reach = F.when(block < F.col("open_blocks"), F.col("blocks")).otherwise(F.col("open_blocks"))
@@ -114,26 +125,31 @@ def compare_in_tiles(
         .drop("opposite", "blocks", "open_blocks")
     )
 
-    def pairs_of(tile: pa.RecordBatch) -> np.ndarray:
+    def pairs_of(tile: pa.RecordBatch, sieve: Screen) -> np.ndarray:
         families = tile["family"].to_numpy()
-        pairs = np.triu(screen(tile) & (families[:, None] != families), 1)
+        pairs = np.triu(sieve(tile) & (families[:, None] != families), 1)
         if tile["low"][0] != tile["high"][0]:
             blocks = tile["block"].to_numpy()
             pairs &= blocks[:, None] != blocks
         return pairs
 
-    def keep_paired(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-        paired = np.zeros(len(batch), bool)
-        for start, end in pairwise(bounds):
-            if end - start > 1:
-                pairs = pairs_of(batch[start:end])
-                paired[start:end] = pairs.any(axis=0) | pairs.any(axis=1)
-        yield batch.filter(paired)
+    def sieved(rows: DataFrame, sieve: Screen) -> DataFrame:
+        def keep_paired(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+            paired = np.zeros(len(batch), bool)
+            for start, end in pairwise(bounds):
+                if end - start > 1:
+                    pairs = pairs_of(batch[start:end], sieve)
+                    paired[start:end] = pairs.any(axis=0) | pairs.any(axis=1)
+            yield batch.filter(paired)
+
+        return map_groups(rows, tile_keys, keep_paired, rows.schema)
 
     def verify_tiles(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         tiles = (batch[start:end] for start, end in pairwise(bounds))
-        yield pa.concat_batches([verify(tile, pairs_of(tile)) for tile in tiles])
+        yield pa.concat_batches([verify(tile, pairs_of(tile, screen)) for tile in tiles])
 
     tile_keys = [*bucket, "low", "high"]
-    suspects = materialize(map_groups(tiled, tile_keys, keep_paired, tiled.schema))
+    if coarse:
+        tiled = sieved(tiled, coarse.screen).join(lookup_side(coarse.full_sketches), "node")
+    suspects = materialize(sieved(tiled, screen))
     return map_groups(suspects.join(contents(suspects), "node"), tile_keys, verify_tiles, schema)

@@ -63,3 +63,17 @@ def test_a_cosine_of_exactly_the_threshold_links_and_one_just_below_does_not(spa
     vectors = [[1.0, 0, 0, 0, 0], [19.0, 6, 1, 1, 1], [19.0, -6, -1, -1, -1.000001]]
     found = with_embedding_groups(small_frame(spark, enumerate(vectors), VECTORS))
     assert verdicts(found) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
+def test_vectors_that_share_a_direction_lose_no_link(spark):
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(2500, 96)) + np.sqrt(3)
+    vectors[:300] = vectors[300:600] + random.normal(0, 0.6, (300, 96))
+    rows = small_frame(spark, enumerate(vectors.tolist()), VECTORS)
+    expected = all_pairs(vectors)
+    assert verdicts(with_embedding_groups(rows)) == expected and sum(row[1] for row in expected) > 300
+
+
+def test_a_billion_such_vectors_get_enough_bits_to_keep_their_candidates_few():
+    tables = SignTables.sized_for(10**9, 0.95, 1e-4, 0, cosines=[0.75])
+    assert tables.count * (1 - math.acos(0.75) / math.pi) ** tables.bits < 0.02
