@@ -28,8 +28,14 @@ pairs AS (
     SELECT table_name, a.name AS column_a, b.name AS column_b, a.value AS x, b.value AS y
     FROM cells a JOIN cells b USING (table_name, row_no)
     WHERE isfinite(a.value) AND isfinite(b.value)
+),
+measures AS (
+    SELECT table_name, column_name FROM information_schema.columns
+    WHERE table_name IN ('resale_flats', 'station_usage', 'area_population', 'school_enrollment', 'energy_usage')
+        AND data_type IN ('INTEGER', 'BIGINT', 'DOUBLE') AND NOT ends_with(column_name, '_id')
 )
-SELECT table_name, column_a, column_b, count(*) AS pair_count,
+SELECT table_name, column_a, column_b, count(x) AS pair_count,
     CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS pearson
-FROM pairs
+FROM measures a(table_name, column_a) JOIN measures b(table_name, column_b) USING (table_name)
+LEFT JOIN pairs USING (table_name, column_a, column_b)
 GROUP BY ALL
