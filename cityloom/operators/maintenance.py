@@ -74,7 +74,7 @@ class Dimension(NamedTuple):
             new_id = (F.monotonically_increasing_id() + (highest_id + 1)).alias(self.id_column)
             added, buckets = unseen.select(new_id, "*").withColumns(derived or {}), None
             if self.grows:
-                buckets = warehouse.buckets(self.table) or Buckets(self.id_column, task_count(warehouse.spark))
+                buckets = self._enough_buckets(warehouse)
                 # Ids that a repeated task would draw anew must be stored before they decide on a shuffle.
                 added = materialize(added).repartition(buckets.count, self.id_column)
             return warehouse.append(self.table, added, buckets=buckets, size=bytes_in_memory(added.schema))
@@ -117,6 +117,16 @@ class Dimension(NamedTuple):
         few = F.broadcast(described.where(F.col("_id").isin(crowded)))
         return joined(facts.where(~own_id.isin(crowded)), side).union(joined(facts.where(own_id.isin(crowded)), few))
 
+    def _enough_buckets(self, warehouse: Warehouse) -> Buckets:
+        """One bucket per task. The table is laid out anew once the session has twice as many tasks as that."""
+        wanted, stored = Buckets(self.id_column, task_count(warehouse.spark)), warehouse.buckets(self.table)
+        if stored and wanted.count < 2 * stored.count:
+            return stored
+        if stored:
+            rows = warehouse.read(self.table).repartition(wanted.count, self.id_column)
+            warehouse.replace(self.table, rows, buckets=wanted)
+        return wanted
+
     def _side(self, warehouse: Warehouse, *columns: str) -> DataFrame:
         return lookup_side(warehouse.read(self.table).select(*columns), warehouse.size_in_memory(self.table))
 

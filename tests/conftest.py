@@ -64,13 +64,16 @@ def plan_of(capsys):
 
 @pytest.fixture
 def settings(spark):
-    changed = []
+    earlier = {}
 
-    def change(values: dict[str, str]) -> None:
+    def change(values: dict[str, object]) -> None:
         for name, value in values.items():
-            changed.append(f"spark.sql.{name}")
-            spark.conf.set(changed[-1], value)
+            earlier.setdefault(f"spark.sql.{name}", spark.conf.get(f"spark.sql.{name}", None))
+            spark.conf.set(f"spark.sql.{name}", value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

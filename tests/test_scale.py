@@ -11,7 +11,7 @@ from cityloom.catalog import find_jobs
 from cityloom.operators import maintenance, relational
 from cityloom.plans import prices, star
 from cityloom.plans.loading import land
-from cityloom.runtime import materialize, spread
+from cityloom.runtime import materialize, spread, task_count
 from cityloom.sources.tables import read_table
 from tests.deliveries import RECORDS, write_delivery
 from tests.support import as_tuples, assert_matches_sql, assert_same_rows
@@ -122,7 +122,9 @@ def test_facts_meet_their_locations_without_a_shuffle_and_a_crowded_one_is_sprea
     resales, moves = read_table(spark, sample_dir, "resale_flats"), F.lit(crowded) & (F.hash("resale_id") % 2 == 0)
     resales = resales.withColumns({name: F.when(moves, "ONE").otherwise(F.col(name)) for name in star.LOCATION.key})
     star.extend_locations(warehouse, resales.where("month < '2018'"), "resale_id")
+    settings({"shuffle.partitions": task_count(spark) * (1 + crowded)})
     loaded = star.load_resales(warehouse, resales)
+    assert warehouse.buckets("fact_resale") == warehouse.buckets("dim_location") == ("location_id", task_count(spark))
     located = star.LOCATION.describe(warehouse, warehouse.read("fact_resale", in_buckets=True), "town")
     assert not re.search(r"\bExchange" if crowded else "Exchange", plan_of(located))
     found = located.select("resale_id", "town", F.spark_partition_id().alias("task")).toPandas()

@@ -119,6 +119,8 @@ def test_a_batch_revises_only_the_days_of_the_sessions_that_it_touches(spark, wa
     assert rewritten_days(*(no * day + 600 for no in range(10)), 3 * day - 20, 3 * day + 20) == list(range(10))
     assert rewritten_days(610, 9 * day + 590) == [0, 9]
     assert rewritten_days(3 * day) == [2, 3]
+    rewritten_days()
+    assert len(warehouse.folders(sessions.SESSIONS)) == 3
 
 
 @pytest.mark.parametrize("job", [feeds.event_ingest_stream, feeds.event_stats_stream])
