@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cityloom.functions.columns import column, measure_columns, text_columns
+from cityloom.functions.columns import column, measure_columns, quoted, text_columns
 from cityloom.functions.numbers import exact_mean, finite, is_finite
 from cityloom.operators.ordering import with_running_total
 from cityloom.operators.quality import nan_as_null
@@ -153,10 +153,10 @@ def _measures(tables: Mapping[str, DataFrame]) -> list[tuple[str, str]]:
 
 
 def _measure_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
-    cells: dict[str, list] = {}
+    cells: dict[str, list[str]] = {}
     for number, (table, name) in enumerate(_measures(tables)):
-        cells.setdefault(table, []).append({"measure": number, "value": column(name).cast("double")})
-    return union_all(tables[table].select(rows_of(entries)) for table, entries in cells.items())
+        cells.setdefault(table, []).append(f"struct({number} AS measure, double({quoted(name)}) AS value)")
+    return union_all(tables[table].selectExpr(f"inline(array({', '.join(own)}))") for table, own in cells.items())
 
 
 def _name_measures(tables: Mapping[str, DataFrame], summary: DataFrame) -> DataFrame:
