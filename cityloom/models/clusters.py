@@ -45,21 +45,21 @@ def cluster_rows(
     k, point = min(k, moments.count - 1), moments.standardized()
     assigned = rows.withColumn("_nearest", fit_kmeans(rows, point, [k], tolerance=TOLERANCE)[k].cluster())
 
-    means = F.struct(*(F.avg(column(name)).cast("double").alias(name) for name in features))
-    described = assigned.groupBy("_nearest").agg(F.count("*").alias("cluster_size"), means.alias("cluster_means"))
-    in_order = sorted(described.collect(), key=lambda cluster: (cluster.cluster_means[-1], cluster._nearest))
-    schema = described.select(F.lit(0).alias("cluster"), "*").schema.toDDL()
-    clusters = small_frame(table.sparkSession, [(no, *cluster) for no, cluster in enumerate(in_order)], schema)
-
-    def store_summary() -> None:
+    def store_summary() -> DataFrame:
+        means = F.struct(*(F.avg(column(name)).cast("double").alias(name) for name in features))
+        described = assigned.groupBy("_nearest").agg(F.count("*").alias("cluster_size"), means.alias("cluster_means"))
+        in_order = sorted(described.collect(), key=lambda cluster: (cluster.cluster_means[-1], cluster._nearest))
+        schema = described.select(F.lit(0).alias("cluster"), "*").schema.toDDL()
+        clusters = small_frame(table.sparkSession, [(no, *cluster) for no, cluster in enumerate(in_order)], schema)
         shown = list(map(column, dict.fromkeys([table.columns[0], *text_columns(table)[:2], *features])))
         examples = top_per_key(assigned, ["_nearest"], shown, EXAMPLES_PER_CLUSTER).groupBy("_nearest")
         listed = examples.agg(F.sort_array(F.collect_list(F.struct(*shown))).alias("examples"))
         run.warehouse.replace(Bookkeeping(summary_table), clusters.join(listed, "_nearest").drop("_nearest"))
+        return clusters
 
     def log_silhouette() -> None:
         silhouette = estimated_silhouettes(assigned, point, F.col("_nearest")).agg(overall_silhouette()).first()[0]
         run.log_scores({"silhouette_score": silhouette}, {"k": k, "features": features}, moments.count)
 
-    concurrently(table.sparkSession, [store_summary, log_silhouette])
+    clusters, _ = concurrently(table.sparkSession, [store_summary, log_silhouette])
     return assigned.drop(*clusters.drop("_nearest").columns).join(F.broadcast(clusters), "_nearest").drop("_nearest")

@@ -47,8 +47,19 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def nearest_centres(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
     """The number of each point's nearest centre; the first, if several tie."""
-    blocks = np.array_split(points, math.ceil(len(points) * len(centres) / _DISTANCES_AT_ONCE) or 1)
-    return np.concatenate([squared_distances(centres, block).argmin(axis=0) for block in blocks])
+    return np.concatenate([squared_distances(centres, block).argmin(axis=0) for block in _blocks(points, len(centres))])
+
+
+def _nearest_candidates(candidates: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """``nearest_centres`` by a matrix product. Rounding may pick a close second, which does a candidate no harm."""
+    origin = np.median(candidates, axis=0)
+    planes = np.vstack(((candidates - origin).T, -np.square(candidates - origin).sum(axis=1) / 2))
+    lifted = np.column_stack((points - origin, np.ones(len(points))))
+    return np.concatenate([(block @ planes).argmax(axis=1) for block in _blocks(lifted, len(candidates))])
+
+
+def _blocks(points: np.ndarray, centres: int) -> list[np.ndarray]:
+    return np.array_split(points, math.ceil(len(points) * centres / _DISTANCES_AT_ONCE) or 1)
 
 
 def _draw(points: DataFrame, candidates: np.ndarray, count: int, round_no: int) -> np.ndarray:
@@ -62,7 +73,7 @@ def _draw(points: DataFrame, candidates: np.ndarray, count: int, round_no: int)
         some = batch[:, 1:]
         if not len(candidates):
             return fastest(batch)
-        speeds = np.square(some - candidates[nearest_centres(candidates, some)]).sum(axis=1)
+        speeds = np.square(some - candidates[_nearest_candidates(candidates, some)]).sum(axis=1)
         return fastest(np.column_stack((batch[speeds > 0, 0] / speeds[speeds > 0], some[speeds > 0])))
 
     # Single precision hides the rounding noise that scaling leaves in the points.
@@ -78,7 +89,7 @@ def _weigh(points: DataFrame, candidates: np.ndarray) -> tuple[np.ndarray, np.nd
     origins = np.repeat(candidates, 2**SECTOR_PLANES, axis=0)
 
     def totals(some: np.ndarray) -> np.ndarray:
-        nearest = nearest_centres(candidates, some)
+        nearest = _nearest_candidates(candidates, some)
         offsets = some - candidates[nearest]
         sectors = (nearest << SECTOR_PLANES) + (offsets @ planes > 0) @ (1 << np.arange(SECTOR_PLANES))
         count = len(candidates) << SECTOR_PLANES

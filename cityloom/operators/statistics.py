@@ -1,6 +1,7 @@
 """Correlations, trend lines and significance tests, computed from grouped sums."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -14,7 +15,7 @@ from cityloom.functions.numbers import finite, is_finite, varies
 from cityloom.operators.comoments import Comoments
 from cityloom.operators.ordering import with_position, with_running_total
 from cityloom.operators.relational import lookup_side, rows_of, stored_lookup
-from cityloom.runtime import materialize, small_frame, task_count
+from cityloom.runtime import concurrently, materialize, small_frame, task_count
 
 
 def pearson_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -35,13 +36,14 @@ def pearson_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """``pearson_correlations`` beside Spearman's, for which each pair's values are ranked among that pair's rows."""
-    matrix, pairs = pearson_correlations(rows, names), list(combinations(names, 2))
-    with_itself = F.when(F.col("column_a") == F.col("column_b"), F.col("pearson"))
+    pairs, with_itself = list(combinations(names, 2)), F.when(F.col("column_a") == F.col("column_b"), F.col("pearson"))
     if not pairs:
-        return matrix.withColumn("spearman", with_itself)
+        return pearson_correlations(rows, names).withColumn("spearman", with_itself)
+    scans = [partial(pearson_correlations, rows, names), partial(_rank_correlations, rows, pairs)]
+    matrix, by_pair = concurrently(rows.sparkSession, scans)
     both_ways = [(no, *ordered) for no, pair in enumerate(pairs) for ordered in (pair, pair[::-1])]
     numbered = small_frame(rows.sparkSession, both_ways, "pair int, column_a string, column_b string")
-    ranked = numbered.join(_rank_correlations(rows, pairs), "pair").drop("pair")
+    ranked = numbered.join(by_pair, "pair").drop("pair")
     both = matrix.join(ranked, ["column_a", "column_b"], "left")
     return both.withColumn("spearman", F.coalesce(with_itself, "spearman"))
 
