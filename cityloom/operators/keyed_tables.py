@@ -46,7 +46,7 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> int:
         """Make the rows the table's content, in ranges of about equal size: one per task at least."""
         ranges = max(task_count(rows.sparkSession), math.ceil(rows.count() / ROWS_PER_RANGE))
-        ranged = self._ranged(rows, [_LOWEST_KEY, *self._cuts(rows, ranges)]).hint("rebalance", KEY_RANGE)
+        ranged = self._ranged(rows, [_LOWEST_KEY, *self._cuts(rows, ranges)]).repartition(ranges, KEY_RANGE)
         return self.warehouse.replace(self.name, ranged, partition_by=KEY_RANGE)
 
     def read(self) -> DataFrame:
@@ -93,7 +93,7 @@ class KeyedTable:
         if large := dict(sizes.where(F.col("count") > 2 * ROWS_PER_RANGE).collect()):
             rows = stored.where(F.col(KEY_RANGE).isin(list(large)))
             bounds = {*large, *self._cuts(rows, math.ceil(sum(large.values()) / ROWS_PER_RANGE))}
-            self._rewrite(self._ranged(rows, bounds).hint("rebalance", KEY_RANGE), bounds)
+            self._rewrite(self._ranged(rows, bounds).repartition(len(bounds), KEY_RANGE), bounds)
 
     def _cuts(self, rows: DataFrame, ranges: int) -> list[int]:
         """Keys that cut the rows into about equal ranges. The sketch's error is a small part of one range."""

@@ -61,10 +61,10 @@ class Dimension(NamedTuple):
         """Insert the keys that are not stored yet, each described by its candidate of lowest ``order``.
 
         Stored rows are never touched. New keys get the ``derived`` columns and ids above every stored id.
-        The ids are drawn by the tasks that write them, so they have gaps, but need no sort and are final
+        The ids are drawn by the tasks themselves, so they have gaps, but need no global sort and are final
         before any fact can see them.
         """
-        unseen = first_per_key(candidates, self.key, order).drop(order)
+        unseen = first_per_key(candidates, self.key, order)
         with warehouse.lock(self.table):
             highest_id = 0
             if warehouse.exists(self.table):
@@ -72,15 +72,20 @@ class Dimension(NamedTuple):
                 highest_id = stored.agg(F.max(self.id_column)).first()[0] or 0
                 unseen = join_null_safe(unseen, self._side(warehouse, *self.key), self.key, "left_anti")
             new_id = (F.monotonically_increasing_id() + (highest_id + 1)).alias(self.id_column)
-            added, buckets = unseen.select(new_id, "*").withColumns(derived or {}), None
-            if self.grows:
-                buckets = self._enough_buckets(warehouse)
-                # Ids that a repeated task would draw anew must be stored before they decide on a shuffle.
-                added = materialize(added).repartition(buckets.count, self.id_column)
+            buckets = self._enough_buckets(warehouse) if self.grows else None
+            if buckets:
+                # Ids that decide on a shuffle must come out the same if their task is repeated.
+                numbered = unseen.sortWithinPartitions(order, *self.key).select(new_id, "*")
+                added = numbered.repartition(buckets.count, self.id_column)
+            else:
+                added = unseen.select(new_id, "*")
+            added = added.drop(order).withColumns(derived or {})
             return warehouse.append(self.table, added, buckets=buckets, size=bytes_in_memory(added.schema))
 
     def crowded_keys(self, facts: DataFrame) -> list[int]:
         """Hashes of the natural keys that have too many facts for one task, by a sketch of the commonest."""
+        if facts.count() <= MAX_FACTS_PER_KEY:
+            return []
         commonest = F.call_function("approx_top_k", F.xxhash64(*self.key), F.lit(MAX_CROWDED_KEYS))
         return [hashed for hashed, count in facts.agg(commonest).first()[0] if count > MAX_FACTS_PER_KEY]
 

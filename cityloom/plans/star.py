@@ -76,7 +76,7 @@ def load_resales(warehouse: Warehouse, raw: DataFrame) -> int:
     crowded, *_ = concurrently(
         warehouse.spark,
         [
-            lambda: LOCATION.crowded_keys(accepted),
+            lambda: LOCATION.crowded_keys(raw),
             lambda: extend_locations(warehouse, accepted, "resale_id"),
             extend_types_and_months,
             lambda: _quarantine(warehouse, "resale", refused.drop("period")),
