@@ -36,7 +36,8 @@ _BLOCK = pa.schema(
     | {"cell_box": _BOX, "mean_box": _BOX, "cells": pa.binary()}
 )
 _PART = """
-    label bigint, block bigint, cell bigint, weight bigint, row_count bigint, other bigint, share double, mean double
+    label bigint, block bigint, cell bigint, weight bigint, row_count bigint,
+    other bigint, other_rows bigint, met_rows bigint, mean double
 """
 
 
@@ -100,8 +101,8 @@ def _score_cells(cells: DataFrame, dimensions: int) -> DataFrame:
     between = F.min(F.when(~is_own, distance))
     score = F.when(between.isNotNull(), F.zeroifnull(F.try_divide(between - within, F.greatest(within, between))))
     # A group that a cell met only in part lies beyond its reach.
-    to_groups = parts.repartition("block", "cell").groupBy(*cell, "other")
-    to_groups = to_groups.agg(F.when(F.sum("share") > 1 - 1e-12, F.sum("mean")).alias("distance"))
+    to_groups = parts.repartition("block", "cell").groupBy(*cell, "other", "other_rows")
+    to_groups = to_groups.agg(F.when(F.sum("met_rows") == F.col("other_rows"), F.sum("mean")).alias("distance"))
     scores = to_groups.groupBy(*cell).agg(score.alias("score"))
     means = scores.groupBy("label").agg((F.sum(F.col("weight") * F.col("score")) / F.sum("weight")).alias("silhouette"))
     return means.join(groups, "label").select("labelling", "group", "row_count", "silhouette")
@@ -204,14 +205,14 @@ def _tile_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _towards(block: int, cells: pa.RecordBatch, others: pa.RecordBatch, distances: np.ndarray) -> pa.RecordBatch:
-    """What one block adds to the ``mean`` distances from another's cells to its groups, and their ``share`` in it.
+    """What one block adds to the ``mean`` distances from another's cells to its groups, and by how many rows.
 
     Only a block's first and last group continue elsewhere. Of those in between, just the cell's own and the nearest
     other matter.
     """
-    firsts = _group_starts(others["label"].to_numpy())
-    labels, shares = others["label"].to_numpy()[firsts], others["weight"].to_numpy() / others["row_count"].to_numpy()
-    means = np.add.reduceat(distances * shares, firsts, axis=1)
+    labels, weights, sizes = (others[name].to_numpy() for name in ("label", "weight", "row_count"))
+    firsts = _group_starts(labels)
+    labels, means = labels[firsts], np.add.reduceat(distances * (weights / sizes), firsts, axis=1)
     wanted = cells["label"].to_numpy()[:, None] == labels
     contenders = np.where(wanted, np.inf, means)
     contenders[:, [0, -1]] = np.inf
@@ -219,8 +220,8 @@ def _towards(block: int, cells: pa.RecordBatch, others: pa.RecordBatch, distance
     rows, columns = np.nonzero(wanted)
     label, weight, row_count = (cells[name].to_numpy()[rows] for name in ("label", "weight", "row_count"))
     cell = {"label": label, "block": np.full(len(rows), block), "cell": rows, "weight": weight, "row_count": row_count}
-    group = {"other": labels[columns], "share": np.add.reduceat(shares, firsts)[columns], "mean": means[wanted]}
-    return pa.record_batch(cell | group)
+    group = {"other": labels, "other_rows": sizes[firsts], "met_rows": np.add.reduceat(weights, firsts)}
+    return pa.record_batch(cell | {name: values[columns] for name, values in group.items()} | {"mean": means[wanted]})
 
 
 def _matrix(points: pa.Array) -> np.ndarray:
