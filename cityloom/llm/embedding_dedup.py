@@ -25,7 +25,7 @@ PAIRS_PER_ENTRY = 512
 # At the default threshold, the most bits take some 650 tables and 26,000 hyperplanes.
 MIN_BITS, MAX_BITS = 8, 40
 TUNING_ROWS = 1000
-# All that an entry of a table carries of its vector.
+# The most that an entry of a table carries of its vector.
 SHORT_SKETCH_BYTES = 32
 # A pair is checked unless its share of differing signs is this many standard deviations above the threshold's.
 SCREEN_DEVIATIONS = 6
@@ -220,7 +220,7 @@ def _scaled_matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
 def _linked_groups(rows: DataFrame, tables: SignTables, block_size: int) -> DataFrame:
     distinct, bucket = DistinctContents(rows, tables.sketch), ["dimension", "table", "code"]
 
-    def members_of(nodes: DataFrame, *columns: str) -> DataFrame:
+    def members_of(nodes: DataFrame, *columns: Column | str) -> DataFrame:
         return nodes.select("node", *columns, "dimension", F.posexplode("codes").alias("table", "code"))
 
     crowded = stored_lookup(members_of(distinct.nodes).groupBy(*bucket).count().where(F.col("count") > block_size))
@@ -229,12 +229,15 @@ def _linked_groups(rows: DataFrame, tables: SignTables, block_size: int) -> Data
     to_centres = stored_lookup(candidates.mapInArrow(tables.verify_family, "node bigint, other bigint"))
     nodes = distinct.nodes.join(to_centres, "node", "left").withColumn("family", F.coalesce("other", "node"))
 
-    shortened = nodes.withColumn("first_signs", F.substring("signs", 1, SHORT_SKETCH_BYTES))
-    members, one = members_of(shortened, "family", "first_signs"), F.lit(1).cast("bigint")
+    coarse, carried = None, F.col("signs")
+    if tables.bits * tables.count > 8 * SHORT_SKETCH_BYTES:
+        coarse = CoarseScreen(tables.coarse_screen, distinct.nodes.select("node", "signs"))
+        carried = F.substring("signs", 1, SHORT_SKETCH_BYTES).alias("first_signs")
+    members, one = members_of(nodes, "family", carried), F.lit(1).cast("bigint")
     in_one = members.join(crowded, bucket, "anti").withColumns({"block": one - 1, "open_blocks": one, "blocks": one})
     in_many = dealt_into_blocks(members.join(crowded, bucket, "semi").withColumn("weight", one), bucket, block_size)
     schema = "node bigint, other bigint, n_links bigint"
-    members, coarse = in_one.unionByName(in_many), CoarseScreen(tables.coarse_screen, distinct.nodes["node", "signs"])
+    members = in_one.unionByName(in_many)
     found = compare_in_tiles(members, bucket, tables.screen, distinct.contents, tables.verify, schema, coarse)
     found = materialize(found)
 

@@ -65,7 +65,8 @@ def test_a_cosine_of_exactly_the_threshold_links_and_one_just_below_does_not(spa
     assert verdicts(found) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
 
 
-def test_vectors_that_share_a_direction_lose_no_link(spark):
+def test_vectors_that_share_a_direction_lose_no_link_to_a_short_sketch(spark, monkeypatch):
+    monkeypatch.setattr("cityloom.llm.embedding_dedup.SHORT_SKETCH_BYTES", 12)
     random = np.random.default_rng(4)
     vectors = random.normal(size=(2500, 96)) + np.sqrt(3)
     vectors[:300] = vectors[300:600] + random.normal(0, 0.6, (300, 96))
