@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityloom.functions.columns import column, constant
-from cityloom.operators.maintenance import delete_where, update_where, upsert
+from cityloom.operators.maintenance import delete_where, overwrite_by_key, update_where
+from cityloom.operators.relational import bytes_in_memory, last_per_key
 from cityloom.runtime import materialize_measured, task_count
 from cityloom.sources import filesystem
 from cityloom.sources.warehouse import Warehouse
@@ -60,9 +61,11 @@ class KeyedTable:
         """
         with self.warehouse.lock(self.name):
             stored = self.warehouse.read(self.name)
-            delivery, found = materialize_measured(self._ranged(delivery, self._bounds()), hit=F.collect_set(KEY_RANGE))
+            winners = self._ranged(last_per_key(delivery, [self.key], order), self._bounds()).select(*stored.columns)
+            key_bytes = bytes_in_memory(winners.select(self.key).schema)
+            winners, found = materialize_measured(winners, hit=F.collect_set(KEY_RANGE), key_bytes=key_bytes)
             is_hit = F.col(KEY_RANGE).isin(found["hit"])
-            merged = upsert(stored.where(is_hit), delivery, self.key, order)
+            merged = overwrite_by_key(stored.where(is_hit), winners, self.key, found["key_bytes"])
             if self._rewrite(merged.drop("action"), found["hit"]) > 2 * ROWS_PER_RANGE:
                 self._split_large(found["hit"])
             return merged.unionByName(stored.where(~is_hit).withColumn("action", F.lit("kept"))).drop(KEY_RANGE)

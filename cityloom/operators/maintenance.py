@@ -142,8 +142,12 @@ def upsert(stored: DataFrame, delivery: DataFrame, key: str, order: str) -> Data
     The winner overwrites every column, with nulls too. ``action`` tells whether a row was ``inserted``,
     ``updated`` or ``kept``. While the delivery is small enough to broadcast, the table is not shuffled.
     """
-    winners = materialize(last_per_key(delivery, [key], order).select(*stored.columns))
-    winning_keys = lookup_side(winners.select(key))
+    return overwrite_by_key(stored, materialize(last_per_key(delivery, [key], order).select(*stored.columns)), key)
+
+
+def overwrite_by_key(stored: DataFrame, winners: DataFrame, key: str, key_bytes: int | None = None) -> DataFrame:
+    """``upsert`` for a stored delivery with one row per key. ``key_bytes`` spares measuring its keys."""
+    winning_keys = lookup_side(winners.select(key), key_bytes)
     known = stored.select(key).join(winning_keys, key, "left_semi").withColumn("action", F.lit("updated"))
     delivered = winners.join(known, key, "left").fillna("inserted", subset="action")
     kept = stored.join(winning_keys, key, "left_anti").withColumn("action", F.lit("kept"))
