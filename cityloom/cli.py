@@ -81,8 +81,8 @@ def _ingest(warehouse: Warehouse, options: Options) -> list[JobRun]:
 
 def _upload(warehouse: Warehouse, options: Options) -> DataFrame | list[JobRun]:
     """Append CSV files to a table of any name, new or stored, and list what became of each."""
-    files = named_uploads.read_upload_files(warehouse.spark, options.path, options.table)
-    run = named_uploads.load_named_uploads(warehouse, files)
+    files = named_uploads.list_upload_files(warehouse.spark, options.path)
+    run = named_uploads.load_upload_files(warehouse, options.path, options.table)
     if run.status != COMPLETED:
         return [run]
     return warehouse.read(named_uploads.REPORT).join(files.select("file_id"), "file_id", "semi")

@@ -6,7 +6,7 @@ its true state. The second pass then cuts at the line breaks outside quotes. Onl
 from one split into the next are shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -14,11 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cityloom.runtime import materialize_measured, session_with_defaults
+from cityloom.runtime import materialize, materialize_measured, session_with_defaults
 
 _NAMED_FILES = 20
 _ENDS_FIELD = np.isin(np.arange(256), list(b",\r\n"))
@@ -31,6 +31,7 @@ _REPORT = pa.schema(_SPLIT | {"has_text": pa.bool_(), "outcomes": pa.list_(_OUTC
 _ENTRY = pa.schema(_SPLIT | {"continues": pa.int64()} | dict.fromkeys(("has_header", "is_cut", "broken"), pa.bool_()))
 # `began` is set only on the pieces of a record that crosses splits.
 _PIECE = pa.schema(_SPLIT | {"began": pa.int64(), "is_header": pa.bool_(), "record": pa.binary()})
+_PART = pa.schema(_SPLIT | {"began": pa.int64(), "offset": pa.int64(), "content": pa.binary()})
 
 
 class UnclosedQuote(ValueError):
@@ -42,18 +43,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Raises ``UnclosedQuote`` if a file ends inside quotes, or a quote spans lines and then closes within a field.
     """
-    # Both passes must get the same splits, even if the cluster or the caller's settings change in between.
-    fixed = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
-    scan = session_with_defaults(spark, fixed).read.text(path, lineSep="\n")
-    file, split = F.xxhash64("_metadata.file_path"), F.col("_metadata.file_block_start")
-    lines = scan.select(file, split, F.concat("value", F.lit("\n")).cast("binary")).toDF(*_SPLIT, "line")
-
-    reports = lines.mapInArrow(_split_reports, from_arrow_schema(_REPORT))
-    entries = reports.groupBy("file").applyInArrow(_unusual_entries, from_arrow_schema(_ENTRY))
+    scan, lines = _scan_lines(spark, path)
+    entries = _entries(lines, _follow_quotes)
     entries, found = materialize_measured(entries, broken=F.count_if("broken"), cut=F.count_if("is_cut"))
     if found["broken"]:
         files = [entry.file for entry in entries.where("broken").take(_NAMED_FILES)]
-        names = scan.where(file.isin(files)).select("_metadata.file_path").distinct().collect()
+        names = scan.where(file_key().isin(files)).select("_metadata.file_path").distinct().collect()
         raise UnclosedQuote(f"A quoted field is not closed in {', '.join(sorted(row.file_path for row in names))}")
 
     # There is at most one entry per split, which is less than planning the scan takes. Lines keep their order.
@@ -69,6 +64,45 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return records.union(joined.drop("file", "began"))
 
 
+def read_parts(spark: SparkSession, path: str) -> DataFrame:
+    """Files as parts of many whole records each, for a parser to which only LF and CRLF end a line.
+
+    ``file`` is the ``file_key`` and ``place`` orders its parts, whose ``content`` adds up to its lines. A file with an
+    unclosed quote has one part, without content.
+    """
+    _, lines = _scan_lines(spark, path)
+    entries = materialize(_entries(lines, _follow_line_feeds))
+    broken = entries.where("broken").select("file")
+    placed = lines.join(F.broadcast(entries), list(_SPLIT), "left").join(F.broadcast(broken), "file", "anti")
+    schema, place = from_arrow_schema(_PART), F.struct("split", "offset")
+    within = placed.mapInArrow(_cut_parts, schema).where(F.col("began").isNull())
+    crossing = placed.where("is_cut").mapInArrow(_cut_parts, schema).dropna(subset="began")
+    in_order = F.array_sort(F.collect_list(F.struct("split", "content")))["content"].cast("array<string>")
+    joined = crossing.groupBy("file", "began").agg(F.min(place), F.array_join(in_order, "").cast("binary"))
+    parts = within.select("file", place.alias("place"), "content").union(joined.drop("began"))
+    start = F.struct(F.lit(0).alias("split"), F.lit(0).alias("offset"))
+    return parts.unionByName(broken.distinct().withColumn("place", start), allowMissingColumns=True)
+
+
+def file_key() -> Column:
+    """In a scan of files, a number that stands for each row's file."""
+    return F.xxhash64("_metadata.file_path")
+
+
+def _scan_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The scan, and each of its lines as bytes beside its split."""
+    # Both passes must get the same splits, even if the cluster or the caller's settings change in between.
+    fixed = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    scan = session_with_defaults(spark, fixed).read.text(path, lineSep="\n")
+    line = F.concat("value", F.lit("\n")).cast("binary")
+    return scan, scan.select(file_key(), "_metadata.file_block_start", line).toDF(*_SPLIT, "line")
+
+
+def _entries(lines: DataFrame, follow: Callable) -> DataFrame:
+    reports = lines.mapInArrow(lambda batches: _split_reports(batches, follow), from_arrow_schema(_REPORT))
+    return reports.groupBy("file").applyInArrow(_unusual_entries, from_arrow_schema(_ENTRY))
+
+
 class _Quoting(NamedTuple):
     """The offsets just past the line breaks outside quotes, the state at the end, and whether a quote went astray."""
 
@@ -98,6 +132,13 @@ def _follow_quotes(data: np.ndarray, inside: bool) -> _Quoting:
     return _Quoting(breaks[~states[next_runs]] + 1, bool(states[-1]), astray)
 
 
+def _follow_line_feeds(data: np.ndarray, inside: bool) -> _Quoting:
+    """``_follow_quotes`` where a carriage return is plain text unless a line feed follows it."""
+    alone = (data == ord("\r")) & (np.roll(data, -1) != ord("\n"))
+    ends, inside, broken = _follow_quotes(np.where(alone, np.uint8(ord(" ")), data), inside)
+    return _Quoting(ends[data[ends - 1] == ord("\n")], inside, broken)
+
+
 def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[np.ndarray]]]:
     """A task's splits: the columns that describe each, and its bytes in stretches of whole lines."""
 
@@ -113,13 +154,13 @@ def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[
     return ((split, map(itemgetter(1), own)) for split, own in groupby(stretches(), itemgetter(0)))
 
 
-def _split_reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_reports(batches: Iterator[pa.RecordBatch], follow: Callable) -> Iterator[pa.RecordBatch]:
     for split, stretches in _splits(batches):
         has_text, outcomes = False, [(False, False, False), (True, False, False)]
         for data in stretches:
             has_text |= bool(data.max() > ord(" "))
             for assumed, (inside, ends_record, broken) in enumerate(outcomes):
-                ends, inside, astray = _follow_quotes(data, inside)
+                ends, inside, astray = follow(data, inside)
                 outcomes[assumed] = inside, ends_record or len(ends) > 0, broken or astray
         yield pa.RecordBatch.from_pylist([split | {"has_text": has_text, "outcomes": outcomes}], _REPORT)
 
@@ -163,6 +204,29 @@ def _cut_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pieces(pa.array([b"".join(unfinished)]), split["split"] if continues is None else continues)
 
 
+def _cut_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts are placed by their offset in the split, which does not depend on where the batches happen to end."""
+    for split, stretches in _splits(batches):
+        offset = 0
+        for began, content in filter(itemgetter(1), _parts_of(stretches, split["split"], split["continues"])):
+            yield pa.RecordBatch.from_pylist([split | {"began": began, "offset": offset, "content": content}], _PART)
+            offset += len(content)
+
+
+def _parts_of(stretches: Iterator[np.ndarray], split: int, continues: int | None) -> Iterator[tuple[int | None, bytes]]:
+    """One part for each stretch. The pieces of records that cross splits are apart, and say where those began."""
+    inside, unfinished = continues is not None, []
+    for data in stretches:
+        ends, inside, _ = _follow_line_feeds(data, inside)
+        cuts = [0, *ends[-1:]] if continues is None else [0, *ends[:1], *ends[-1:]]
+        for start, end in pairwise(cuts):
+            yield continues, b"".join([*unfinished, data[start:end]])
+            continues, unfinished = None, []
+        unfinished.append(data[cuts[-1] :])
+    if inside:
+        yield split if continues is None else continues, b"".join(unfinished)
+
+
 def _records(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The stretches between the bounds that are not blank, without their line break."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
