@@ -44,6 +44,7 @@ def with_mix_copies(
     max_copies: int = 3,
     size_power: float = 1.0,
     seed: int = 0,
+    ids_only: bool = False,
 ) -> DataFrame:
     """Decide how often a mix takes each document, so that sources contribute words in proportion to ``weights``.
 
@@ -56,23 +57,21 @@ def with_mix_copies(
     The result depends on the rows and the seed alone; repeated rows are rounded alike, as one longer document.
     Null is a source like any other. Texts without words, and sources without a positive weight, get no copies.
     Texts count whole, however long. An empty table stays empty, and input columns with the added names are replaced.
+
+    With ``ids_only``, the id is the only input column returned, and each text is read once instead of twice.
     """
     if share < 0 or max_copies < 1:
         raise ValueError("The share must not be negative, and at least one copy must be allowed")
     text, source = text_of(text_column), column(source_column)
     size, lot = F.regexp_count(text, F.lit(WORD)).cast("bigint"), F.xxhash64(F.lit(seed), column(id_column), text)
     tilting = _Tilting(max_copies, size_power)
-    measured = spread(docs).select(source.alias("key"), size.alias("size"), lot.alias("lot"))
+    ids = [column(id_column).alias("id")] if ids_only else []
+    measured = materialize(spread(docs).select(*ids, source.alias("key"), size.alias("size"), lot.alias("lot")))
     plan = _source_plan(measured, weights, share, tilting)
-
-    def columns(of_source: Column) -> dict[str, Column]:
-        rate = tilting.rate(of_source, F.col("size"))
-        rounds_up = F.coalesce(_priority(rate, lot) <= of_source["cutoff"], F.lit(False))
-        copies = F.floor(rate) + rounds_up.cast("bigint")
-        totals = {name: of_source[name] for name in ("source_size", "target")}
-        return totals | {"rate": rate, "copies": copies, "taken": copies * F.col("size")}
-
-    return with_looked_up(evaluate_once(docs, "size", size), source, plan, columns)
+    if ids_only:
+        planned = _with_copies(measured, F.col("key"), F.col("lot"), plan, tilting)
+        return planned.drop("key", "lot").withColumnRenamed("id", id_column)
+    return _with_copies(evaluate_once(docs, "size", size), source, lot, plan, tilting)
 
 
 def repeat_copies(planned: DataFrame) -> DataFrame:
@@ -103,9 +102,19 @@ class _Tilting:
         )
 
 
+def _with_copies(sized: DataFrame, source: Column, lot: Column, plan: DataFrame, tilting: _Tilting) -> DataFrame:
+    def columns(of_source: Column) -> dict[str, Column]:
+        rate = tilting.rate(of_source, F.col("size"))
+        rounds_up = F.coalesce(_priority(rate, lot) <= of_source["cutoff"], F.lit(False))
+        copies = F.floor(rate) + rounds_up.cast("bigint")
+        totals = {name: of_source[name] for name in ("source_size", "target")}
+        return totals | {"rate": rate, "copies": copies, "taken": copies * F.col("size")}
+
+    return with_looked_up(sized, source, plan, columns)
+
+
 @stores_result
 def _source_plan(measured: DataFrame, weights: DataFrame, share: float, tilting: _Tilting) -> DataFrame:
-    measured = materialize(measured)
     histogram = materialize(measured.groupBy("key", "size").agg(F.sum("size").alias("words")))
     squares = F.sum(F.col("size").cast("decimal(19)") * F.col("words")).cast("double")
     sources = histogram.groupBy("key").agg(

@@ -59,7 +59,7 @@ def piece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to take each document so that the sources, weighing 1, 2 and 3 in turn, share the corpus's words."""
     docs = _documents(spark, data_dir)
-    planned = with_mix_copies(docs, cycled_weights(docs, SOURCE_WEIGHT_CYCLE))
+    planned = with_mix_copies(docs, cycled_weights(docs, SOURCE_WEIGHT_CYCLE), ids_only=True)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "copies", "rate")
 
 

@@ -55,6 +55,14 @@ def test_rates_are_one_exponential_tilt_per_source(planned):
     assert max(slopes) < 0 and min(slopes) == pytest.approx(max(slopes))
 
 
+def test_decisions_for_the_ids_alone_are_the_same_and_read_no_text_again(docs, planned, plan_of):
+    renamed = materialize(docs.withColumnRenamed("doc_id", "key"))
+    decided = with_mix_copies(renamed, cycled_weights(docs, (1, 2, 3)), "key", ids_only=True)
+    assert decided.columns == ["key", *planned.columns[len(docs.columns) :]]
+    assert_same_rows(decided, as_tuples(planned.select("doc_id", *decided.columns[1:])))
+    assert "text:string" not in plan_of(decided)
+
+
 def test_a_rerun_on_other_partitions_agrees(docs, planned, many_partitions):
     shuffled = docs.repartition(5, "text")
     assert by_id(with_mix_copies(shuffled, cycled_weights(shuffled, (1, 2, 3)))) == by_id(planned)
