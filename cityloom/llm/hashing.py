@@ -1,6 +1,7 @@
 """64-bit hashes of all windows or words of many texts at once."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -50,9 +51,23 @@ class RollingHasher:
 
 def word_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """``RollingHasher.words`` with numbers from 1 for hashes. They are equal only for equal words of these texts."""
-    data, in_word, starts, ends, sizes = _split_words(texts, WHITESPACE)
-    words = binary_array(data[in_word], bounds_of(ends - starts))
-    return words.dictionary_encode().indices.to_numpy() + 1, sizes
+    words, sizes = _word_dictionary(texts, WHITESPACE)
+    return words.indices.to_numpy() + 1, sizes
+
+
+def word_digests(texts: pa.Array, separators: bytes = WHITESPACE) -> tuple[np.ndarray, np.ndarray]:
+    """``RollingHasher.words`` by SipHash, for hashes that stand for their words unchecked.
+
+    Polynomial hashes will not do there: whole families of patterned words collide, whatever the multiplier.
+    """
+    words, sizes = _word_dictionary(texts, separators)
+    digests = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+    return digests[words.indices.to_numpy()], sizes
+
+
+def _word_dictionary(texts: pa.Array, separators: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
+    data, in_word, starts, ends, sizes = _split_words(texts, separators)
+    return binary_array(data[in_word], bounds_of(ends - starts)).dictionary_encode(), sizes
 
 
 def _split_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, ...]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cityloom.llm.arrays import run_bounds, run_heads
 from cityloom.llm.batches import list_array, text_slices
-from cityloom.llm.hashing import WHITESPACE, RollingHasher
+from cityloom.llm.hashing import WHITESPACE, word_digests
 from cityloom.llm.relays import answered, fan_outs
 from cityloom.llm.varints import pack, pack_rising, unpack, unpack_rising
 from cityloom.runtime import materialize_measured, stores_result
@@ -60,7 +60,7 @@ def _word_blocks(
     batches: Iterator[pa.RecordBatch], size: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Whole documents of about ``size`` tokens together: their rows, their word hashes and the words in each."""
-    hasher, held, tokens = RollingHasher(), [], 0
+    held, tokens = [], 0
 
     def block() -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
         rows, words, lengths = zip(*held)
@@ -68,7 +68,7 @@ def _word_blocks(
 
     for batch in batches:
         for rows in text_slices(batch["text"]):
-            words, lengths = hasher.words(batch["text"][rows], SEPARATORS)
+            words, lengths = word_digests(batch["text"][rows], SEPARATORS)
             held.append((batch[rows].drop_columns("text"), words, lengths))
             tokens += len(words) + len(lengths)
             if tokens >= size:

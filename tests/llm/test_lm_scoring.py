@@ -67,6 +67,14 @@ def test_odd_ids_no_target_and_an_empty_table(spark):
     assert cross_entropy_differences(documents(spark, []), F.lit(True)).collect() == []
 
 
+def test_words_whose_polynomial_hashes_collide_are_counted_apart(spark):
+    word, complement = ("".join(letters[place.bit_count() % 2] for place in range(1024)) for letters in ("ab", "ba"))
+    texts = [word, word, word, complement]
+    rows = by_id(cross_entropy_differences(documents(spark, texts), F.col("doc_id") < 2, smoothing=20))
+    expected = plain_losses(texts, [True, True, False, False], 2, 2)
+    assert [row["score"] for row in rows] == pytest.approx([target - background for target, background in expected])
+
+
 def test_a_block_without_any_word(spark):
     rows = by_id(cross_entropy_differences(documents(spark, [None, "", " ?! "]), F.lit(True)))
     assert [(row["n_tokens"], row["score"]) for row in rows] == [(1, 0)] * 3
