@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from cityloom.functions.columns import column
 from cityloom.models.features import Examples
+from cityloom.models.forest import FOREST, HistogramForest
 from cityloom.models.moments import Moments, moments_by_part, moments_of, weighted_sum
 from cityloom.operators.ordering import with_position
-from cityloom.operators.sampling import SEED
 from cityloom.runtime import small_frame
 
-FOREST = {"numTrees": 50, "maxDepth": 10, "featureSubsetStrategy": "all", "seed": SEED}
-
-_ROWS_PER_FOREST_TASK = 500_000
+# MLlib caches a weight and a node for every row and tree. Beyond this many rows a ``HistogramForest`` is grown.
+MAX_MLLIB_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -71,11 +70,13 @@ class ForestModel:
     highest: float
 
     @classmethod
-    def fit(cls, examples: Examples) -> "ForestModel":
+    def fit(cls, examples: Examples) -> "ForestModel | HistogramForest":
         """Fit on all rows. They are laid out by id first, so the bagging does not depend on their order."""
         rows, row_id, features, target, _ = examples
         count, lowest, highest = rows.agg(F.count("*"), F.min(column(target)), F.max(column(target))).first()
-        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, count // _ROWS_PER_FOREST_TASK)
+        if count > MAX_MLLIB_ROWS:
+            return HistogramForest.fit(examples)
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
         ordered = rows.repartition(tasks, row_id).sortWithinPartitions(row_id)
         training = ordered.select(_vector(features).alias("features"), column(target).alias("label"))
         # Remembering each row's node spares walking every tree from its root at each level.
@@ -87,8 +88,12 @@ class ForestModel:
         return {"features": list(self.features), "lowest": float(self.lowest), "highest": float(self.highest)}
 
     @classmethod
-    def load(cls, folder: str, features: Sequence[str], lowest: float, highest: float) -> "ForestModel":
-        """The forest that ``save`` wrote."""
+    def load(
+        cls, folder: str, features: Sequence[str], lowest: float, highest: float, thresholds: Sequence | None = None
+    ) -> "ForestModel | HistogramForest":
+        """The forest that ``save`` wrote, of either kind."""
+        if thresholds is not None:
+            return HistogramForest.load(folder, thresholds, features, lowest, highest)
         return cls(RandomForestRegressionModel.load(folder), features, lowest, highest)
 
     def predict(self, rows: DataFrame) -> DataFrame:
