@@ -162,3 +162,16 @@ def test_another_application_values_offers_by_the_stored_forest_without_the_hist
     command = [sys.executable, "-m", "cityloom", *job, "--warehouse", warehouse.root, "--save", "valued"]
     subprocess.run(command, cwd=Path(__file__).parents[1], check=True, capture_output=True, timeout=300)
     assert_same_rows(warehouse.read("valued"), fitted)
+
+
+def test_the_scoreboard_is_the_same_on_any_number_of_cores(spark, tmp_path, monkeypatch):
+    sales = [
+        {"resale_id": no, "floor_area_sqm": no % 4, "lease_commence_date": 2000, "resale_price": no % 4 * 50 + no % 7}
+        for no in range(200)
+    ]
+    monkeypatch.setattr("cityloom.models.regression.MAX_MLLIB_ROWS", 100)
+    folder, boards = write_tables(tmp_path, resale_flats=sales), []
+    for cores in (2, 3):
+        monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", cores)
+        boards.append(price_models.price_model_scoreboard(spark, folder).collect())
+    assert_same_rows(*boards)
