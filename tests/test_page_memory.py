@@ -42,3 +42,7 @@ def assert_parsed_in_parts(job, spark, folder: str, monkeypatch) -> None:
 
 def test_selected_text_is_parsed_in_parts(spark, pages_dir, monkeypatch):
     assert_parsed_in_parts(web.page_selector_text, spark, pages_dir, monkeypatch)
+
+
+def test_text_blocks_are_parsed_in_parts(spark, pages_dir, monkeypatch):
+    assert_parsed_in_parts(web.page_text_blocks, spark, pages_dir, monkeypatch)
