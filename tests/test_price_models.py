@@ -175,3 +175,15 @@ def test_the_scoreboard_is_the_same_on_any_number_of_cores(spark, tmp_path, monk
         monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", cores)
         boards.append(price_models.price_model_scoreboard(spark, folder).collect())
     assert_same_rows(*boards)
+
+
+def test_stored_valuations_are_the_same_on_any_number_of_cores(spark, tmp_path, monkeypatch):
+    sale = {"month": "2020-01", "storey_range": "01 TO 03", "town": "N", "flat_type": "A", "lease_commence_date": 2000}
+    history = [sale | {"resale_id": no, "floor_area_sqm": no % 4, "resale_price": no} for no in range(200)]
+    offers = [row | {"resend_id": no} for no, row in enumerate(history[:4])]
+    monkeypatch.setattr("cityloom.models.regression.MAX_MLLIB_ROWS", 100)
+    folder, valued = write_tables(tmp_path, resale_flats=history, resale_resent=offers), []
+    for cores in (2, 3):
+        monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", cores)
+        valued.append(valuation.price_batch_predict(spark, folder).collect())
+    assert_same_rows(*valued)
