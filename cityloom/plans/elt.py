@@ -71,7 +71,8 @@ def extract_and_load(run: JobRun, source: Source, table: str) -> None:
     """Discover a source's types, extract it as messages and load these as ``table``, in three steps.
 
     The types are kept in ``TABLE_catalog`` and the messages in ``TABLE_messages``. The last step is named
-    after the table, and each step needs the one before it.
+    after the table, and each step needs the one before it. Every message repeats the column names, so their files are
+    compressed.
     """
     warehouse = run.warehouse
     catalog, messages = Bookkeeping(f"{table}_catalog"), Bookkeeping(f"{table}_messages")
@@ -91,7 +92,7 @@ def extract_and_load(run: JobRun, source: Source, table: str) -> None:
 
     def extract() -> int:
         typed, _, row_count = examined()
-        return warehouse.replace(messages, to_messages(typed, table, row_count), file_format="text")
+        return warehouse.replace(messages, to_messages(typed, table, row_count), file_format="text.lz4")
 
     def load() -> int:
         return load_messages(warehouse, table, warehouse.folders(messages), examined()[0].schema)

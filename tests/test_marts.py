@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,3 +126,12 @@ def test_a_failed_asset_fails_only_its_dependants(spark, warehouse):
     )
     expected = {"source": "completed", "broken": "error", "waiting": "skipped", "other": "completed"}
     assert statuses(assets.refresh(warehouse)) == expected
+
+
+def test_stored_messages_take_a_fraction_of_their_text(warehouse, tmp_path):
+    (tmp_path / "sales.csv").write_text("sale_id,town\n" + "".join(f"{no},NORTH\n" for no in range(5000)))
+    elt.run_custom_elt(warehouse, elt.Source(f"{tmp_path}/sales.csv"), "sales").check()
+    messages = [row.message for row in warehouse.read("sales_messages").collect()]
+    stored = sum(file.stat().st_size for file in Path(warehouse.folders("sales_messages")[0]).glob("part-*"))
+    assert len(messages) == 5001 and 0 < stored < sum(map(len, messages)) / 4
+    assert_same_rows(warehouse.read("sales"), [(no, "NORTH") for no in range(5000)])
