@@ -4,10 +4,11 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cityloom.operators.sql import RefusedQuery
 from cityloom.plans.console import query_inputs
-from cityloom.plans.exports import record_message_export, table_csv_export
+from cityloom.plans.exports import export_table, record_message_export, table_csv_export
 from cityloom.sources.tables import UnknownTable
 from tests.support import as_tuples, read_rows
 
@@ -76,3 +77,10 @@ def test_messages_hold_every_value_and_one_bookmark(spark, data_dir):
 def test_comments_may_follow_the_closing_semicolon(spark, sample_dir):
     assert query_inputs(spark, sample_dir, "SELECT 1; -- note\n/* more */").first()[1] == 1
     assert query_inputs(spark, sample_dir, "SELECT '; -- no note'").first()[1] == "; -- no note"
+
+
+def test_a_large_split_is_exported_as_files_that_many_tasks_read(spark, warehouse):
+    exported = warehouse.read(export_table(warehouse, "numbers", spark.range(600_000, numPartitions=1)))
+    per_task = exported.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.sum("id")).collect()
+    assert sorted(task.rows for task in per_task) == [100_000, 250_000, 250_000]
+    assert sum(task[-1] for task in per_task) == sum(range(600_000))
