@@ -9,7 +9,7 @@ from cityloom.functions.numbers import exact_sum
 from cityloom.operators.history import current_and_previous, version_history, with_versions_as_of
 from cityloom.operators.keyed_tables import Delete, KeyedTable, Update
 from cityloom.operators.maintenance import screen
-from cityloom.operators.relational import first_per_key, join_null_safe
+from cityloom.operators.relational import first_copies, join_null_safe
 from cityloom.plans.star import LOCATION, extend_locations
 from cityloom.sources.tables import read_table
 from cityloom.sources.warehouse import Bookkeeping, Warehouse
@@ -101,7 +101,7 @@ def resale_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of each resale, with the number of times that it was delivered."""
     resales = read_table(spark, data_dir, "resale_flats")
     content = [name for name in resales.columns if name not in ("resale_id", "ingested_at")]
-    return first_per_key(resales, content, "resale_id", copies="copies")
+    return first_copies(resales, content, "resale_id", copies="copies")
 
 
 def _dated_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,3 +133,17 @@ def test_facts_meet_their_locations_without_a_shuffle_and_a_crowded_one_is_sprea
     assert found.task.value_counts().max() < loaded / 4
     from_locations = warehouse.read(star.LOCATION.table).join(warehouse.read("fact_resale"), "location_id", "full")
     assert from_locations.selectExpr("count(resale_id, town)").first()[0] == loaded
+
+
+def test_copies_are_found_in_tasks_of_bounded_size_and_a_crowded_key_shrinks_first(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(relational, "ROWS_PER_AGGREGATION", 1000)
+    odd_numbers = "array(double('nan'), 0d, -0d, null)[int(id % 4)] AS number"
+    texts = "if(id < 5000, null, string(id div 8)) AS text"
+    rows = materialize(spark.range(30_000).selectExpr("id", texts, odd_numbers))
+    arguments = rows, ["text", "number"], "id", "copies"
+    firsts = relational.first_copies(*arguments)
+    assert plan_of(firsts).count(") Exchange") == 2
+    assert_same_rows(firsts, relational.first_per_key(*arguments))
+    found = firsts.select("copies", F.spark_partition_id().alias("task")).toPandas()
+    assert found[found.copies < 1000].groupby("task").copies.sum().max() < 1500
+    assert set(found[found.copies < 1000].task).isdisjoint(found[found.copies >= 1000].task)
