@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cityloom.operators import keyed_tables
 from cityloom.operators.keyed_tables import KEY_RANGE, Delete, KeyedTable, Update
 from cityloom.runtime import small_frame
+from cityloom.sources.formats import write_files
 from tests.support import assert_same_rows
 
 DELIVERY = "id bigint, value bigint, sent int"
@@ -68,3 +69,23 @@ def test_ranges_split_as_they_grow_and_may_empty_and_fill_again(spark, table, mo
         expected = {key: value for key, value in expected.items() if key >= 2000}
     assert_same_rows(table.read(), expected.items())
     assert max(row["count"] for row in table.warehouse.read("things").groupBy(KEY_RANGE).count().collect()) <= 800
+
+
+def test_each_range_is_written_by_a_task_of_its_own(table):
+    files = list(Path(table.warehouse.folders("things")[0]).glob(f"{KEY_RANGE}=*/*.parquet"))
+    assert len({file.name.split("-")[1] for file in files}) == len(files) == last_written_ranges(table)
+
+
+def test_ranges_are_written_side_by_side_and_the_session_keeps_its_settings(spark, table, monkeypatch):
+    setting, open_files = "spark.sql.maxConcurrentOutputFileWriters", []
+
+    def write(rows, *arguments) -> None:
+        assert spark.conf.get(setting, None) is None
+        open_files.append(int(rows.sparkSession.conf.get(setting)))
+        write_files(rows, *arguments)
+
+    monkeypatch.setattr("cityloom.sources.warehouse.write_files", write)
+    table.create(table.read())
+    table.change(Delete(F.col("value") % 3 == 0))
+    assert len(open_files) == 2 and min(open_files) > 1
+    assert spark.conf.get(setting, None) is None
