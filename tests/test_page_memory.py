@@ -46,3 +46,7 @@ def test_selected_text_is_parsed_in_parts(spark, pages_dir, monkeypatch):
 
 def test_text_blocks_are_parsed_in_parts(spark, pages_dir, monkeypatch):
     assert_parsed_in_parts(web.page_text_blocks, spark, pages_dir, monkeypatch)
+
+
+def test_links_are_parsed_in_parts(spark, pages_dir, monkeypatch):
+    assert_parsed_in_parts(web.dataset_link_discovery, spark, pages_dir, monkeypatch)
