@@ -36,17 +36,19 @@ def _examples(spark: SparkSession, data_dir: str) -> Examples:
 
 
 def with_holdout(examples: Examples) -> Split:
-    """Draw the hold-out and store the examples for the scans that follow, measuring them on the way."""
-    marked = examples.rows.withColumn("is_test", in_holdout(examples.row_id, TEST_SHARE))
+    """Draw the hold-out, store the examples for the scans that follow, and measure them."""
+    rows = materialize(examples.rows.withColumn("is_test", in_holdout(examples.row_id, TEST_SHARE)))
     means = F.array(*(F.avg(column(name)).cast("double") for name in [*examples.features, examples.target]))
-    rows, measured = materialize_measured(marked, means=means, **split_sizes())
-    return Split(examples._replace(rows=rows, means=measured.pop("means")), measured)
+    # Aggregates that observe a write are interpreted row by row, whereas those of a scan are compiled.
+    measured = rows.agg(means.alias("means"), *(size.alias(name) for name, size in split_sizes().items())).first()
+    return Split(examples._replace(rows=rows, means=measured.means), {name: measured[name] for name in split_sizes()})
 
 
-def train_model(run: ModelRun, split: Split, model_type: str) -> DataFrame:
+def train_model(run: ModelRun, split: Split, model_type: str, held_out_only: bool = False) -> DataFrame:
     """Fit a ``linear`` or ``forest`` model on the examples that are not held out, log it, and predict them all.
 
-    With too few examples there are no predictions, and the scores are logged as null.
+    ``held_out_only`` predicts just the rows that are scored, and logs the same. With too few examples there are no
+    predictions, and the scores are logged as null.
     """
     if model_type not in MODEL_TYPES:
         raise ValueError(f"Unknown model type {model_type!r}; choose from {list(MODEL_TYPES)}")
@@ -55,7 +57,7 @@ def train_model(run: ModelRun, split: Split, model_type: str) -> DataFrame:
         scored, parameters = rows.limit(0).withColumn("predicted", F.lit(None).cast("double")), {}
     else:
         model = MODEL_TYPES[model_type].fit(examples._replace(rows=rows.where(~F.col("is_test"))))
-        scored, parameters = model.predict(rows), model.describe()
+        scored, parameters = model.predict(rows.where("is_test") if held_out_only else rows), model.describe()
     compared = scored.select(examples.row_id, "is_test", column(examples.target).alias("actual"), "predicted")
     predictions, scores = materialize_measured(compared, **regression_scores(F.col("is_test")))
     held_out = predictions.where("is_test").drop("is_test")
@@ -92,7 +94,7 @@ def price_model_scoreboard(spark: SparkSession, data_dir: str, warehouse: Wareho
     warehouse = warehouse or Warehouse.scratch(spark)
     split = with_holdout(_examples(spark, data_dir))
     runs = {kind: ModelRun(warehouse, kind, "supervised") for kind in MODEL_TYPES}
-    concurrently(spark, [partial(train_model, run, split, kind) for kind, run in runs.items()])
+    concurrently(spark, [partial(train_model, run, split, kind, held_out_only=True) for kind, run in runs.items()])
     logged = model_history(warehouse).where(F.col("run_id").isin([run.run_id for run in runs.values()]))
     return logged.select("model_name", "metric_name", "metric_value", "dataset_size")
 

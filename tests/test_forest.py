@@ -85,3 +85,19 @@ def test_a_large_table_gets_a_histogram_forest_that_may_stop_early_and_is_stored
     loaded = ForestModel.load(f"{tmp_path}/forest", **fitted.save(f"{tmp_path}/forest"))
     assert isinstance(loaded, HistogramForest) and loaded.describe() == fitted.describe()
     np.testing.assert_allclose(predictions(loaded, examples), examples.rows.toArrow().sort_by("id")["steps"])
+
+
+def stored_blocks(examples: Examples, monkeypatch) -> pa.Table:
+    scanned = []
+    monkeypatch.setattr(forest, "_grow", lambda binned, *_: scanned.append(binned.toArrow()))
+    HistogramForest.fit(examples._replace(rows=examples.rows.coalesce(1)))
+    return scanned[0]
+
+
+def test_the_levels_scan_a_few_blocks_that_hold_every_row(examples, settings, monkeypatch):
+    settings({"execution.arrow.maxRecordsPerBatch": 100})
+    monkeypatch.setattr(forest, "_BLOCK_ROWS", 500)
+    blocks = stored_blocks(examples, monkeypatch)
+    assert len(blocks) == 4
+    targets = np.frombuffer(b"".join(blocks["targets"].to_pylist()))
+    assert sorted(targets) == sorted(examples.rows.toArrow()["target"].to_pylist())

@@ -187,3 +187,19 @@ def test_stored_valuations_are_the_same_on_any_number_of_cores(spark, tmp_path,
         monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", cores)
         valued.append(valuation.price_batch_predict(spark, folder).collect())
     assert_same_rows(*valued)
+
+
+def test_the_scoreboard_predicts_only_the_rows_that_it_scores(spark, warehouse, tmp_path, monkeypatch):
+    sales = [
+        {"resale_id": no, "floor_area_sqm": no % 9, "lease_commence_date": 2000, "resale_price": no % 9 * 50 + no % 7}
+        for no in range(200)
+    ]
+    sides, predict = [], LinearModel.predict
+    monkeypatch.setattr(price_models, "MODEL_TYPES", {"linear": LinearModel})
+    monkeypatch.setattr(LinearModel, "predict", lambda fit, rows: sides.append(rows.toArrow()) or predict(fit, rows))
+    board = price_models.price_model_scoreboard(spark, write_tables(tmp_path, resale_flats=sales), warehouse).collect()
+    assert sides[0]["is_test"].to_pylist() == [True] * json.loads(warehouse.read(REPORTS).first().report)["test_size"]
+    ids, features, prices = design(str(tmp_path))
+    is_test = np.isin(ids, sides[0]["resale_id"])
+    errors = (prices - least_squares(features, prices, ~is_test))[is_test]
+    assert {row.metric_name: row[2:] for row in board}["mae"] == pytest.approx((np.abs(errors).mean(), 200))
