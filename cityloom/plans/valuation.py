@@ -12,7 +12,7 @@ from cityloom.functions.numbers import finite
 from cityloom.models.features import Examples, LabelCodes, complete_rows
 from cityloom.models.regression import ForestModel
 from cityloom.models.tracking import ModelRun
-from cityloom.runtime import materialize_measured, scratch_scope, small_table
+from cityloom.runtime import evaluate_in_turn, materialize_measured, scratch_scope, small_table
 from cityloom.sources.tables import read_table
 from cityloom.sources.warehouse import Bookkeeping, Warehouse
 
@@ -75,10 +75,6 @@ def price_batch_predict(
 
 def _with_features(resales: DataFrame) -> DataFrame:
     lowest, highest = (F.regexp_extract("storey_range", _STOREY_RANGE, no).try_cast("double") for no in (1, 2))
-    return resales.withColumns(
-        {
-            "floor_area_sqm": finite("floor_area_sqm"),
-            "storey": finite((lowest + highest) / 2),
-            "building_age": F.year(month_from_text("month")) - F.col("lease_commence_date").cast("bigint"),
-        }
-    )
+    age = F.year(month_from_text("month")) - F.col("lease_commence_date").cast("bigint")
+    parsed = evaluate_in_turn(resales, {"storey": (lowest + highest) / 2, "building_age": age})
+    return parsed.withColumns({name: finite(name) for name in ("floor_area_sqm", "storey")})

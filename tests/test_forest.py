@@ -101,3 +101,34 @@ def test_the_levels_scan_a_few_blocks_that_hold_every_row(examples, settings, mo
     assert len(blocks) == 4
     targets = np.frombuffer(b"".join(blocks["targets"].to_pylist()))
     assert sorted(targets) == sorted(examples.rows.toArrow()["target"].to_pylist())
+
+
+@pytest.fixture(scope="module")
+def crowded(spark) -> Examples:
+    """Three sizes with 300 rows each, and two with 5."""
+    sizes = np.arange(5).repeat([300, 5, 300, 5, 300])
+    target = 10 * sizes + np.random.default_rng(1).random(len(sizes))
+    table = pa.table([np.arange(len(sizes)), sizes, target], ["id", "size", "target"])
+    return Examples(spark.createDataFrame(table).coalesce(1), "id", ["size"], "target")
+
+
+def test_the_levels_scan_a_crowded_cell_in_the_place_of_its_rows(crowded, monkeypatch):
+    blocks = stored_blocks(crowded, monkeypatch)
+    assert len(b"".join(blocks["bins"].to_pylist())) == 3 + 2 * 5
+    assert sum(blocks["rows"].to_pylist()) == 910
+
+
+def test_every_row_of_a_crowded_cell_keeps_its_own_weight_in_every_tree(crowded, monkeypatch):
+    monkeypatch.setattr(forest, "_BLOCK_CELLS", 2)
+    monkeypatch.setattr(forest, "MAX_HISTOGRAM_BYTES", 4 * 2**20)
+    model = HistogramForest.fit(crowded)
+    rows = crowded.rows.selectExpr("*", f"xxhash64({FOREST['seed']}, id, size) AS key").toArrow()
+    keys, sizes, target = (rows[name].to_numpy() for name in ("key", "size", "target"))
+    salts = np.random.default_rng(FOREST["seed"]).integers(2**64, size=50, dtype=np.uint64) | np.uint64(1)
+    bins = np.arange(5, dtype=np.uint8)[None]
+    for tree, salt in zip(model.trees, salts, strict=True):
+        weights = forest._DRAWS[keys.view(np.uint64) * salt >> np.uint64(48)]
+        drawn = np.unique(sizes[weights > 0])
+        means = [np.average(target[sizes == size], weights=weights[sizes == size]) for size in drawn]
+        np.testing.assert_allclose(tree.value[tree.nodes(bins, forest._above(bins), drawn, 10)], means, rtol=1e-9)
+    assert (model.lowest, model.highest) == (target.min(), target.max())

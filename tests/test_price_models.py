@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from cityloom.models.features import LabelCodes, prepare_examples
+from cityloom.models.features import LabelCodes, complete_rows, prepare_examples
 from cityloom.models.regression import LinearModel
 from cityloom.models.tracking import REPORTS, model_history
 from cityloom.plans import price_models, valuation
@@ -203,3 +203,13 @@ def test_the_scoreboard_predicts_only_the_rows_that_it_scores(spark, warehouse,
     is_test = np.isin(ids, sides[0]["resale_id"])
     errors = (prices - least_squares(features, prices, ~is_test))[is_test]
     assert {row.metric_name: row[2:] for row in board}["mae"] == pytest.approx((np.abs(errors).mean(), 200))
+
+
+def test_filters_on_the_features_do_not_parse_storeys_and_months_again(spark, tmp_path, plan_of):
+    sale = {"resale_id": 1, "month": "2020-01", "storey_range": "01 TO 04", "lease_commence_date": 2000}
+    folder = write_tables(tmp_path, resale_flats=[sale, sale | {"storey_range": "high"}, sale | {"month": None}])
+    described = valuation._with_features(spark.read.parquet(f"{folder}/resale_flats.parquet"))
+    known = complete_rows(described, ["storey", "building_age"]).select("storey", "building_age")
+    plan = plan_of(known)
+    assert (plan.count("regexp_extract("), plan.count("RLIKE(")) == (2, 1)
+    assert_same_rows(known, [(2.5, 20)])
