@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cityloom import runtime
+from cityloom.operators import pages as operators
 from cityloom.plans import web
 from tests.support import as_tuples, assert_same_rows, write_tables
 
@@ -50,3 +51,29 @@ def test_text_blocks_are_parsed_in_parts(spark, pages_dir, monkeypatch):
 
 def test_links_are_parsed_in_parts(spark, pages_dir, monkeypatch):
     assert_parsed_in_parts(web.dataset_link_discovery, spark, pages_dir, monkeypatch)
+
+
+@pytest.fixture
+def long_pages(spark, monkeypatch):
+    """Six megabytes of pages in one partition, for a parser that refuses more than two at once."""
+    make_udf = F.arrow_udf
+
+    def guarded(parse, kind):
+        def parse_few(bodies: pa.Array) -> pa.Array:
+            if bodies.nbytes > 2**21:
+                raise ValueError(f"{bodies.nbytes} bytes in one batch")
+            return parse(bodies)
+
+        return make_udf(parse_few, kind)
+
+    monkeypatch.setattr(F, "arrow_udf", guarded)
+    body = F.concat(F.lit(f"{PAGE}<table><td>"), "id", F.repeat(F.lit(" "), 60_000))
+    return spark.range(100, numPartitions=1).withColumns({"url": F.lit("https://site.example/"), "body": body})
+
+
+def test_text_and_tables_reach_python_in_small_batches(spark, long_pages):
+    before = spark.conf.getAll
+    assert len(operators.extract_text_blocks(long_pages, "id").collect()) == 1100
+    assert len(operators.extract_selected_text(long_pages, "id", "p.note").collect()) == 1000
+    assert [row.records for row in operators.extract_tables(long_pages).collect()] == [[[str(n)]] for n in range(100)]
+    assert spark.conf.getAll == before
