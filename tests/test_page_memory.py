@@ -77,3 +77,8 @@ def test_text_and_tables_reach_python_in_small_batches(spark, long_pages):
     assert len(operators.extract_selected_text(long_pages, "id", "p.note").collect()) == 1000
     assert [row.records for row in operators.extract_tables(long_pages).collect()] == [[[str(n)]] for n in range(100)]
     assert spark.conf.getAll == before
+
+
+def test_links_reach_python_in_small_batches(long_pages):
+    expected = [(no, "https://site.example/file.csv", 1, "note", 1) for no in range(100)]
+    assert_same_rows(operators.extract_links(long_pages, "id"), expected)
